@@ -9,7 +9,9 @@ the rest, and one lookup per pair then settles the held-back basket.
 The largest basket is thus never paired with itself, nor is an item that occurs once.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleettally.session import materialize
@@ -18,51 +20,51 @@ from fleettally.session import materialize
 _SLICE_ITEMS = 64
 
 
-def shared_baskets(members: DataFrame, group: str) -> DataFrame:
-    """Per ``group``: ``item_a < item_b``, the ``shared`` baskets, ``count_a`` and ``count_b``.
+def shared_baskets(members: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Per ``keys``: ``item_a < item_b``, the ``shared`` baskets, ``count_a`` and ``count_b``.
 
-    ``members`` holds distinct ``(group, basket, item)`` rows and is read several times, so pass
+    ``members`` holds distinct ``(*keys, basket, item)`` rows and is read several times, so pass
     it materialized.
     """
-    sizes = members.groupBy(group, "basket").agg(F.count("*").alias("size"))
-    ranked = members.join(sizes, [group, "basket"]).withColumn("rank", F.struct("size", "basket"))
-    items = ranked.groupBy("item", group).agg(
+    sizes = members.groupBy(*keys, "basket").agg(F.count("*").alias("size"))
+    ranked = members.join(sizes, [*keys, "basket"]).withColumn("rank", F.struct("size", "basket"))
+    items = ranked.groupBy("item", *keys).agg(
         F.max("rank").alias("last"), F.count("*").alias("count")
     )
     prefixes = materialize(
-        ranked.join(items, ["item", group]).filter(F.col("rank") < F.col("last")).drop("rank")
+        ranked.join(items, ["item", *keys]).filter(F.col("rank") < F.col("last")).drop("rank")
     )
 
     # Baskets before the earlier of the two held-back ones are counted, and none after it is
     # shared. That one counts if the other item is in it too.
     a_ends_first = F.col("last_a") < F.col("last_b")
-    undecided = _count_prefix_overlaps(prefixes, group).withColumns(
+    undecided = _count_prefix_overlaps(prefixes, keys).withColumns(
         {
             "basket": F.least("last_a", "last_b")["basket"],
             "item": F.when(a_ends_first, F.col("item_b")).otherwise(F.col("item_a")),
         }
     )
     return (
-        undecided.join(members.withColumn("found", F.lit(1)), [group, "basket", "item"], "left")
+        undecided.join(members.withColumn("found", F.lit(1)), [*keys, "basket", "item"], "left")
         .withColumn("shared", F.col("shared") + F.coalesce("found", F.lit(0)))
         .filter(F.col("shared") >= 2)
-        .select(group, "item_a", "item_b", "shared", "count_a", "count_b")
+        .select(*keys, "item_a", "item_b", "shared", "count_a", "count_b")
     )
 
 
-def _count_prefix_overlaps(prefixes: DataFrame, group: str) -> DataFrame:
+def _count_prefix_overlaps(prefixes: DataFrame, keys: Sequence[str]) -> DataFrame:
     slices = F.ceil(F.col("size") / _SLICE_ITEMS)
     described = ("item", "last", "count")
 
-    def side(suffix, slice_of):
+    def side(suffix: str, slice_of: Column) -> DataFrame:
         columns = [F.col(name).alias(f"{name}_{suffix}") for name in described]
-        return prefixes.select(group, "basket", slice_of.alias("slice"), *columns)
+        return prefixes.select(*keys, "basket", slice_of.alias("slice"), *columns)
 
     in_one_slice = side("a", F.pmod(F.xxhash64("item"), slices))
     in_every_slice = side("b", F.explode(F.sequence(F.lit(0), slices - 1)))
     return (
-        in_one_slice.join(in_every_slice, [group, "basket", "slice"])
+        in_one_slice.join(in_every_slice, [*keys, "basket", "slice"])
         .filter(F.col("item_a") < F.col("item_b"))
-        .groupBy(group, *[f"{name}_{suffix}" for suffix in "ab" for name in described])
+        .groupBy(*keys, *[f"{name}_{suffix}" for suffix in "ab" for name in described])
         .agg(F.count("*").alias("shared"))
     )

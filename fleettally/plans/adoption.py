@@ -117,7 +117,7 @@ def package_co_installs(installs: DataFrame) -> DataFrame:
     fleet = members.groupBy("week_end").agg(F.count_distinct("basket").alias("fleet"))
     expected = F.col("count_a").cast("double") * F.col("count_b") / F.col("fleet")
     return (
-        shared_baskets(members, "week_end")
+        shared_baskets(members, ["week_end"])
         .join(fleet, "week_end")
         .select(
             "week_end",

@@ -54,6 +54,14 @@ def gauge_columns(readings: DataFrame, measures: Sequence[str] = tuple(GAUGES))
     return _series_hours(readings, measures).groupBy(*CLUSTER_HOUR).agg(*map(value_of, measures))
 
 
+def cluster_means(gauges: DataFrame) -> DataFrame:
+    """Each cluster's mean of every column of ``gauge_columns``, over its non-negative hours."""
+    measures = [name for name in gauges.columns if name in GAUGES]
+    return gauges.groupBy("cluster_id").agg(
+        *[F.avg(non_negative_or_null(F.col(measure))).alias(measure) for measure in measures]
+    )
+
+
 def valid_value(measure: str) -> Column:
     """A measure's column as the report counts it: negative CPU is dropped, all else stays."""
     return non_negative_or_null(F.col(measure)) if measure in _NON_NEGATIVE else F.col(measure)

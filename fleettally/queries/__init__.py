@@ -6,3 +6,38 @@ folder under ``spark.checkpoint.dir``; call the job itself to choose the folder
 Beside each module, ``<module>_sql`` states the same results in plain DuckDB SQL, written for
 clarity and not for speed. The tests compare the two.
 """
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+TOPICS = (
+    "reports",
+    "weekly",
+    "hourly",
+    "series",
+    "breakdowns",
+    "responses",
+    "history",
+    "adoption",
+    "usage",
+    "upkeep",
+    "estimates",
+    "predictions",
+    "streams",
+)
+
+
+def catalog() -> dict[str, Query]:
+    """Every query by name: the public functions of the ``TOPICS`` modules."""
+    modules = [importlib.import_module(f"{__name__}.{topic}") for topic in TOPICS]
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
+    }
