@@ -23,9 +23,7 @@ def csv_lines(text: Column) -> Column:
 
 def csv_cells(line: Column) -> Column:
     """The cells of one CSV line, with quoting undone."""
-    written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CELL})(?:,|\\z)"), 1)
-    # The pattern also matches once, emptily, at the very end of the text.
-    cells = F.slice(written, 1, F.size(written) - 1)
+    cells = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_CELL})"), 1)
     return F.when(line.contains('"'), F.transform(cells, _unquote)).otherwise(F.split(line, ","))
 
 

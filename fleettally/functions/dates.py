@@ -40,7 +40,8 @@ def parse_report_date(text: Column) -> Column:
 
 def format_report_date(date: Column | str) -> Column:
     """A date as ``M/D/YYYY``, month and day unpadded."""
-    return F.format_string("%d/%d/%04d", F.month(date), F.dayofmonth(date), F.year(date))
+    slash = F.lit("/")
+    return F.concat(F.month(date), slash, F.dayofmonth(date), slash, F.lpad(F.year(date), 4, "0"))
 
 
 def _parse(text: Column, pattern: str) -> Column:

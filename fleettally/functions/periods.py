@@ -17,6 +17,9 @@ WEEK = timedelta(weeks=1)
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 _A_WEDNESDAY = datetime(1970, 1, 7, tzinfo=UTC)
 
+# The instants in (start, end].
+Span = tuple[datetime, datetime]
+
 
 def micros(value: timedelta | datetime) -> int:
     """A duration in microseconds, or a zone-aware instant in microseconds since the epoch."""

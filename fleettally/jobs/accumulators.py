@@ -5,8 +5,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleettally.functions.periods import HOUR, instant, week_end
-from fleettally.jobs.ledger import Ledger, Span, in_spans
+from fleettally.functions.periods import HOUR, Span, instant, week_end
+from fleettally.jobs.ledger import Ledger, in_spans
 from fleettally.plans.gauges import gauge_columns, valid_value
 from fleettally.plans.presence import CLUSTER_HOUR, hourly_cohorts, installs_of, weekly_external
 from fleettally.session import materialize

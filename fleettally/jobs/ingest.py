@@ -6,8 +6,8 @@ Analyses that read this store instead of the raw table open only the metrics the
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleettally.functions.periods import utc_date
-from fleettally.operators.readings import SERIES, rejection_reason, with_series
+from fleettally.functions.periods import Span, instant, utc_date, within
+from fleettally.operators.readings import SERIES, SERIES_SCHEMA, rejection_reason, with_series
 from fleettally.session import materialize
 from fleettally.sources.stored import StoredTable
 from fleettally.sources.tables import METRIC_SAMPLES
@@ -23,7 +23,7 @@ class SampleStore:
         self._samples = StoredTable(
             spark,
             f"{path}/samples",
-            ", ".join([_DATED_SCHEMA, *[f"{name} bigint" for name in (*SERIES, "last_load_copies")]]),
+            f"{_DATED_SCHEMA}, {SERIES_SCHEMA}, last_load_copies bigint",
             {name: F.col(name) for name in _PARTITION},
         )
         self._quarantine = StoredTable(
@@ -33,9 +33,13 @@ class SampleStore:
             {"sample_date": F.col("sample_date")},
         )
 
-    def read(self) -> DataFrame:
-        """The stored samples, in the raw table's columns and ``sample_date``."""
-        return self._stored().drop(*SERIES, "last_load_copies")
+    def read(self, span: Span | None = None) -> DataFrame:
+        """The stored samples in the raw table's columns; all, or those in ``(start, end]``."""
+        stored = self._stored()
+        if span is not None:
+            first, last = (utc_date(instant(bound)) for bound in span)
+            stored = stored.filter(F.col("sample_date").between(first, last) & within("ts", *span))
+        return stored.select(*METRIC_SAMPLES.columns)
 
     def rejected(self) -> DataFrame:
         """The distinct rejected rows, each with its ``reason`` and its number of ``copies``."""

@@ -8,9 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleettally.functions.periods import EPOCH, HOUR, micros, within
-
-Span = tuple[datetime, datetime]
+from fleettally.functions.periods import EPOCH, HOUR, Span, micros, within
 
 
 class Ledger:

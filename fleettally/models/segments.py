@@ -33,12 +33,12 @@ def cluster_segments(gauges: DataFrame, segments: int = 5, seed: int = 1) -> Dat
 
 
 def _learn_centres(points: DataFrame, segments: int, seed: int) -> list[list[float]]:
-    count = points.count()
-    if count == 0:
-        return []
+    distinct = points.select(*_COORDINATES).distinct().take(segments + 1)
+    if len(distinct) <= segments:
+        return sorted(sorted(map(list, distinct)), key=sum)
     # Seeding samples rows partition by partition, so the layout must follow from the data alone.
     vectors = (
-        points.repartition(max(_MIN_TASKS, count // _ROWS_PER_TASK), "cluster_id")
+        points.repartition(max(_MIN_TASKS, points.count() // _ROWS_PER_TASK), "cluster_id")
         .sortWithinPartitions("cluster_id")
         .select(array_to_vector(F.array(*_COORDINATES)).alias("features"))
     )

@@ -21,6 +21,7 @@ from fleettally.telemetry import (
 )
 
 SERIES = ("series_high", "series_low")
+SERIES_SCHEMA = "series_high bigint, series_low bigint"
 PROMOTED_LABELS = ("name", "version", "reason", "email_domain")
 
 

@@ -30,6 +30,11 @@ from fleettally.telemetry import INSTALL_ABNORMAL, OWN_DOMAINS, SERVER_PREFIX, S
 CLUSTER_HOUR = ("hour_end", "cluster_id")
 
 
+def is_sighting(excluded_domains: str = OWN_DOMAINS) -> Column:
+    """Whether a reading is an external subscription, an install report or a retirement."""
+    return is_external_subscription(excluded_domains) | is_install_report() | is_retirement()
+
+
 def hourly_sightings(
     readings: DataFrame, excluded_domains: str = OWN_DOMAINS, by: Sequence[str] = ("name",)
 ) -> DataFrame:
@@ -41,9 +46,7 @@ def hourly_sightings(
     ``retired``. ``is_server`` tells server names from optional ones, and is null without a name.
     """
     is_subscription = F.col("metric") == SUBSCRIPTION
-    relevant = readings.filter(
-        is_external_subscription(excluded_domains) | is_install_report() | is_retirement()
-    ).withColumns(
+    relevant = readings.filter(is_sighting(excluded_domains)).withColumns(
         {
             # Only installs depend on values, so the other series can be merged from the start.
             **{part: F.when(is_install_report(), F.col(part)).otherwise(0) for part in SERIES},

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fleettally.session import work_folder
-from fleettally.sources.tables import METRIC_SAMPLES, QUERY_RESPONSES, Table
 from fleettally.streaming.hourly import HourlyCohortsJob, HourlyGaugesJob, WeeklyReportJob
 from fleettally.streaming.job import StreamJob
 from fleettally.streaming.packages import CustomerInstallsJob, PackageInventoryJob
@@ -44,7 +43,7 @@ def stream_reporting_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_response_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many fetches of each run and measure are complete, fell back or are missing."""
-    return _replayed(ResponseCoverageJob, spark, data_dir, QUERY_RESPONSES)
+    return _replayed(ResponseCoverageJob, spark, data_dir)
 
 
 def stream_weekly_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,8 +51,6 @@ def stream_weekly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replayed(WeeklyReportJob, spark, data_dir)
 
 
-def _replayed(
-    job: type[StreamJob], spark: SparkSession, data_dir: str, table: Table = METRIC_SAMPLES
-) -> DataFrame:
-    stream = replay(spark, table, table.path(data_dir))
+def _replayed(job: type[StreamJob], spark: SparkSession, data_dir: str) -> DataFrame:
+    stream = replay(spark, job.source, job.source.path(data_dir))
     return job(spark, work_folder(spark, "stream")).catch_up(stream)

@@ -168,9 +168,8 @@ class KeyedTable(StoredTable):
         self.append(rows, progress)
 
     def _stored_rows(self, rows: DataFrame) -> DataFrame:
-        if "deleted" not in rows.columns:
-            rows = rows.withColumn("deleted", F.lit(False))
-        return rows.to(self._changes)
+        deleted = F.col("deleted").eqNullSafe(True) if "deleted" in rows.columns else F.lit(False)
+        return rows.withColumn("deleted", deleted).to(self._changes)
 
     def _current_rows(self, folders: Mapping[str, Sequence[str]]) -> DataFrame:
         changes = self._scan(folders, StructType(list(self._changes)).add("commit_no", "long"))

@@ -4,24 +4,19 @@ Each job stores the readings it needs in a narrow form and reruns the batch plan
 cluster-hours that a batch touches. Batch and stream results therefore can't drift apart.
 """
 
+from abc import abstractmethod
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleettally.functions.periods import hour_end, week_end
-from fleettally.operators.readings import (
-    SERIES,
-    is_external_subscription,
-    is_gauge,
-    is_install_report,
-    is_retirement,
-    to_readings,
-)
+from fleettally.operators.readings import SERIES, is_gauge, to_readings
 from fleettally.plans.gauges import HOURLY_GAUGES_SCHEMA, gauge_columns, measured_hours
-from fleettally.plans.presence import CLUSTER_HOUR, hourly_cohorts, hourly_sightings
+from fleettally.plans.presence import CLUSTER_HOUR, hourly_cohorts, hourly_sightings, is_sighting
 from fleettally.plans.report import PERIOD, REPORT_SCHEMA, report_rows
 from fleettally.sources.stored import KeyedTable, StoredTable, by_day
 from fleettally.streaming.job import StreamJob, has_batch, record_evidence, write_once
-from fleettally.telemetry import GAUGES, OWN_DOMAINS
+from fleettally.telemetry import GAUGES
 
 _CLUSTER_HOUR_SCHEMA = "hour_end timestamp, cluster_id string"
 _EVIDENCE = {
@@ -38,16 +33,19 @@ _EVIDENCE = {
 
 
 class _ClusterHourJob(StreamJob):
-    """A job whose results depend on whole cluster-hours of the readings that are ``needed``."""
+    """A job whose results depend on whole cluster-hours of readings."""
 
-    def __init__(self, spark: SparkSession, folder: str, needed: Column):
-        super().__init__(spark, folder)
-        self._needed = needed
+    def __init__(self, spark: SparkSession, folder: str, **options):
+        super().__init__(spark, folder, **options)
         schema = ", ".join(f"{name} {kind}" for name, kind in _EVIDENCE.items())
         self._evidence = StoredTable(spark, f"{self.folder}/readings", schema, by_day("hour_end"))
 
+    @abstractmethod
+    def needs(self) -> Column:
+        """Whether the job needs a reading."""
+
     def prepare(self, stream: DataFrame) -> DataFrame:
-        readings = to_readings(stream).filter(self._needed)
+        readings = to_readings(stream).filter(self.needs())
         return readings.withColumn("hour_end", hour_end("ts")).select(*_EVIDENCE)
 
     def _touched_readings(self, batch: DataFrame, batch_id: int) -> DataFrame:
@@ -57,8 +55,8 @@ class _ClusterHourJob(StreamJob):
 class HourlyGaugesJob(_ClusterHourJob):
     """Maintains ``hourly_gauges``. A row that a late NaN or infinity spoils is deleted."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder, is_gauge(GAUGES))
+    def __init__(self, spark: SparkSession, folder: str, **options):
+        super().__init__(spark, folder, **options)
         self._gauges = KeyedTable(
             spark,
             f"{self.folder}/gauges",
@@ -67,6 +65,9 @@ class HourlyGaugesJob(_ClusterHourJob):
             by_day("hour_end"),
         )
 
+    def needs(self) -> Column:
+        return is_gauge(GAUGES)
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         hours = measured_hours(self._touched_readings(batch, batch_id))
         write_once(self._gauges, hours.withColumn("deleted", F.col("value").isNull()), batch_id)
@@ -78,9 +79,8 @@ class HourlyGaugesJob(_ClusterHourJob):
 class HourlyCohortsJob(_ClusterHourJob):
     """Maintains ``hourly_cohorts``. A late retirement or a late 0 can turn a flag off again."""
 
-    def __init__(self, spark: SparkSession, folder: str, excluded_domains: str = OWN_DOMAINS):
-        super().__init__(spark, folder, _is_presence(excluded_domains))
-        self._excluded_domains = excluded_domains
+    def __init__(self, spark: SparkSession, folder: str, **options):
+        super().__init__(spark, folder, **options)
         self._cohorts = KeyedTable(
             spark,
             f"{self.folder}/cohorts",
@@ -89,9 +89,12 @@ class HourlyCohortsJob(_ClusterHourJob):
             by_day("hour_end"),
         )
 
+    def needs(self) -> Column:
+        return is_sighting(self.excluded_domains)
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         readings = self._touched_readings(batch, batch_id)
-        cohorts = hourly_cohorts(hourly_sightings(readings, self._excluded_domains))
+        cohorts = hourly_cohorts(hourly_sightings(readings, self.excluded_domains))
         write_once(self._cohorts, cohorts, batch_id)
 
     def result(self) -> DataFrame:
@@ -105,9 +108,8 @@ class WeeklyReportJob(_ClusterHourJob):
     reduced again from hourly rows alone.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, excluded_domains: str = OWN_DOMAINS):
-        super().__init__(spark, folder, _is_presence(excluded_domains) | is_gauge(GAUGES))
-        self._excluded_domains = excluded_domains
+    def __init__(self, spark: SparkSession, folder: str, **options):
+        super().__init__(spark, folder, **options)
         by_week = by_day(week_end("hour_end"))
         self._sightings = KeyedTable(
             spark,
@@ -126,11 +128,14 @@ class WeeklyReportJob(_ClusterHourJob):
         )
         self._reports = KeyedTable(spark, f"{self.folder}/reports", REPORT_SCHEMA, ["report_date"])
 
+    def needs(self) -> Column:
+        return is_sighting(self.excluded_domains) | is_gauge(GAUGES)
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if has_batch(self._reports, batch_id):
             return
         readings = self._touched_readings(batch, batch_id)
-        write_once(self._sightings, hourly_sightings(readings, self._excluded_domains), batch_id)
+        write_once(self._sightings, hourly_sightings(readings, self.excluded_domains), batch_id)
         write_once(self._gauges, gauge_columns(readings), batch_id)
 
         hourly_tables = (self._sightings, self._gauges)
@@ -142,7 +147,3 @@ class WeeklyReportJob(_ClusterHourJob):
 
     def result(self) -> DataFrame:
         return self._reports.read()
-
-
-def _is_presence(excluded_domains: str) -> Column:
-    return is_external_subscription(excluded_domains) | is_install_report() | is_retirement()

@@ -12,19 +12,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from fleettally.sources.stored import StoredTable
+from fleettally.sources.tables import METRIC_SAMPLES
+from fleettally.telemetry import OWN_DOMAINS
 
 
 class StreamJob(ABC):
     """A stream that maintains tables in ``folder``, where its checkpoint lies too.
 
-    Starting a job on the same folder resumes it.
+    Starting a job on the same folder resumes it. ``excluded_domains`` matters to the jobs that
+    tell external clusters from the vendor's own.
     """
 
+    source = METRIC_SAMPLES
     output_mode = "append"
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, excluded_domains: str = OWN_DOMAINS):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self.excluded_domains = excluded_domains
 
     @abstractmethod
     def prepare(self, stream: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from fleettally.operators.readings import (
 )
 from fleettally.sources.stored import KeyedTable, StoredTable, by_day
 from fleettally.streaming.job import StreamJob, has_batch, record_evidence, write_once
-from fleettally.telemetry import INSTALL_ABNORMAL, INSTALL_SUCCEEDED, OWN_DOMAINS
+from fleettally.telemetry import INSTALL_ABNORMAL, INSTALL_SUCCEEDED
 
 # Where samples with the same timestamp disagree, the state later in this list wins.
 STATES = ["inactive", "faulty", "installed", "retired"]
@@ -29,8 +29,8 @@ class PackageInventoryJob(StreamJob):
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, **options):
+        super().__init__(spark, folder, **options)
         self._inventory = KeyedTable(
             spark,
             f"{self.folder}/inventory",
@@ -77,9 +77,8 @@ class CustomerInstallsJob(StreamJob):
     installs meet one interval per step and domain instead of every machine's samples.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, excluded_domains: str = OWN_DOMAINS):
-        super().__init__(spark, folder)
-        self._excluded_domains = excluded_domains
+    def __init__(self, spark: SparkSession, folder: str, **options):
+        super().__init__(spark, folder, **options)
         self._evidence = StoredTable(
             spark,
             f"{self.folder}/samples",
@@ -101,7 +100,7 @@ class CustomerInstallsJob(StreamJob):
         steps = F.when(is_install, F.array(step)).otherwise(F.array(step, shifted(step, STEP)))
         return (
             to_readings(stream)
-            .filter(is_install | is_external_subscription(self._excluded_domains))
+            .filter(is_install | is_external_subscription(self.excluded_domains))
             .select(
                 "cluster_id",
                 F.explode(steps).alias("step_ts"),

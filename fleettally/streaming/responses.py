@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleettally.plans.responses import resolve_slots, slot_coverage, summarize_tries
 from fleettally.sources.stored import KeyedTable, StoredTable, by_day
+from fleettally.sources.tables import QUERY_RESPONSES
 from fleettally.streaming.job import StreamJob, record_evidence, write_once
 
 
@@ -14,8 +15,10 @@ class ResponseCoverageJob(StreamJob):
     that arrives late moves its slot out of ``point`` or ``missing``.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
+    source = QUERY_RESPONSES
+
+    def __init__(self, spark: SparkSession, folder: str, **options):
+        super().__init__(spark, folder, **options)
         self._tries = StoredTable(
             spark,
             f"{self.folder}/tries",

@@ -21,8 +21,8 @@ _SAMPLE_SCHEMA = "metric string, label_set string, ts timestamp, value double, c
 class SampleDedupJob(StreamJob):
     """Appends each distinct series, timestamp and value once, however late its copies arrive."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, **options):
+        super().__init__(spark, folder, **options)
         self._samples = StoredTable(spark, f"{self.folder}/samples", _SAMPLE_SCHEMA, by_day("ts"))
         self._quarantine = StoredTable(
             spark,
@@ -66,8 +66,8 @@ class ReportingSessionsJob(StreamJob):
     extend a session or join two.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, gap: timedelta = SESSION_GAP):
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, gap: timedelta = SESSION_GAP, **options):
+        super().__init__(spark, folder, **options)
         self._gap = gap
         self._sessions = KeyedTable(
             spark,
