@@ -48,5 +48,6 @@ def column_letters(position: Column) -> Column:
 
 
 def _unquote(cell: Column) -> Column:
-    inner = F.regexp_replace(cell, r'\A"((?:[^"]++|"")*+)"?', "$1")
-    return F.when(cell.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
+    parts = r'(?s)\A(?:"((?:[^"]++|"")*+)"?)?(.*)'
+    quoted, rest = (F.regexp_extract(cell, parts, group) for group in (1, 2))
+    return F.concat(F.replace(quoted, F.lit('""'), F.lit('"')), rest)

@@ -16,6 +16,9 @@ _SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Samples compress to a few bytes each, so even a small file is worth splitting.
     "spark.sql.files.openCostInBytes": "256k",
+    # A report has more stages than the default cache holds, and streams repeat them every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
