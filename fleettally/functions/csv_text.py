@@ -33,7 +33,9 @@ def clean_cell(cell: Column) -> Column:
     The first line of an old history holds each figure as a one-element list. Empty cells and
     ``nan`` are missing values.
     """
-    bare = F.regexp_replace(F.trim(cell), r"(?s)\A(?:\['(.*)'\]|\[(.*)\]|'(.*)')\z", "$1$2$3")
+    text = F.trim(cell)
+    unwrapped = F.regexp_replace(text, r"(?s)\A(?:\['(.*)'\]|\[(.*)\]|'(.*)')\z", "$1$2$3")
+    bare = F.when(text.startswith("[") | text.startswith("'"), unwrapped).otherwise(text)
     return F.nullif(F.nullif(bare, F.lit("")), F.lit("nan"))
 
 

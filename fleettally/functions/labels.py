@@ -3,6 +3,11 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_ENTRIES = "array<struct<key: string, value: string>>"
+
+# Few series have more labels than this.
+_USUAL_LABELS = 10
+
 
 def blank_to_null(text: Column) -> Column:
     """``text``, or null where it is empty."""
@@ -36,13 +41,24 @@ def label_equals(key: str, text: str) -> Column:
 
 def sorted_labels(labels: Column) -> Column:
     """The labels that are present, as ``(key, value)`` structs in key order."""
-    # Lambdas are interpreted, so only the few maps with an empty or null value go through one.
+    # This runs for every sample. A lambda would take the whole projection out of generated code,
+    # so the few maps with blanks have each key's empty and (by padding) null entry subtracted.
+    keys, entries = F.map_keys(labels), F.map_entries(labels)
+    blanks = F.arrays_zip(F.concat(keys, keys), F.array_repeat(F.lit(""), F.size(labels)))
     all_present = ~F.array_contains(F.map_values(labels), "")
-    present = F.when(all_present, labels).otherwise(F.map_filter(labels, lambda _, v: v != ""))
-    return F.sort_array(F.map_entries(present))
-
-
-def label_set(labels: Column) -> Column:
-    """The labels that are present as text: ``key=value`` pairs in key order, joined by commas."""
-    pairs = F.transform(sorted_labels(labels), lambda e: F.concat_ws("=", e["key"], e["value"]))
-    return F.concat_ws(",", pairs)
+    return F.sort_array(
+        F.when(all_present, entries).otherwise(F.array_except(entries, blanks.cast(_ENTRIES)))
+    )
+
+
+def label_set(entries: str) -> Column:
+    """A column of ``sorted_labels`` as text: its ``key=value`` pairs, joined by commas."""
+    # Spelling out the first pairs is three times as fast as a lambda, which gets only the rest.
+    usual = [
+        f"get({entries}, {position}).key || '=' || get({entries}, {position}).value"
+        for position in range(_USUAL_LABELS)
+    ]
+    others = f"slice({entries}, {_USUAL_LABELS + 1}, size({entries}))"
+    rest = f"transform({others}, entry -> entry.key || '=' || entry.value)"
+    pairs = [*usual, f"if(size({entries}) > {_USUAL_LABELS}, {rest}, null)"]
+    return F.expr(f"concat_ws(',', {', '.join(pairs)})")

@@ -81,15 +81,22 @@ class SampleStore:
 
 def _best_copies(rows: DataFrame) -> DataFrame:
     """Per series and timestamp, the row with the greatest value; of those, the first to arrive."""
-    preference = F.struct("value", -F.unix_micros("received_at"), "sender_id")
-    sample = F.struct("metric", "labels", "value", "sender_id", "received_at", "sample_date")
+    preference = F.struct("value", (-F.unix_micros("received_at")).alias("earliness"), "sender_id")
     return (
         rows.groupBy(*SERIES, "ts")
         .agg(
-            F.max_by(sample, preference).alias("best"),
+            F.first("metric").alias("metric"),
+            F.first("labels").alias("labels"),
+            F.max(preference).alias("best"),
             F.sum("last_load_copies").alias("last_load_copies"),
         )
-        .select(*SERIES, "ts", "last_load_copies", "best.*")
+        .select(
+            "*",
+            "best.value",
+            "best.sender_id",
+            F.timestamp_micros(-F.col("best.earliness")).alias("received_at"),
+            utc_date("ts").alias("sample_date"),
+        )
     )
 
 

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleettally.functions.periods import HOUR, hour_end, micros
+from fleettally.functions.periods import HOUR, hour_end, within
+from fleettally.jobs.ledger import covering_span
+from fleettally.operators.narrowing import narrow_to
 from fleettally.operators.readings import gauge_name, is_gauge
 from fleettally.plans.gauges import HOURLY_GAUGES_SCHEMA, hourly_gauges, measured_hours
 from fleettally.session import materialize
@@ -40,12 +42,11 @@ class GaugeTable:
         inserted, updated and deleted. Rows that come out the same aren't written.
         """
         touched = materialize(_keyed(late).select(*KEYS).distinct())
-        hour = F.unix_micros("hour_end")
-        start, end = touched.agg(F.min(hour) - micros(HOUR), F.max(hour)).first()
-        if start is None:
+        span = covering_span(touched, "hour_end", HOUR)
+        if span is None:
             return
-        in_span = F.col("ts").between(F.timestamp_micros(F.lit(start)), F.timestamp_micros(F.lit(end)))
-        fresh = measured_hours(_keyed(readings.filter(in_span)).join(touched, KEYS, "left_semi"))
+        nearby = _keyed(readings.filter(within("ts", *span)))
+        fresh = measured_hours(narrow_to(nearby, touched, KEYS))
         stored = self._table.read(self._table.partitions_of(touched)).withColumnsRenamed(
             {"value": "old_value", "step_count": "old_steps"}
         )

@@ -4,6 +4,7 @@ import operator
 from collections.abc import Iterable, Sequence
 from datetime import datetime, timedelta
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,11 +44,20 @@ def in_spans(spans: Sequence[Span]) -> Column:
     return reduce(operator.or_, (within("ts", *span) for span in spans))
 
 
+def covering_span(rows: DataFrame, ts: str, unit: timedelta) -> Span | None:
+    """The shortest span of whole ``unit`` periods that holds all rows; ``None`` without rows."""
+    first, last = rows.agg(F.unix_micros(F.min(ts)), F.unix_micros(F.max(ts))).first()
+    if first is None:
+        return None
+    start, end = (first - 1) // micros(unit), (last - 1) // micros(unit) + 1
+    return EPOCH + unit * start, EPOCH + unit * end
+
+
 def cut_into_runs(samples: DataFrame, unit: timedelta, runs: int) -> list[Span]:
     """At most ``runs`` successive spans of whole ``unit`` periods that cover all samples."""
-    first, last = samples.agg(F.min(F.unix_micros("ts")), F.max(F.unix_micros("ts"))).first()
-    if first is None:
+    span = covering_span(samples, "ts", unit)
+    if span is None:
         return []
-    start, end = (first - 1) // micros(unit), (last - 1) // micros(unit) + 1
-    cuts = sorted({start + (end - start) * run // runs for run in range(runs + 1)})
-    return [(EPOCH + unit * low, EPOCH + unit * high) for low, high in zip(cuts, cuts[1:])]
+    start, end = span
+    cuts = {start + unit * ((end - start) // unit * run // runs) for run in range(runs + 1)}
+    return list(pairwise(sorted(cuts)))

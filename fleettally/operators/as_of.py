@@ -19,7 +19,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleettally.functions.periods import STEP, micros
+from fleettally.functions.periods import STEP, micros, period_end, shifted
+from fleettally.operators.narrowing import narrow_to
 from fleettally.operators.readings import SERIES
 from fleettally.session import materialize
 
@@ -41,7 +42,7 @@ def sample_as_of(readings: DataFrame, lookups: DataFrame, lookback: timedelta =
         .distinct()
         .withColumn("top_tile", F.shiftright("at", top_size))
     )
-    spans = _current_spans(readings, questions, micros(lookback), top_size)
+    spans = _current_spans(_near_lookups(readings, lookups, lookback), micros(lookback), top_size)
     pieces = materialize(_cut_into_pieces(spans))
     answers = _sum_covering_pieces(pieces, questions).withColumn(
         "eval_ts", F.timestamp_micros("at")
@@ -54,10 +55,16 @@ def sample_as_of(readings: DataFrame, lookups: DataFrame, lookback: timedelta =
     )
 
 
-def _current_spans(
-    readings: DataFrame, questions: DataFrame, lookback: int, top_size: int
-) -> DataFrame:
-    """The inclusive span ``[first, last]`` of each sample, within each top tile that is asked."""
+def _near_lookups(readings: DataFrame, lookups: DataFrame, lookback: timedelta) -> DataFrame:
+    """The readings in the two lookback-long periods that a lookup's own lookback overlaps."""
+    own = period_end("eval_ts", lookback)
+    asked = lookups.withColumn("period", F.explode(F.array(own, shifted(own, lookback, -1))))
+    placed = readings.withColumn("period", period_end("ts", lookback))
+    return narrow_to(placed, asked, [*_SUBJECT, "period"])
+
+
+def _current_spans(readings: DataFrame, lookback: int, top_size: int) -> DataFrame:
+    """The inclusive span ``[first, last]`` of each sample, within each top tile that it reaches."""
     sampled, top_tile = F.col("sampled"), F.col("top_tile")
     reached = F.sequence(
         F.shiftright(sampled, top_size), F.shiftright(sampled + lookback - 1, top_size)
@@ -65,7 +72,6 @@ def _current_spans(
     samples = (
         readings.select(*_SUBJECT, *SERIES, "value", F.unix_micros("ts").alias("sampled"))
         .withColumn("top_tile", F.explode(reached))
-        .join(questions.drop("at").distinct(), [*_SUBJECT, "top_tile"], "left_semi")
         .groupBy(*SERIES, *_SUBJECT, "top_tile", "sampled")
         .agg(F.max("value").alias("value"))
     )

@@ -1,0 +1,23 @@
+"""Cutting a large table down to the groups that a much smaller one asks about."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fleettally.session import materialize
+
+# This many 8-byte hashes make a broadcast of about 100 MB.
+MAX_BROADCAST_KEYS = 2_000_000
+
+
+def narrow_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose ``keys`` occur in ``wanted``, where both have the same column types.
+
+    Keys are compared by hash, so very rarely another whole group comes along. The hashes are
+    counted: few are broadcast, and ``rows`` then isn't shuffled; more are joined by a shuffle.
+    """
+    hashes = materialize(wanted.select(F.xxhash64(*keys).alias("wanted_hash")).distinct())
+    is_small = hashes.count() <= MAX_BROADCAST_KEYS
+    side = F.broadcast(hashes) if is_small else hashes.hint("merge")
+    return rows.join(side, F.xxhash64(*keys) == F.col("wanted_hash"), "left_semi")

@@ -9,7 +9,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleettally.functions.labels import label, matches_whole, sorted_labels
+from fleettally.functions.labels import label, label_set, matches_whole, sorted_labels
 from fleettally.telemetry import (
     CLUSTER_LABEL,
     INSTALL_ABNORMAL,
@@ -39,6 +39,15 @@ def with_series(samples: DataFrame) -> DataFrame:
     )
 
 
+def with_label_set(frame: DataFrame) -> DataFrame:
+    """Add ``label_set``: the present labels as ``key=value`` pairs in key order, comma-joined."""
+    return (
+        frame.withColumn("entries", sorted_labels(F.col("labels")))
+        .withColumn("label_set", label_set("entries"))
+        .drop("entries")
+    )
+
+
 def rejection_reason() -> Column:
     """Why a raw sample is unusable, ``no_cluster`` or ``no_value``; null if it is usable."""
     no_cluster, no_value = label(CLUSTER_LABEL).isNull(), F.col("value").isNull()
@@ -69,6 +78,11 @@ def is_external_subscription(excluded_domains: str = OWN_DOMAINS) -> Column:
     return (F.col("metric") == SUBSCRIPTION) & (F.col("email_domain").isNull() | ~excluded)
 
 
+def is_package_report() -> Column:
+    """Whether a reading is about a package, be it installed, faulty or being replaced."""
+    return F.col("metric").isin(INSTALL_SUCCEEDED, INSTALL_ABNORMAL)
+
+
 def is_install_report() -> Column:
     """Whether a reading says if a name is installed, which it is when the value is above 0."""
     return F.col("metric") == INSTALL_SUCCEEDED

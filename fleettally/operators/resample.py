@@ -14,7 +14,6 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleettally.functions.labels import label_set
 from fleettally.functions.periods import (
     STEP,
     hour_end,
@@ -24,7 +23,8 @@ from fleettally.functions.periods import (
     shifted,
 )
 from fleettally.functions.steps import SLOTS, step_bit, step_slot
-from fleettally.operators.readings import SERIES
+from fleettally.operators.readings import SERIES, with_label_set, with_labels
+from fleettally.telemetry import CLUSTER_LABEL
 
 # How a sample's value ranks among those with the same timestamp, when only its sign matters.
 _NOT_POSITIVE, _POSITIVE, _NAN = range(3)
@@ -60,23 +60,22 @@ def labelled_blocks(
     readings: DataFrame, step: timedelta = STEP, lookback: timedelta = STEP
 ) -> DataFrame:
     """Blocks that name their series by ``metric``, ``labels`` and the text ``label_set``."""
-    blocks = series_blocks(readings, ["metric", "labels"], step, lookback)
-    return blocks.withColumn("label_set", label_set(F.col("labels")))
+    return with_label_set(series_blocks(readings, ["metric", "labels"], step, lookback))
 
 
-def block_points(blocks: DataFrame, step: timedelta = STEP) -> DataFrame:
-    """Unfold blocks to one row per point: ``slot``, ``step_ts``, ``sample_ts`` and ``value``."""
+def unfold(blocks: DataFrame, slots: str, element: str, step: timedelta = STEP) -> DataFrame:
+    """One row for each filled ``element`` of the array ``slots``, with ``slot`` and ``step_ts``."""
     return (
-        blocks.select("*", F.posexplode("points").alias("slot", "point"))
-        .filter(F.col("point").isNotNull())
-        .withColumns(
-            {
-                "step_ts": shifted("block_end", step, F.col("slot") + 1 - SLOTS),
-                "sample_ts": F.col("point.ts"),
-                "value": F.col("point.value"),
-            }
-        )
-        .drop("points", "point")
+        blocks.select("*", F.posexplode_outer(slots).alias("slot", element))
+        .filter(F.col(element).isNotNull())
+        .withColumn("step_ts", shifted("block_end", step, F.col("slot") + 1 - SLOTS))
+    )
+
+
+def block_points(blocks: DataFrame, step: timedelta = STEP) -> DataFrame:
+    """Unfold blocks to one row per point, with its ``sample_ts`` and ``value``."""
+    return unfold(blocks, "points", "point", step).withColumns(
+        {"sample_ts": F.col("point.ts"), "value": F.col("point.value")}
     )
 
 
@@ -92,9 +91,8 @@ def block_steps() -> Column:
 
 def resample(readings: DataFrame, step: timedelta = STEP, lookback: timedelta = STEP) -> DataFrame:
     """One row per series and step that has a sample in ``(step_ts - lookback, step_ts]``."""
-    blocks = series_blocks(readings, ["metric", "labels", "cluster_id"], step, lookback)
-    named = blocks.withColumn("label_set", label_set(F.col("labels")))
-    return block_points(named, step).select(
+    blocks = with_labels(labelled_blocks(readings, step, lookback), [CLUSTER_LABEL])
+    return block_points(blocks, step).select(
         "metric", "label_set", "step_ts", "cluster_id", "sample_ts", "value"
     )
 

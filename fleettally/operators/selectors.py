@@ -12,14 +12,17 @@ from fleettally.functions.periods import within
 from fleettally.operators.readings import column_of_label, with_labels
 
 
-def selector(metric: str, *matchers: Column) -> Column:
-    """Whether a sample belongs to ``metric`` and passes all of the label ``matchers``."""
-    return reduce(operator.and_, matchers, F.col("metric") == metric)
+class Selector:
+    """The samples of one metric that pass all of the label ``matchers``."""
+
+    def __init__(self, metric: str, *matchers: Column):
+        self.metric = metric
+        self.passes = reduce(operator.and_, matchers, F.col("metric") == metric)
 
 
 def select_series(
     samples: DataFrame,
-    selectors: Mapping[str, Column],
+    selectors: Mapping[str, Selector],
     start: datetime,
     end: datetime,
     labels: Sequence[str],
@@ -31,8 +34,9 @@ def select_series(
     """
     if not selectors:
         raise ValueError("at least one selector is needed")
-    wanted = samples.filter(within("ts", start, end) & reduce(operator.or_, selectors.values()))
-    passed = F.array(*[F.when(test, name) for name, test in selectors.items()])
+    metrics = sorted({selector.metric for selector in selectors.values()})
+    wanted = samples.filter(within("ts", start, end) & F.col("metric").isin(metrics))
+    passed = F.array(*[F.when(selector.passes, name) for name, selector in selectors.items()])
     return (
         with_labels(wanted, labels)
         .select(F.explode(passed).alias("selector"), *map(column_of_label, labels), "ts", "value")

@@ -9,11 +9,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleettally.functions.labels import label, label_set
+from fleettally.functions.labels import label
 from fleettally.functions.numbers import finite_or_null, is_above
 from fleettally.functions.periods import range_ends
 from fleettally.functions.steps import SLOTS, has_step
-from fleettally.operators.readings import column_of_label, with_labels
+from fleettally.operators.readings import column_of_label, with_label_set, with_labels
 from fleettally.operators.resample import (
     block_points,
     block_steps,
@@ -21,6 +21,7 @@ from fleettally.operators.resample import (
     labelled_blocks,
     seen_steps,
     series_blocks,
+    unfold,
 )
 
 
@@ -31,14 +32,32 @@ def aggregate_steps(readings: DataFrame, by: Sequence[str]) -> DataFrame:
     """
     groups = ["metric", *map(column_of_label, by)]
     per_cluster = list(dict.fromkeys([*groups, "cluster_id"]))
-    points = block_points(series_blocks(with_labels(readings, by), per_cluster))
-    finite = finite_or_null(F.col("value"))
-    return points.groupBy(*groups, "step_ts").agg(
-        F.count("*").alias("series_count"),
-        F.count_distinct("cluster_id").alias("cluster_count"),
-        F.count_if(is_above(F.col("value"))).alias("positive_count"),
-        F.sum(finite).alias("total"),
-        F.avg(finite).alias("mean_value"),
+
+    def tally(slot: int) -> Column:
+        value = F.col("points")[slot]["value"]
+        return F.struct(
+            F.count(value).alias("series"),
+            F.count_if(is_above(value)).alias("positive"),
+            F.count(finite_or_null(value)).alias("finite"),
+            F.sum(finite_or_null(value)).alias("total"),
+        )
+
+    clusters = (
+        series_blocks(with_labels(readings, by), per_cluster)
+        .groupBy("block_end", *per_cluster)
+        .agg(F.array(*map(tally, range(SLOTS))).alias("tallies"))
+    )
+    return (
+        unfold(clusters, "tallies", "tally")
+        .filter(F.col("tally.series") > 0)
+        .groupBy(*groups, "step_ts")
+        .agg(
+            F.sum("tally.series").alias("series_count"),
+            F.count("*").alias("cluster_count"),
+            F.sum("tally.positive").alias("positive_count"),
+            F.sum("tally.total").alias("total"),
+            F.try_divide(F.sum("tally.total"), F.sum("tally.finite")).alias("mean_value"),
+        )
     )
 
 
@@ -61,8 +80,8 @@ def best_per_step(blocks: DataFrame, keys: Sequence[str], payload: Sequence[str]
     """Per ``keys`` and block, the array ``best`` of the highest-valued point at each step.
 
     An element holds the winner's ``value``, ``label_set`` and ``payload`` columns, or is null at
-    a step without a point. This is a plain aggregation, so a large group shrinks before the
-    shuffle.
+    a step without a point. The array ``competitors`` counts each step's points. This is a plain
+    aggregation, so a large group shrinks before the shuffle.
     """
 
     def best_at(slot: int) -> Column:
@@ -70,8 +89,9 @@ def best_per_step(blocks: DataFrame, keys: Sequence[str], payload: Sequence[str]
         candidate = F.struct(*_ranking(value), value.alias("value"), *payload)
         return F.min(F.when(value.isNotNull(), candidate))
 
-    return blocks.groupBy("block_end", *keys).agg(
-        F.array(*map(best_at, range(SLOTS))).alias("best")
+    counts = [F.count(F.col("points")[slot]) for slot in range(SLOTS)]
+    return blocks.groupBy(*keys, "block_end").agg(
+        F.array(*map(best_at, range(SLOTS))).alias("best"), F.array(*counts).alias("competitors")
     )
 
 
@@ -83,17 +103,17 @@ def top_k(readings: DataFrame, by: Sequence[str], k: int = 1) -> DataFrame:
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}")
-    keys = ["metric", *map(column_of_label, by), "step_ts"]
-    points = block_points(with_labels(labelled_blocks(readings), by))
-    ranking = _ranking(F.col("value"))
+    labels = list(map(column_of_label, by))
+    keys = ["metric", *labels, "step_ts"]
+    blocks = with_labels(labelled_blocks(readings), by)
     if k == 1:
-        winners = points.groupBy(*reversed(keys)).agg(
-            F.min(F.struct(*ranking, "value")).alias("best"), F.count("*").alias("candidates")
-        )
-        return winners.select(*keys, "best.label_set", "best.value", "candidates")
+        winners = unfold(best_per_step(blocks, [*labels, "metric"], []), "best", "winner")
+        candidates = F.col("competitors")[F.col("slot")].alias("candidates")
+        return winners.select(*keys, "winner.label_set", "winner.value", candidates)
 
     # Counting apart from ranking lets Spark cut each group to k rows before the shuffle.
-    grouped = points.withColumn("group", F.struct(*keys))
+    ranking = _ranking(F.col("value"))
+    grouped = block_points(blocks).withColumn("group", F.struct(*keys))
     counts = grouped.groupBy("group").agg(F.count("*").alias("candidates"))
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*ranking))
     winners = grouped.withColumn("place", place).filter(F.col("place") <= k)
@@ -111,13 +131,10 @@ def unless(
     labels = F.col("labels")
     if right_labels is not None:
         labels = F.map_from_arrays(F.lit(list(right_labels)), F.array(*map(label, right_labels)))
-    cut = right.withColumn("entries", F.map_entries(labels))
+    seen = seen_steps(right.withColumn("entries", F.map_entries(labels)), ["entries"])
     taken = (
-        seen_steps(cut, ["entries"])
-        .groupBy(
-            F.col("hour_end").alias("block_end"),
-            label_set(F.map_from_entries("entries")).alias("label_set"),
-        )
+        with_label_set(seen.withColumn("labels", F.map_from_entries("entries")))
+        .groupBy(F.col("hour_end").alias("block_end"), "label_set")
         .agg(F.bit_or("seen").alias("taken"))
     )
     matched = labelled_blocks(left).join(taken, ["block_end", "label_set"], "left")

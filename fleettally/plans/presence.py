@@ -21,18 +21,28 @@ from fleettally.operators.readings import (
     SERIES,
     is_external_subscription,
     is_install_report,
+    is_package_report,
     is_retirement,
 )
 from fleettally.operators.resample import seen_steps, series_signs
 from fleettally.session import materialize
-from fleettally.telemetry import INSTALL_ABNORMAL, OWN_DOMAINS, SERVER_PREFIX, SUBSCRIPTION
+from fleettally.telemetry import (
+    INSTALL_ABNORMAL,
+    INSTALL_SUCCEEDED,
+    OWN_DOMAINS,
+    SERVER_PREFIX,
+    SUBSCRIPTION,
+)
 
 CLUSTER_HOUR = ("hour_end", "cluster_id")
 
 
 def is_sighting(excluded_domains: str = OWN_DOMAINS) -> Column:
     """Whether a reading is an external subscription, an install report or a retirement."""
-    return is_external_subscription(excluded_domains) | is_install_report() | is_retirement()
+    # The list of metrics is implied, but only in this form does it reach the Parquet scan.
+    return F.col("metric").isin(SUBSCRIPTION, INSTALL_SUCCEEDED, INSTALL_ABNORMAL) & (
+        is_external_subscription(excluded_domains) | is_install_report() | is_retirement()
+    )
 
 
 def hourly_sightings(
@@ -70,7 +80,7 @@ def hourly_sightings(
 
 def package_sightings(readings: DataFrame, by: Sequence[str] = ("name",)) -> DataFrame:
     """The sightings of installs and retirements alone, for all clusters."""
-    packages = readings.filter(is_install_report() | is_retirement())
+    packages = readings.filter(is_package_report())
     return hourly_sightings(packages, by=by).drop("email_domain", "subscribed")
 
 

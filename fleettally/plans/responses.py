@@ -122,27 +122,34 @@ def slot_coverage(slots: DataFrame) -> DataFrame:
     )
 
 
-def reports_from_responses(responses: DataFrame, slots: DataFrame) -> DataFrame:
-    """The report row of every run, from the replies that ``slots`` picked."""
+def picked_measures(responses: DataFrame, slots: DataFrame) -> DataFrame:
+    """The hourly measures of every run: the series of the replies that ``slots`` picked.
+
+    Hours without a usable range reply are thus filled from their snapshot, as ``source`` shows.
+    """
     picked = (
         responses.join(slots.select("response_id").dropna(), "response_id", "left_semi")
         .dropDuplicates(["response_id"])
         .select(
-            F.col("report_end").alias(PERIOD),
+            "report_end",
             shifted("report_end", HOUR, -F.col("hour_back")).alias("hour_end"),
+            "shard_id",
             "measure",
+            F.col("query_kind").alias("source"),
             "body",
         )
     )
-    series = materialize(
-        decode_bodies(picked)
-        .filter(F.col("cluster_id").isNotNull())
-        .select(PERIOD, *CLUSTER_HOUR, "measure", "email_domain", "name", "value")
-    )
-    runs = slots.select(F.col("report_end").alias(PERIOD)).distinct()
-    return report_rows(_sightings(series), _gauge_columns(series), runs).withColumnRenamed(
-        PERIOD, "report_end"
-    )
+    series = decode_bodies(picked).filter(F.col("cluster_id").isNotNull())
+    return series.drop("defect", "element_no", "eval_ts")
+
+
+def reports_from_responses(responses: DataFrame, slots: DataFrame) -> DataFrame:
+    """The report row of every run, from the replies that ``slots`` picked."""
+    run = F.col("report_end").alias(PERIOD)
+    needed = [run, *CLUSTER_HOUR, "measure", "email_domain", "name", "value"]
+    series = materialize(picked_measures(responses, slots).select(*needed))
+    reports = report_rows(_sightings(series), _gauge_columns(series), slots.select(run).distinct())
+    return reports.withColumnRenamed(PERIOD, "report_end")
 
 
 def _sightings(series: DataFrame) -> DataFrame:

@@ -7,9 +7,9 @@ from fleettally.functions.packages import version_order
 from fleettally.functions.periods import hour_end
 from fleettally.functions.steps import step_bit, steps_where
 from fleettally.operators.graph import hops_to_targets
-from fleettally.operators.readings import is_retirement
+from fleettally.operators.readings import is_package_report, is_retirement
 from fleettally.session import materialize
-from fleettally.telemetry import INSTALL_ABNORMAL, INSTALL_SUCCEEDED
+from fleettally.telemetry import INSTALL_ABNORMAL
 
 
 def package_version_changes(optional_packages: DataFrame) -> DataFrame:
@@ -114,8 +114,7 @@ def install_failure_rates(readings: DataFrame) -> DataFrame:
     # A reading counts towards its name as a whole (a null cause) and towards its fault's reason.
     causes = F.array_distinct(F.array(F.lit(None), F.when(is_fault, F.col("reason"))))
     tallies = (
-        readings.filter(F.col("metric").isin(INSTALL_SUCCEEDED, INSTALL_ABNORMAL))
-        .filter(F.col("name").isNotNull())
+        readings.filter(is_package_report() & F.col("name").isNotNull())
         .withColumn("cause", F.explode(causes))
         .groupBy("name", "cause", "cluster_id", hour_end("ts"))
         .agg(F.bit_count(steps_where(is_fault, step_bit("ts"))).alias("steps"))

@@ -1,6 +1,7 @@
 """Queries on the CSV histories of all sites that run the report."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleettally.jobs.extracts import export_sheets, export_united_history
 from fleettally.plans import history
@@ -15,6 +16,12 @@ def history_import(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.history_cells(files)
 
 
+def history_united(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All histories as one table with their columns united by name, each in date order."""
+    united = history.united_history(HISTORY_FILES.load(spark, data_dir))
+    return united.sortWithinPartitions("file_id", F.asc_nulls_last("run_date"), "row_no")
+
+
 def history_sheet_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each history as the grid of cells that refills its spreadsheet."""
     return export_sheets(HISTORY_FILES.load(spark, data_dir), work_folder(spark, "sheets"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fleettally.jobs.extracts import export_decoded_responses
-from fleettally.plans.responses import resolve_slots, summarize_tries
+from fleettally.plans.responses import picked_measures, resolve_slots, summarize_tries
 from fleettally.session import work_folder
 from fleettally.sources.tables import QUERY_RESPONSES
 
@@ -17,3 +17,9 @@ def response_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 def response_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reply that counts for each shard, run, hour and measure, or the gap."""
     return resolve_slots(summarize_tries(QUERY_RESPONSES.load(spark, data_dir)))
+
+
+def response_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly measures that each past run worked from, with gaps filled from snapshots."""
+    responses = QUERY_RESPONSES.load(spark, data_dir)
+    return picked_measures(responses, resolve_slots(summarize_tries(responses)))

@@ -44,3 +44,9 @@ WITH arrays AS (
 
 RESPONSE_DECODE_SQL = f"{WITH_RESPONSES} FROM decoded"
 RESPONSE_FALLBACK_SQL = f"{WITH_RESPONSES} FROM slots"
+
+RESPONSE_MEASURES_SQL = f"""{WITH_RESPONSES}
+SELECT report_end, report_end - to_hours(hour_back) AS hour_end, shard_id, measure,
+    query_kind AS source, cluster_id, email_domain, name, version, value
+FROM picks JOIN decoded USING (response_id, measure) WHERE cluster_id IS NOT NULL
+"""

@@ -9,7 +9,7 @@ from fleettally.functions.periods import WEEK
 from fleettally.operators import as_of, selectors, vectors
 from fleettally.operators.readings import is_gauge, is_install_report
 from fleettally.operators.resample import resample
-from fleettally.operators.selectors import selector
+from fleettally.operators.selectors import Selector
 from fleettally.queries.inputs import REPORT_DATE, load_readings
 from fleettally.sources.tables import METRIC_SAMPLES, POINT_LOOKUPS
 from fleettally.telemetry import (
@@ -31,15 +31,15 @@ def select_series(spark: SparkSession, data_dir: str, date: str = REPORT_DATE) -
     """The raw samples behind the presence measures, in the week before ``date``."""
     server = f"{SERVER_PREFIX}.*"
     named = {
-        "servers": selector(INSTALL_SUCCEEDED, label_matches("name", server)),
-        "optional": selector(INSTALL_SUCCEEDED, label_not_matches("name", f"|{server}")),
-        "retired_servers": selector(
+        "servers": Selector(INSTALL_SUCCEEDED, label_matches("name", server)),
+        "optional": Selector(INSTALL_SUCCEEDED, label_not_matches("name", f"|{server}")),
+        "retired_servers": Selector(
             INSTALL_ABNORMAL,
             label_matches("name", server),
             label_matches("reason", "|".join(RETIRING_REASONS)),
         ),
-        "replaced": selector(INSTALL_ABNORMAL, label_equals("reason", "Replaced")),
-        "external": selector(SUBSCRIPTION, label_not_matches("email_domain", OWN_DOMAINS)),
+        "replaced": Selector(INSTALL_ABNORMAL, label_equals("reason", "Replaced")),
+        "external": Selector(SUBSCRIPTION, label_not_matches("email_domain", OWN_DOMAINS)),
     }
     end = report_end(date)
     shown = [CLUSTER_LABEL, "name", "reason", "email_domain"]

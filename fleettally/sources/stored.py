@@ -18,6 +18,9 @@ from fleettally.sources.commits import CommitLog
 # A partition that is spread over this many commits is rewritten as one.
 COMPACT_AFTER = 24
 
+# Telemetry compresses so well that a row group of the default size would be too much for one task.
+_ROW_GROUP_ROWS = 250_000
+
 
 def by_day(ts: Column | str) -> dict[str, Column]:
     """A layout with a partition for each UTC date of ``ts``."""
@@ -105,7 +108,8 @@ class StoredTable:
         if self._layout:
             # Rebalancing gathers small partitions into few files and splits large ones.
             laid_out = laid_out.hint("rebalance", *self._layout)
-        laid_out.write.partitionBy(*self._layout).parquet(self._log.root.child(folder))
+        writer = laid_out.write.option("parquet.block.row.count.limit", _ROW_GROUP_ROWS)
+        writer.partitionBy(*self._layout).parquet(self._log.root.child(folder))
 
         written = {name: [folder] for name in self._partitions_in(folder)}
         dropped = set() if replaced is None else {*replaced, *written}

@@ -9,12 +9,12 @@ from fleettally.functions.periods import STEP, period_end, shifted
 from fleettally.operators.readings import (
     is_external_subscription,
     is_install_report,
+    is_package_report,
     is_retirement,
     to_readings,
 )
 from fleettally.sources.stored import KeyedTable, StoredTable, by_day
 from fleettally.streaming.job import StreamJob, has_batch, record_evidence, write_once
-from fleettally.telemetry import INSTALL_ABNORMAL, INSTALL_SUCCEEDED
 
 # Where samples with the same timestamp disagree, the state later in this list wins.
 STATES = ["inactive", "faulty", "installed", "retired"]
@@ -48,8 +48,7 @@ class PackageInventoryJob(StreamJob):
         latest = F.max(F.unix_micros("ts") * len(STATES) + state)
         return (
             to_readings(stream)
-            .filter(F.col("metric").isin(INSTALL_SUCCEEDED, INSTALL_ABNORMAL))
-            .filter(F.col("name").isNotNull())
+            .filter(is_package_report() & F.col("name").isNotNull())
             .groupBy("cluster_id", "name")
             .agg(
                 F.min("ts").alias("first_ts"),

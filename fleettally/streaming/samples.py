@@ -5,9 +5,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleettally.functions.labels import label, label_set
+from fleettally.functions.labels import label
 from fleettally.functions.periods import period_end, shifted
-from fleettally.operators.readings import rejection_reason
+from fleettally.operators.readings import rejection_reason, with_label_set
 from fleettally.sources.stored import KeyedTable, StoredTable, by_day
 from fleettally.streaming.job import StreamJob, write_once
 from fleettally.telemetry import CLUSTER_LABEL
@@ -32,13 +32,8 @@ class SampleDedupJob(StreamJob):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.withColumns(
-            {
-                "label_set": label_set(F.col("labels")),
-                "cluster_id": label(CLUSTER_LABEL),
-                "reason": rejection_reason(),
-            }
-        ).drop("labels")
+        judged = {"cluster_id": label(CLUSTER_LABEL), "reason": rejection_reason()}
+        return with_label_set(stream.withColumns(judged)).drop("labels")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         batch.persist()

@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from fleettally.session import work_folder
 from fleettally.sources.tables import Table
 
+# Files of this size give a batch enough of them to be read in parallel.
+_MAX_ROWS_PER_FILE = 125_000
+
 
 def watch(
     spark: SparkSession, table: Table, path: str, files_per_batch: int | None = None
@@ -27,6 +30,7 @@ def replay(spark: SparkSession, table: Table, path: str, batches: int = 3) -> Da
     rows = table.read(spark, path)
     if len(rows.inputFiles()) < batches:
         path = work_folder(spark, f"{table.name}-replay")
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(path)
+        rows_per_file = min(math.ceil(rows.count() / batches), _MAX_ROWS_PER_FILE)
+        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
         rows = spark.read.schema(table.schema).parquet(path)
     return watch(spark, table, path, math.ceil(len(rows.inputFiles()) / batches))

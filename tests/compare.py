@@ -28,6 +28,11 @@ def rows(frame: DataFrame, *columns: str) -> list[tuple]:
     return _tuples((frame.select(*columns) if columns else frame).toArrow())
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as text."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def assert_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame | Iterable[Sequence]):
     """Both sides hold the same rows in any order, with doubles equal to nine digits."""
     left, right = (

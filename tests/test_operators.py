@@ -9,15 +9,16 @@ from datetime import datetime, timedelta
 import pytest
 
 from fleettally.functions.labels import label_equals, label_matches
+from fleettally.operators import narrowing
 from fleettally.operators.as_of import sample_as_of
 from fleettally.operators.graph import connected_components, hops_to_targets
 from fleettally.operators.overlap import shared_baskets
 from fleettally.operators.resample import resample, thin_steps
-from fleettally.operators.selectors import select_series, selector
+from fleettally.operators.selectors import Selector, select_series
 from fleettally.operators.vectors import aggregate_steps, join_many_to_one, top_k, unless
 from tests import odd_tables
 from tests.builders import END, ago, aware, frame, readings, sample
-from tests.compare import assert_rows
+from tests.compare import assert_rows, plan_of
 
 NAN, INF = math.nan, math.inf
 MINUTE = timedelta(minutes=1)
@@ -122,9 +123,9 @@ def test_selectors_match_whole_labels_and_treat_absent_as_empty(spark):
     names = ["ab", "abc", "a\nb", "", None]
     samples = frame(spark, "metric_samples", [sample("m", "c", name=name) for name in names])
     selectors = {
-        "pattern": selector("m", label_matches("name", "x|a.?b")),
-        "empty": selector("m", label_equals("name", ""), label_equals("_id", "c")),
-        "other": selector("other"),
+        "pattern": Selector("m", label_matches("name", "x|a.?b")),
+        "empty": Selector("m", label_equals("name", ""), label_equals("_id", "c")),
+        "other": Selector("other"),
     }
     selected = select_series(samples, selectors, aware(ago(hours=1)), aware(END), ["name"])
     assert_rows(
@@ -159,6 +160,15 @@ def test_as_of_on_a_crowded_cluster(spark, tick, lookback):
     assert_rows(sample_as_of(readings(spark, samples), asked, lookback * tick), expected)
 
 
+@pytest.mark.parametrize("limit, join", [(2, "BroadcastHashJoin"), (1, "SortMergeJoin")])
+def test_narrowing_broadcasts_only_up_to_its_limit(spark, monkeypatch, limit, join):
+    monkeypatch.setattr(narrowing, "MAX_BROADCAST_KEYS", limit)
+    wanted = spark.createDataFrame([(3,), (3,), (200,)], "id long")
+    narrowed = narrowing.narrow_to(spark.range(100), wanted, ["id"])
+    assert join in plan_of(narrowed)
+    assert_rows(narrowed, [(3,)])
+
+
 def test_components_of_a_long_chain_a_hub_and_random_links(spark):
     chance = random.Random(5)
     chain = chance.sample(range(200), 200)

@@ -15,9 +15,20 @@ from fleettally.jobs.extracts import (
 )
 from fleettally.jobs.publish import ReportHistory, publish_rows
 from fleettally.plans.history import history_cells
+from fleettally.queries.history import history_united
 from fleettally.sources.csv_files import CsvDocument, read_csv_folder
 from fleettally.sources.stored import read_table
-from tests.builders import END, ago, csv_files, frame, install, readings, response, subscription
+from tests.builders import (
+    END,
+    ago,
+    csv_files,
+    frame,
+    install,
+    readings,
+    response,
+    subscription,
+    write_tables,
+)
 from tests.compare import assert_rows, rows
 from tests.stops import stopped_at_commit
 
@@ -146,6 +157,12 @@ def test_a_folder_of_histories_is_united_by_column_name(spark, tmp_path):
     )
 
 
+def test_a_united_history_is_in_date_order_not_text_order(spark, tmp_path):
+    text = "report_date\n10/2/2023\nsoon\n1/1/2024\n9/25/2023\n"
+    united = history_united(spark, write_tables(tmp_path, history_files=[(1, "a.csv", text)]))
+    assert rows(united, "row_no") == [(4,), (1,), (3,), (2,)]
+
+
 def test_a_missing_folder_means_no_history(spark, tmp_path):
     assert_rows(history_cells(read_csv_folder(spark, tmp_path / "missing")), [])
 

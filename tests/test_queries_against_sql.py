@@ -6,7 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from fleettally.queries import catalog, hourly_sql, streams_sql
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, plan_of
 
 QUERIES = catalog()
 
@@ -42,7 +42,7 @@ def sql_of(name):
 
 def check(spark, name, data_dir):
     result = QUERIES[name](spark, data_dir)
-    plan = result._jdf.queryExecution().executedPlan().toString()
+    plan = plan_of(result)
     assert not [operator for operator in UNWANTED_OPERATORS if operator in plan]
     assert_matches_sql(result, data_dir, sql_of(name))
 
