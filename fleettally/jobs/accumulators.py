@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from fleettally.functions.periods import HOUR, Span, instant, week_end
 from fleettally.jobs.ledger import Ledger, in_spans
-from fleettally.plans.gauges import gauge_columns, valid_value
-from fleettally.plans.presence import CLUSTER_HOUR, hourly_cohorts, installs_of, weekly_external
+from fleettally.plans.facts import cohort_hours, hourly_facts
+from fleettally.plans.gauges import valid_value
+from fleettally.plans.presence import external_sightings, installs_of
 from fleettally.session import materialize
 from fleettally.sources.stored import StoredTable, by_day
 from fleettally.telemetry import OWN_DOMAINS
@@ -73,26 +74,20 @@ class ClusterAccumulators:
         return Ledger(self._table.progress().get("folded", ()))
 
     def _hourly_rows(self, readings: DataFrame) -> DataFrame:
-        external = materialize(weekly_external(readings, self._excluded_domains))
-        cpu, ram = (
-            F.when(F.col("in_server"), valid_value(measure))
-            for measure in ("clusters_cpu", "clusters_ram")
+        measures = ["clusters_cpu", "clusters_ram"]
+        facts = hourly_facts(readings, self._excluded_domains, measures)
+        external = materialize(external_sightings(facts))
+        cpu, ram = (F.when(F.col("in_server"), valid_value(measure)) for measure in measures)
+        cluster_week = [week_end("hour_end").alias("week_end"), "cluster_id"]
+        hours = cohort_hours(external).select(
+            *cluster_week,
+            F.lit(1).alias("external_hours"),
+            F.col("in_server").cast("int").alias("server_hours"),
+            F.col("in_optional").cast("int").alias("optional_hours"),
+            cpu.isNotNull().cast("int").alias("cpu_hours"),
+            cpu.alias("cpu_sum"),
+            ram.isNotNull().cast("int").alias("ram_hours"),
+            ram.alias("ram_sum"),
         )
-        gauges = gauge_columns(readings, ["clusters_cpu", "clusters_ram"])
-        hours = (
-            hourly_cohorts(external)
-            .join(gauges, list(CLUSTER_HOUR), "left")
-            .select(
-                week_end("hour_end").alias("week_end"),
-                "cluster_id",
-                F.lit(1).alias("external_hours"),
-                F.col("in_server").cast("int").alias("server_hours"),
-                F.col("in_optional").cast("int").alias("optional_hours"),
-                cpu.isNotNull().cast("int").alias("cpu_hours"),
-                cpu.alias("cpu_sum"),
-                ram.isNotNull().cast("int").alias("ram_hours"),
-                ram.alias("ram_sum"),
-            )
-        )
-        packages = installs_of(external).select(*_KEYS, "package")
+        packages = installs_of(external).select(*cluster_week, "package")
         return hours.unionByName(packages, allowMissingColumns=True)

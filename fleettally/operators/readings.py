@@ -25,16 +25,21 @@ SERIES_SCHEMA = "series_high bigint, series_low bigint"
 PROMOTED_LABELS = ("name", "version", "reason", "email_domain")
 
 
+def fingerprint(labels: str) -> dict[str, Column]:
+    """The ``SERIES`` columns, from the metric and a column that holds the labels in key order."""
+    high, low = SERIES
+    return {high: F.xxhash64("metric", labels), low: F.xxhash64(labels, "metric")}
+
+
 def with_series(samples: DataFrame) -> DataFrame:
     """Add the ``SERIES`` columns, a 128-bit fingerprint of the metric and the label set.
 
     Label sets run to kilobytes. Grouping by two longs instead keeps shuffles narrow and sorts
     cheap, and 128 bits leave no practical chance of a collision among trillions of series.
     """
-    high, low = SERIES
     return (
         samples.withColumn("entries", sorted_labels(F.col("labels")))
-        .withColumns({high: F.xxhash64("metric", "entries"), low: F.xxhash64("entries", "metric")})
+        .withColumns(fingerprint("entries"))
         .drop("entries")
     )
 

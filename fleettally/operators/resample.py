@@ -79,14 +79,19 @@ def block_points(blocks: DataFrame, step: timedelta = STEP) -> DataFrame:
     )
 
 
-def block_total() -> Column:
-    """The sum of a block's values. NaN and the infinities carry through."""
-    return F.expr(" + ".join(f"coalesce(points[{slot}].value, 0)" for slot in range(SLOTS)))
+def series_hours(readings: DataFrame, carry: Sequence[str]) -> DataFrame:
+    """Per series and hour, the ``total`` of its points and the masks of ``series_signs``.
 
-
-def block_steps() -> Column:
-    """The mask of the steps at which a block has a point."""
-    return _mask([f"points[{slot}] is not null" for slot in range(SLOTS)])
+    NaN and the infinities carry through to the total.
+    """
+    values = [f"points[{slot}].value" for slot in range(SLOTS)]
+    return series_blocks(readings, carry).select(
+        F.col("block_end").alias("hour_end"),
+        *carry,
+        F.expr(" + ".join(f"coalesce({value}, 0)" for value in values)).alias("total"),
+        _mask([f"{value} is not null" for value in values]).alias("seen"),
+        _mask([f"nanvl({value}, 0) > 0" for value in values]).alias("positive"),
+    )
 
 
 def resample(readings: DataFrame, step: timedelta = STEP, lookback: timedelta = STEP) -> DataFrame:

@@ -16,11 +16,10 @@ from fleettally.functions.steps import SLOTS, has_step
 from fleettally.operators.readings import column_of_label, with_label_set, with_labels
 from fleettally.operators.resample import (
     block_points,
-    block_steps,
-    block_total,
     labelled_blocks,
     seen_steps,
     series_blocks,
+    series_hours,
     unfold,
 )
 
@@ -63,11 +62,10 @@ def aggregate_steps(readings: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def range_stats(readings: DataFrame, range_hours: int) -> DataFrame:
     """Each series' number of points and their mean, over a range that slides by the hour."""
-    hours = labelled_blocks(readings).withColumns(
-        {"total": block_total(), "steps": F.bit_count(block_steps())}
-    )
     return (
-        hours.withColumn("range_end", F.explode(range_ends("block_end", range_hours)))
+        with_label_set(series_hours(readings, ["metric", "labels"]))
+        .withColumn("steps", F.bit_count("seen"))
+        .withColumn("range_end", F.explode(range_ends("hour_end", range_hours)))
         .groupBy("metric", "label_set", "range_end")
         .agg(
             F.sum("steps").alias("step_count"),

@@ -14,7 +14,7 @@ from fleettally.functions.periods import WEEK, day_end, shifted, utc_date
 from fleettally.operators.graph import connected_components
 from fleettally.operators.overlap import shared_baskets
 from fleettally.plans.presence import CLUSTER_HOUR, customer_installs_of, customers_of
-from fleettally.session import materialize
+from fleettally.session import empty_frame, materialize
 
 # The columns by which the dashboard drills down at each grain.
 GRAINS = {"fleet": (), "package": ("package",), "version": ("package", "version")}
@@ -141,7 +141,7 @@ def package_bundles(installs: DataFrame, min_clusters: int = 3, min_percent: int
     fleet = members.select("cluster_id").distinct().count()
     needed = max(min_clusters, -(-fleet * min_percent // 100))
     if fleet < needed:
-        itemsets = installs.sparkSession.createDataFrame([], "items array<string>, freq bigint")
+        itemsets = empty_frame(installs.sparkSession, "items array<string>, freq bigint")
     else:
         frequent = members.groupBy("package").count().filter(F.col("count") >= needed)
         baskets = (

@@ -9,14 +9,9 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleettally.plans.gauges import RESOURCES, gauge_columns, utilization, valid_value
-from fleettally.plans.presence import (
-    CLUSTER_HOUR,
-    customer_installs_of,
-    customers_of,
-    weekly_cohorts,
-)
-from fleettally.telemetry import GAUGES, OWN_DOMAINS
+from fleettally.plans.gauges import RESOURCES, utilization, valid_value
+from fleettally.plans.presence import CLUSTER_HOUR, customer_installs_of, customers_of
+from fleettally.telemetry import GAUGES
 
 COHORTS = ("server", "optional")
 
@@ -47,6 +42,8 @@ SIZE_BUCKETS = {
     "cluster_moreten": (10, float("inf")),
 }
 
+_SHARES = {f"utilization_{resource}": resource for resource in RESOURCES}
+
 TimeMean = Callable[[Column], Column]
 
 
@@ -125,25 +122,21 @@ def cohort_sizes(cohorts: DataFrame, period: str = "week_end") -> DataFrame:
     )
 
 
-def cohort_gauges(
-    cohorts: DataFrame, gauges: DataFrame, keys: Sequence[str] = CLUSTER_HOUR
-) -> DataFrame:
-    """Each external cluster-hour with its cohort flags, valid gauge values and workload shares."""
-    return cohorts.join(gauges, list(keys), "left").withColumns(_hourly_measures())
-
-
-def weekly_cohort_gauges(readings: DataFrame, excluded_domains: str = OWN_DOMAINS) -> DataFrame:
-    """The ``cohort_gauges`` of ``readings``, each hour with its ``week_end``."""
-    return cohort_gauges(weekly_cohorts(readings, excluded_domains), gauge_columns(readings))
+def cohort_values(hours: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """Unfold ``cohort_hours`` to a row per ``cohort`` and ``measure`` that has a valid ``value``."""
+    cohorts = F.array(*[F.when(F.col(f"in_{cohort}"), cohort) for cohort in COHORTS])
+    return (
+        _with_valid_measures(hours)
+        .withColumn("cohort", F.explode(cohorts))
+        .unpivot([*keys, "cohort"], list(measures), "measure", "value")
+        .dropna(subset=["cohort", "value"])
+    )
 
 
 def cluster_resource_means(hours: DataFrame, period: str = "week_end") -> DataFrame:
     """Both kinds of mean of each measure over the hours that a cluster spent in each cohort."""
-    cohorts = F.array(*[F.when(F.col(f"in_{cohort}"), cohort) for cohort in COHORTS])
     return (
-        hours.withColumn("cohort", F.explode(cohorts))
-        .unpivot([period, "cohort", *CLUSTER_HOUR], list(_hourly_measures()), "measure", "value")
-        .filter(F.col("cohort").isNotNull() & F.col("value").isNotNull())
+        cohort_values(hours, [period, *CLUSTER_HOUR], [*GAUGES, *_SHARES])
         .groupBy(period, "cohort", "cluster_id", "measure")
         .agg(
             F.count("*").alias("hour_count"),
@@ -156,7 +149,7 @@ def cluster_resource_means(hours: DataFrame, period: str = "week_end") -> DataFr
 def cohort_figures(
     hours: DataFrame, period: str = "week_end", time_mean: TimeMean = arithmetic_mean
 ) -> DataFrame:
-    """The two cohort sizes and the fourteen resource figures, from ``cohort_gauges``.
+    """The two cohort sizes and the fourteen resource figures, from ``cohort_hours``.
 
     A resource figure takes each cluster's ``time_mean`` over its hours in the cohort, then the
     unweighted mean over clusters, so a cluster seen once weighs as much as one seen all week.
@@ -166,7 +159,8 @@ def cohort_figures(
         for figure, (cohort, measure) in RESOURCE_FIGURES.items()
     ]
     return (
-        hours.groupBy("cluster_id", period)
+        _with_valid_measures(hours)
+        .groupBy("cluster_id", period)
         .agg(*[F.bool_or(f"in_{cohort}").alias(cohort) for cohort in COHORTS], *means)
         .groupBy(period)
         .agg(
@@ -263,8 +257,6 @@ def _served_installs(external: DataFrame, period: str) -> DataFrame:
     return customer_installs_of(external.filter("has_server"), [period, *CLUSTER_HOUR])
 
 
-def _hourly_measures() -> dict[str, Column]:
-    return {
-        **{measure: valid_value(measure) for measure in GAUGES},
-        **{f"utilization_{resource}": utilization(resource) for resource in RESOURCES},
-    }
+def _with_valid_measures(hours: DataFrame) -> DataFrame:
+    shares = {name: utilization(resource) for name, resource in _SHARES.items()}
+    return hours.withColumns({**{measure: valid_value(measure) for measure in GAUGES}, **shares})

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fleettally.functions.numbers import finite_or_null, non_negative_or_null
 from fleettally.operators.readings import gauge_name, gauge_unit, is_gauge
-from fleettally.operators.resample import block_steps, block_total, series_blocks
+from fleettally.operators.resample import series_hours
 from fleettally.plans.presence import CLUSTER_HOUR
 from fleettally.telemetry import GAUGES
 
@@ -32,12 +32,12 @@ def hourly_gauges(readings: DataFrame) -> DataFrame:
 
 def measured_hours(readings: DataFrame) -> DataFrame:
     """Like ``hourly_gauges``, but a spoiled hour stays, with a null value."""
-    steps = F.bit_count(F.bit_or("steps"))
+    steps = F.bit_count(F.bit_or("seen"))
     return (
-        _series_hours(readings)
-        .groupBy(*CLUSTER_HOUR, "measure")
+        series_hours(readings.filter(is_gauge(GAUGES)), ["metric", "cluster_id"])
+        .groupBy(*CLUSTER_HOUR, gauge_name(GAUGES).alias("measure"))
         .agg(
-            finite_or_null(F.sum("total") / steps).alias("value"),
+            finite_or_null(F.sum(F.col("total") / gauge_unit(GAUGES)) / steps).alias("value"),
             steps.cast("long").alias("step_count"),
         )
     )
@@ -45,13 +45,20 @@ def measured_hours(readings: DataFrame) -> DataFrame:
 
 def gauge_columns(readings: DataFrame, measures: Sequence[str] = tuple(GAUGES)) -> DataFrame:
     """One row per cluster and hour with a column for each measure, null if missing or spoiled."""
+    wanted = readings.filter(is_gauge({measure: GAUGES[measure] for measure in measures}))
+    hours = series_hours(wanted, ["metric", "cluster_id"])
+    return hours.groupBy(*CLUSTER_HOUR).agg(*gauge_values(measures))
+
+
+def gauge_values(measures: Sequence[str]) -> list[Column]:
+    """Aggregates that turn a cluster's ``series_hours`` into the hourly value of each measure."""
 
     def value_of(measure: str) -> Column:
-        matches = F.col("measure") == measure
-        steps = F.bit_count(F.bit_or(F.when(matches, F.col("steps"))))
-        return finite_or_null(F.sum(F.when(matches, F.col("total"))) / steps).alias(measure)
+        metric, unit = GAUGES[measure]
+        total, seen = (F.when(F.col("metric") == metric, F.col(name)) for name in ("total", "seen"))
+        return finite_or_null(F.sum(total) / unit / F.bit_count(F.bit_or(seen))).alias(measure)
 
-    return _series_hours(readings, measures).groupBy(*CLUSTER_HOUR).agg(*map(value_of, measures))
+    return list(map(value_of, measures))
 
 
 def cluster_means(gauges: DataFrame) -> DataFrame:
@@ -89,14 +96,3 @@ def hourly_utilization(readings: DataFrame) -> DataFrame:
         .select(*CLUSTER_HOUR, F.inline(F.array(*shares)))
         .filter(F.col("utilization").isNotNull())
     )
-
-
-def _series_hours(readings: DataFrame, measures: Sequence[str] = tuple(GAUGES)) -> DataFrame:
-    gauges = {measure: GAUGES[measure] for measure in measures}
-    return series_blocks(readings.filter(is_gauge(gauges)), ["metric", "cluster_id"]).select(
-        F.col("block_end").alias("hour_end"),
-        "cluster_id",
-        gauge_name(gauges).alias("measure"),
-        (block_total() / gauge_unit(gauges)).alias("total"),
-        block_steps().alias("steps"),
-    )

@@ -35,12 +35,13 @@ from fleettally.telemetry import (
 )
 
 CLUSTER_HOUR = ("hour_end", "cluster_id")
+SIGHTING_METRICS = (SUBSCRIPTION, INSTALL_SUCCEEDED, INSTALL_ABNORMAL)
 
 
 def is_sighting(excluded_domains: str = OWN_DOMAINS) -> Column:
     """Whether a reading is an external subscription, an install report or a retirement."""
     # The list of metrics is implied, but only in this form does it reach the Parquet scan.
-    return F.col("metric").isin(SUBSCRIPTION, INSTALL_SUCCEEDED, INSTALL_ABNORMAL) & (
+    return F.col("metric").isin(*SIGHTING_METRICS) & (
         is_external_subscription(excluded_domains) | is_install_report() | is_retirement()
     )
 
@@ -55,29 +56,37 @@ def hourly_sightings(
     was ``subscribed``, and when the name was ``reported`` with any value, ``installed`` and
     ``retired``. ``is_server`` tells server names from optional ones, and is null without a name.
     """
-    is_subscription = F.col("metric") == SUBSCRIPTION
-    relevant = readings.filter(is_sighting(excluded_domains)).withColumns(
-        {
-            # Only installs depend on values, so the other series can be merged from the start.
-            **{part: F.when(is_install_report(), F.col(part)).otherwise(0) for part in SERIES},
-            **{key: F.when(~is_subscription, F.col(key)) for key in by},
-            "email_domain": F.when(is_subscription, F.col("email_domain")),
-            "is_server": F.when(~is_subscription, F.col("name").startswith(SERVER_PREFIX)),
-        }
-    )
-    seen, positive = F.col("seen"), F.col("positive")
+    keys = sighting_keys(by)
+    # Only installs depend on values, so the other series can be merged from the start.
+    series = {part: F.when(is_install_report(), F.col(part)).otherwise(0) for part in SERIES}
+    wanted = readings.filter(is_sighting(excluded_domains)).withColumns({**series, **keys})
     return (
-        series_signs(relevant, ["metric", "cluster_id", "email_domain", "is_server", *by])
-        .groupBy(*CLUSTER_HOUR, "email_domain", "is_server", *by)
-        .agg(
-            steps_where(is_subscription, seen).alias("subscribed"),
-            steps_where(is_install_report(), seen).alias("reported"),
-            steps_where(is_install_report(), positive).alias("installed"),
-            steps_where(F.col("metric") == INSTALL_ABNORMAL, seen).alias("retired"),
-        )
+        series_signs(wanted, ["metric", "cluster_id", *keys])
+        .groupBy(*CLUSTER_HOUR, *keys)
+        .agg(*sighting_masks())
     )
 
 
+def sighting_keys(by: Sequence[str] = ("name",)) -> dict[str, Column]:
+    """What tells a cluster-hour's sightings apart. Labels that a metric shouldn't have are null."""
+    return {
+        "email_domain": F.when(F.col("metric") == SUBSCRIPTION, F.col("email_domain")),
+        "is_server": F.when(is_package_report(), F.col("name").startswith(SERVER_PREFIX)),
+        **{key: F.when(is_package_report(), F.col(key)) for key in by},
+    }
+
+
+def sighting_masks() -> list[Column]:
+    """Aggregates that turn the masks of series into the four masks of a sighting."""
+    metric, seen = F.col("metric"), F.col("seen")
+    return [
+        steps_where(metric == SUBSCRIPTION, seen).alias("subscribed"),
+        steps_where(metric == INSTALL_SUCCEEDED, seen).alias("reported"),
+        steps_where(metric == INSTALL_SUCCEEDED, F.col("positive")).alias("installed"),
+        steps_where(metric == INSTALL_ABNORMAL, seen).alias("retired"),
+    ]
+
+
 def package_sightings(readings: DataFrame, by: Sequence[str] = ("name",)) -> DataFrame:
     """The sightings of installs and retirements alone, for all clusters."""
     packages = readings.filter(is_package_report())
@@ -125,11 +134,14 @@ def hourly_retired_packages(readings: DataFrame) -> DataFrame:
     )
 
 
-def hourly_cohorts(sightings: DataFrame, keys: Sequence[str] = CLUSTER_HOUR) -> DataFrame:
+def hourly_cohorts(
+    sightings: DataFrame, keys: Sequence[str] = CLUSTER_HOUR, carry: Sequence[str] = ()
+) -> DataFrame:
     """Each external cluster-hour with its two cohort flags.
 
     ``in_server`` needs a live package server. ``in_optional`` needs a live optional package and
     an installed package server, even a retired one, so neither cohort contains the other.
+    ``carry`` names columns to keep that are set in at most one row of a cluster-hour.
     """
     live_optional = F.bool_or(_is_optional() & _is_live())
     return (
@@ -138,6 +150,7 @@ def hourly_cohorts(sightings: DataFrame, keys: Sequence[str] = CLUSTER_HOUR) ->
             F.bool_or(_is_customer()).alias("external"),
             F.bool_or(_is_server() & _is_live()).alias("in_server"),
             (live_optional & F.bool_or(_is_server() & _is_installed())).alias("in_optional"),
+            *[F.max(column).alias(column) for column in carry],
         )
         .filter("external")
         .drop("external")
@@ -157,12 +170,8 @@ def external_sightings(sightings: DataFrame, keys: Sequence[str] = CLUSTER_HOUR)
         "has_server": _is_server() & _is_installed(),
         "has_optional": _is_optional() & _is_installed(),
     }
-    return (
-        sightings.filter(_is_customer() | _is_installed())
-        .withColumns({name: F.bool_or(flag).over(cluster_hour) for name, flag in flags.items()})
-        .filter("external")
-        .drop("external", "reported")
-    )
+    anywhere = {name: F.bool_or(flag).over(cluster_hour) for name, flag in flags.items()}
+    return sightings.withColumns(anywhere).filter("external").drop("external", "reported")
 
 
 def customers_of(external: DataFrame) -> DataFrame:

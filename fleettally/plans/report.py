@@ -16,15 +16,9 @@ from fleettally.functions.periods import (
     utc_date,
 )
 from fleettally.plans import figures
+from fleettally.plans.facts import cohort_hours, hourly_facts
 from fleettally.plans.figures import RESOURCE_FIGURES, SIZE_BUCKETS, TimeMean
-from fleettally.plans.gauges import gauge_columns
-from fleettally.plans.presence import (
-    CLUSTER_HOUR,
-    external_sightings,
-    hourly_cohorts,
-    hourly_sightings,
-    installs_of,
-)
+from fleettally.plans.presence import CLUSTER_HOUR, external_sightings, installs_of
 from fleettally.session import materialize
 from fleettally.telemetry import OWN_DOMAINS
 
@@ -62,8 +56,7 @@ def weekly_report(
     end = instant(report_end(date))
     in_period = readings.filter((F.col("ts") > shifted(end, HOUR, -hours)) & (F.col("ts") <= end))
     return report_rows(
-        hourly_sightings(in_period, excluded_domains).withColumn(PERIOD, end),
-        gauge_columns(in_period).withColumn(PERIOD, end),
+        hourly_facts(in_period, excluded_domains).withColumn(PERIOD, end),
         readings.sparkSession.range(1, numPartitions=1).select(end.alias(PERIOD)),
         time_mean,
     ).drop(PERIOD)
@@ -91,11 +84,8 @@ def reports_for_periods(
     period_hours = periods.select(
         PERIOD, F.explode(F.sequence(F.lit(0), F.lit(hours - 1))).alias("back")
     ).select(PERIOD, shifted(PERIOD, HOUR, -F.col("back")).alias("hour_end"))
-    return report_rows(
-        hourly_sightings(in_span, excluded_domains).join(period_hours, "hour_end"),
-        gauge_columns(in_span).join(period_hours, "hour_end"),
-        periods,
-    )
+    facts = hourly_facts(in_span, excluded_domains)
+    return report_rows(facts.join(period_hours, "hour_end"), periods)
 
 
 def daily_short_reports(
@@ -108,32 +98,29 @@ def daily_short_reports(
     _check_length(hours, longest=DAY // HOUR)
     evenings = readings.filter(in_period_tail("ts", DAY, HOUR * hours))
     return report_rows(
-        hourly_sightings(evenings, excluded_domains).withColumn(PERIOD, day_end("hour_end")),
-        gauge_columns(evenings).withColumn(PERIOD, day_end("hour_end")),
+        hourly_facts(evenings, excluded_domains).withColumn(PERIOD, day_end("hour_end")),
         evenings.select(day_end("ts").alias(PERIOD)).distinct(),
         time_mean,
     ).drop(PERIOD)
 
 
 def report_rows(
-    sightings: DataFrame,
-    gauges: DataFrame,
+    facts: DataFrame,
     periods: DataFrame | None = None,
     time_mean: TimeMean = figures.arithmetic_mean,
 ) -> DataFrame:
-    """Reduce hourly sightings and gauge columns, each with a ``period_end``, to report rows.
+    """Reduce ``hourly_facts``, each with a ``period_end``, to report rows.
 
     There is a row for each period in ``periods`` or with an external cluster. Where nothing
     qualifies, counts are 0 and other figures null.
     """
     keys = [*CLUSTER_HOUR, PERIOD]
-    external = materialize(external_sightings(sightings, keys))
+    external = materialize(external_sightings(facts, keys))
     versions = figures.cluster_package_versions(installs_of(external), PERIOD)
-    hours = figures.cohort_gauges(hourly_cohorts(external, keys), gauges, keys)
     parts = [
         *([] if periods is None else [periods]),
         figures.customer_counts(external, PERIOD),
-        figures.cohort_figures(hours, PERIOD, time_mean),
+        figures.cohort_figures(cohort_hours(external, keys), PERIOD, time_mean),
         figures.packages_per_cluster(versions, PERIOD),
         figures.latest_version_share(versions, PERIOD),
     ]

@@ -5,7 +5,7 @@ A report run asks each shard for ten measures per hour. It retries the query ove
 hour and measure form a *slot*, and one reply is picked for each slot.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleettally.functions.labels import blank_to_null
@@ -13,7 +13,6 @@ from fleettally.functions.numbers import finite_or_null, parse_decimal, parse_sa
 from fleettally.functions.periods import HOUR, shifted
 from fleettally.plans.presence import CLUSTER_HOUR
 from fleettally.plans.report import PERIOD, report_rows
-from fleettally.session import materialize
 from fleettally.telemetry import GAUGES
 
 BODY_SCHEMA = (
@@ -145,50 +144,40 @@ def picked_measures(responses: DataFrame, slots: DataFrame) -> DataFrame:
 
 def reports_from_responses(responses: DataFrame, slots: DataFrame) -> DataFrame:
     """The report row of every run, from the replies that ``slots`` picked."""
-    run = F.col("report_end").alias(PERIOD)
-    needed = [run, *CLUSTER_HOUR, "measure", "email_domain", "name", "value"]
-    series = materialize(picked_measures(responses, slots).select(*needed))
-    reports = report_rows(_sightings(series), _gauge_columns(series), slots.select(run).distinct())
+    runs = slots.select(F.col("report_end").alias(PERIOD)).distinct()
+    reports = report_rows(_hourly_facts(picked_measures(responses, slots)), runs)
     return reports.withColumnRenamed(PERIOD, "report_end")
 
 
-def _sightings(series: DataFrame) -> DataFrame:
-    """The presence measures as sightings. The store has already tested domains and names."""
+def _hourly_facts(series: DataFrame) -> DataFrame:
+    """The picked measures in the form of ``hourly_facts``.
 
-    def seen_in(*measures: str) -> Column:
-        return F.max(F.col("measure").isin(*measures).cast("int"))
-
-    measure = F.col("measure")
-    is_customer = measure == "email_clusters"
+    The store has already tested domains and names, so the measure says whether a name is a server,
+    and a retirement applies to either kind. A cluster's gauges are summed over its shards.
+    """
+    measure, value = F.col("measure"), finite_or_null(F.col("value"))
     kinds = (
-        F.when(is_customer, F.array(F.lit(None).cast("boolean")))
-        .when(measure == "server_operators", F.lit([True]))
+        F.when(measure == "server_operators", F.lit([True]))
         .when(measure == "csv_operators", F.lit([False]))
         .when(measure == "retired_operators", F.lit([True, False]))
     )
+    is_named = F.col("is_server").isNotNull()
+    masks = {
+        "subscribed": measure == "email_clusters",
+        "installed": is_named & (measure != "retired_operators"),
+        "retired": measure == "retired_operators",
+    }
     return (
-        series.filter(is_customer | F.col("name").isNotNull())
-        .withColumn("is_server", F.explode(kinds))
+        series.withColumn("is_server", F.explode_outer(F.when(F.col("name").isNotNull(), kinds)))
         .groupBy(
-            PERIOD,
+            F.col("report_end").alias(PERIOD),
             *CLUSTER_HOUR,
-            F.when(is_customer, F.col("email_domain")).alias("email_domain"),
-            F.when(~is_customer, F.col("name")).alias("name"),
+            F.when(masks["subscribed"], F.col("email_domain")).alias("email_domain"),
+            F.when(is_named, F.col("name")).alias("name"),
             "is_server",
         )
         .agg(
-            seen_in("email_clusters").alias("subscribed"),
-            seen_in("server_operators", "csv_operators").alias("installed"),
-            seen_in("retired_operators").alias("retired"),
+            *[F.max(seen.cast("int")).alias(mask) for mask, seen in masks.items()],
+            *[F.sum(F.when(measure == gauge, value)).alias(gauge) for gauge in GAUGES],
         )
     )
-
-
-def _gauge_columns(series: DataFrame) -> DataFrame:
-    """The gauge measures as columns, adding up a cluster that is spread over several shards."""
-    value = finite_or_null(F.col("value"))
-    return (
-        series.filter(F.col("measure").isin(*GAUGES))
-        .groupBy(*CLUSTER_HOUR, PERIOD)
-        .agg(*[F.sum(F.when(F.col("measure") == name, value)).alias(name) for name in GAUGES])
-    )

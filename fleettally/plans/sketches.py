@@ -1,11 +1,13 @@
 """Estimates from mergeable sketches of bounded size, for questions too costly to count exactly."""
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleettally.functions.periods import day_end, week_end
 from fleettally.operators.readings import SERIES, with_series
-from fleettally.plans.figures import COHORTS
+from fleettally.plans.figures import cohort_values
 from fleettally.telemetry import GAUGES
 
 # 2**14 registers give a standard error of 0.8% in at most 16 KB.
@@ -16,8 +18,8 @@ QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # A quantile's rank is off by at most one part in this many.
 _QUANTILE_ACCURACY = 2_000
 
-# A frequent-items sketch of this size miscounts a value by less than 0.2% of the rows.
-_TRACKED_VALUES = 1_500
+# A frequent-items sketch of n values miscounts by less than this many n-ths of the rows.
+_MISCOUNT = 3.5
 
 
 def daily_reach_sketches(customer_installs: DataFrame) -> DataFrame:
@@ -44,7 +46,7 @@ def package_reach(daily_sketches: DataFrame) -> DataFrame:
 def series_cardinality(samples: DataFrame) -> DataFrame:
     """For each label of each metric: its rows, and estimates of its series and distinct values."""
 
-    def estimate(column: str):
+    def estimate(column: str) -> Column:
         return F.hll_sketch_estimate(F.hll_sketch_agg(column, HLL_PRECISION))
 
     return (
@@ -62,7 +64,7 @@ def heavy_label_values(samples: DataFrame, share: float = 0.02, slack: float = 0
     """The label values on at least ``share`` of their metric's rows, and none ``slack`` below it."""
     cutoff = share - slack / 2
     most = int(1 / cutoff) + 1
-    tracked = max(_TRACKED_VALUES, most, int(7.5 / slack))
+    tracked = max(most, math.ceil(_MISCOUNT / (slack / 2)))
     frequent = F.call_function("approx_top_k", F.col("label_value"), F.lit(most), F.lit(tracked))
     totals = samples.groupBy("metric").agg(F.count("*").alias("metric_rows"))
     return (
@@ -76,13 +78,10 @@ def heavy_label_values(samples: DataFrame, share: float = 0.02, slack: float = 0
 
 
 def usage_percentiles(hours: DataFrame) -> DataFrame:
-    """The median and tail of each hourly measure per week and cohort, from ``cohort_gauges``."""
-    cohorts = F.array(*[F.when(F.col(f"in_{cohort}"), cohort) for cohort in COHORTS])
+    """The median and tail of each hourly measure per week and cohort, from ``cohort_hours``."""
     quantiles = F.percentile_approx("value", list(QUANTILES.values()), _QUANTILE_ACCURACY)
     return (
-        hours.withColumn("cohort", F.explode(cohorts))
-        .unpivot(["week_end", "cohort"], list(GAUGES), "measure", "value")
-        .dropna()
+        cohort_values(hours, ["week_end"], list(GAUGES))
         .groupBy("week_end", "cohort", "measure")
         .agg(
             F.count("*").alias("cluster_hours"),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleettally.jobs.extracts import export_reach_sketches
 from fleettally.plans import sketches
-from fleettally.plans.figures import weekly_cohort_gauges
+from fleettally.plans.facts import weekly_cohort_hours
 from fleettally.queries.inputs import load_readings
 from fleettally.session import work_folder
 from fleettally.sources.tables import METRIC_SAMPLES
@@ -23,7 +23,7 @@ def approx_series_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_usage_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median and tail of hourly resource use, by week and cohort."""
-    return sketches.usage_percentiles(weekly_cohort_gauges(load_readings(spark, data_dir)))
+    return sketches.usage_percentiles(weekly_cohort_hours(load_readings(spark, data_dir)))
 
 
 def approx_heavy_label_values(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fleettally.plans import figures
-from fleettally.plans.figures import RESOURCE_FIGURES, weekly_cohort_gauges
+from fleettally.plans.facts import weekly_cohort_hours
+from fleettally.plans.figures import RESOURCE_FIGURES
 from fleettally.plans.presence import installs, live_servers, weekly_cohorts, weekly_external
 from fleettally.queries.inputs import load_readings
 from fleettally.session import materialize
@@ -26,12 +27,12 @@ def cohort_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_resource_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cluster's arithmetic and halving mean of each measure, by week and cohort."""
-    return figures.cluster_resource_means(weekly_cohort_gauges(load_readings(spark, data_dir)))
+    return figures.cluster_resource_means(weekly_cohort_hours(load_readings(spark, data_dir)))
 
 
 def fleet_resource_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each week's fourteen means of CPU, nodes, memory and workload share."""
-    hours = weekly_cohort_gauges(load_readings(spark, data_dir))
+    hours = weekly_cohort_hours(load_readings(spark, data_dir))
     return figures.cohort_figures(hours).select("week_end", *RESOURCE_FIGURES)
 
 

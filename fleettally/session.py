@@ -5,6 +5,8 @@ import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -16,6 +18,8 @@ _SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Samples compress to a few bytes each, so even a small file is worth splitting.
     "spark.sql.files.openCostInBytes": "256k",
+    # Sketches stay in a hash table up to this many groups per task; beyond it their input is sorted.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
     # A report has more stages than the default cache holds, and streams repeat them every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
@@ -56,6 +60,13 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+def empty_frame(spark: SparkSession, schema: str | StructType) -> DataFrame:
+    """A DataFrame without rows, which the optimizer removes from any plan."""
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
+    return spark.range(1).select(*nulls).limit(0)
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into the shared folder, for reuse and to cut its lineage."""
     checkpoint_folder(frame.sparkSession)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleettally.functions.csv_text import csv_cells, csv_lines
+from fleettally.session import empty_frame
 from fleettally.sources.commits import CommitLog, Folder
 from fleettally.sources.tables import HISTORY_FILES
 
@@ -19,7 +20,7 @@ _WRITE_OPTIONS = {
 def read_csv_folder(spark: SparkSession, path: str) -> DataFrame:
     """One ``(file_id, file_path, csv_text)`` row per CSV file. A missing folder holds none."""
     if not Folder(spark, path).exists():
-        return spark.createDataFrame([], HISTORY_FILES.schema)
+        return empty_frame(spark, HISTORY_FILES.schema)
     options = {"wholetext": True, "pathGlobFilter": "*.csv", "recursiveFileLookup": True}
     file_path = F.col("_metadata.file_path")
     return spark.read.text(str(path), **options).select(
@@ -63,7 +64,7 @@ class CsvDocument:
         """The current revision in the shape of ``read_csv_folder``."""
         current = self.current_file()
         if current is None:
-            return self._spark.createDataFrame([], HISTORY_FILES.schema)
+            return empty_frame(self._spark, HISTORY_FILES.schema)
         return read_csv_folder(self._spark, current)
 
     def write(self, rows: DataFrame, position: str) -> None:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleettally.functions.periods import utc_date
+from fleettally.session import empty_frame
 from fleettally.sources.commits import CommitLog
 
 # A partition that is spread over this many commits is rewritten as one.
@@ -138,8 +139,9 @@ class StoredTable:
     def _scan(self, folders: Mapping[str, Sequence[str]], schema: StructType) -> DataFrame:
         root = self._log.root
         paths = [root.child(f"{part}/{name}") for name, parts in folders.items() for part in parts]
-        reader = self._spark.read.schema(schema)
-        return reader.option("basePath", root.path).parquet(*paths) if paths else reader.parquet()
+        if not paths:
+            return empty_frame(self._spark, schema)
+        return self._spark.read.schema(schema).option("basePath", root.path).parquet(*paths)
 
     def _stored_rows(self, rows: DataFrame) -> DataFrame:
         return rows.to(self._schema)

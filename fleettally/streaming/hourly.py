@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from fleettally.functions.periods import hour_end, week_end
 from fleettally.operators.readings import SERIES, is_gauge, to_readings
-from fleettally.plans.gauges import HOURLY_GAUGES_SCHEMA, gauge_columns, measured_hours
+from fleettally.plans.facts import FACT_KEYS, FACTS_SCHEMA, hourly_facts, is_fact
+from fleettally.plans.gauges import HOURLY_GAUGES_SCHEMA, measured_hours
 from fleettally.plans.presence import CLUSTER_HOUR, hourly_cohorts, hourly_sightings, is_sighting
 from fleettally.plans.report import PERIOD, REPORT_SCHEMA, report_rows
 from fleettally.sources.stored import KeyedTable, StoredTable, by_day
-from fleettally.streaming.job import StreamJob, has_batch, record_evidence, write_once
+from fleettally.streaming.job import StreamJob, record_evidence, write_once
 from fleettally.telemetry import GAUGES
 
 _CLUSTER_HOUR_SCHEMA = "hour_end timestamp, cluster_id string"
@@ -111,39 +112,18 @@ class WeeklyReportJob(_ClusterHourJob):
     def __init__(self, spark: SparkSession, folder: str, **options):
         super().__init__(spark, folder, **options)
         by_week = by_day(week_end("hour_end"))
-        self._sightings = KeyedTable(
-            spark,
-            f"{self.folder}/sightings",
-            f"{_CLUSTER_HOUR_SCHEMA}, email_domain string, name string, is_server boolean, "
-            "subscribed int, installed int, retired int",
-            [*CLUSTER_HOUR, "email_domain", "name"],
-            by_week,
-        )
-        self._gauges = KeyedTable(
-            spark,
-            f"{self.folder}/gauges",
-            ", ".join([_CLUSTER_HOUR_SCHEMA, *[f"{measure} double" for measure in GAUGES]]),
-            CLUSTER_HOUR,
-            by_week,
-        )
+        self._facts = KeyedTable(spark, f"{self.folder}/facts", FACTS_SCHEMA, FACT_KEYS, by_week)
         self._reports = KeyedTable(spark, f"{self.folder}/reports", REPORT_SCHEMA, ["report_date"])
 
     def needs(self) -> Column:
-        return is_sighting(self.excluded_domains) | is_gauge(GAUGES)
+        return is_fact(self.excluded_domains)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if has_batch(self._reports, batch_id):
-            return
         readings = self._touched_readings(batch, batch_id)
-        write_once(self._sightings, hourly_sightings(readings, self.excluded_domains), batch_id)
-        write_once(self._gauges, gauge_columns(readings), batch_id)
-
-        hourly_tables = (self._sightings, self._gauges)
-        weeks = {week for table in hourly_tables for week in table.last_write()[1]}
-        sightings, gauges = (
-            table.read(weeks).withColumn(PERIOD, week_end("hour_end")) for table in hourly_tables
-        )
-        write_once(self._reports, report_rows(sightings, gauges), batch_id)
+        write_once(self._facts, hourly_facts(readings, self.excluded_domains), batch_id)
+        _, weeks = self._facts.last_write()
+        facts = self._facts.read(weeks).withColumn(PERIOD, week_end("hour_end"))
+        write_once(self._reports, report_rows(facts), batch_id)
 
     def result(self) -> DataFrame:
         return self._reports.read()

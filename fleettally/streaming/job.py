@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from fleettally.operators.narrowing import narrow_to
 from fleettally.sources.stored import StoredTable
 from fleettally.sources.tables import METRIC_SAMPLES
 from fleettally.telemetry import OWN_DOMAINS
@@ -80,8 +81,8 @@ def record_evidence(
 ) -> DataFrame:
     """Store a batch, and return all rows so far that share ``keys`` with it.
 
-    The keys must not be null, and must determine the table's partition.
+    The keys must determine the table's partition.
     """
     write_once(table, batch, batch_id)
     written, partitions = table.last_write()
-    return table.read(partitions).join(written.select(*keys).distinct(), list(keys), "left_semi")
+    return narrow_to(table.read(partitions), written, keys)

@@ -7,23 +7,36 @@ from pyspark.sql import functions as F
 
 from fleettally.functions.labels import label
 from fleettally.functions.periods import period_end, shifted
-from fleettally.operators.readings import rejection_reason, with_label_set
+from fleettally.operators.readings import (
+    SERIES,
+    SERIES_SCHEMA,
+    fingerprint,
+    rejection_reason,
+    with_label_set,
+)
+from fleettally.session import materialize
 from fleettally.sources.stored import KeyedTable, StoredTable, by_day
 from fleettally.streaming.job import StreamJob, write_once
 from fleettally.telemetry import CLUSTER_LABEL
 
 SESSION_GAP = timedelta(minutes=15)
 
-_SAMPLE_KEY = ["metric", "label_set", "ts", "value"]
+_SAMPLE_KEY = [*SERIES, "ts", "value"]
 _SAMPLE_SCHEMA = "metric string, label_set string, ts timestamp, value double, cluster_id string"
 
 
 class SampleDedupJob(StreamJob):
-    """Appends each distinct series, timestamp and value once, however late its copies arrive."""
+    """Appends each distinct series, timestamp and value once, however late its copies arrive.
+
+    A batch is compared with the stored days that it touches, of which only four numbers per
+    sample are read.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, **options):
         super().__init__(spark, folder, **options)
-        self._samples = StoredTable(spark, f"{self.folder}/samples", _SAMPLE_SCHEMA, by_day("ts"))
+        self._samples = StoredTable(
+            spark, f"{self.folder}/samples", f"{_SAMPLE_SCHEMA}, {SERIES_SCHEMA}", by_day("ts")
+        )
         self._quarantine = StoredTable(
             spark,
             f"{self.folder}/quarantine",
@@ -39,15 +52,15 @@ class SampleDedupJob(StreamJob):
         batch.persist()
         try:
             write_once(self._quarantine, batch.filter(F.col("reason").isNotNull()), batch_id)
-            usable = batch.filter(F.col("reason").isNull()).select(*_SAMPLE_KEY, "cluster_id")
+            usable = batch.filter(F.col("reason").isNull()).withColumns(fingerprint("label_set"))
             stored = self._samples.read(self._samples.partitions_of(usable))
-            unseen = usable.distinct().join(stored, usable.columns, "left_anti")
+            unseen = usable.dropDuplicates(_SAMPLE_KEY).join(stored, _SAMPLE_KEY, "left_anti")
             write_once(self._samples, unseen, batch_id)
         finally:
             batch.unpersist()
 
     def result(self) -> DataFrame:
-        return self._samples.read()
+        return self._samples.read().drop(*SERIES)
 
     def rejected(self) -> DataFrame:
         """The rows without a cluster or a value, each with its ``reason``."""
@@ -58,7 +71,8 @@ class ReportingSessionsJob(StreamJob):
     """Maintains each cluster's sessions: runs of samples at most ``gap`` apart.
 
     They tell a cluster that fell silent from one that uninstalled a package. A late sample may
-    extend a session or join two.
+    extend a session or join two. Sessions are stored by their end, so that a batch needn't read
+    those that ended before its oldest sample.
     """
 
     def __init__(self, spark: SparkSession, folder: str, gap: timedelta = SESSION_GAP, **options):
@@ -68,7 +82,8 @@ class ReportingSessionsJob(StreamJob):
             spark,
             f"{self.folder}/sessions",
             "cluster_id string, session_start timestamp, session_end timestamp, row_count bigint",
-            ["cluster_id", "session_start"],
+            ["cluster_id", "session_end"],
+            by_day("session_end"),
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -77,7 +92,7 @@ class ReportingSessionsJob(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         # Samples within one gap-long bucket are always in one session, so even the busiest
         # cluster enters the merge with a single row per bucket.
-        pieces = (
+        pieces = materialize(
             batch.groupBy("cluster_id", period_end("ts", self._gap).alias("bucket"))
             .agg(
                 F.min("ts").alias("session_start"),
@@ -86,29 +101,36 @@ class ReportingSessionsJob(StreamJob):
                 F.lit(True).alias("is_new"),
             )
             .drop("bucket")
-            .unionByName(self._sessions.read().withColumn("is_new", F.lit(False)))
         )
-        write_once(self._sessions, self._merge(pieces), batch_id)
+        stored = self._sessions_within_reach(pieces).withColumn("is_new", F.lit(False))
+        write_once(self._sessions, self._merge(pieces.unionByName(stored)), batch_id)
 
     def result(self) -> DataFrame:
         return self._sessions.read()
 
+    def _sessions_within_reach(self, pieces: DataFrame) -> DataFrame:
+        earliest = pieces.agg(shifted(F.min("session_start"), self._gap, -1).alias("session_end"))
+        (first_day,) = self._sessions.partitions_of(earliest)
+        return self._sessions.read([day for day in self._sessions.partitions() if day >= first_day])
+
     def _merge(self, pieces: DataFrame) -> DataFrame:
-        """The sessions that gained rows, and a deletion for each stored one that they absorb."""
+        """The sessions that gained rows, and a deletion for each stored one that now ends later."""
         timeline = Window.partitionBy("cluster_id").orderBy("session_start", "is_new")
         reach = F.max("session_end").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
-        opens = reach.isNull() | (F.col("session_start") > shifted(reach, self._gap))
-        session = Window.partitionBy("cluster_id", "session")
+        opens = F.col("session_start") > shifted(reach, self._gap)
+        last_first = Window.partitionBy("cluster_id", "session").orderBy(F.desc("session_end"))
+        session = last_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         return (
             pieces.withColumn("opens", opens)
             .withColumn("session", F.count_if("opens").over(timeline))
             .withColumns(
                 {
-                    "session_end": F.max("session_end").over(session),
+                    "session_start": F.min("session_start").over(session),
                     "row_count": F.sum("row_count").over(session),
                     "changed": F.bool_or("is_new").over(session),
-                    "deleted": F.col("session_start") > F.min("session_start").over(session),
+                    "is_last": F.row_number().over(last_first) == 1,
+                    "deleted": F.col("session_end") < F.max("session_end").over(session),
                 }
             )
-            .filter(F.col("changed") & (F.col("opens") | (F.col("deleted") & ~F.col("is_new"))))
+            .filter(F.col("changed") & (F.col("is_last") | (F.col("deleted") & ~F.col("is_new"))))
         )

@@ -24,7 +24,7 @@ BUDGETS = {
     "live_names_by_cluster": (1, 3),
     "cluster_package_versions": (1, 4),
     "install_failure_rates": (1, 4),
-    "fleet_resource_means": (2, 7),
+    "fleet_resource_means": (1, 5),
 }
 
 
@@ -43,7 +43,7 @@ def test_scans_and_shuffles_stay_within_budget(spark, sample_dir, name):
 
 
 @pytest.mark.parametrize("hours", [4, 168])
-def test_the_report_scans_twice_with_metrics_and_times_pushed_down(
+def test_the_report_scans_once_with_metrics_and_times_pushed_down(
     spark, sample_dir, monkeypatch, hours
 ):
     scans, materialize = [], report.materialize
@@ -56,7 +56,7 @@ def test_the_report_scans_twice_with_metrics_and_times_pushed_down(
     result = report.weekly_report(load_readings(spark, sample_dir), DATE, hours)
     scans.extend(scans_of(result))
 
-    assert len(scans) == 2
+    assert len(scans) == 1
     for scan in scans:
         assert all(test in scan for test in ("In(metric", "GreaterThan(ts", "LessThanOrEqual(ts"))
         assert "received_at" not in scan and "sender_id" not in scan

@@ -83,10 +83,13 @@ def test_late_evidence_turns_cohort_flags_on_and_off(spark, tmp_path):
     assert_rows(cohorts, [(END, "a", True, False), (END, "b", False, True)])
 
 
-def test_late_samples_revise_an_earlier_week(spark, tmp_path):
+@pytest.mark.parametrize("commit", [2, 3])
+def test_late_samples_revise_an_earlier_week(spark, tmp_path, commit):
     feed, earlier = Feed(spark, tmp_path, WeeklyReportJob), ago(days=8)
-    feed.deliver(subscription("c", "a.example"), install("c", "packageserver", earlier), cpu("c", earlier, 3))
-    reports = feed.deliver_with_a_stop([subscription("c", "a.example", earlier)], 3, published=True)
+    unowned = [install("c", "packageserver", earlier), cpu("c", earlier, 3)]
+    feed.deliver(subscription("c", "a.example"), *unowned)
+    late = [subscription("c", "a.example", earlier)]
+    reports = feed.deliver_with_a_stop(late, commit, published=True)
     assert_rows(
         reports.select("report_date", "server_clusters", "avg_cpu_server_clusters"),
         [("1/24/2024", 1, 3.0), ("1/31/2024", 0, None)],
