@@ -76,7 +76,10 @@ def _adopt(spark: SparkSession, options: argparse.Namespace) -> None:
     file = read_csv_folder(spark, options.csv)
     if len(file.inputFiles()) != 1:
         raise SystemExit(f"{options.csv} is not a single CSV file")
-    ReportHistory(spark, options.output).start_from(raw_lines(file))
+    lines = raw_lines(file)
+    for old, new in options.rename:
+        lines = lines.toDF(LINE, *[name.replace(old, new) for name in lines.columns[1:]])
+    ReportHistory(spark, options.output).start_from(lines)
 
 
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -158,6 +161,15 @@ def _parser() -> argparse.ArgumentParser:
 
     adopt = command("adopt", _adopt, "start the history from an existing CSV file", output)
     adopt.add_argument("csv")
+    adopt.add_argument(
+        "--rename",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("OLD", "NEW"),
+        help="replace this text in the column names, so that they match the report's",
+    )
+
     command("backfill", _backfill, "run the report for all stored requests", data, output, domains)
     command("rebuild", _rebuild, "rebuild past reports from saved replies", data, output)
     command("ingest", _ingest, "validate and deduplicate samples into a store", data, output)

@@ -74,7 +74,7 @@ def export_reach_sketches(
     days: Collection[date] | None = None,
     excluded_domains: str = OWN_DOMAINS,
 ) -> DataFrame:
-    """Write each day's sketches of clusters and customers per package, like ``export_dashboard``."""
+    """Write each day's sketches of a package's reach. ``days`` is as in ``export_dashboard``."""
     installs = customer_installs(_of_days(readings, days), excluded_domains)
     return _replace_days(daily_reach_sketches(installs), path, days)
 

@@ -63,7 +63,7 @@ def _hourly_owners(readings: DataFrame) -> DataFrame:
 
 
 def _changed_runs(pieces: DataFrame) -> DataFrame:
-    """Join successive pieces with equal owners; keep the runs that were begun, extended or closed."""
+    """Join successive pieces with equal owners, and keep the runs that have changed."""
     timeline = Window.partitionBy("cluster_id").orderBy("valid_from")
     starts_run = ~F.col("owners").eqNullSafe(F.lag("owners").over(timeline))
     return (

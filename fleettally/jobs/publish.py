@@ -44,7 +44,7 @@ class ReportHistory:
         appear again, as a corrected run, unless ``skip_known_dates`` is set.
         """
         old = raw_lines(self.document.read())
-        new = reports.select(*[_column(name).cast("string").alias(name) for name in reports.columns])
+        new = reports.withColumns({name: _column(name).cast("string") for name in reports.columns})
         if skip_known_dates and DATE_COLUMN in old.columns:
             known = old.select(_run_date().alias("known_date"))
             new = new.join(known, _run_date() == F.col("known_date"), "left_anti")

@@ -15,6 +15,9 @@ _COORDINATES = [f"log_{axis}" for axis in AXES]
 _MIN_TASKS = 4
 _ROWS_PER_TASK = 500_000
 
+# A single start often settles in a poor local optimum, so the best of several is kept.
+_STARTS = 4
+
 
 def cluster_segments(gauges: DataFrame, segments: int = 5, seed: int = 1) -> DataFrame:
     """Each cluster's log sizes, its k-means ``segment`` and that segment's centre.
@@ -42,8 +45,14 @@ def _learn_centres(points: DataFrame, segments: int, seed: int) -> list[list[flo
         .sortWithinPartitions("cluster_id")
         .select(array_to_vector(F.array(*_COORDINATES)).alias("features"))
     )
-    model = KMeans(k=segments, seed=seed, initSteps=4, maxIter=300, tol=0.001).fit(vectors)
-    return sorted((centre.tolist() for centre in model.clusterCenters()), key=sum)
+    learner = KMeans(k=segments, initSteps=3, maxIter=300, tol=0.001)
+    vectors.persist()
+    try:
+        models = [learner.setSeed(seed + start).fit(vectors) for start in range(_STARTS)]
+    finally:
+        vectors.unpersist()
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    return sorted((centre.tolist() for centre in best.clusterCenters()), key=sum)
 
 
 def _squared_distance(centre: Column) -> Column:

@@ -58,12 +58,14 @@ def package_customer_churn(external: DataFrame) -> DataFrame:
     otherwise. ``external`` is read several times, so pass it materialized.
     """
     active = customers_of(external).select("week_end", "email_domain").distinct()
+    # Each use counts in its own week, and as the earlier state of the next.
     uses = (
         customer_installs_of(external.filter("has_server"))
         .select("week_end", "email_domain", "package")
         .dropna()
         .withColumn("later", F.explode(F.lit([0, 1])))
-        .groupBy(shifted("week_end", WEEK, F.col("later")).alias("week_end"), "email_domain", "package")
+        .withColumn("week_end", shifted("week_end", WEEK, F.col("later")))
+        .groupBy("week_end", "email_domain", "package")
         .agg((F.min("later") == 0).alias("now"), (F.max("later") == 1).alias("before"))
     )
     now, before, reports = F.col("now"), F.col("before"), F.col("reports").isNotNull()
@@ -132,7 +134,7 @@ def package_co_installs(installs: DataFrame) -> DataFrame:
 
 
 def package_bundles(installs: DataFrame, min_clusters: int = 3, min_percent: int = 1) -> DataFrame:
-    """Every set of two or more packages on at least ``min_clusters`` and ``min_percent`` of clusters.
+    """Every set of two or more packages on ``min_clusters`` and ``min_percent`` of clusters.
 
     Only packages that are frequent themselves enter a basket. There are at most
     ``100 / min_percent`` times the mean basket size of them, which bounds the largest basket too.

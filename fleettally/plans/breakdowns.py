@@ -74,7 +74,7 @@ def adopting_by_customer(
 def installs_by_customer(
     readings: DataFrame, range_hours: int = RANGE_HOURS, excluded_domains: str = OWN_DOMAINS
 ) -> DataFrame:
-    """Clusters per customer and optional name that ran it, unretired, beside an installed server."""
+    """Each customer's clusters on which an optional name was live beside an installed server."""
     return (
         _owned_installs(readings, excluded_domains, server_mask="installed")
         .withColumn("range_end", F.explode(range_ends("hour_end", range_hours)))
@@ -84,7 +84,7 @@ def installs_by_customer(
 
 
 def live_names_by_cluster(readings: DataFrame) -> DataFrame:
-    """Each cluster-hour's live server names, and its optional names live while a server reported."""
+    """Each cluster-hour's live server names, and optional names live while a server reported."""
     live_server = is_server_name() & (_live_steps() != 0)
     live_optional = is_optional_name() & (F.col("served") != 0)
     return (

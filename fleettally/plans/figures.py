@@ -123,7 +123,7 @@ def cohort_sizes(cohorts: DataFrame, period: str = "week_end") -> DataFrame:
 
 
 def cohort_values(hours: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    """Unfold ``cohort_hours`` to a row per ``cohort`` and ``measure`` that has a valid ``value``."""
+    """Unfold ``cohort_hours`` to a row per ``cohort`` and ``measure`` with a valid ``value``."""
     cohorts = F.array(*[F.when(F.col(f"in_{cohort}"), cohort) for cohort in COHORTS])
     return (
         _with_valid_measures(hours)

@@ -89,7 +89,7 @@ def united_history(files: DataFrame) -> DataFrame:
 
 
 def sheet_cells(files: DataFrame) -> DataFrame:
-    """Each file as a full grid: its header, then its lines by date, with blanks for missing cells."""
+    """Each file as a full grid: its header, then its lines by date. Missing cells are blank."""
     is_header = F.col("row_no") == 0
     order = Window.partitionBy("file_id").orderBy(
         is_header.desc(), F.asc_nulls_last("run_date"), "row_no"

@@ -111,7 +111,7 @@ def hourly_package_servers(readings: DataFrame) -> DataFrame:
 
 
 def hourly_optional_packages(readings: DataFrame) -> DataFrame:
-    """The installed optional names, split into ``package`` and ``version``, marking retired ones."""
+    """The installed optional names, split into package and version, marking retired ones."""
     sightings = package_sightings(readings.filter(is_optional_name()))
     return sightings.filter(_is_installed()).select(
         *CLUSTER_HOUR,

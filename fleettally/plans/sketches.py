@@ -61,7 +61,7 @@ def series_cardinality(samples: DataFrame) -> DataFrame:
 
 
 def heavy_label_values(samples: DataFrame, share: float = 0.02, slack: float = 0.005) -> DataFrame:
-    """The label values on at least ``share`` of their metric's rows, and none ``slack`` below it."""
+    """All label values on ``share`` of their metric's rows, and none ``slack`` below that."""
     cutoff = share - slack / 2
     most = int(1 / cutoff) + 1
     tracked = max(most, math.ceil(_MISCOUNT / (slack / 2)))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleettally.functions.packages import is_optional_name, is_server_name
-from fleettally.functions.periods import HOUR, STEP, day_end, hour_end, shifted, week_end
+from fleettally.functions.periods import STEP, day_end, hour_end, shifted, week_end
 from fleettally.plans.gauges import hourly_gauges
 from fleettally.plans.presence import CLUSTER_HOUR, hourly_sightings
 from fleettally.telemetry import OWN_DOMAINS

@@ -58,11 +58,11 @@ def customer_footprint(customers: DataFrame, gauges: DataFrame) -> DataFrame:
 def capacity_headroom(readings: DataFrame) -> DataFrame:
     """Each cluster's used share of its cores over all steps: mean, exact 95th percentile, peak."""
 
-    def step_sum(metric: str, slot: int) -> Column:
-        return F.sum(F.when(F.col("metric") == metric, F.col("points")[slot]["value"]))
+    def step_sum(name: str, metric: str, slot: int) -> Column:
+        return F.sum(F.when(F.col("metric") == metric, F.col("points")[slot]["value"])).alias(name)
 
     sums = [
-        F.struct(step_sum(CPU_USAGE, slot).alias("used"), step_sum(CPU_CAPACITY, slot).alias("cores"))
+        F.struct(step_sum("used", CPU_USAGE, slot), step_sum("cores", CPU_CAPACITY, slot))
         for slot in range(SLOTS)
     ]
     used, cores = F.col("used"), F.col("cores")

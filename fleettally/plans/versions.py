@@ -13,7 +13,7 @@ from fleettally.telemetry import INSTALL_ABNORMAL
 
 
 def package_version_changes(optional_packages: DataFrame) -> DataFrame:
-    """Every hour in which a cluster's highest live version of a package differs from its last one."""
+    """Every hour in which a cluster's highest live version of a package has changed."""
     timeline = Window.partitionBy("cluster_id", "package").orderBy("hour_end")
     return (
         _live_versions(optional_packages)
@@ -46,7 +46,8 @@ def numeric_version_lag(installs: DataFrame) -> DataFrame:
     held = materialize(
         installs.select("week_end", "cluster_id", "package", "version").dropna().distinct()
     )
-    newest_first = Window.partitionBy("package", "week_end").orderBy(version_order("version").desc())
+    order = version_order("version")
+    newest_first = Window.partitionBy("package", "week_end").orderBy(order.desc())
     ladder = (
         held.drop("cluster_id")
         .distinct()
@@ -58,7 +59,7 @@ def numeric_version_lag(installs: DataFrame) -> DataFrame:
         )
     )
     highest = held.groupBy("cluster_id", "package", "week_end").agg(
-        F.max(version_order("version"))["version"].alias("version"),
+        F.max(order)["version"].alias("version"),
         F.max("version").alias("greatest_text"),
     )
     return highest.join(ladder, ["package", "week_end", "version"]).select(

@@ -33,8 +33,8 @@ PACKAGE_CUSTOMER_CHURN_SQL = f"""{WITH_WEEKLY}, uses AS (
     WHERE email_domain IS NOT NULL
 ), compared AS (
     SELECT period, package, this.present IS NOT NULL AS now, earlier.present IS NOT NULL AS was,
-        (period, email_domain) IN (
-            SELECT (period, email_domain) FROM p_customers WHERE email_domain IS NOT NULL) AS reports
+        (period, email_domain) IN (SELECT (period, email_domain)
+            FROM p_customers WHERE email_domain IS NOT NULL) AS reports
     FROM uses this
     FULL JOIN (SELECT * REPLACE (period + INTERVAL 7 DAY AS period) FROM uses) earlier
         USING (period, email_domain, package)

@@ -12,7 +12,8 @@ def clean_cell(text: str) -> str:
 def figure(cell: str) -> str:
     """SQL for a cleaned cell as a finite number."""
     number = f"try_cast({cell} AS DOUBLE)"
-    return f"CASE WHEN regexp_full_match({cell}, '{DECIMAL}') AND isfinite({number}) THEN {number} END"
+    is_decimal = f"regexp_full_match({cell}, '{DECIMAL}')"
+    return f"CASE WHEN {is_decimal} AND isfinite({number}) THEN {number} END"
 
 
 _WITH_CELLS = rf"""

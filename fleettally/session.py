@@ -18,7 +18,7 @@ _SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Samples compress to a few bytes each, so even a small file is worth splitting.
     "spark.sql.files.openCostInBytes": "256k",
-    # Sketches stay in a hash table up to this many groups per task; beyond it their input is sorted.
+    # Beyond this many sketches in one task, Spark falls back to sorting their input.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
     # A report has more stages than the default cache holds, and streams repeat them every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",

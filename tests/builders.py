@@ -105,9 +105,9 @@ def abnormal(cluster, name, ts=END, reason="Replaced", **more) -> tuple:
     return sample(INSTALL_ABNORMAL, cluster, ts, name=name, reason=reason, **more)
 
 
-def response(response_id, measure, body, kind="range", attempt=1, shard=1, hour=0, end=END) -> tuple:
+def response(number, measure, body, kind="range", attempt=1, shard=1, hour=0, end=END) -> tuple:
     """A row of ``query_responses``."""
-    return response_id, shard, end, hour, measure, kind, attempt, end, None, body
+    return number, shard, end, hour, measure, kind, attempt, end, None, body
 
 
 def arrow_table(table: str, rows) -> pa.Table:

@@ -99,8 +99,8 @@ def metric_samples(seed: int = 1) -> list[tuple]:
                 installed = [1.0, 1.0, 2.0, 0.0]
                 emit(INSTALL_SUCCEEDED, cluster, hour, installed, version=pick(versions), **labels)
                 if chance.random() < 0.5:
-                    fault = {"reason": pick(REASONS), "version": pick(versions), "message": "a=1, b"}
-                    emit(INSTALL_ABNORMAL, cluster, hour, [1.0], **fault, **labels)
+                    labels.update(reason=pick(REASONS), version=pick(versions), message="a=1, b")
+                    emit(INSTALL_ABNORMAL, cluster, hour, [1.0], **labels)
             for metric in chance.choices([*GAUGE_METRICS * 4, "agent_up", ""], k=10):
                 role = {"role": pick(["a", None, None]), "role2": pick(["b", None, None])}
                 emit(metric, cluster, hour, [0.0, 0.5, 2.0, 3.0, 40.0], **role, **origin)
@@ -157,7 +157,8 @@ def history_files(seed: int = 1) -> list[tuple]:
     """Histories with drifting and repeated headers, list notation, quoting and ragged lines."""
     chance = random.Random(seed)
     pick = chance.choice
-    names = ["report_date", "total_customers", "server_clusters", "0.9.0 version", "Note", "note", ""]
+    names = ["report_date", "total_customers", "server_clusters", "0.9.0 version"]
+    names += ["Note", "note", ""]
     dates = ["1/3/2024", "1/10/2024", "01/17/2024", "['1/24/2024']", "10/4/2023", " 9/27/2023 "]
     bad_dates = ["2/30/2024", "2024-01-03", "1/3/24", "1/3/0000", ""]
     cells = ["3", "12.0", "[3]", " [4.5] ", "'7'", "0", "-2", "1e3", "[nan]", "inf", "1e999", ""]

@@ -21,8 +21,9 @@ def run(*arguments):
 
 def test_adopt_a_history_ingest_and_report(spark, tmp_path, data, capsys):
     output, store = tmp_path / "output", tmp_path / "store"
-    (tmp_path / "old.csv").write_text("report_date,total_customers\n['1/24/2024'],[9]\n")
-    run("adopt", tmp_path / "old.csv", "--output", output)
+    (tmp_path / "old.csv").write_text("Day,total_users\n['1/24/2024'],[9]\n")
+    renames = ["--rename", "Day", "report_date", "--rename", "users", "customers"]
+    run("adopt", tmp_path / "old.csv", "--output", output, *renames)
     run("ingest", "--data", data, "--output", store)
     run("report", "--data", data, "--output", output, "-d", DATE)
     assert "1/31/2024" in capsys.readouterr().out

@@ -44,8 +44,8 @@ def test_package_reach(spark, data_dir):
 
 
 def test_series_cardinality(spark, data_dir):
-    counts = "count(*), count(DISTINCT label_set), count(DISTINCT label_value)"
-    expected = exact(data_dir, f"SELECT metric, label_key, {counts} FROM {LABEL_PAIRS} GROUP BY ALL", 2)
+    columns = "metric, label_key, count(*), count(DISTINCT label_set), count(DISTINCT label_value)"
+    expected = exact(data_dir, f"SELECT {columns} FROM {LABEL_PAIRS} GROUP BY ALL", 2)
     result = keyed(rows(estimates.approx_series_cardinality(spark, data_dir)), 2)
     assert result == {key: pytest.approx(row, rel=0.05, abs=2) for key, row in expected.items()}
     assert all(result[key][0] == row[0] for key, row in expected.items())

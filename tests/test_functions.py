@@ -72,7 +72,8 @@ def test_versions_order_by_their_numbers(spark):
 
 
 def test_old_cells_are_repaired_once(spark):
-    repaired = {" [3] ": "3", "['1/4/2023']": "1/4/2023", "[[3]]": "[3]", "'[3]'": "[3]", "[']": "'"}
+    repaired = {" [3] ": "3", "['1/4/2023']": "1/4/2023", "[[3]]": "[3]", "'[3]'": "[3]"}
+    repaired["[']"] = "'"
     kept = {text: text for text in ["[3", "'", "NaN", "\t3"]}
     missing = dict.fromkeys(["", " ", "[]", "['']", "[nan]", "nan", None])
     assert_maps(spark, clean_cell(F.col("x")), {**repaired, **kept, **missing})

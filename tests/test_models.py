@@ -51,15 +51,13 @@ def segment_arrays(result):
 def test_segments_explain_most_of_the_spread_whatever_the_partitioning(gauges, large_dir):
     result = cluster_segments(gauges)
     points, centres = segment_arrays(result)
-    assert ((points - centres) ** 2).sum() <= 0.25 * ((points - points.mean(axis=0)) ** 2).sum()
+    assert ((points - centres) ** 2).sum() <= 0.1 * ((points - points.mean(axis=0)) ** 2).sum()
     assert_rows(cluster_segments(gauges.repartition(3)), result)
 
-    logs = ", ".join(
-        f"ln(1 + avg(value) FILTER (measure = 'clusters_{axis}'))" for axis in ("cpu", "nodes", "ram")
-    )
-    sizes = sql_rows(
-        large_dir, f"{WITH_WEEKLY} SELECT cluster_id, {logs} FROM gauges WHERE value >= 0 GROUP BY 1"
-    )
+    axes = ("cpu", "nodes", "ram")
+    logs = ", ".join(f"ln(1 + avg(value) FILTER (measure = 'clusters_{axis}'))" for axis in axes)
+    sql = f"{WITH_WEEKLY} SELECT cluster_id, {logs} FROM gauges WHERE value >= 0 GROUP BY 1"
+    sizes = sql_rows(large_dir, sql)
     assert_rows([row[:4] for row in rows(result)], [row for row in sizes if None not in row])
 
 

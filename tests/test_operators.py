@@ -62,7 +62,8 @@ def test_a_series_may_have_any_number_of_labels(spark):
 
 
 def test_label_text_that_looks_alike_doesnt_merge_series(spark):
-    samples = [sample("m", "c", a="1,b=2"), sample("m", "c", a="1", b="2"), sample("m", "c", ab="12")]
+    alike = [{"a": "1,b=2"}, {"a": "1", "b": "2"}, {"ab": "12"}]
+    samples = [sample("m", "c", **labels) for labels in alike]
     assert_rows(aggregate_steps(readings(spark, samples), []), [("m", END, 3, 1, 3, 3.0, 1.0)])
 
 
@@ -99,7 +100,8 @@ def test_aggregating_by_the_cluster_and_another_label(spark):
 
 def test_unless_compares_whole_label_sets_step_by_step(spark):
     earlier = ago(minutes=5)
-    left = readings(spark, [sample("l", "c"), sample("l", "c", earlier), sample("l", "c", role="r")])
+    samples = [sample("l", "c"), sample("l", "c", earlier), sample("l", "c", role="r")]
+    left = readings(spark, samples)
     right = readings(spark, [sample("r", "c", role="r")])
     plain = [("l", "_id=c", earlier, 1.0)]
     assert_rows(unless(left, right), [*plain, ("l", "_id=c", END, 1.0)])
@@ -116,7 +118,8 @@ def test_many_to_one_join_matches_absent_labels_and_scales_the_right_value(spark
     joined = join_many_to_one(
         readings(spark, left), readings(spark, right), ["zone"], {"owner": "boss"}, factor=2
     )
-    assert_rows(joined, [("l", "_id=a,zone=east", END, "high", 11.0), ("l", "_id=b", END, None, 15.0)])
+    expected = [("l", "_id=a,zone=east", END, "high", 11.0), ("l", "_id=b", END, None, 15.0)]
+    assert_rows(joined, expected)
 
 
 def test_selectors_match_whole_labels_and_treat_absent_as_empty(spark):
@@ -183,7 +186,8 @@ def test_components_of_a_long_chain_a_hub_and_random_links(spark):
 
 
 def test_hops_take_the_shortest_way_and_survive_cycles(spark):
-    links = [("g", 1, 2), ("g", 2, 3), ("g", 3, 4), ("g", 2, 4), ("g", 4, 1), ("g", 4, 9), ("h", 3, 4)]
+    links = [("g", *link) for link in [(1, 2), (2, 3), (3, 4), (2, 4), (4, 1), (4, 9)]]
+    links.append(("h", 3, 4))
     edges = spark.createDataFrame(links, "graph string, node int, next_node int")
     targets = spark.createDataFrame([("g", 4)], "graph string, node int")
     expected = [("g", 4, 0), ("g", 3, 1), ("g", 2, 1), ("g", 1, 2)]

@@ -35,7 +35,8 @@ from tests.stops import stopped_at_commit
 
 @pytest.fixture
 def new_row(spark):
-    return spark.createDataFrame([("1/3/2024", 5, 0.1 + 0.2)], "report_date string, a long, b double")
+    row = ("1/3/2024", 5, 0.1 + 0.2)
+    return spark.createDataFrame([row], "report_date string, a long, b double")
 
 
 @pytest.fixture
@@ -151,10 +152,9 @@ def test_a_folder_of_histories_is_united_by_column_name(spark, tmp_path):
     (tmp_path / "sites/notes.txt").write_text("not,a\nhistory,file\n")
     united = export_united_history(read_csv_folder(spark, tmp_path / "sites"), tmp_path / "out")
     assert united.columns[3:] == ["A", "report_date", "a_", "0.9 version", "row_no_"]
-    assert_rows(
-        united.drop("file_id"),
-        [(1, date(2024, 1, 3), None, "1/3/2024", "1", "2", None), (1, None, "3", None, "4", None, "5")],
-    )
+    east = (1, date(2024, 1, 3), None, "1/3/2024", "1", "2", None)
+    west = (1, None, "3", None, "4", None, "5")
+    assert_rows(united.drop("file_id"), [east, west])
 
 
 def test_a_united_history_is_in_date_order_not_text_order(spark, tmp_path):

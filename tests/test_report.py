@@ -119,8 +119,9 @@ def test_every_figure_of_six_clusters(spark):
 
 
 def test_repeats_and_the_order_of_rows_and_labels_change_nothing(spark):
-    resent = [(metric, [("zone", ""), *labels[::-1]], *rest) for metric, labels, *rest in six_clusters()]
-    assert report(spark, resent[::-1] + six_clusters()) == pytest.approx(SIX_CLUSTER_REPORT)
+    sent = six_clusters()
+    resent = [(metric, [("zone", ""), *labels[::-1]], *rest) for metric, labels, *rest in sent]
+    assert report(spark, resent[::-1] + sent) == pytest.approx(SIX_CLUSTER_REPORT)
 
 
 def test_no_telemetry_gives_zero_counts_and_null_means(spark):

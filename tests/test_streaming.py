@@ -76,9 +76,10 @@ def test_late_samples_replace_points_and_spoil_hours(spark, tmp_path, published)
 
 def test_late_evidence_turns_cohort_flags_on_and_off(spark, tmp_path):
     feed = Feed(spark, tmp_path, HourlyCohortsJob)
-    installs = [install(c, name, ago(minutes=1)) for c in "ab" for name in ("packageserver", "x.v1")]
+    names = server, optional = "packageserver", "x.v1"
+    installs = [install(cluster, name, ago(minutes=1)) for cluster in "ab" for name in names]
     assert_rows(feed.deliver(*installs, subscription("a", None)), [(END, "a", True, True)])
-    late = [install("a", "x.v1", END, 0), subscription("b", "b.example"), abnormal("b", "packageserver")]
+    late = [install("a", optional, END, 0), subscription("b", "b.example"), abnormal("b", server)]
     cohorts = feed.deliver_with_a_stop(late, 2, published=False)
     assert_rows(cohorts, [(END, "a", True, False), (END, "b", False, True)])
 

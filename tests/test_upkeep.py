@@ -41,11 +41,12 @@ def test_the_store_merges_loads_and_ignores_a_repeated_one(spark, tmp_path):
     first = [cpu("a", END, 1), cpu("a", END, 2), cpu("b", END, 1), cpu("a", ago(days=1), 1)]
     first += [cpu("", END, None), cpu("a", END, None), cpu("a", END, None)]
     store = SampleStore(spark, tmp_path)
+    account = [
+        (CPU_USAGE, END.date(), 6, 1, 2, 1, 2, 2),
+        (CPU_USAGE, ago(days=1).date(), 1, 0, 0, 0, 1, 1),
+    ]
     for _ in range(2):
-        assert_rows(
-            store.load(frame(spark, "metric_samples", first)),
-            [(CPU_USAGE, END.date(), 6, 1, 2, 1, 2, 2), (CPU_USAGE, ago(days=1).date(), 1, 0, 0, 0, 1, 1)],
-        )
+        assert_rows(store.load(frame(spark, "metric_samples", first)), account)
     store.load(frame(spark, "metric_samples", [cpu("a", END, 0), cpu("b", END, math.nan)]))
 
     expected = [(END, 2.0), (END, math.nan), (ago(days=1), 1.0)]
@@ -61,9 +62,11 @@ def test_the_store_refuses_another_schema(spark, tmp_path):
 
 
 def test_late_samples_insert_update_and_delete_once(spark, tmp_path):
-    punctual = [cpu(cluster, ago(minutes=1), 2) for cluster in ("step", "point", "nan", "same", "idle")]
+    clusters = ("step", "point", "nan", "same", "idle")
+    punctual = [cpu(cluster, ago(minutes=1), 2) for cluster in clusters]
     late = [cpu("step", ago(minutes=7), 4), cpu("point", END, 6), cpu("nan", END, math.nan)]
-    late += [cpu("same", ago(minutes=1), 2), cpu("new", ago(days=2), 8), cpu("never", END, math.inf)]
+    late += [cpu("same", ago(minutes=1), 2), cpu("new", ago(days=2), 8)]
+    late += [cpu("never", END, math.inf)]
     table = GaugeTable(spark, tmp_path)
     table.build(readings(spark, punctual))
     before = table.read()
