@@ -36,9 +36,12 @@ WITH_HOURLY = f"""{WITH_POINTS}, measures(metric, measure, unit) AS (VALUES
             AS in_optional
     FROM customers
 ), step_sums AS (
-    SELECT hour_end, step_ts, cluster_id, metric, sum(value) AS total FROM points GROUP BY ALL
+    -- Adding in a fixed order makes the same points give the very same value.
+    SELECT hour_end, step_ts, cluster_id, metric, list_sum(list_sort(list(value))) AS total
+    FROM points GROUP BY ALL
 ), gauges AS (
-    SELECT hour_end, cluster_id, measure, avg(total) / unit AS value, count(*) AS step_count
+    SELECT hour_end, cluster_id, measure, list_avg(list_sort(list(total))) / unit AS value,
+        count(*) AS step_count
     FROM step_sums JOIN measures USING (metric)
     GROUP BY hour_end, cluster_id, measure, unit HAVING isfinite(avg(total))
 ), utilization AS (
