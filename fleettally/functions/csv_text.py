@@ -36,7 +36,7 @@ def clean_cell(cell: Column) -> Column:
     text = F.trim(cell)
     unwrapped = F.regexp_replace(text, r"(?s)\A(?:\['(.*)'\]|\[(.*)\]|'(.*)')\z", "$1$2$3")
     bare = F.when(text.startswith("[") | text.startswith("'"), unwrapped).otherwise(text)
-    return F.nullif(F.nullif(bare, F.lit("")), F.lit("nan"))
+    return F.when(~bare.isin("", "nan"), bare)
 
 
 def column_letters(position: Column) -> Column:

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from fleettally.functions.csv_text import clean_cell
 from fleettally.functions.dates import parse_report_date
+from fleettally.functions.labels import blank_to_null
 from fleettally.jobs.extracts import export_sheets
-from fleettally.plans.history import DATE_COLUMN, cell_under, column_names, to_figure
+from fleettally.plans.history import DATE_COLUMN, cells_under, column_names, spread, to_figure
 from fleettally.plans.report import weekly_report
 from fleettally.sources.csv_files import CsvDocument, split_files
 
@@ -77,15 +78,30 @@ def publish_rows(reports: DataFrame, save: str | None, output_dir: str) -> DataF
 
 def raw_lines(file: DataFrame) -> DataFrame:
     """The data lines of one CSV file as ``line_no`` and a text column for each header name."""
-    cells = [F.nullif(cell_under(name), F.lit("")).alias(name) for name in column_names(file)]
-    lines = split_files(file).filter(F.col("row_no") > 0)
-    return lines.select(F.col("row_no").cast("long").alias(LINE), *cells)
+    names = column_names(file)
+    return (
+        split_files(file)
+        .filter(F.col("row_no") > 0)
+        .withColumn("cells", F.transform(cells_under(names), blank_to_null))
+        .select(F.col("row_no").cast("long").alias(LINE), *spread("cells", names))
+    )
 
 
 def _typed(lines: DataFrame) -> DataFrame:
-    cells = {name: clean_cell(_column(name)) for name in lines.columns if name != LINE}
-    figures = {name: to_figure(_column(name)) for name in cells if name != DATE_COLUMN}
-    return lines.withColumns(cells).withColumns(figures)
+    names = [name for name in lines.columns if name != LINE]
+    raw = F.array(*map(_column, names)).cast("array<string>")
+    as_text, as_number = spread("cleaned", names), spread("figures", names)
+    return (
+        lines.select(LINE, F.transform(raw, clean_cell).alias("cleaned"))
+        .withColumn("figures", F.transform("cleaned", to_figure))
+        .select(
+            LINE,
+            *[
+                text if name == DATE_COLUMN else number
+                for name, text, number in zip(names, as_text, as_number)
+            ],
+        )
+    )
 
 
 def _run_date() -> Column:

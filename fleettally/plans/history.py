@@ -31,16 +31,26 @@ def to_figure(cell: Column) -> Column:
     return finite_or_null(parse_decimal(cell))
 
 
-def cell_under(column: str) -> Column:
-    """A line's raw cell under the first header of that name; null if there is none."""
-    return F.get("cells", F.array_position("header", column).cast("int") - 1)
+def cells_under(names: Sequence[str]) -> Column:
+    """A line's raw cells under the first header of each name; null where there is none.
+
+    Working on this array keeps plans small, however many columns a history has.
+    """
+    return F.transform(
+        F.lit(list(names)).cast("array<string>"),
+        lambda name: F.get("cells", F.array_position("header", name).cast("int") - 1),
+    )
+
+
+def spread(array: str, names: Sequence[str]) -> list[Column]:
+    """The elements of an array column as columns with these names."""
+    return [F.col(array)[position].alias(name) for position, name in enumerate(names)]
 
 
 def dated_lines(files: DataFrame) -> DataFrame:
     """The lines of ``split_files``, each with its ``run_date``; null if it has no real date."""
-    lines = split_files(files.repartition("file_id"))
-    dated = lines.withColumn("run_date", clean_cell(cell_under(DATE_COLUMN)))
-    return dated.withColumn("run_date", parse_report_date(F.col("run_date")))
+    dates = F.transform(F.transform(cells_under([DATE_COLUMN]), clean_cell), parse_report_date)
+    return split_files(files.repartition("file_id")).withColumn("run_date", dates[0])
 
 
 def history_cells(files: DataFrame) -> DataFrame:
@@ -77,15 +87,19 @@ def united_history(files: DataFrame) -> DataFrame:
 
     Spark doesn't tell column names apart by case, so a name that is taken gets underscores added.
     """
-    taken, columns = {"", "file_id", "row_no", "run_date"}, []
-    for name in column_names(files):
-        alias = name
+    names = column_names(files)
+    taken, aliases = {"", "file_id", "row_no", "run_date"}, []
+    for alias in names:
         while alias.lower() in taken:
             alias += "_"
         taken.add(alias.lower())
-        columns.append(clean_cell(cell_under(name)).alias(alias))
-    lines = dated_lines(files).filter(F.col("row_no") > 0)
-    return lines.select("file_id", "row_no", "run_date", *columns)
+        aliases.append(alias)
+    return (
+        dated_lines(files)
+        .filter(F.col("row_no") > 0)
+        .withColumn("cells", F.transform(cells_under(names), clean_cell))
+        .select("file_id", "row_no", "run_date", *spread("cells", aliases))
+    )
 
 
 def sheet_cells(files: DataFrame) -> DataFrame:
@@ -114,13 +128,8 @@ def latest_runs(
         dated_lines(files)
         .withColumn("recency", F.row_number().over(newest))
         .filter((F.col("recency") <= count) & F.col("run_date").isNotNull())
-        .select(
-            "file_id",
-            "recency",
-            "row_no",
-            "run_date",
-            *[to_figure(clean_cell(cell_under(name))).alias(name) for name in figures],
-        )
+        .withColumn("cells", F.transform(F.transform(cells_under(figures), clean_cell), to_figure))
+        .select("file_id", "recency", "row_no", "run_date", *spread("cells", figures))
     )
 
 
