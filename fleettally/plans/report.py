@@ -14,7 +14,9 @@ from fleettally.functions.periods import (
     instant,
     shifted,
     utc_date,
+    week_end,
 )
+from fleettally.operators.narrowing import MAX_BROADCAST_KEYS
 from fleettally.plans import figures
 from fleettally.plans.facts import cohort_hours, hourly_facts
 from fleettally.plans.figures import RESOURCE_FIGURES, SIZE_BUCKETS, TimeMean
@@ -76,18 +78,24 @@ def reports_for_periods(
     _check_length(hours)
     periods = periods.select(PERIOD).distinct()
     end = F.unix_micros(PERIOD)
-    first, last = (
-        F.timestamp_micros(F.lit(bound).cast("long"))
-        for bound in periods.agg(F.min(end), F.max(end)).first()
-    )
+    count, *bounds = periods.agg(F.count("*"), F.min(end), F.max(end)).first()
+    first, last = (F.timestamp_micros(F.lit(bound).cast("long")) for bound in bounds)
     in_span = readings.filter((F.col("ts") > shifted(first, HOUR, -hours)) & (F.col("ts") <= last))
     period_hours = periods.select(
-        PERIOD, F.explode(F.sequence(F.lit(0), F.lit(hours - 1))).alias("back")
-    ).select(PERIOD, shifted(PERIOD, HOUR, -F.col("back")).alias("hour_end"))
+        PERIOD, F.explode(F.sequence(F.lit(0), F.lit(hours - 1))).alias("hour_back")
+    ).select(PERIOD, shifted(PERIOD, HOUR, -F.col("hour_back")).alias("hour_end"))
+    if count * hours <= MAX_BROADCAST_KEYS:
+        period_hours = F.broadcast(period_hours)
     facts = hourly_facts(in_span, excluded_domains)
     return report_rows(facts.join(period_hours, "hour_end"), periods)
 
 
+def every_weekly_report(readings: DataFrame, excluded_domains: str = OWN_DOMAINS) -> DataFrame:
+    """The report of each week, ending on a Wednesday, that has an external cluster."""
+    facts = hourly_facts(readings, excluded_domains)
+    return report_rows(facts.withColumn(PERIOD, week_end("hour_end"))).drop(PERIOD)
+
+
 def daily_short_reports(
     readings: DataFrame,
     hours: int = SHORT_HOURS,

@@ -1,30 +1,31 @@
 """The hourly measures taken from a single instant per hour, the cheap stand-in for a full hour."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleettally.functions.packages import is_optional_name, is_server_name
-from fleettally.functions.periods import STEP, day_end, hour_end, shifted, week_end
+from fleettally.functions.periods import STEP, day_end, hour_end, instant, shifted, week_end
 from fleettally.plans.gauges import hourly_gauges
 from fleettally.plans.presence import CLUSTER_HOUR, hourly_sightings
 from fleettally.telemetry import OWN_DOMAINS
 
-# The last snapshot of a week is taken this much before the report's end.
+# A report's last snapshot is taken this much before its end.
 REPORT_END_OFFSET = timedelta(seconds=1)
 
 # Smaller differences come from floating-point arithmetic and count as no error.
 _NEGLIGIBLE_ERROR = 0.000001
 
 
-def at_hourly_instants(readings: DataFrame) -> DataFrame:
+def at_hourly_instants(readings: DataFrame, report_end: datetime | None = None) -> DataFrame:
     """The readings within the lookback of their hour's instant, moved into the hour's last step.
 
-    Any hourly measure of the result is that measure's snapshot.
+    Any hourly measure of the result is that measure's snapshot. An hour's instant is its end,
+    except at ``report_end``, which by default is the end of every week.
     """
-    ends_week = (hour_end("ts") == week_end("ts")).cast("int")
-    moved = shifted("ts", REPORT_END_OFFSET, ends_week)
+    last_hour = week_end("ts") if report_end is None else instant(report_end)
+    moved = shifted("ts", REPORT_END_OFFSET, (hour_end("ts") == last_hour).cast("int"))
     visible = (moved <= hour_end("ts")) & (shifted(moved, STEP) > hour_end("ts"))
     return readings.filter(visible).withColumn("ts", moved)
 

@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleettally.functions.dates import report_end
 from fleettally.jobs.backfill import backfill_reports, rebuild_reports
 from fleettally.jobs.publish import ReportHistory, publish_rows
 from fleettally.plans import report
+from fleettally.plans.snapshots import at_hourly_instants
 from fleettally.queries.inputs import REPORT_DATE, load_readings
 from fleettally.session import materialize, work_folder
 from fleettally.sources.tables import QUERY_RESPONSES, REPORT_REQUESTS, load_report_history
@@ -15,6 +17,19 @@ def weekly_report(spark: SparkSession, data_dir: str, date: str = REPORT_DATE) -
     return report.weekly_report(load_readings(spark, data_dir), date)
 
 
+def every_weekly_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report row of every week in the data, from one pass."""
+    return report.every_weekly_report(load_readings(spark, data_dir))
+
+
+def weekly_report_from_snapshots(
+    spark: SparkSession, data_dir: str, date: str = REPORT_DATE
+) -> DataFrame:
+    """The report row as it comes out when every hour falls back to its single instant."""
+    snapshots = at_hourly_instants(load_readings(spark, data_dir), report_end(date))
+    return report.weekly_report(snapshots, date)
+
+
 def weekly_report_publish(spark: SparkSession, data_dir: str, date: str = REPORT_DATE) -> DataFrame:
     """The fleet's history after a dry run and then a saved run of the report for ``date``."""
     output_dir = work_folder(spark, "report")

@@ -1,9 +1,9 @@
 """The adoption report in DuckDB SQL."""
 
 from fleettally.queries.history_sql import clean_cell, figure
-from fleettally.queries.hourly_sql import DAY_END, WITH_HOURLY
+from fleettally.queries.hourly_sql import DAY_END, POINT_GAUGES_SQL, POINT_PRESENCE_SQL, WITH_HOURLY
 from fleettally.queries.responses_sql import WITH_RESPONSES
-from fleettally.queries.weekly_sql import PERIOD_FIGURES, PERIOD_INPUTS, fleet_means
+from fleettally.queries.weekly_sql import PERIOD_FIGURES, PERIOD_INPUTS, WITH_WEEKLY, fleet_means
 
 
 def reports(cluster_mean: str = "mean_value") -> str:
@@ -34,6 +34,10 @@ WEEKLY_REPORT_SQL = f"""{_over_periods("SELECT TIMESTAMP '2024-01-31' AS period"
 SELECT * EXCLUDE (period) FROM {reports()}
 """
 
+EVERY_WEEKLY_REPORT_SQL = f"""{WITH_WEEKLY}, periods AS (SELECT DISTINCT period FROM p_customers)
+SELECT * EXCLUDE (period) FROM {reports()}
+"""
+
 _EVENINGS = f"""
     SELECT DISTINCT {DAY_END} AS period FROM points WHERE hour_end > period - INTERVAL 4 HOUR"""
 
@@ -52,12 +56,8 @@ SELECT report_date, request_count, saved, r.* EXCLUDE (period, report_date)
 FROM {reports()} r JOIN periods USING (period)
 """
 
-WEEKLY_REPORT_FROM_RESPONSES_SQL = f"""{WITH_RESPONSES}, periods AS (
-    SELECT DISTINCT report_end AS period FROM responses
-), picked AS (
-    SELECT report_end AS period, report_end - to_hours(hour_back) AS hour_end, decoded.*
-    FROM picks JOIN decoded USING (response_id) WHERE cluster_id IS NOT NULL
-), named AS (
+# The figures by period, from the ten hourly measures as rows of one table, ``picked``.
+_FROM_MEASURES = f""", named AS (
     SELECT DISTINCT period, hour_end, cluster_id, name, measure FROM picked WHERE name IS NOT NULL
 ), p_customers AS (
     SELECT DISTINCT period, hour_end, cluster_id, email_domain
@@ -70,7 +70,22 @@ WEEKLY_REPORT_FROM_RESPONSES_SQL = f"""{WITH_RESPONSES}, periods AS (
     WHERE isfinite(value) AND measure IN (
         'clusters_cpu', 'clusters_nodes', 'clusters_ram', 'workload_cpu', 'workload_ram')
     GROUP BY ALL
-){PERIOD_FIGURES}
+){PERIOD_FIGURES}"""
+
+WEEKLY_REPORT_FROM_SNAPSHOTS_SQL = f"""
+WITH periods AS (SELECT TIMESTAMP '2024-01-31' AS period), picked AS (
+    FROM (FROM ({POINT_PRESENCE_SQL}) UNION ALL BY NAME FROM ({POINT_GAUGES_SQL}))
+    JOIN periods ON hour_end <= period AND hour_end > period - INTERVAL 168 HOUR
+){_FROM_MEASURES}
+SELECT * EXCLUDE (period) FROM {reports()}
+"""
+
+WEEKLY_REPORT_FROM_RESPONSES_SQL = f"""{WITH_RESPONSES}, periods AS (
+    SELECT DISTINCT report_end AS period FROM responses
+), picked AS (
+    SELECT report_end AS period, report_end - to_hours(hour_back) AS hour_end, decoded.*
+    FROM picks JOIN decoded USING (response_id) WHERE cluster_id IS NOT NULL
+){_FROM_MEASURES}
 SELECT period AS report_end, * EXCLUDE (period) FROM {reports()}
 """
 

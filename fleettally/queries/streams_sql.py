@@ -1,12 +1,10 @@
 """The final results of the streaming queries, as batch queries in DuckDB SQL.
 
-The streamed hourly gauges and cohorts equal the hourly queries of the same names.
+The streamed gauges, cohorts and reports equal batch queries, and share their SQL.
 """
 
-from fleettally.queries.reports_sql import reports
 from fleettally.queries.responses_sql import WITH_RESPONSES
 from fleettally.queries.series_sql import WITH_POINTS
-from fleettally.queries.weekly_sql import WITH_WEEKLY
 
 DISTINCT_SAMPLES_SQL = f"""{WITH_POINTS}
 SELECT DISTINCT metric, label_set, ts, value, cluster_id FROM readings
@@ -51,7 +49,3 @@ SELECT report_end, measure, count(*) FILTER (source = 'range') AS range_slots,
     coalesce(sum(series_count), 0)::BIGINT AS series_count
 FROM slots GROUP BY ALL
 """
-
-EVERY_WEEKLY_REPORT_SQL = f"""{WITH_WEEKLY}, periods AS (SELECT DISTINCT period FROM p_customers)
-SELECT * EXCLUDE (period) FROM {reports()}
-"""

@@ -103,6 +103,9 @@ class StoredTable:
         progress: Mapping[str, Any] | None,
         replaced: Collection[str] | None,
     ) -> None:
+        missing = [name for name in self._schema.names if name not in rows.columns]
+        if missing:
+            raise ValueError(f"the rows for {self._log.root.path} lack {', '.join(missing)}")
         number, folder = self._log.begin()
         state = self._log.state()
         laid_out = self._stored_rows(rows).withColumns(self._layout)
@@ -187,9 +190,7 @@ class KeyedTable(StoredTable):
         return changes.filter(~F.col("deleted")).to(self._schema)
 
 
-def save_table(
-    rows: DataFrame, path: str, layout: Mapping[str, Column] | None = None
-) -> DataFrame:
+def save_table(rows: DataFrame, path: str, layout: Mapping[str, Column] | None = None) -> DataFrame:
     """Make ``rows`` the whole content of the table at ``path``, and return them as stored."""
     table = StoredTable(rows.sparkSession, path, rows.schema.toNullable(), layout)
     table.replace(rows, table.partitions())

@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from fleettally.queries import catalog, hourly_sql, streams_sql
+from fleettally.queries import catalog, hourly_sql, reports_sql, streams_sql
 from tests.compare import assert_matches_sql, plan_of
 
 QUERIES = catalog()
@@ -27,7 +27,7 @@ OTHERWISE_NAMED = {
     "stream_hourly_cohorts": hourly_sql.HOURLY_COHORTS_SQL,
     "stream_hourly_gauges": hourly_sql.HOURLY_GAUGES_SQL,
     "stream_sample_dedup": streams_sql.DISTINCT_SAMPLES_SQL,
-    "stream_weekly_report": streams_sql.EVERY_WEEKLY_REPORT_SQL,
+    "stream_weekly_report": reports_sql.EVERY_WEEKLY_REPORT_SQL,
 }
 
 # Operators that don't scale, or that leave the JVM.

@@ -1,12 +1,16 @@
 """The report's figures on fleets small enough to work out by hand."""
 
+from datetime import timedelta
+
 import pytest
 from pyspark.sql import functions as F
 
 from fleettally.functions.periods import instant
 from fleettally.plans.figures import halving_mean, server_version_columns, server_version_counts
+from fleettally.plans.gauges import hourly_gauges
 from fleettally.plans.presence import live_servers
 from fleettally.plans.report import COUNT_FIGURES, FIGURES, reports_for_periods, weekly_report
+from fleettally.plans.snapshots import at_hourly_instants
 from fleettally.telemetry import (
     CPU_USAGE,
     GIB,
@@ -182,6 +186,15 @@ def test_an_hour_counts_in_every_period_that_holds_it(spark):
     )
 
 
+def test_only_a_reports_last_snapshot_is_taken_a_second_early(spark):
+    day_before = ago(days=1)
+    ends = [END, day_before]
+    samples = [cpu("c", end - timedelta(seconds=early), early) for end in ends for early in (2, 0)]
+    for report_end, values in [(None, [2.0, 0.0]), (aware(day_before), [0.0, 2.0])]:
+        snapshots = hourly_gauges(at_hourly_instants(readings(spark, samples), report_end))
+        assert_rows(snapshots.select("hour_end", "value"), zip(ends, values))
+
+
 def test_server_versions_as_columns(spark):
     earlier = ago(days=7)
     samples = [subscription(cluster, "a.example", ts) for cluster in "ab" for ts in (END, earlier)]

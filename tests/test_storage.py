@@ -63,6 +63,11 @@ def test_a_failed_write_leaves_rows_and_progress_as_they_were(table, batch):
     assert table.progress() == {"done": 1}
 
 
+def test_rows_that_lack_a_column_are_refused(table, batch):
+    with pytest.raises(ValueError, match="lack value"):
+        table.append(batch().drop("value"))
+
+
 def test_the_newest_write_of_a_key_decides(spark, tmp_path, keyed, batch):
     keyed.upsert(batch((MONDAY, "a", 1), (MONDAY, None, 2), (TUESDAY, "gone", 3)))
     changes = batch((MONDAY, None, None), (TUESDAY, "gone", 3), (TUESDAY, "new", 4))
