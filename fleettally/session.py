@@ -23,6 +23,8 @@ _SETTINGS = {
     # A report has more stages than the default cache holds, and streams repeat them every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
+    # No job adds classes, so compiling generated code needn't look for them over the network.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
