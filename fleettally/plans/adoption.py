@@ -4,17 +4,18 @@ Most functions take *installs*, the live optional packages of external cluster-h
 or once for each customer of the cluster.
 """
 
+import math
 from collections.abc import Sequence
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleettally.functions.periods import WEEK, day_end, shifted, utc_date
 from fleettally.operators.graph import connected_components
+from fleettally.operators.itemsets import frequent_itemsets
 from fleettally.operators.overlap import shared_baskets
 from fleettally.plans.presence import CLUSTER_HOUR, customer_installs_of, customers_of
-from fleettally.session import empty_frame, materialize
+from fleettally.session import materialize
 
 # The columns by which the dashboard drills down at each grain.
 GRAINS = {"fleet": (), "package": ("package",), "version": ("package", "version")}
@@ -139,24 +140,16 @@ def package_bundles(installs: DataFrame, min_clusters: int = 3, min_percent: int
     Only packages that are frequent themselves enter a basket. There are at most
     ``100 / min_percent`` times the mean basket size of them, which bounds the largest basket too.
     """
-    members = materialize(installs.select("cluster_id", "package").distinct())
-    fleet = members.select("cluster_id").distinct().count()
-    needed = max(min_clusters, -(-fleet * min_percent // 100))
-    if fleet < needed:
-        itemsets = empty_frame(installs.sparkSession, "items array<string>, freq bigint")
-    else:
-        frequent = members.groupBy("package").count().filter(F.col("count") >= needed)
-        baskets = (
-            members.join(frequent, "package", "left_semi")
-            .groupBy("cluster_id")
-            .agg(F.collect_list("package").alias("items"))
-        )
-        itemsets = _frequent_itemsets(materialize(baskets), needed)
-    return itemsets.filter(F.size("items") >= 2).select(
-        F.array_join(F.sort_array("items"), ".").alias("bundle"),
+    members = materialize(
+        installs.select("cluster_id", "package").distinct().toDF("basket", "item")
+    )
+    fleet = members.select("basket").distinct().count()
+    needed = max(min_clusters, math.ceil(fleet * min_percent / 100))
+    return frequent_itemsets(members, needed).select(
+        F.array_join("items", ".").alias("bundle"),
         F.size("items").alias("bundle_size"),
-        F.col("freq").alias("cluster_count"),
-        F.try_divide("freq", F.lit(fleet)).alias("support"),
+        F.col("baskets").alias("cluster_count"),
+        F.try_divide("baskets", F.lit(fleet)).alias("support"),
     )
 
 
@@ -187,10 +180,3 @@ def _reach(customer_installs: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.count_distinct("email_domain").alias("customer_count"),
         F.count_distinct(*CLUSTER_HOUR).alias("cluster_hours"),
     )
-
-
-def _frequent_itemsets(baskets: DataFrame, needed: int) -> DataFrame:
-    # The miner takes a fraction of the baskets, and uses the next whole count above it.
-    support = (needed - 0.5) / max(baskets.count(), needed)
-    tasks = int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return FPGrowth(minSupport=support, numPartitions=tasks).fit(baskets).freqItemsets

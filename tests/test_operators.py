@@ -12,6 +12,7 @@ from fleettally.functions.labels import label_equals, label_matches
 from fleettally.operators import narrowing
 from fleettally.operators.as_of import sample_as_of
 from fleettally.operators.graph import connected_components, hops_to_targets
+from fleettally.operators.itemsets import frequent_itemsets
 from fleettally.operators.overlap import shared_baskets
 from fleettally.operators.resample import resample, thin_steps
 from fleettally.operators.selectors import Selector, select_series
@@ -205,3 +206,23 @@ def test_shared_baskets_with_several_outsized_baskets(spark):
         shared_baskets(spark.createDataFrame(members, "basket int, item int")),
         [(a, b, shared, counts[a], counts[b]) for (a, b), shared in pairs.items() if shared > 1],
     )
+
+
+def test_frequent_itemsets_beside_a_basket_of_thousands_of_frequent_items(spark):
+    chance = random.Random(9)
+    small = [sorted(chance.sample(range(10), chance.randint(1, 8))) for _ in range(30)]
+    found = Counter(
+        items
+        for basket in [*small, range(10)]
+        for size in range(2, 9)
+        for items in itertools.combinations(basket, size)
+    )
+    # Each further item is in the huge basket and in a pair of others that is its own.
+    pairs = zip(range(10, 3000), itertools.combinations(range(100, 200), 2))
+    members = [(number, item) for number, basket in enumerate(small) for item in basket]
+    members += [(-1, item) for item in range(3000)]
+    members += [(number, item) for item, pair in pairs for number in pair]
+    assert_rows(
+        frequent_itemsets(spark.createDataFrame(members, "basket int, item int"), 3),
+        [(list(items), count) for items, count in found.items() if count >= 3],
+    )

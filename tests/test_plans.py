@@ -42,6 +42,23 @@ def test_scans_and_shuffles_stay_within_budget(spark, sample_dir, name):
     assert len(re.findall(r"\bExchange ", plan_of(result))) <= shuffles
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "select_series",
+        "hourly_cohorts",
+        "hourly_gauges",
+        "installs_by_customer",
+        "instant_fleet_breakdowns",
+        "point_presence",
+        "series_unless",
+    ],
+)
+def test_the_metric_filter_reaches_every_scan(spark, sample_dir, name):
+    scans = scans_of(catalog()[name](spark, sample_dir))
+    assert scans and all(re.search(r"PushedFilters:.*(In|EqualTo)\(metric", scan) for scan in scans)
+
+
 @pytest.mark.parametrize("hours", [4, 168])
 def test_the_report_scans_once_with_metrics_and_times_pushed_down(
     spark, sample_dir, monkeypatch, hours
