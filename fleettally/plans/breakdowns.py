@@ -15,12 +15,14 @@ from fleettally.functions.packages import is_optional_name, is_server_name
 from fleettally.functions.periods import HOUR, range_ends
 from fleettally.functions.steps import common_steps, has_step, steps_where, steps_without
 from fleettally.operators.readings import (
+    PROMOTED_LABELS,
     SERIES,
     gauge_name,
     gauge_unit,
     is_external_subscription,
     is_gauge,
     is_install_report,
+    is_package_report,
     with_labels,
 )
 from fleettally.operators.resample import (
@@ -30,10 +32,12 @@ from fleettally.operators.resample import (
     series_blocks,
     series_signs,
     thin_steps,
+    unfold,
 )
 from fleettally.operators.vectors import best_per_step
-from fleettally.plans.presence import CLUSTER_HOUR, package_sightings
-from fleettally.telemetry import CPU_CAPACITY, OWN_DOMAINS, SIZE_GAUGES
+from fleettally.plans.presence import CLUSTER_HOUR, is_sighting, package_sightings
+from fleettally.session import materialize
+from fleettally.telemetry import CLUSTER_LABEL, CPU_CAPACITY, OWN_DOMAINS, SIZE_GAUGES, SUBSCRIPTION
 
 RANGE_HOURS = 3
 
@@ -156,7 +160,7 @@ def instant_customer_breakdowns(
 
     At a single instant a server counts as soon as it reports, whatever its value.
     """
-    on_the_hour = thin_steps(readings, HOUR)
+    on_the_hour = _on_the_hour(readings.filter(is_sighting(excluded_domains)))
     subscriptions = (
         _with_adoption(
             _subscription_series(on_the_hour, excluded_domains), on_the_hour, server_mask="reported"
@@ -178,7 +182,8 @@ def instant_customer_breakdowns(
 
 def instant_fleet_breakdowns(readings: DataFrame) -> DataFrame:
     """Live names per cluster, clusters per server version and mean cores, at every whole hour."""
-    on_the_hour = thin_steps(readings, HOUR)
+    needed = is_package_report() | (F.col("metric") == CPU_CAPACITY)
+    on_the_hour = _on_the_hour(readings.filter(needed))
     names = (
         live_names_by_cluster(on_the_hour)
         .withColumnRenamed("cluster_id", "subject")
@@ -192,9 +197,7 @@ def instant_fleet_breakdowns(readings: DataFrame) -> DataFrame:
         F.col("cluster_count").alias("value"),
     )
     capacity = (
-        stepwise_fleet_means(
-            on_the_hour.filter((F.col("metric") == CPU_CAPACITY) | is_install_report())
-        )
+        stepwise_fleet_means(on_the_hour)
         .filter("has_server")
         .select("hour_end", F.col("gauge").alias("breakdown"), "value")
     )
@@ -205,6 +208,14 @@ def instant_fleet_breakdowns(readings: DataFrame) -> DataFrame:
     )
 
 
+def _on_the_hour(readings: DataFrame) -> DataFrame:
+    """The twelfth of the readings that whole hours see, kept so that breakdowns share one scan."""
+    # Whole label sets are needed only to break ties between subscriptions.
+    labels = F.when(F.col("metric") == SUBSCRIPTION, F.col("labels")).alias("labels")
+    columns = ["metric", labels, *SERIES, "cluster_id", *PROMOTED_LABELS, "ts", "value"]
+    return materialize(thin_steps(readings, HOUR).select(*columns))
+
+
 def _server_reports(readings: DataFrame) -> DataFrame:
     return readings.filter(is_install_report() & is_server_name())
 
@@ -245,12 +256,9 @@ def _owned_installs(readings: DataFrame, excluded_domains: str, server_mask: str
     A cluster has one owner at a step: the domain of its highest-valued external subscription.
     """
     subscriptions = labelled_blocks(readings.filter(is_external_subscription(excluded_domains)))
+    candidates = with_labels(subscriptions, [CLUSTER_LABEL, "email_domain"])
     owners = (
-        best_per_step(
-            with_labels(subscriptions, ["_id", "email_domain"]), ["cluster_id"], ["email_domain"]
-        )
-        .select("block_end", "cluster_id", F.posexplode("best").alias("slot", "owner"))
-        .filter(F.col("owner").isNotNull())
+        unfold(best_per_step(candidates, ["cluster_id"], ["email_domain"]), "best", "owner")
         .groupBy(F.col("block_end").alias("hour_end"), "cluster_id", "owner.email_domain")
         .agg(F.bit_or(F.expr("shiftleft(1, slot)")).alias("owned"))
     )
