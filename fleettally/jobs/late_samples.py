@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fleettally.functions.periods import HOUR, hour_end, within
 from fleettally.jobs.ledger import covering_span
-from fleettally.operators.narrowing import narrow_to
+from fleettally.operators.joins import narrow_to
 from fleettally.operators.readings import gauge_name, is_gauge
 from fleettally.plans.gauges import HOURLY_GAUGES_SCHEMA, hourly_gauges, measured_hours
 from fleettally.session import materialize

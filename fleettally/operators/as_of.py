@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleettally.functions.periods import STEP, micros, period_end, shifted
-from fleettally.operators.narrowing import narrow_to
+from fleettally.operators.joins import narrow_to
 from fleettally.operators.readings import SERIES
 from fleettally.session import materialize
 

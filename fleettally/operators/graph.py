@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleettally.operators.joins import join_summary
 from fleettally.session import materialize
 
 
@@ -57,7 +58,7 @@ def _downward(edges: DataFrame) -> DataFrame:
 
 def _with_least_neighbour(links: DataFrame) -> DataFrame:
     least = links.groupBy("node").agg(F.least(F.min("root"), F.col("node")).alias("least"))
-    return links.join(least, "node")
+    return join_summary(links, least, ["node"])
 
 
 def _are_stars(links: DataFrame) -> bool:

@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleettally.operators.joins import join_summary
 from fleettally.session import materialize
 
 
@@ -23,7 +24,7 @@ def frequent_itemsets(members: DataFrame, min_baskets: int) -> DataFrame:
     """
     singles = members.groupBy("item").count().filter(F.col("count") >= min_baskets)
     tails = (
-        members.join(singles, "item", "left_semi")
+        join_summary(members, singles, ["item"], "left_semi")
         .groupBy("basket")
         .agg(F.sort_array(F.collect_list("item")).alias("tail"))
         .groupBy(F.slice("tail", 1, 0).alias("items"), "tail")
@@ -43,7 +44,8 @@ def frequent_itemsets(members: DataFrame, min_baskets: int) -> DataFrame:
             break
         # An item that doesn't extend a set can't extend any larger one.
         useful = extensions.groupBy("items").agg(F.collect_list("item").alias("useful"))
-        tails = tails.join(useful, "items").withColumn("tail", F.array_intersect("tail", "useful"))
+        pruned = F.array_intersect("tail", "useful")
+        tails = join_summary(tails, useful, ["items"]).withColumn("tail", pruned)
     return reduce(DataFrame.union, levels).select(
         F.array_append("items", F.col("item")).alias("items"), "baskets"
     )

@@ -1,4 +1,4 @@
-"""Cutting a large table down to the groups that a much smaller one asks about."""
+"""Joins that hold up when one side is huge or one key is hot."""
 
 from collections.abc import Sequence
 
@@ -11,6 +11,19 @@ from fleettally.session import materialize
 MAX_BROADCAST_KEYS = 2_000_000
 
 
+def join_summary(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join ``rows`` to a ``summary`` that is grouped by ``keys``, so that a hot key can be split.
+
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle. A
+    summary is already partitioned by its keys and wouldn't get one, which would leave all rows of
+    the hot key in one task. Joining on the keys' hash as well gives it that shuffle.
+    """
+    left, right = (side.withColumn("key_hash", F.xxhash64(*keys)) for side in (rows, summary))
+    return left.join(right, ["key_hash", *keys], how).drop("key_hash")
+
+
 def narrow_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``rows`` whose ``keys`` occur in ``wanted``, where both have the same column types.
 

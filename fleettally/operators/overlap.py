@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleettally.operators.joins import join_summary
 from fleettally.session import materialize
 
 # A basket is matched in slices of about this many items, each under a join key of its own.
@@ -27,13 +28,9 @@ def shared_baskets(members: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     it materialized.
     """
     sizes = members.groupBy(*keys, "basket").agg(F.count("*").alias("size"))
-    ranked = members.join(sizes, [*keys, "basket"]).withColumn("rank", F.struct("size", "basket"))
-    items = ranked.groupBy("item", *keys).agg(
-        F.max("rank").alias("last"), F.count("*").alias("count")
-    )
-    prefixes = materialize(
-        ranked.join(items, ["item", *keys]).filter(F.col("rank") < F.col("last")).drop("rank")
-    )
+    sized, rank = join_summary(members, sizes, [*keys, "basket"]), F.struct("size", "basket")
+    items = sized.groupBy("item", *keys).agg(F.max(rank).alias("last"), F.count("*").alias("count"))
+    prefixes = materialize(join_summary(sized, items, ["item", *keys]).filter(rank < F.col("last")))
 
     # Baskets before the earlier of the two held-back ones are counted, and none after it is
     # shared. That one counts if the other item is in it too.
@@ -54,16 +51,19 @@ def shared_baskets(members: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 def _count_prefix_overlaps(prefixes: DataFrame, keys: Sequence[str]) -> DataFrame:
     slices = F.ceil(F.col("size") / _SLICE_ITEMS)
-    described = ("item", "last", "count")
+    described, slice_key = ("item", "last", "count"), [*keys, "basket", "slice"]
+    # Left to itself, Spark would size the tasks by the join's input and not by its pairs.
+    tasks = prefixes.sparkSession.sparkContext.defaultParallelism
 
     def side(suffix: str, slice_of: Column) -> DataFrame:
         columns = [F.col(name).alias(f"{name}_{suffix}") for name in described]
-        return prefixes.select(*keys, "basket", slice_of.alias("slice"), *columns)
+        sliced = prefixes.select(*keys, "basket", slice_of.alias("slice"), *columns)
+        return sliced.repartition(tasks, *slice_key)
 
     in_one_slice = side("a", F.pmod(F.xxhash64("item"), slices))
     in_every_slice = side("b", F.explode(F.sequence(F.lit(0), slices - 1)))
     return (
-        in_one_slice.join(in_every_slice, [*keys, "basket", "slice"])
+        in_one_slice.join(in_every_slice, slice_key)
         .filter(F.col("item_a") < F.col("item_b"))
         .groupBy(*keys, *[f"{name}_{suffix}" for suffix in "ab" for name in described])
         .agg(F.count("*").alias("shared"))

@@ -13,6 +13,7 @@ from fleettally.functions.labels import label
 from fleettally.functions.numbers import finite_or_null, is_above
 from fleettally.functions.periods import range_ends
 from fleettally.functions.steps import SLOTS, has_step
+from fleettally.operators.joins import join_summary
 from fleettally.operators.readings import column_of_label, with_label_set, with_labels
 from fleettally.operators.resample import (
     block_points,
@@ -162,7 +163,7 @@ def join_many_to_one(
     many = labelled_blocks(left).withColumn("match", match)
     one = F.col("best")[F.col("slot")]
     return (
-        block_points(many.join(ones, ["block_end", "match"]))
+        block_points(join_summary(many, ones, ["block_end", "match"]))
         .filter(one.isNotNull())
         .select(
             "metric",

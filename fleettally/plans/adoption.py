@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from fleettally.functions.periods import WEEK, day_end, shifted, utc_date
 from fleettally.operators.graph import connected_components
 from fleettally.operators.itemsets import frequent_itemsets
+from fleettally.operators.joins import join_summary
 from fleettally.operators.overlap import shared_baskets
 from fleettally.plans.presence import CLUSTER_HOUR, customer_installs_of, customers_of
 from fleettally.session import materialize
@@ -119,18 +120,14 @@ def package_co_installs(installs: DataFrame) -> DataFrame:
     )
     fleet = members.groupBy("week_end").agg(F.count_distinct("basket").alias("fleet"))
     expected = F.col("count_a").cast("double") * F.col("count_b") / F.col("fleet")
-    return (
-        shared_baskets(members, ["week_end"])
-        .join(fleet, "week_end")
-        .select(
-            "week_end",
-            F.col("item_a").alias("package_a"),
-            F.col("item_b").alias("package_b"),
-            F.col("shared").alias("pair_clusters"),
-            F.col("count_a").alias("a_clusters"),
-            F.col("count_b").alias("b_clusters"),
-            (F.col("shared") / expected).alias("lift"),
-        )
+    return join_summary(shared_baskets(members, ["week_end"]), fleet, ["week_end"]).select(
+        "week_end",
+        F.col("item_a").alias("package_a"),
+        F.col("item_b").alias("package_b"),
+        F.col("shared").alias("pair_clusters"),
+        F.col("count_a").alias("a_clusters"),
+        F.col("count_b").alias("b_clusters"),
+        (F.col("shared") / expected).alias("lift"),
     )
 
 
@@ -158,7 +155,7 @@ def customer_groups(customers: DataFrame) -> DataFrame:
     owners = materialize(customers.select("cluster_id", "email_domain").dropna().distinct())
     # Linking each of a cluster's domains to its smallest one connects them all.
     anchors = owners.groupBy("cluster_id").agg(F.min("email_domain").alias("anchor"))
-    roots = connected_components(owners.join(anchors, "cluster_id").drop("cluster_id"))
+    roots = connected_components(join_summary(owners, anchors, ["cluster_id"]).drop("cluster_id"))
     grouped = owners.join(roots.toDF("email_domain", "root"), "email_domain", "left").withColumn(
         "group_domain", F.coalesce("root", "email_domain")
     )
@@ -166,11 +163,9 @@ def customer_groups(customers: DataFrame) -> DataFrame:
         F.count_distinct("email_domain").alias("group_domains"),
         F.count_distinct("cluster_id").alias("group_clusters"),
     )
-    return (
-        grouped.select("email_domain", "group_domain")
-        .distinct()
-        .join(sizes, "group_domain")
-        .select("email_domain", "group_domain", "group_domains", "group_clusters")
+    domains = grouped.select("email_domain", "group_domain").distinct()
+    return join_summary(domains, sizes, ["group_domain"]).select(
+        "email_domain", "group_domain", "group_domains", "group_clusters"
     )
 
 

@@ -14,6 +14,7 @@ from fleettally.functions.numbers import is_finite
 from fleettally.functions.packages import is_optional_name, is_server_name
 from fleettally.functions.periods import HOUR, range_ends
 from fleettally.functions.steps import common_steps, has_step, steps_where, steps_without
+from fleettally.operators.joins import join_summary
 from fleettally.operators.readings import (
     PROMOTED_LABELS,
     SERIES,
@@ -138,13 +139,10 @@ def server_version_steps(readings: DataFrame) -> DataFrame:
 def stepwise_fleet_means(readings: DataFrame) -> DataFrame:
     """Mean size of clusters with and without a reporting server: over series, then over steps."""
     served = seen_steps(_server_reports(readings), ["cluster_id"])
-    blocks = (
-        series_blocks(readings.filter(is_gauge(SIZE_GAUGES)), ["metric", "cluster_id"])
-        .withColumn("hour_end", F.col("block_end"))
-        .join(served, list(CLUSTER_HOUR), "left")
-    )
+    blocks = series_blocks(readings.filter(is_gauge(SIZE_GAUGES)), ["metric", "cluster_id"])
+    hours = blocks.withColumn("hour_end", F.col("block_end"))
     return (
-        block_points(blocks)
+        block_points(join_summary(hours, served, CLUSTER_HOUR, "left"))
         .filter(is_finite(F.col("value")))
         .groupBy("hour_end", "metric", has_step("seen", "slot").alias("has_server"), "slot")
         .agg((F.avg("value") / gauge_unit(SIZE_GAUGES)).alias("step_mean"))
@@ -245,7 +243,7 @@ def _with_adoption(series: DataFrame, readings: DataFrame, server_mask: str) ->
         .groupBy(*CLUSTER_HOUR)
         .agg(common_steps(servers, optional).alias("equipped"))
     )
-    return series.join(equipped, list(CLUSTER_HOUR), "left").withColumn(
+    return join_summary(series, equipped, CLUSTER_HOUR, "left").withColumn(
         "adopting", common_steps(F.col("seen"), F.col("equipped")) != 0
     )
 

@@ -16,7 +16,7 @@ from fleettally.functions.periods import (
     utc_date,
     week_end,
 )
-from fleettally.operators.narrowing import MAX_BROADCAST_KEYS
+from fleettally.operators.joins import MAX_BROADCAST_KEYS
 from fleettally.plans import figures
 from fleettally.plans.facts import cohort_hours, hourly_facts
 from fleettally.plans.figures import RESOURCE_FIGURES, SIZE_BUCKETS, TimeMean

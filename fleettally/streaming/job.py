@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from fleettally.operators.narrowing import narrow_to
+from fleettally.operators.joins import narrow_to
 from fleettally.sources.stored import StoredTable
 from fleettally.sources.tables import METRIC_SAMPLES
 from fleettally.telemetry import OWN_DOMAINS

@@ -9,7 +9,7 @@ from datetime import datetime, timedelta
 import pytest
 
 from fleettally.functions.labels import label_equals, label_matches
-from fleettally.operators import narrowing
+from fleettally.operators import joins
 from fleettally.operators.as_of import sample_as_of
 from fleettally.operators.graph import connected_components, hops_to_targets
 from fleettally.operators.itemsets import frequent_itemsets
@@ -166,9 +166,9 @@ def test_as_of_on_a_crowded_cluster(spark, tick, lookback):
 
 @pytest.mark.parametrize("limit, join", [(2, "BroadcastHashJoin"), (1, "SortMergeJoin")])
 def test_narrowing_broadcasts_only_up_to_its_limit(spark, monkeypatch, limit, join):
-    monkeypatch.setattr(narrowing, "MAX_BROADCAST_KEYS", limit)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", limit)
     wanted = spark.createDataFrame([(3,), (3,), (200,)], "id long")
-    narrowed = narrowing.narrow_to(spark.range(100), wanted, ["id"])
+    narrowed = joins.narrow_to(spark.range(100), wanted, ["id"])
     assert join in plan_of(narrowed)
     assert_rows(narrowed, [(3,)])
 

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from fleettally.plans import report
+from fleettally.plans.report import weekly_report
 from fleettally.queries import catalog
 from fleettally.queries.inputs import load_readings
 from tests.builders import DATE
@@ -27,56 +27,59 @@ BUDGETS = {
     "fleet_resource_means": (1, 5),
 }
 
+# Queries that need only some of the metrics, and their number of scans.
+SELECTIVE = {
+    "select_series": 1,
+    "hourly_cohorts": 1,
+    "hourly_gauges": 1,
+    "instant_customer_breakdowns": 1,
+    "instant_fleet_breakdowns": 1,
+    "package_customer_churn": 1,
+    "point_presence": 1,
+    "top_packages": 1,
+    "installs_by_customer": 2,
+    "series_unless": 2,
+}
+
+
+@pytest.fixture
+def scans_of(spark, monkeypatch):
+    """Describes the Parquet scans of a result and of everything that the test has checkpointed."""
+    frame_class, checkpointed = type(spark.range(0)), []
+    checkpoint = frame_class.checkpoint
+
+    def describe(frame):
+        text = spark._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
+        return re.findall(r"\(\d+\) Scan parquet.*?\n\n", text, re.DOTALL)
+
+    def recording(frame):
+        checkpointed.extend(describe(frame))
+        return checkpoint(frame)
 
-def scans_of(frame):
-    """The description of each Parquet scan."""
-    text = frame._sc._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
-    return re.findall(r"\(\d+\) Scan parquet.*?\n\n", text, re.DOTALL)
+    monkeypatch.setattr(frame_class, "checkpoint", recording)
+    return lambda result: [*checkpointed, *describe(result)]
 
 
 @pytest.mark.parametrize("name", BUDGETS)
-def test_scans_and_shuffles_stay_within_budget(spark, sample_dir, name):
+def test_scans_and_shuffles_stay_within_budget(spark, sample_dir, scans_of, name):
     result = catalog()[name](spark, sample_dir)
     scans, shuffles = BUDGETS[name]
     assert len(scans_of(result)) == scans
     assert len(re.findall(r"\bExchange ", plan_of(result))) <= shuffles
 
 
-@pytest.mark.parametrize(
-    "name",
-    [
-        "select_series",
-        "hourly_cohorts",
-        "hourly_gauges",
-        "installs_by_customer",
-        "instant_fleet_breakdowns",
-        "point_presence",
-        "series_unless",
-    ],
-)
-def test_the_metric_filter_reaches_every_scan(spark, sample_dir, name):
+@pytest.mark.parametrize("name", SELECTIVE)
+def test_the_metric_filter_reaches_every_scan(spark, sample_dir, scans_of, name):
     scans = scans_of(catalog()[name](spark, sample_dir))
-    assert scans and all(re.search(r"PushedFilters:.*(In|EqualTo)\(metric", scan) for scan in scans)
+    assert len(scans) == SELECTIVE[name]
+    assert all(re.search(r"PushedFilters:.*(In|EqualTo)\(metric", scan) for scan in scans)
 
 
 @pytest.mark.parametrize("hours", [4, 168])
-def test_the_report_scans_once_with_metrics_and_times_pushed_down(
-    spark, sample_dir, monkeypatch, hours
-):
-    scans, materialize = [], report.materialize
-
-    def recording(frame):
-        scans.extend(scans_of(frame))
-        return materialize(frame)
-
-    monkeypatch.setattr(report, "materialize", recording)
-    result = report.weekly_report(load_readings(spark, sample_dir), DATE, hours)
-    scans.extend(scans_of(result))
-
-    assert len(scans) == 1
-    for scan in scans:
-        assert all(test in scan for test in ("In(metric", "GreaterThan(ts", "LessThanOrEqual(ts"))
-        assert "received_at" not in scan and "sender_id" not in scan
+def test_the_report_scans_once_with_its_filters_pushed_down(spark, sample_dir, scans_of, hours):
+    (scan,) = scans_of(weekly_report(load_readings(spark, sample_dir), DATE, hours))
+    assert all(test in scan for test in ("In(metric", "GreaterThan(ts", "LessThanOrEqual(ts"))
+    assert "received_at" not in scan and "sender_id" not in scan
 
 
 def test_series_are_fingerprinted_in_generated_code(spark, sample_dir):
