@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fleettally.functions.numbers import is_above
 from fleettally.functions.packages import is_optional_name
 from fleettally.functions.periods import STEP, period_end, shifted
+from fleettally.operators.joins import narrow_to
 from fleettally.operators.readings import (
     is_external_subscription,
     is_install_report,
@@ -111,11 +112,13 @@ class CustomerInstallsJob(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         touched = record_evidence(self._evidence, batch, batch_id, ["cluster_id", "step_ts"])
+        arrived, _ = self._evidence.last_write()
+        known = narrow_to(self._installs.read(), arrived, ["cluster_id"])
         first, last = F.min(F.least("ts", "first_ts")), F.max(F.greatest("ts", "last_ts"))
         unchanged = first.eqNullSafe(F.min("first_ts")) & last.eqNullSafe(F.max("last_ts"))
         changes = (
             _matched_installs(touched)
-            .unionByName(self._installs.read(), allowMissingColumns=True)
+            .unionByName(known, allowMissingColumns=True)
             .groupBy(*self._installs.keys)
             .agg(first.alias("first_ts"), last.alias("last_ts"), unchanged.alias("unchanged"))
             .filter(~F.col("unchanged"))

@@ -147,10 +147,14 @@ def test_a_lost_checkpoint_is_noticed(spark, tmp_path):
         job.apply(batch, 0)
 
 
-def test_a_single_file_is_replayed_in_several_batches(spark, tmp_path, odd_dir):
-    stream = replay(spark, METRIC_SAMPLES, METRIC_SAMPLES.path(odd_dir), batches=3)
-    writer = stream.writeStream.format("noop").option("checkpointLocation", str(tmp_path))
-    query = writer.trigger(availableNow=True).start()
+@pytest.mark.parametrize("files", [1, 6])
+def test_a_stored_table_is_replayed_in_several_batches(spark, tmp_path, odd_dir, files):
+    samples, path = METRIC_SAMPLES.load(spark, odd_dir), str(tmp_path / "table")
+    samples.repartition(files).write.parquet(path)
+    writer = replay(spark, METRIC_SAMPLES, path, batches=3).writeStream.trigger(availableNow=True)
+    query = writer.start(format="noop", checkpointLocation=str(tmp_path / "checkpoint"))
     query.awaitTermination()
     sizes = [progress["numInputRows"] for progress in query.recentProgress]
-    assert len(sizes) == 3 and sum(sizes) == METRIC_SAMPLES.load(spark, odd_dir).count()
+    assert len(sizes) == 3 and sum(sizes) == samples.count()
+    read_in_place = path in query.lastProgress["sources"][0]["description"]
+    assert read_in_place == (files >= 3)
