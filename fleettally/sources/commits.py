@@ -81,7 +81,8 @@ class CommitLog:
     def begin(self) -> tuple[int, str]:
         """The next commit's number, and a fresh folder for it, relative to the root."""
         number = self.count()
-        return number, f"commit_no={number}/commit_try={uuid.uuid4().hex[:12]}"
+        # Without the letter, Spark spends minutes reading a name like 417e61355948 as a number.
+        return number, f"commit_no={number}/commit_try=t{uuid.uuid4().hex[:12]}"
 
     def publish(self, number: int, state: dict[str, Any]) -> None:
         """Make ``state`` current. Fails if another writer has taken this number."""

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleettally.session import checkpoint_folder, work_folder
-from fleettally.sources import stored
+from fleettally.sources import commits, stored
 from fleettally.sources.commits import CommitLog
 from fleettally.sources.stored import KeyedTable, StoredTable, read_table, save_table
 from fleettally.sources.tables import METRIC_SAMPLES, SchemaMismatch
@@ -97,6 +97,13 @@ def test_saving_a_table_replaces_all_of_it(spark, tmp_path, batch):
         read_table(spark, tmp_path / "nothing")
 
 
+def test_a_random_folder_name_is_never_taken_for_a_number(spark, tmp_path, batch, monkeypatch):
+    numeric = SimpleNamespace(uuid4=lambda: SimpleNamespace(hex="4170000000e2"))
+    monkeypatch.setattr(commits, "uuid", numeric)
+    save_table(batch((MONDAY, "a", 1)), tmp_path)
+    assert dict(spark.read.parquet(str(tmp_path)).dtypes)["commit_try"] == "string"
+
+
 def test_two_writers_cant_take_the_same_commit(spark, tmp_path):
     first, second = CommitLog(spark, tmp_path), CommitLog(spark, tmp_path)
     number, _ = second.begin()
