@@ -139,8 +139,9 @@ def _edit(docs: DataFrame, min_chars: int) -> DataFrame:
         lambda start, end: F.slice(lines, start + 1, end - start),
     )
     shortened = F.when(runs.isNotNull(), F.array_join(F.flatten(between_runs), "\n"))
+    # The runs grow with the corpus, so they aren't broadcast. A hash join spares sorting the texts.
     return (
-        rows.join(stored(repeated_runs(docs, min_chars)), "doc", "left")
+        rows.join(stored(repeated_runs(docs, min_chars)).hint("shuffle_hash"), "doc", "left")
         .withColumn("lines", F.when(runs.isNotNull(), F.split("row.text", "\n")))
         .select(
             "row",
