@@ -1,6 +1,7 @@
 """Package-adoption reports for a fleet of clusters, computed on Spark from raw telemetry."""
 
 import argparse
+import inspect
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,16 +10,18 @@ from pyspark.sql import functions as F
 from fleettally.functions.dates import report_end
 from fleettally.functions.periods import HOUR
 from fleettally.jobs.backfill import backfill_reports, rebuild_reports
-from fleettally.jobs.extracts import export_sheets, export_united_history
+from fleettally.jobs.extracts import export_datasource, export_sheets, export_united_history
 from fleettally.jobs.ingest import SampleStore
 from fleettally.jobs.publish import LINE, ReportHistory, publish_report, raw_lines
 from fleettally.operators.readings import to_readings
 from fleettally.plans.figures import arithmetic_mean, halving_mean
+from fleettally.plans.history import DATE_HEADERS, latest_runs, trend_forecast, weekly_growth
 from fleettally.plans.report import WEEK_HOURS
 from fleettally.queries import catalog
 from fleettally.queries.inputs import load_readings
 from fleettally.session import build_session
 from fleettally.sources.csv_files import read_csv_folder
+from fleettally.sources.stored import save_table
 from fleettally.sources.tables import METRIC_SAMPLES, QUERY_RESPONSES, REPORT_REQUESTS
 from fleettally.streaming.hourly import HourlyCohortsJob, HourlyGaugesJob, WeeklyReportJob
 from fleettally.streaming.packages import CustomerInstallsJob, PackageInventoryJob
@@ -28,6 +31,7 @@ from fleettally.streaming.source import watch
 from fleettally.telemetry import OWN_DOMAINS
 
 TIME_MEANS = {"arithmetic": arithmetic_mean, "halving": halving_mean}
+HISTORY_ANALYSES = {"latest": latest_runs, "growth": weekly_growth, "forecast": trend_forecast}
 STREAM_JOBS = {
     "report": WeeklyReportJob,
     "gauges": HourlyGaugesJob,
@@ -85,12 +89,19 @@ def _adopt(spark: SparkSession, options: argparse.Namespace) -> None:
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
     requests = REPORT_REQUESTS.load(spark, options.data)
     readings = load_readings(spark, options.data)
-    excluded = options.exclude_domains
-    _show(backfill_reports(readings, requests, options.output, excluded_domains=excluded))
+    reports = backfill_reports(
+        readings,
+        requests,
+        options.output,
+        excluded_domains=options.exclude_domains,
+        time_mean=TIME_MEANS[options.time_mean],
+    )
+    _show(reports)
 
 
 def _rebuild(spark: SparkSession, options: argparse.Namespace) -> None:
-    _show(rebuild_reports(QUERY_RESPONSES.load(spark, options.data), options.output))
+    responses = QUERY_RESPONSES.load(spark, options.data)
+    _show(rebuild_reports(responses, options.output, TIME_MEANS[options.time_mean]))
 
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -100,9 +111,12 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _histories(spark: SparkSession, options: argparse.Namespace) -> None:
-    files = read_csv_folder(spark, options.folder)
-    export_united_history(files, f"{options.output}/united")
-    export_sheets(files, f"{options.output}/sheets")
+    files, headers = read_csv_folder(spark, options.folder), options.date_header or DATE_HEADERS
+    export_united_history(files, f"{options.output}/united", headers)
+    export_sheets(files, f"{options.output}/sheets", headers)
+    export_datasource(files, options.output, headers)
+    for name, analysis in HISTORY_ANALYSES.items():
+        save_table(analysis(files, date_headers=headers), f"{options.output}/{name}")
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -115,7 +129,12 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
-    result = catalog()[options.name](spark, options.data)
+    query = catalog()[options.name]
+    offered = {"date": options.date, "excluded_domains": options.exclude_domains}
+    given = {name: value for name, value in offered.items() if value is not None}
+    if unknown := given.keys() - inspect.signature(query).parameters.keys():
+        raise SystemExit(f"{options.name} takes no {' or '.join(sorted(unknown))}")
+    result = query(spark, options.data, **given)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -138,26 +157,28 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="fleettally", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
 
-    data, output, domains = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    data, output, domains, mean = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     data.add_argument("--data", required=True, help="folder of the input tables")
     output.add_argument("--output", required=True, help="folder that the job keeps its tables in")
     domains.add_argument(
         "--exclude-domains", default=OWN_DOMAINS, help="pattern of the vendor's own email domains"
     )
+    mean.add_argument(
+        "--time-mean", choices=TIME_MEANS, default="arithmetic", help="the mean over hours"
+    )
 
     def command(name, run, purpose, *parents):
         subparser = commands.add_parser(name, help=purpose, description=purpose, parents=parents)
         subparser.set_defaults(run=run)
         return subparser
 
-    report = command("report", _report, "run the report and add it to the history", output, domains)
+    report = command("report", _report, "add a report row to the history", output, domains, mean)
     samples = report.add_mutually_exclusive_group(required=True)
     samples.add_argument("--data", help="folder of the input tables")
     samples.add_argument("--store", help="sample store written by 'ingest'")
     report.add_argument("-d", "--date", required=True, type=_date_argument, help="end, as MMDDYYYY")
     report.add_argument("-s", "--save", default="n", help="'y' or 'yes' to save; else a dry run")
     report.add_argument("--hours", type=int, default=WEEK_HOURS, help="length of the period")
-    report.add_argument("--time-mean", choices=TIME_MEANS, default="arithmetic")
 
     adopt = command("adopt", _adopt, "start the history from an existing CSV file", output)
     adopt.add_argument("csv")
@@ -170,11 +191,14 @@ def _parser() -> argparse.ArgumentParser:
         help="replace this text in the column names, so that they match the report's",
     )
 
-    command("backfill", _backfill, "run the report for all stored requests", data, output, domains)
-    command("rebuild", _rebuild, "rebuild past reports from saved replies", data, output)
+    command("backfill", _backfill, "report on all stored requests", data, output, domains, mean)
+    command("rebuild", _rebuild, "rebuild past reports from saved replies", data, output, mean)
     command("ingest", _ingest, "validate and deduplicate samples into a store", data, output)
-    histories = command("histories", _histories, "unite a folder of CSV histories", output)
+    histories = command("histories", _histories, "unite and analyse many CSV histories", output)
     histories.add_argument("folder")
+    histories.add_argument(
+        "--date-header", action="append", help="a name of the date column; the first found counts"
+    )
 
     stream = command("stream", _stream, "keep a result current from new files", output, domains)
     stream.add_argument("job", choices=STREAM_JOBS)
@@ -184,6 +208,8 @@ def _parser() -> argparse.ArgumentParser:
 
     query = command("query", _query, "run a ready-made query", data)
     query.add_argument("name", choices=catalog(), metavar="name")
+    query.add_argument("-d", "--date", type=_date_argument, help="for a query about one date")
+    query.add_argument("--exclude-domains", help="for a query that takes this pattern")
     query.add_argument("--output", help="write the result to this new Parquet folder")
     command("list", None, "list the ready-made queries")
     return parser

@@ -6,8 +6,17 @@ from pyspark.sql import functions as F
 from fleettally.functions.dates import looks_like_date_argument, parse_date_argument
 from fleettally.functions.periods import utc_midnight
 from fleettally.jobs.publish import SAVE_FLAGS, ReportHistory
-from fleettally.plans.report import FIGURES, PERIOD, reports_for_periods
-from fleettally.plans.responses import reports_from_responses, resolve_slots, summarize_tries
+from fleettally.plans.facts import cohort_hours
+from fleettally.plans.figures import TimeMean, arithmetic_mean, halving_bias
+from fleettally.plans.presence import CLUSTER_HOUR
+from fleettally.plans.report import FIGURES, PERIOD, facts_by_period, reports_for_periods
+from fleettally.plans.responses import (
+    facts_by_run,
+    picked_measures,
+    reports_from_responses,
+    resolve_slots,
+    summarize_tries,
+)
 from fleettally.session import materialize
 from fleettally.sources.csv_files import CsvDocument
 from fleettally.sources.stored import save_table
@@ -25,6 +34,11 @@ def check_requests(requests: DataFrame) -> DataFrame:
     return dated.withColumn("reason", reason)
 
 
+def requested_periods(requests: DataFrame) -> DataFrame:
+    """The distinct ``period_end`` of the valid requests."""
+    return check_requests(requests).select(PERIOD).dropna().distinct()
+
+
 def backfill_reports(
     readings: DataFrame, requests: DataFrame, output_dir: str, **report_options
 ) -> DataFrame:
@@ -57,7 +71,9 @@ def backfill_reports(
     return reports
 
 
-def rebuild_reports(responses: DataFrame, output_dir: str) -> DataFrame:
+def rebuild_reports(
+    responses: DataFrame, output_dir: str, time_mean: TimeMean = arithmetic_mean
+) -> DataFrame:
     """The report of every run that has saved replies.
 
     The rows are written as CSV to ``<output_dir>/reports``. The slots that fell back to a point
@@ -65,8 +81,30 @@ def rebuild_reports(responses: DataFrame, output_dir: str) -> DataFrame:
     """
     slots = materialize(resolve_slots(summarize_tries(responses)))
     save_table(slots.filter(F.col("source") != "range"), f"{output_dir}/gaps")
-    reports = materialize(reports_from_responses(responses, slots))
+    reports = materialize(reports_from_responses(responses, slots, time_mean))
     CsvDocument(responses.sparkSession, f"{output_dir}/reports").write(
         reports.withColumn("position", F.col("report_end")), "position"
     )
     return reports
+
+
+def audit_halving(
+    readings: DataFrame, requests: DataFrame, responses: DataFrame, **period_options
+) -> DataFrame:
+    """The ``halving_bias`` of every run that can be backfilled or rebuilt, by its ``source``.
+
+    Old histories were made with the halving mean. This shows how far that moves each figure, and
+    so whether their lines can be compared with new ones.
+    """
+    slots = resolve_slots(summarize_tries(responses))
+    facts = {
+        "samples": facts_by_period(readings, requested_periods(requests), **period_options),
+        "responses": facts_by_run(picked_measures(responses, slots)),
+    }
+    backfilled, rebuilt = (
+        halving_bias(cohort_hours(rows, [*CLUSTER_HOUR, PERIOD]), PERIOD).select(
+            F.lit(source).alias("source"), "*"
+        )
+        for source, rows in facts.items()
+    )
+    return backfilled.union(rebuilt).withColumnRenamed(PERIOD, "report_end")

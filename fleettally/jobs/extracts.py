@@ -1,6 +1,6 @@
 """Tables that are written for other tools to read. Each function returns its table as stored."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -8,11 +8,20 @@ from pyspark.sql import functions as F
 
 from fleettally.functions.periods import DAY, day_end, midnight, utc_date, within
 from fleettally.plans.adoption import daily_drill_down
-from fleettally.plans.history import sheet_cells, united_history
-from fleettally.plans.presence import customer_installs
-from fleettally.plans.responses import decode_bodies
+from fleettally.plans.history import (
+    DATE_COLUMN,
+    DATE_HEADERS,
+    sheet_cells,
+    site_totals,
+    united_history,
+)
+from fleettally.plans.presence import external_packages
+from fleettally.plans.responses import MEASURES, decode_bodies
 from fleettally.plans.sketches import daily_reach_sketches
+from fleettally.plans.stages import stage_moves
 from fleettally.session import materialize
+from fleettally.sources.csv_files import CsvDocument
+from fleettally.sources.layouts import file_by_name, restore_names
 from fleettally.sources.stored import StoredTable, by_day, save_table
 from fleettally.telemetry import OWN_DOMAINS
 
@@ -32,26 +41,56 @@ _DECODED_COLUMNS = (
 def export_decoded_responses(responses: DataFrame, output_dir: str) -> DataFrame:
     """Write the replies' series to ``<output_dir>/series``, laid out by measure.
 
-    Replies whose body is missing or malformed are listed in ``<output_dir>/quarantine``.
+    Measures that the report doesn't know share one folder. Replies whose body is missing or
+    malformed are listed in ``<output_dir>/quarantine``.
     """
     unique = responses.select("response_id", "measure", "body").dropDuplicates(["response_id"])
     decoded = materialize(decode_bodies(unique))
     rejected = decoded.filter(F.col("defect").isNotNull())
     save_table(rejected.select("response_id", "measure", "defect"), f"{output_dir}/quarantine")
     series = decoded.filter(F.col("element_no").isNotNull()).select(*_DECODED_COLUMNS)
-    stored = save_table(series, f"{output_dir}/series", {"measure": F.col("measure")})
-    # Spark stores an empty partition value as null.
-    return stored.fillna({"measure": ""})
+    filed = file_by_name(series, "measure", MEASURES)
+    stored = save_table(filed, f"{output_dir}/series", {"measure": F.col("measure")})
+    return restore_names(stored, "measure")
 
 
-def export_united_history(files: DataFrame, path: str) -> DataFrame:
-    """Write the lines of all history files as one table whose columns are united by name."""
-    return save_table(united_history(files), path)
+def export_united_history(
+    files: DataFrame, path: str, date_headers: Sequence[str] = (DATE_COLUMN,)
+) -> DataFrame:
+    """Write the lines of all history files as one table whose cells are united by name."""
+    return save_table(united_history(files, date_headers), path)
 
 
-def export_sheets(files: DataFrame, path: str) -> DataFrame:
+def export_sheets(
+    files: DataFrame, path: str, date_headers: Sequence[str] = (DATE_COLUMN,)
+) -> DataFrame:
     """Write the cell grid of each history file, replacing the earlier export in full."""
-    return save_table(sheet_cells(files), path)
+    return save_table(sheet_cells(files, date_headers), path)
+
+
+def export_datasource(
+    files: DataFrame, output_dir: str, date_headers: Sequence[str] = DATE_HEADERS
+) -> DataFrame:
+    """Refresh ``<output_dir>/datasource.csv`` with the totals of all sites' histories."""
+    return save_datasource(site_totals(files, date_headers), output_dir)
+
+
+def save_datasource(totals: DataFrame, output_dir: str) -> DataFrame:
+    """Like ``export_datasource``, for ``site_totals`` that are already computed.
+
+    The file has a row per date and figure, however many sites there are.
+    """
+    document = CsvDocument(totals.sparkSession, f"{output_dir}/datasource")
+    document.write(totals.withColumn("place", F.struct("run_date", "column_name")), "place")
+    # CSV can't tell an empty name from none.
+    return document.read_typed(totals.schema).fillna({"column_name": ""})
+
+
+def export_stage_moves(
+    readings: DataFrame, path: str, excluded_domains: str = OWN_DOMAINS
+) -> DataFrame:
+    """Write each cluster's move between stages of adoption, laid out by week."""
+    return save_table(stage_moves(readings, excluded_domains), path, by_day("week_end"))
 
 
 def export_dashboard(
@@ -64,8 +103,8 @@ def export_dashboard(
 
     ``days`` limits the run to the days that end as those dates begin. Other days stay as they are.
     """
-    installs = customer_installs(_of_days(readings, days), excluded_domains)
-    return _replace_days(daily_drill_down(installs), path, days)
+    external = external_packages(_of_days(readings, days), excluded_domains)
+    return _replace_days(daily_drill_down(external), path, days)
 
 
 def export_reach_sketches(
@@ -75,8 +114,8 @@ def export_reach_sketches(
     excluded_domains: str = OWN_DOMAINS,
 ) -> DataFrame:
     """Write each day's sketches of a package's reach. ``days`` is as in ``export_dashboard``."""
-    installs = customer_installs(_of_days(readings, days), excluded_domains)
-    return _replace_days(daily_reach_sketches(installs), path, days)
+    external = external_packages(_of_days(readings, days), excluded_domains)
+    return _replace_days(daily_reach_sketches(external), path, days)
 
 
 def _of_days(readings: DataFrame, days: Collection[date] | None) -> DataFrame:

@@ -1,6 +1,7 @@
 """Validating and deduplicating raw samples into a store that is laid out by metric and date.
 
-Analyses that read this store instead of the raw table open only the metrics they use.
+Analyses that read this store instead of the raw table skip the folders of the known metrics that
+they don't use. All unknown metrics share one folder a day, whatever their names and number.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,8 +10,10 @@ from pyspark.sql import functions as F
 from fleettally.functions.periods import Span, instant, utc_date, within
 from fleettally.operators.readings import SERIES, SERIES_SCHEMA, rejection_reason, with_series
 from fleettally.session import materialize
+from fleettally.sources.layouts import file_by_name, restore_names
 from fleettally.sources.stored import StoredTable
 from fleettally.sources.tables import METRIC_SAMPLES
+from fleettally.telemetry import KNOWN_METRICS
 
 _PARTITION = ["metric", "sample_date"]
 _DATED_SCHEMA = f"{METRIC_SAMPLES.schema}, sample_date date"
@@ -23,7 +26,7 @@ class SampleStore:
         self._samples = StoredTable(
             spark,
             f"{path}/samples",
-            f"{_DATED_SCHEMA}, {SERIES_SCHEMA}, last_load_copies bigint",
+            f"{_DATED_SCHEMA}, {SERIES_SCHEMA}, last_load_copies bigint, other_metric string",
             {name: F.col(name) for name in _PARTITION},
         )
         self._quarantine = StoredTable(
@@ -60,13 +63,14 @@ class SampleStore:
         touched = F.col("sample_date").isin(dates)
 
         valid = with_series(rows.filter(rejection_reason().isNull()))
-        self._samples.replace(
-            _best_copies(
-                valid.withColumn("last_load_copies", F.lit(1)).unionByName(
-                    self._stored().filter(touched).withColumn("last_load_copies", F.lit(0))
-                )
+        merged = _best_copies(
+            valid.withColumn("last_load_copies", F.lit(1)).unionByName(
+                self._stored().filter(touched).withColumn("last_load_copies", F.lit(0))
             )
         )
+        folders = tuple(f"sample_date={date}" for date in dates)
+        rewritten = [name for name in self._samples.partitions() if name.endswith(folders)]
+        self._samples.replace(file_by_name(merged, "metric", KNOWN_METRICS), rewritten)
         rejects = rows.withColumn("reason", rejection_reason()).dropna(subset=["reason"])
         rejects = materialize(_merge_equal_rows(rejects, F.count("*")))
         self._quarantine.replace(
@@ -75,8 +79,7 @@ class SampleStore:
         return _reconcile(read, rejects, self._stored().filter(touched))
 
     def _stored(self) -> DataFrame:
-        # Spark stores an empty partition value as null.
-        return self._samples.read().fillna({"metric": ""})
+        return restore_names(self._samples.read(), "metric")
 
 
 def _best_copies(rows: DataFrame) -> DataFrame:

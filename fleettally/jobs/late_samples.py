@@ -1,13 +1,13 @@
 """A stored table of hourly gauges that is corrected when late samples arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleettally.functions.periods import HOUR, hour_end, within
 from fleettally.jobs.ledger import covering_span
 from fleettally.operators.joins import narrow_to
 from fleettally.operators.readings import gauge_name, is_gauge
-from fleettally.plans.gauges import HOURLY_GAUGES_SCHEMA, hourly_gauges, measured_hours
+from fleettally.plans.gauges import HOURLY_GAUGES_SCHEMA, measured_hours
 from fleettally.session import materialize
 from fleettally.sources.stored import KeyedTable, by_day
 from fleettally.telemetry import GAUGES
@@ -17,45 +17,41 @@ KEYS = ["hour_end", "cluster_id", "measure"]
 # A value that moves by no more than this is reported as unchanged.
 REPORTED_CHANGE = 0.000001
 
-# Sums of the same points in another order differ by about this much, relative to their size.
-_SUMMATION_NOISE = 1e-12
-
 
 class GaugeTable:
     """The ``hourly_gauges`` of all readings so far, stored by day."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = KeyedTable(spark, path, HOURLY_GAUGES_SCHEMA, KEYS, by_day("hour_end"))
+        schema = f"{HOURLY_GAUGES_SCHEMA}, digest decimal(30, 0)"
+        self._table = KeyedTable(spark, path, schema, KEYS, by_day("hour_end"))
 
     def read(self) -> DataFrame:
         """The table as it is now; later corrections don't affect the result."""
-        return self._table.read()
+        return self._table.read().drop("digest")
 
     def build(self, readings: DataFrame) -> None:
         """Replace the whole table with the hourly gauges of ``readings``."""
-        self._table.replace(hourly_gauges(readings), self._table.partitions())
+        hours = measured_hours(readings, _digest())
+        self._table.replace(hours.dropna(subset="value"), self._table.partitions())
 
     def correct(self, readings: DataFrame, late: DataFrame) -> None:
         """Recompute the rows that ``late`` touches from ``readings``, which must include ``late``.
 
         A late sample can add a step, replace a step's point or spoil the hour, so rows are
-        inserted, updated and deleted. Rows that come out the same aren't written.
+        inserted, updated and deleted. Rows that sum the same terms as before aren't written.
         """
         touched = materialize(_keyed(late).select(*KEYS).distinct())
         span = covering_span(touched, "hour_end", HOUR)
         if span is None:
             return
         nearby = _keyed(readings.filter(within("ts", *span)))
-        fresh = measured_hours(narrow_to(nearby, touched, KEYS))
-        stored = self._table.read(self._table.partitions_of(touched)).withColumnsRenamed(
-            {"value": "old_value", "step_count": "old_steps"}
-        )
-        new, old = F.col("value"), F.col("old_value")
-        same = (F.col("step_count") == F.col("old_steps")) & (
-            F.abs(new - old) <= _SUMMATION_NOISE * F.abs(old)
-        )
-        changes = fresh.join(stored, KEYS, "left").filter(~F.coalesce(same, new.eqNullSafe(old)))
-        self._table.upsert(changes.withColumn("deleted", new.isNull()))
+        fresh = measured_hours(narrow_to(nearby, touched, KEYS), _digest())
+        stored = self._table.read(self._table.partitions_of(touched))
+        known = stored.select(*KEYS, F.col("digest").alias("old_digest"))
+        spoiled = F.col("value").isNull()
+        same = F.when(~spoiled, F.col("digest")).eqNullSafe(F.col("old_digest"))
+        changes = fresh.join(known, KEYS, "left").filter(~same)
+        self._table.upsert(changes.withColumn("deleted", spoiled))
 
 
 def compare_gauges(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -74,6 +70,11 @@ def compare_gauges(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
+def _digest() -> Column:
+    """An aggregate that tells whether an hour's terms changed. Unlike their sum, it is exact."""
+    return F.sum(F.xxhash64("total", "seen").cast("decimal(20, 0)")).alias("digest")
+
+
 def _keyed(readings: DataFrame) -> DataFrame:
     return readings.filter(is_gauge(GAUGES)).withColumns(
         {"hour_end": hour_end("ts"), "measure": gauge_name(GAUGES)}

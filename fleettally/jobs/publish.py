@@ -11,7 +11,7 @@ from fleettally.functions.csv_text import clean_cell
 from fleettally.functions.dates import parse_report_date
 from fleettally.functions.labels import blank_to_null
 from fleettally.jobs.extracts import export_sheets
-from fleettally.plans.history import DATE_COLUMN, cells_under, column_names, spread, to_figure
+from fleettally.plans.history import DATE_COLUMN, column_aliases, spread, to_figure
 from fleettally.plans.report import weekly_report
 from fleettally.sources.csv_files import CsvDocument, split_files
 
@@ -22,11 +22,15 @@ LINE = "line_no"
 
 
 class ReportHistory:
-    """The history in ``<output_dir>/history`` and its sheet in ``<output_dir>/sheet``."""
+    """The history in ``<output_dir>/history`` and its sheet in ``<output_dir>/sheet``.
+
+    Other tools find the current ones in ``history.csv`` and ``sheet_cells.csv`` beside them.
+    """
 
     def __init__(self, spark: SparkSession, output_dir: str):
         self.document = CsvDocument(spark, f"{output_dir}/history")
         self.sheet_dir = f"{output_dir}/sheet"
+        self.sheet_cells = CsvDocument(spark, f"{output_dir}/sheet_cells")
 
     def read(self) -> DataFrame:
         """The lines, numbered by ``line_no``, with the date as text and the figures as numbers."""
@@ -56,7 +60,9 @@ class ReportHistory:
         if not save:
             return _typed(merged)
         self.document.write(merged, LINE)
-        export_sheets(self.document.read().withColumn("file_id", F.lit(0)), self.sheet_dir)
+        sheet = export_sheets(self.document.read().withColumn("file_id", F.lit(0)), self.sheet_dir)
+        placed = sheet.drop("file_id").withColumn("place", F.struct("sheet_row", "sheet_col"))
+        self.sheet_cells.write(placed, "place")
         return self.read()
 
 
@@ -77,12 +83,17 @@ def publish_rows(reports: DataFrame, save: str | None, output_dir: str) -> DataF
 
 
 def raw_lines(file: DataFrame) -> DataFrame:
-    """The data lines of one CSV file as ``line_no`` and a text column for each header name."""
-    names = column_names(file)
+    """The data lines of one CSV file as ``line_no`` and a text column for each header column.
+
+    Cells are taken by position. A name that is repeated gets its column's number added.
+    """
+    lines = split_files(file)
+    headers = lines.filter(F.col("row_no") == 0).select("header").take(1)
+    names = column_aliases(headers[0].header if headers else [], taken=[LINE])
+    filled = F.transform("header", lambda _, index: blank_to_null(F.get("cells", index)))
     return (
-        split_files(file)
-        .filter(F.col("row_no") > 0)
-        .withColumn("cells", F.transform(cells_under(names), blank_to_null))
+        lines.filter(F.col("row_no") > 0)
+        .withColumn("cells", filled)
         .select(F.col("row_no").cast("long").alias(LINE), *spread("cells", names))
     )
 

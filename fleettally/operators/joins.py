@@ -24,6 +24,14 @@ def join_summary(
     return left.join(right, ["key_hash", *keys], how).drop("key_hash")
 
 
+def spread_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Shuffle by ``keys`` into all of the session's partitions, for a join that multiplies rows.
+
+    Left to itself, Spark would merge the partitions by the join's input and not by its output.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def narrow_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``rows`` whose ``keys`` occur in ``wanted``, where both have the same column types.
 

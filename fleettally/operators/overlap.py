@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleettally.operators.joins import join_summary
+from fleettally.operators.joins import join_summary, spread_by
 from fleettally.session import materialize
 
 # A basket is matched in slices of about this many items, each under a join key of its own.
@@ -52,13 +52,11 @@ def shared_baskets(members: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 def _count_prefix_overlaps(prefixes: DataFrame, keys: Sequence[str]) -> DataFrame:
     slices = F.ceil(F.col("size") / _SLICE_ITEMS)
     described, slice_key = ("item", "last", "count"), [*keys, "basket", "slice"]
-    # Left to itself, Spark would size the tasks by the join's input and not by its pairs.
-    tasks = prefixes.sparkSession.sparkContext.defaultParallelism
 
     def side(suffix: str, slice_of: Column) -> DataFrame:
         columns = [F.col(name).alias(f"{name}_{suffix}") for name in described]
         sliced = prefixes.select(*keys, "basket", slice_of.alias("slice"), *columns)
-        return sliced.repartition(tasks, *slice_key)
+        return spread_by(sliced, slice_key)
 
     in_one_slice = side("a", F.pmod(F.xxhash64("item"), slices))
     in_every_slice = side("b", F.explode(F.sequence(F.lit(0), slices - 1)))

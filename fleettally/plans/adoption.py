@@ -1,11 +1,11 @@
 """How widely packages are adopted, by whom, together with what, and for how long.
 
-Most functions take *installs*, the live optional packages of external cluster-hours, either alone
-or once for each customer of the cluster.
+Most functions take *installs*, the live optional packages of external cluster-hours. Those that
+count customers take the external sightings from which installs come.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,27 +15,27 @@ from fleettally.operators.graph import connected_components
 from fleettally.operators.itemsets import frequent_itemsets
 from fleettally.operators.joins import join_summary
 from fleettally.operators.overlap import shared_baskets
-from fleettally.plans.presence import CLUSTER_HOUR, customer_installs_of, customers_of
+from fleettally.plans.holdings import cluster_holdings, customer_holdings
 from fleettally.session import materialize
 
 # The columns by which the dashboard drills down at each grain.
 GRAINS = {"fleet": (), "package": ("package",), "version": ("package", "version")}
 
 
-def top_packages(customer_installs: DataFrame, count: int = 20) -> DataFrame:
+def top_packages(external: DataFrame, count: int = 20) -> DataFrame:
     """Each week's ``count`` packages with the most customers, then the most clusters."""
     ranking = Window.partitionBy("week_end").orderBy(
         F.desc("customer_count"), F.desc("cluster_count"), "package"
     )
     return (
-        _reach(customer_installs, ["week_end", "package"])
+        _reach(cluster_holdings(external, "week_end"), "week_end", ["package"])
         .withColumn("place", F.row_number().over(ranking))
         .filter(F.col("place") <= count)
         .select("week_end", "place", "package", "customer_count", "cluster_count", "cluster_hours")
     )
 
 
-def daily_drill_down(customer_installs: DataFrame) -> DataFrame:
+def daily_drill_down(external: DataFrame) -> DataFrame:
     """Each day's clusters, customers and cluster-hours at every grain, each counted on its own."""
     groups = [
         F.struct(
@@ -44,25 +44,26 @@ def daily_drill_down(customer_installs: DataFrame) -> DataFrame:
         )
         for grain, kept in GRAINS.items()
     ]
-    at_all_grains = customer_installs.select(
-        day_end("hour_end").alias("day_end"),
-        F.inline(F.array(*groups)),
-        *CLUSTER_HOUR,
-        "email_domain",
-    )
-    return _reach(at_all_grains, ["day_end", "grain", "package", "version"])
+
+    def at_all_grains(rows: DataFrame) -> DataFrame:
+        return rows.select(*rows.drop(*GRAINS["version"]).columns, F.inline(F.array(*groups)))
+
+    by_day = external.withColumn("day_end", day_end("hour_end"))
+    holdings = cluster_holdings(by_day, "day_end", by_version=True)
+    return _reach(holdings, "day_end", ["grain", "package", "version"], at_all_grains)
 
 
 def package_customer_churn(external: DataFrame) -> DataFrame:
     """The customers that each package gained, kept and lost against the week before.
 
     A lost customer has ``dropped`` the package if it still reports that week, and is ``silent``
-    otherwise. ``external`` is read several times, so pass it materialized.
+    otherwise.
     """
-    active = customers_of(external).select("week_end", "email_domain").distinct()
+    holdings = materialize(cluster_holdings(external, "week_end", served_only=True))
+    active = holdings.filter("is_customer").select("week_end", "email_domain").distinct()
     # Each use counts in its own week, and as the earlier state of the next.
     uses = (
-        customer_installs_of(external.filter("has_server"))
+        customer_holdings(holdings, "week_end")
         .select("week_end", "email_domain", "package")
         .dropna()
         .withColumn("later", F.explode(F.lit([0, 1])))
@@ -169,9 +170,29 @@ def customer_groups(customers: DataFrame) -> DataFrame:
     )
 
 
-def _reach(customer_installs: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return customer_installs.groupBy(*keys).agg(
-        F.count_distinct("cluster_id").alias("cluster_count"),
-        F.count_distinct("email_domain").alias("customer_count"),
-        F.count_distinct(*CLUSTER_HOUR).alias("cluster_hours"),
+def _reach(
+    holdings: DataFrame,
+    period: str,
+    keys: Sequence[str],
+    with_keys: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
+    """The clusters, customers and cluster-hours per ``keys``. Only customers need the pairs."""
+    holdings, is_package = materialize(holdings), F.col("package").isNotNull()
+    clusters = (
+        with_keys(holdings.filter(is_package))
+        .withColumn("hour_end", F.explode("hours"))
+        .groupBy(period, *keys, "cluster_id")
+        .agg(F.count_distinct("hour_end").alias("hour_count"))
+    )
+    customers = with_keys(customer_holdings(holdings, period).filter(is_package))
+    return (
+        customers.select(period, *keys, "email_domain")
+        .distinct()
+        .unionByName(clusters, allowMissingColumns=True)
+        .groupBy(period, *keys)
+        .agg(
+            F.count("cluster_id").alias("cluster_count"),
+            F.count("email_domain").alias("customer_count"),
+            F.sum("hour_count").alias("cluster_hours"),
+        )
     )

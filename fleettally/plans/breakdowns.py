@@ -6,15 +6,18 @@ the coarse and the instant form of each.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleettally.functions.dates import format_report_date, report_end
 from fleettally.functions.numbers import is_finite
 from fleettally.functions.packages import is_optional_name, is_server_name
-from fleettally.functions.periods import HOUR, range_ends
+from fleettally.functions.periods import HOUR, instant, range_ends, utc_date
 from fleettally.functions.steps import common_steps, has_step, steps_where, steps_without
 from fleettally.operators.joins import join_summary
+from fleettally.operators.pushdown import in_hours_of
 from fleettally.operators.readings import (
     PROMOTED_LABELS,
     SERIES,
@@ -36,7 +39,7 @@ from fleettally.operators.resample import (
     unfold,
 )
 from fleettally.operators.vectors import best_per_step
-from fleettally.plans.presence import CLUSTER_HOUR, is_sighting, package_sightings
+from fleettally.plans.presence import CLUSTER_HOUR, SIGHTING_METRICS, is_sighting, package_sightings
 from fleettally.session import materialize
 from fleettally.telemetry import CLUSTER_LABEL, CPU_CAPACITY, OWN_DOMAINS, SIZE_GAUGES, SUBSCRIPTION
 
@@ -206,12 +209,57 @@ def instant_fleet_breakdowns(readings: DataFrame) -> DataFrame:
     )
 
 
+def breakdown_report(
+    readings: DataFrame, ends: DataFrame | str, excluded_domains: str = OWN_DOMAINS
+) -> DataFrame:
+    """All twelve breakdowns in one long table, for the ranges that close at each of ``ends``.
+
+    ``ends`` is a table with one column of UTC midnights, or a single ``MMDDYYYY`` date; an invalid
+    one raises ``ValueError``. Only the hours before the ends are read, and only once. A breakdown
+    leaves null the labels by which it isn't grouped.
+    """
+    if not isinstance(ends, DataFrame):
+        ends = readings.sparkSession.range(1).select(instant(report_end(ends)))
+    in_range = in_hours_of("ts", ends, lead_in=HOUR * (RANGE_HOURS - 1))
+    needed = F.col("metric").isin(*SIGHTING_METRICS) | is_gauge(SIZE_GAUGES)
+    recent = _shared(readings.filter(in_range & needed))
+
+    def named(breakdown: str, rows: DataFrame) -> DataFrame:
+        names = {"range_end": "hour_end", "series_count": "value", "cluster_count": "value"}
+        return rows.withColumnsRenamed(names).withColumn("breakdown", F.lit(breakdown))
+
+    subscriptions = subscriptions_by_customer(recent, [RANGE_HOURS], excluded_domains)
+    live_names = live_names_by_cluster(recent).unpivot([*CLUSTER_HOUR], None, "breakdown", "value")
+    side = F.when(F.col("has_server"), "_with_server").otherwise("_without_server")
+    parts = [
+        named("subscriptions_by_customer", subscriptions),
+        named("adopting_by_customer", adopting_by_customer(recent, RANGE_HOURS, excluded_domains)),
+        named("installs_by_customer", installs_by_customer(recent, RANGE_HOURS, excluded_domains)),
+        named("clusters_by_server_version", clusters_by_server_version(recent)),
+        live_names.filter(F.col("value") > 0),
+        stepwise_fleet_means(recent).withColumn("breakdown", F.concat("gauge", side)),
+    ]
+    return (
+        reduce(lambda rows, part: rows.unionByName(part, allowMissingColumns=True), parts)
+        .join(ends.toDF("hour_end"), "hour_end", "left_semi")
+        .select(
+            format_report_date(utc_date("hour_end")).alias("report_date"),
+            *("breakdown", "email_domain", "name", "cluster_id", "version", "value"),
+        )
+    )
+
+
 def _on_the_hour(readings: DataFrame) -> DataFrame:
-    """The twelfth of the readings that whole hours see, kept so that breakdowns share one scan."""
+    """The twelfth of the readings that whole hours see."""
+    return _shared(thin_steps(readings, HOUR))
+
+
+def _shared(readings: DataFrame) -> DataFrame:
+    """Keep a small part of the readings, so that several breakdowns share one scan."""
     # Whole label sets are needed only to break ties between subscriptions.
     labels = F.when(F.col("metric") == SUBSCRIPTION, F.col("labels")).alias("labels")
     columns = ["metric", labels, *SERIES, "cluster_id", *PROMOTED_LABELS, "ts", "value"]
-    return materialize(thin_steps(readings, HOUR).select(*columns))
+    return materialize(readings.select(*columns))
 
 
 def _server_reports(readings: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleettally.functions.periods import week_end
-from fleettally.operators.readings import is_gauge
+from fleettally.operators.readings import SERIES, is_gauge
 from fleettally.operators.resample import series_hours
 from fleettally.plans.gauges import gauge_values
 from fleettally.plans.presence import (
@@ -22,7 +22,7 @@ from fleettally.plans.presence import (
 )
 from fleettally.telemetry import GAUGES, OWN_DOMAINS
 
-FACT_KEYS = (*CLUSTER_HOUR, "email_domain", "name")
+FACT_KEYS = ("cluster_id", "hour_end", "email_domain", "name")
 FACTS_SCHEMA = ", ".join(
     [
         "hour_end timestamp, cluster_id string, email_domain string, name string",
@@ -48,13 +48,15 @@ def hourly_facts(
 
     A cluster-hour's gauge values are in its one row that has neither a domain nor a name.
     """
-    keys = sighting_keys()
-    wanted = readings.filter(is_fact(excluded_domains, measures)).withColumns(keys)
-    return (
-        series_hours(wanted, ["metric", "cluster_id", *keys])
-        .groupBy(*CLUSTER_HOUR, *keys)
-        .agg(*sighting_masks(), *gauge_values(measures))
-    )
+    return _reduce(readings.filter(is_fact(excluded_domains, measures)), measures)
+
+
+def facts_and_activity(readings: DataFrame, excluded_domains: str = OWN_DOMAINS) -> DataFrame:
+    """The ``hourly_facts``, and one row without a cluster for each hour with other readings."""
+    wanted = F.col("is_fact")
+    merged = {name: F.when(wanted, F.col(name)) for name in ("metric", "cluster_id", *SERIES)}
+    marked = readings.withColumn("is_fact", is_fact(excluded_domains))
+    return _reduce(marked.withColumns(merged), tuple(GAUGES))
 
 
 def cohort_hours(facts: DataFrame, keys: Sequence[str] = CLUSTER_HOUR) -> DataFrame:
@@ -66,3 +68,12 @@ def weekly_cohort_hours(readings: DataFrame, excluded_domains: str = OWN_DOMAINS
     """The ``cohort_hours`` of ``readings``, each with its ``week_end``."""
     hours = cohort_hours(hourly_facts(readings, excluded_domains))
     return hours.withColumn("week_end", week_end("hour_end"))
+
+
+def _reduce(readings: DataFrame, measures: Sequence[str]) -> DataFrame:
+    keys = sighting_keys()
+    return (
+        series_hours(readings.withColumns(keys), ["metric", "cluster_id", *keys])
+        .groupBy(*CLUSTER_HOUR, *keys)
+        .agg(*sighting_masks(), *gauge_values(measures))
+    )

@@ -9,8 +9,11 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleettally.functions.packages import package_version
 from fleettally.plans.gauges import RESOURCES, utilization, valid_value
-from fleettally.plans.presence import CLUSTER_HOUR, customer_installs_of, customers_of
+from fleettally.plans.holdings import cluster_holdings, customer_holdings
+from fleettally.plans.presence import CLUSTER_HOUR
+from fleettally.session import materialize
 from fleettally.telemetry import GAUGES
 
 COHORTS = ("server", "optional")
@@ -44,6 +47,9 @@ SIZE_BUCKETS = {
 
 _SHARES = {f"utilization_{resource}": resource for resource in RESOURCES}
 
+# Two means that differ by less than this count as equal.
+_NEGLIGIBLE_GAP = 0.000001
+
 TimeMean = Callable[[Column], Column]
 
 
@@ -66,21 +72,35 @@ def halving_mean(value: Column) -> Column:
     )
 
 
-def customer_counts(external: DataFrame, period: str = "week_end") -> DataFrame:
+def served_holdings(
+    external: DataFrame, period: str = "week_end", aggregates: Sequence[Column] = ()
+) -> DataFrame:
+    """The ``cluster_holdings`` over hours with a server, marking the customers that ``adopted``."""
+    adopted = F.bool_or(F.col("has_server") & F.col("has_optional")).alias("adopted")
+    return cluster_holdings(external, period, served_only=True, aggregates=[adopted, *aggregates])
+
+
+def cluster_summaries(external: DataFrame, period: str, time_mean: TimeMean) -> DataFrame:
+    """All that the report needs of each cluster, from external facts ``with_cohorts``.
+
+    These are the ``served_holdings``. A package's row has its ``greatest_version``, and the row
+    with neither a domain nor a package has the cluster's cohorts and resource means.
+    """
+    greatest = F.max(package_version()).alias("greatest_version")
+    aggregates = [greatest, *_cluster_figures(time_mean)]
+    return served_holdings(_with_valid_measures(external), period, aggregates)
+
+
+def customer_counts(holdings: DataFrame, period: str = "week_end") -> DataFrame:
     """All customers, those with a server and an optional package, and customer-package pairs.
 
-    An absent domain counts as one customer, except in ``server_customers``. That figure also
-    ignores retirement.
+    ``holdings`` are materialized ``served_holdings``. An absent domain counts as one customer,
+    except in ``server_customers``. That figure also ignores retirement.
     """
     domains = (
-        customers_of(external)
-        .select(period, "email_domain", (F.col("has_server") & F.col("has_optional")).alias("both"))
-        .unionByName(
-            _served_installs(external, period).select(period, "email_domain", "package").distinct(),
-            allowMissingColumns=True,
-        )
+        customer_holdings(holdings, period, carry=["adopted"])
         .groupBy(period, "email_domain")
-        .agg(F.bool_or("both").alias("adopted"), F.count("package").alias("packages"))
+        .agg(F.bool_or("adopted").alias("adopted"), F.count_distinct("package").alias("packages"))
     )
     return domains.groupBy(period).agg(
         F.count("*").alias("total_customers"),
@@ -91,15 +111,22 @@ def customer_counts(external: DataFrame, period: str = "week_end") -> DataFrame:
 
 def customer_packages(external: DataFrame, period: str = "week_end") -> DataFrame:
     """Which customer runs which optional package, on how many clusters and for how long."""
+    holdings = materialize(cluster_holdings(external, period, by_version=True, served_only=True))
+    pairs = customer_holdings(holdings, period).filter(F.col("package").isNotNull())
+    keys = [period, "email_domain", "package"]
+    versions = pairs.select(*keys, "version").distinct()
+    in_any_version = F.array_distinct(F.flatten(F.collect_set("hours")))
     return (
-        _served_installs(external, period)
-        .groupBy(period, "email_domain", "package")
+        pairs.groupBy(*keys, "cluster_id")
+        .agg(in_any_version.alias("hours"))
+        .unionByName(versions, allowMissingColumns=True)
+        .groupBy(*keys)
         .agg(
-            F.count_distinct("cluster_id").alias("cluster_count"),
-            F.count_distinct(*CLUSTER_HOUR).alias("cluster_hours"),
-            F.count_distinct("version").alias("version_count"),
-            F.min("hour_end").alias("first_hour"),
-            F.max("hour_end").alias("last_hour"),
+            F.count("cluster_id").alias("cluster_count"),
+            F.sum(F.array_size("hours")).alias("cluster_hours"),
+            F.count("version").alias("version_count"),
+            F.min(F.array_min("hours")).alias("first_hour"),
+            F.max(F.array_max("hours")).alias("last_hour"),
         )
     )
 
@@ -154,18 +181,36 @@ def cohort_figures(
     A resource figure takes each cluster's ``time_mean`` over its hours in the cohort, then the
     unweighted mean over clusters, so a cluster seen once weighs as much as one seen all week.
     """
-    means = [
-        time_mean(F.when(F.col(f"in_{cohort}"), F.col(measure))).alias(figure)
-        for figure, (cohort, measure) in RESOURCE_FIGURES.items()
+    clusters = _with_valid_measures(hours).groupBy("cluster_id", period)
+    return fleet_figures(clusters.agg(*_cluster_figures(time_mean)), period)
+
+
+def fleet_figures(clusters: DataFrame, period: str) -> DataFrame:
+    """The cohort sizes and resource figures, from one row of cohorts and means per cluster."""
+    return clusters.groupBy(period).agg(
+        *[F.count_if(cohort).alias(f"{cohort}_clusters") for cohort in COHORTS],
+        *[F.avg(figure).alias(figure) for figure in RESOURCE_FIGURES],
+    )
+
+
+def halving_bias(hours: DataFrame, period: str = "week_end") -> DataFrame:
+    """Each resource ``figure`` by both kinds of mean, and how far they lie apart per cluster."""
+    cohort, measure = F.col("cohort"), F.col("measure")
+    names = [
+        F.when((cohort == its_cohort) & (measure == its_measure), figure)
+        for figure, (its_cohort, its_measure) in RESOURCE_FIGURES.items()
     ]
+    difference = F.abs(F.col("mean_value") - F.col("halving_mean"))
+    gap = F.when(difference < _NEGLIGIBLE_GAP, 0.0).otherwise(difference)
     return (
-        _with_valid_measures(hours)
-        .groupBy("cluster_id", period)
-        .agg(*[F.bool_or(f"in_{cohort}").alias(cohort) for cohort in COHORTS], *means)
-        .groupBy(period)
+        cluster_resource_means(hours, period)
+        .groupBy(period, F.coalesce(*names).alias("figure"))
         .agg(
-            *[F.count_if(cohort).alias(f"{cohort}_clusters") for cohort in COHORTS],
-            *[F.avg(figure).alias(figure) for figure in RESOURCE_FIGURES],
+            F.count("*").alias("cluster_count"),
+            F.avg("mean_value").alias("arithmetic_value"),
+            F.avg("halving_mean").alias("halving_value"),
+            F.avg(gap).alias("mean_gap"),
+            F.max(gap).alias("max_gap"),
         )
     )
 
@@ -181,12 +226,20 @@ def server_version_counts(live_servers: DataFrame, period: str = "week_end") ->
     )
 
 
-def server_version_columns(counts: DataFrame, period: str = "week_end") -> DataFrame:
-    """``server_version_counts`` as one row per period, with columns such as ``0.9.0 version``."""
+def server_version_cells(counts: DataFrame, period: str = "week_end") -> DataFrame:
+    """``server_version_counts`` as one row per period: ``cells`` such as ``0.9.0 version``."""
+    cells = F.sort_array(F.collect_list(F.struct(_version_header(), "cluster_count")))
+    return counts.groupBy(period).agg(F.map_from_entries(cells).alias("cells"))
+
+
+def server_version_columns(
+    counts: DataFrame, versions: Sequence[str], period: str = "week_end"
+) -> DataFrame:
+    """``server_version_counts`` as one row per period, with a column for each of ``versions``."""
     return (
-        counts.withColumn("version", F.concat("version", F.lit(" version")))
+        counts.withColumn("header", _version_header())
         .groupBy(period)
-        .pivot("version")
+        .pivot("header", [f"{version} version" for version in versions])
         .sum("cluster_count")
         .fillna(0)
     )
@@ -253,8 +306,17 @@ def packages_per_cluster(
     )
 
 
-def _served_installs(external: DataFrame, period: str) -> DataFrame:
-    return customer_installs_of(external.filter("has_server"), [period, *CLUSTER_HOUR])
+def _version_header() -> Column:
+    return F.concat("version", F.lit(" version"))
+
+
+def _cluster_figures(time_mean: TimeMean) -> list[Column]:
+    """Aggregates over a cluster's hours: whether it was in each cohort, and its means there."""
+    means = [
+        time_mean(F.when(F.col(f"in_{cohort}"), F.col(measure))).alias(figure)
+        for figure, (cohort, measure) in RESOURCE_FIGURES.items()
+    ]
+    return [*(F.bool_or(f"in_{cohort}").alias(cohort) for cohort in COHORTS), *means]
 
 
 def _with_valid_measures(hours: DataFrame) -> DataFrame:

@@ -30,8 +30,11 @@ def hourly_gauges(readings: DataFrame) -> DataFrame:
     return measured_hours(readings).filter(F.col("value").isNotNull())
 
 
-def measured_hours(readings: DataFrame) -> DataFrame:
-    """Like ``hourly_gauges``, but a spoiled hour stays, with a null value."""
+def measured_hours(readings: DataFrame, *aggregates: Column) -> DataFrame:
+    """Like ``hourly_gauges``, but a spoiled hour stays, with a null value.
+
+    ``aggregates`` are taken over the hour's ``series_hours`` and added as columns.
+    """
     steps = F.bit_count(F.bit_or("seen"))
     return (
         series_hours(readings.filter(is_gauge(GAUGES)), ["metric", "cluster_id"])
@@ -39,6 +42,7 @@ def measured_hours(readings: DataFrame) -> DataFrame:
         .agg(
             finite_or_null(F.sum(F.col("total") / gauge_unit(GAUGES)) / steps).alias("value"),
             steps.cast("long").alias("step_count"),
+            *aggregates,
         )
     )
 

@@ -17,8 +17,11 @@ from fleettally.sources.csv_files import split_files
 DATE_COLUMN = "report_date"
 HEADLINE_FIGURES = ("total_customers", "server_clusters", "optional_clusters")
 
-# The widest table that histories are united into.
-MAX_COLUMNS = 10_000
+# The headers under which histories have kept their date, in order of preference.
+DATE_HEADERS = (DATE_COLUMN, "Date")
+
+# A header name that is taken gets this mark and its column's number added.
+_REPEAT_MARK = "#"
 
 _WEEK_DAYS = 7
 
@@ -47,15 +50,20 @@ def spread(array: str, names: Sequence[str]) -> list[Column]:
     return [F.col(array)[position].alias(name) for position, name in enumerate(names)]
 
 
-def dated_lines(files: DataFrame) -> DataFrame:
-    """The lines of ``split_files``, each with its ``run_date``; null if it has no real date."""
-    dates = F.transform(F.transform(cells_under([DATE_COLUMN]), clean_cell), parse_report_date)
-    return split_files(files.repartition("file_id")).withColumn("run_date", dates[0])
+def dated_lines(files: DataFrame, date_headers: Sequence[str] = (DATE_COLUMN,)) -> DataFrame:
+    """The lines of ``split_files``, each with its ``run_date``; null if it has no real date.
+
+    The date stands under the first of ``date_headers`` that the file has.
+    """
+    places = [F.nullifzero(F.array_position("header", name)) for name in date_headers]
+    cell = F.array(F.get("cells", F.coalesce(*places).cast("int") - 1))
+    date = F.transform(F.transform(cell, clean_cell), parse_report_date)[0]
+    return split_files(files.repartition("file_id")).withColumn("run_date", date)
 
 
-def history_cells(files: DataFrame) -> DataFrame:
+def history_cells(files: DataFrame, date_headers: Sequence[str] = (DATE_COLUMN,)) -> DataFrame:
     """One row per file, data line and header column, with the repaired cell and its figure."""
-    return _cells(dated_lines(files).filter(F.col("row_no") > 0)).select(
+    return _cells(dated_lines(files, date_headers).filter(F.col("row_no") > 0)).select(
         "file_id",
         "row_no",
         "col_no",
@@ -66,49 +74,53 @@ def history_cells(files: DataFrame) -> DataFrame:
     )
 
 
-def column_names(files: DataFrame) -> list[str]:
-    """The distinct header names of all files, by their earliest position."""
-    names = (
-        split_files(files)
-        .filter(F.col("row_no") == 0)
-        .select(F.posexplode("header").alias("position", "name"))
-        .groupBy("name")
-        .agg(F.min("position").alias("position"))
-        .orderBy("position", "name")
-        .take(MAX_COLUMNS + 1)
-    )
-    if len(names) > MAX_COLUMNS:
-        raise ValueError(f"the files have more than {MAX_COLUMNS} different column names")
-    return [row["name"] for row in names]
-
+def united_history(files: DataFrame, date_headers: Sequence[str] = (DATE_COLUMN,)) -> DataFrame:
+    """All data lines in one table: ``file_id, row_no, run_date`` and ``cells`` by header name.
 
-def united_history(files: DataFrame) -> DataFrame:
-    """All data lines in one table, with a column of repaired cells for each header name.
-
-    Spark doesn't tell column names apart by case, so a name that is taken gets underscores added.
+    A name that a header repeats gets its column's number, as in ``note#3``, so no cell is lost.
     """
-    names = column_names(files)
-    taken, aliases = {"", "file_id", "row_no", "run_date"}, []
-    for alias in names:
-        while alias.lower() in taken:
-            alias += "_"
-        taken.add(alias.lower())
+    header = F.col("header")
+    marks_in_header = F.regexp_count(F.array_join(header, ""), F.lit(_REPEAT_MARK))
+    mark = F.repeat(F.lit(_REPEAT_MARK), marks_in_header + 1)
+
+    def told_apart(name: Column, index: Column) -> Column:
+        is_first = F.array_position(header, name) == index + 1
+        return F.when(is_first, name).otherwise(F.concat(name, mark, index + 1))
+
+    has_repeats = F.size(F.array_distinct(header)) < F.size(header)
+    names = F.when(has_repeats, F.transform(header, told_apart)).otherwise(header)
+    filled = F.transform(header, lambda _, index: F.get("cells", index))
+    cells = F.map_from_arrays(names, F.transform(filled, clean_cell))
+    lines = dated_lines(files, date_headers).filter(F.col("row_no") > 0)
+    return lines.select("file_id", "row_no", "run_date", cells.alias("cells"))
+
+
+def history_columns(united: DataFrame, names: Sequence[str]) -> DataFrame:
+    """A ``united_history`` with a column for each of these names in place of its ``cells``."""
+    keys = united.drop("cells").columns
+    wanted = F.transform(F.lit(list(names)), lambda name: F.col("cells")[name])
+    aliases = column_aliases(names, taken=keys)
+    return united.withColumn("cells", wanted).select(*keys, *spread("cells", aliases))
+
+
+def column_aliases(names: Sequence[str], taken: Sequence[str]) -> list[str]:
+    """Header names as column names, which Spark needs to differ in more than case."""
+    used, aliases = {"", *map(str.lower, taken)}, []
+    for number, alias in enumerate(names, 1):
+        while alias.lower() in used:
+            alias += f"{_REPEAT_MARK}{number}"
+        used.add(alias.lower())
         aliases.append(alias)
-    return (
-        dated_lines(files)
-        .filter(F.col("row_no") > 0)
-        .withColumn("cells", F.transform(cells_under(names), clean_cell))
-        .select("file_id", "row_no", "run_date", *spread("cells", aliases))
-    )
+    return aliases
 
 
-def sheet_cells(files: DataFrame) -> DataFrame:
+def sheet_cells(files: DataFrame, date_headers: Sequence[str] = (DATE_COLUMN,)) -> DataFrame:
     """Each file as a full grid: its header, then its lines by date. Missing cells are blank."""
     is_header = F.col("row_no") == 0
     order = Window.partitionBy("file_id").orderBy(
         is_header.desc(), F.asc_nulls_last("run_date"), "row_no"
     )
-    rows = dated_lines(files).withColumn("sheet_row", F.row_number().over(order))
+    rows = dated_lines(files, date_headers).withColumn("sheet_row", F.row_number().over(order))
     cell = F.when(is_header, F.col("column_name")).otherwise(F.coalesce("cell", F.lit("")))
     return _cells(rows).select(
         "file_id",
@@ -120,12 +132,15 @@ def sheet_cells(files: DataFrame) -> DataFrame:
 
 
 def latest_runs(
-    files: DataFrame, count: int = 5, figures: Sequence[str] = HEADLINE_FIGURES
+    files: DataFrame,
+    count: int = 5,
+    figures: Sequence[str] = HEADLINE_FIGURES,
+    date_headers: Sequence[str] = (DATE_COLUMN,),
 ) -> DataFrame:
     """The ``count`` most recent dated lines of each file; among equal dates, the later line."""
     newest = Window.partitionBy("file_id").orderBy(F.desc("run_date"), F.desc("row_no"))
     return (
-        dated_lines(files)
+        dated_lines(files, date_headers)
         .withColumn("recency", F.row_number().over(newest))
         .filter((F.col("recency") <= count) & F.col("run_date").isNotNull())
         .withColumn("cells", F.transform(F.transform(cells_under(figures), clean_cell), to_figure))
@@ -133,7 +148,7 @@ def latest_runs(
     )
 
 
-def weekly_growth(files: DataFrame) -> DataFrame:
+def weekly_growth(files: DataFrame, date_headers: Sequence[str] = (DATE_COLUMN,)) -> DataFrame:
     """Each figure against the one dated exactly a week earlier. Gaps aren't bridged."""
     a_week_earlier = (
         Window.partitionBy("file_id", "column_name")
@@ -141,19 +156,44 @@ def weekly_growth(files: DataFrame) -> DataFrame:
         .rangeBetween(-_WEEK_DAYS, -_WEEK_DAYS)
     )
     return (
-        _dated_figures(files)
+        _dated_figures(files, date_headers)
         .withColumn("previous_figure", F.max("figure").over(a_week_earlier))
         .withColumn("growth", F.col("figure") - F.col("previous_figure"))
         .withColumn("growth_pct", F.try_divide(100 * F.col("growth"), "previous_figure"))
     )
 
 
-def trend_forecast(files: DataFrame, weeks_ahead: int = 4, min_dates: int = 3) -> DataFrame:
+def site_totals(files: DataFrame, date_headers: Sequence[str] = DATE_HEADERS) -> DataFrame:
+    """Each figure summed over all sites per date, with its growth over the week before.
+
+    Growth counts only the ``matched_sites`` that have the figure on both dates, so a site that
+    starts or stops reporting doesn't look like a change in adoption.
+    """
+    matched = F.when(F.col("previous_figure").isNotNull(), F.col("figure"))
+    return (
+        weekly_growth(files, date_headers)
+        .groupBy("run_date", "column_name")
+        .agg(
+            F.count("*").alias("site_count"),
+            F.sum("figure").alias("total"),
+            F.avg("figure").alias("mean_value"),
+            F.count(matched).alias("matched_sites"),
+            F.try_divide(F.sum(matched), F.sum("previous_figure")).alias("growth_ratio"),
+        )
+    )
+
+
+def trend_forecast(
+    files: DataFrame,
+    weeks_ahead: int = 4,
+    min_dates: int = 3,
+    date_headers: Sequence[str] = (DATE_COLUMN,),
+) -> DataFrame:
     """A least-squares line through each figure's history, projected beyond its last date."""
     day = F.unix_date("run_date")
     days_from_mean = F.unix_date("last_date") + weeks_ahead * _WEEK_DAYS - F.col("mean_day")
     return (
-        _dated_figures(files)
+        _dated_figures(files, date_headers)
         .groupBy("file_id", "column_name")
         .agg(
             F.count("*").alias("date_count"),
@@ -192,12 +232,12 @@ def _cells(lines: DataFrame) -> DataFrame:
     )
 
 
-def _dated_figures(files: DataFrame) -> DataFrame:
+def _dated_figures(files: DataFrame, date_headers: Sequence[str]) -> DataFrame:
     """One figure per file, column and date. A later line, then a later column, corrects others."""
     position = F.shiftleft(F.col("row_no").cast("long"), 32) + F.col("col_no")
     usable = F.col("figure").isNotNull() & F.col("run_date").isNotNull()
     return (
-        history_cells(files)
+        history_cells(files, date_headers)
         .groupBy("file_id", "column_name", "run_date")
         .agg(F.max_by("figure", F.when(usable, position)).alias("figure"))
         .filter(F.col("figure").isNotNull())

@@ -25,7 +25,6 @@ from fleettally.operators.readings import (
     is_retirement,
 )
 from fleettally.operators.resample import seen_steps, series_signs
-from fleettally.session import materialize
 from fleettally.telemetry import (
     INSTALL_ABNORMAL,
     INSTALL_SUCCEEDED,
@@ -143,11 +142,11 @@ def hourly_cohorts(
     an installed package server, even a retired one, so neither cohort contains the other.
     ``carry`` names columns to keep that are set in at most one row of a cluster-hour.
     """
-    live_optional = F.bool_or(_is_optional() & _is_live())
+    live_optional = F.bool_or(is_install())
     return (
         sightings.groupBy(*keys)
         .agg(
-            F.bool_or(_is_customer()).alias("external"),
+            F.bool_or(is_customer()).alias("external"),
             F.bool_or(_is_server() & _is_live()).alias("in_server"),
             (live_optional & F.bool_or(_is_server() & _is_installed())).alias("in_optional"),
             *[F.max(column).alias(column) for column in carry],
@@ -166,7 +165,7 @@ def external_sightings(sightings: DataFrame, keys: Sequence[str] = CLUSTER_HOUR)
     """
     cluster_hour = Window.partitionBy(*keys)
     flags = {
-        "external": _is_customer(),
+        "external": is_customer(),
         "has_server": _is_server() & _is_installed(),
         "has_optional": _is_optional() & _is_installed(),
     }
@@ -174,29 +173,31 @@ def external_sightings(sightings: DataFrame, keys: Sequence[str] = CLUSTER_HOUR)
     return sightings.withColumns(anywhere).filter("external").drop("external", "reported")
 
 
+def with_cohorts(external: DataFrame, keys: Sequence[str] = CLUSTER_HOUR) -> DataFrame:
+    """Add the flags of ``hourly_cohorts`` to ``external_sightings``, without a shuffle."""
+    cluster_hour = Window.partitionBy(*keys)
+    return external.withColumns(
+        {
+            "in_server": F.bool_or(_is_server() & _is_live()).over(cluster_hour),
+            "in_optional": F.bool_or(is_install()).over(cluster_hour) & F.col("has_server"),
+        }
+    )
+
+
 def customers_of(external: DataFrame) -> DataFrame:
     """The external sightings that name a customer."""
-    return external.filter(_is_customer())
+    return external.filter(is_customer())
 
 
 def installs_of(external: DataFrame) -> DataFrame:
     """The *installs*: external sightings of a live optional name, with its package and version."""
     return (
-        external.filter(_is_optional() & _is_live())
+        external.filter(is_install())
         .withColumns({"package": package_name(), "version": package_version()})
         .drop("email_domain")
     )
 
 
-def customer_installs_of(external: DataFrame, keys: Sequence[str] = CLUSTER_HOUR) -> DataFrame:
-    """Each install once for every ``email_domain`` that its cluster has in that hour.
-
-    This reads ``external`` twice, so pass it materialized.
-    """
-    owners = customers_of(external).select(*keys, "email_domain")
-    return installs_of(external).join(owners, list(keys))
-
-
 def weekly_cohorts(readings: DataFrame, excluded_domains: str = OWN_DOMAINS) -> DataFrame:
     """The ``hourly_cohorts`` of ``readings``, each hour with its ``week_end``."""
     cohorts = hourly_cohorts(hourly_sightings(readings, excluded_domains))
@@ -209,6 +210,11 @@ def weekly_external(readings: DataFrame, excluded_domains: str = OWN_DOMAINS) ->
     return external.withColumn("week_end", week_end("hour_end"))
 
 
+def external_packages(readings: DataFrame, excluded_domains: str = OWN_DOMAINS) -> DataFrame:
+    """``weekly_external`` without the package servers, for questions that don't need one."""
+    return weekly_external(_subscriptions_and(readings, is_optional_name()), excluded_domains)
+
+
 def live_servers(readings: DataFrame, excluded_domains: str = OWN_DOMAINS) -> DataFrame:
     """The server names and versions that are live on external clusters, by hour."""
     wanted = _subscriptions_and(readings, is_server_name())
@@ -220,24 +226,22 @@ def live_servers(readings: DataFrame, excluded_domains: str = OWN_DOMAINS) -> Da
 
 def installs(readings: DataFrame, excluded_domains: str = OWN_DOMAINS) -> DataFrame:
     """The live optional packages of external clusters, by hour. No package server is needed."""
-    external = weekly_external(_subscriptions_and(readings, is_optional_name()), excluded_domains)
+    external = external_packages(readings, excluded_domains)
     return installs_of(external).select("week_end", *CLUSTER_HOUR, "package", "version")
 
 
-def customer_installs(readings: DataFrame, excluded_domains: str = OWN_DOMAINS) -> DataFrame:
-    """The ``installs``, once for each ``email_domain`` of their cluster-hour."""
-    sightings = hourly_sightings(_subscriptions_and(readings, is_optional_name()), excluded_domains)
-    return customer_installs_of(materialize(sightings)).select(
-        week_end("hour_end").alias("week_end"), *CLUSTER_HOUR, "email_domain", "package", "version"
-    )
+def is_customer() -> Column:
+    """Whether a sighting names a customer."""
+    return F.col("subscribed") != 0
 
 
-def _subscriptions_and(readings: DataFrame, condition: Column) -> DataFrame:
-    return readings.filter((F.col("metric") == SUBSCRIPTION) | condition)
+def is_install() -> Column:
+    """Whether a sighting is of a live optional name."""
+    return _is_optional() & _is_live()
 
 
-def _is_customer() -> Column:
-    return F.col("subscribed") != 0
+def _subscriptions_and(readings: DataFrame, condition: Column) -> DataFrame:
+    return readings.filter((F.col("metric") == SUBSCRIPTION) | condition)
 
 
 def _is_server() -> Column:

@@ -15,12 +15,16 @@ from fleettally.functions.periods import (
     shifted,
     utc_date,
     week_end,
+    within,
 )
 from fleettally.operators.joins import MAX_BROADCAST_KEYS
+from fleettally.operators.pushdown import in_hours_of
+from fleettally.operators.readings import to_readings
 from fleettally.plans import figures
-from fleettally.plans.facts import cohort_hours, hourly_facts
+from fleettally.plans.facts import facts_and_activity, hourly_facts
 from fleettally.plans.figures import RESOURCE_FIGURES, SIZE_BUCKETS, TimeMean
-from fleettally.plans.presence import CLUSTER_HOUR, external_sightings, installs_of
+from fleettally.plans.presence import CLUSTER_HOUR, external_sightings, with_cohorts
+from fleettally.plans.snapshots import at_hourly_instants
 from fleettally.session import materialize
 from fleettally.telemetry import OWN_DOMAINS
 
@@ -64,30 +68,48 @@ def weekly_report(
     ).drop(PERIOD)
 
 
-def reports_for_periods(
+def snapshot_report(
+    readings: DataFrame, date: str, hours: int = WEEK_HOURS, **report_options
+) -> DataFrame:
+    """The ``weekly_report`` as it comes out when every hour falls back to its single instant."""
+    end = report_end(date)
+    # Snapshots rewrite the time, so only a filter before them can reach the scan.
+    in_period = readings.filter(within("ts", end - HOUR * hours, end))
+    return weekly_report(at_hourly_instants(in_period, end), date, hours, **report_options)
+
+
+def facts_by_period(
     readings: DataFrame,
     periods: DataFrame,
     hours: int = WEEK_HOURS,
     excluded_domains: str = OWN_DOMAINS,
 ) -> DataFrame:
-    """The report for each distinct whole hour in the ``period_end`` column of ``periods``.
+    """The ``hourly_facts`` of each distinct whole hour in the ``period_end`` column of ``periods``.
 
-    Periods may overlap. Samples are reduced to hourly rows once, and only those are repeated for
-    each period that holds them.
+    Periods may overlap, and the time between them isn't read. Samples are reduced to hourly rows
+    once, and only those are repeated for each period that holds them.
     """
     _check_length(hours)
     periods = periods.select(PERIOD).distinct()
-    end = F.unix_micros(PERIOD)
-    count, *bounds = periods.agg(F.count("*"), F.min(end), F.max(end)).first()
-    first, last = (F.timestamp_micros(F.lit(bound).cast("long")) for bound in bounds)
-    in_span = readings.filter((F.col("ts") > shifted(first, HOUR, -hours)) & (F.col("ts") <= last))
+    in_periods = readings.filter(in_hours_of("ts", periods, lead_in=HOUR * (hours - 1)))
     period_hours = periods.select(
         PERIOD, F.explode(F.sequence(F.lit(0), F.lit(hours - 1))).alias("hour_back")
     ).select(PERIOD, shifted(PERIOD, HOUR, -F.col("hour_back")).alias("hour_end"))
-    if count * hours <= MAX_BROADCAST_KEYS:
+    if periods.count() * hours <= MAX_BROADCAST_KEYS:
         period_hours = F.broadcast(period_hours)
-    facts = hourly_facts(in_span, excluded_domains)
-    return report_rows(facts.join(period_hours, "hour_end"), periods)
+    return hourly_facts(in_periods, excluded_domains).join(period_hours, "hour_end")
+
+
+def reports_for_periods(
+    readings: DataFrame,
+    periods: DataFrame,
+    hours: int = WEEK_HOURS,
+    excluded_domains: str = OWN_DOMAINS,
+    time_mean: TimeMean = figures.arithmetic_mean,
+) -> DataFrame:
+    """The report for each period of ``facts_by_period``."""
+    facts = facts_by_period(readings, periods, hours, excluded_domains)
+    return report_rows(facts, periods.select(PERIOD), time_mean)
 
 
 def every_weekly_report(readings: DataFrame, excluded_domains: str = OWN_DOMAINS) -> DataFrame:
@@ -97,19 +119,22 @@ def every_weekly_report(readings: DataFrame, excluded_domains: str = OWN_DOMAINS
 
 
 def daily_short_reports(
-    readings: DataFrame,
+    samples: DataFrame,
     hours: int = SHORT_HOURS,
     excluded_domains: str = OWN_DOMAINS,
     time_mean: TimeMean = figures.halving_mean,
 ) -> DataFrame:
-    """The report over the last ``hours`` of each day that has any reading in them."""
+    """The report over the last ``hours`` of each day that has any reading in them.
+
+    A pass over the raw samples' times alone finds those hours, and only they are read in full.
+    """
     _check_length(hours, longest=DAY // HOUR)
-    evenings = readings.filter(in_period_tail("ts", DAY, HOUR * hours))
-    return report_rows(
-        hourly_facts(evenings, excluded_domains).withColumn(PERIOD, day_end("hour_end")),
-        evenings.select(day_end("ts").alias(PERIOD)).distinct(),
-        time_mean,
-    ).drop(PERIOD)
+    evenings = samples.filter(in_period_tail("ts", DAY, HOUR * hours))
+    readings = to_readings(evenings.filter(in_hours_of("ts", evenings.select("ts"))))
+    facts = materialize(
+        facts_and_activity(readings, excluded_domains).withColumn(PERIOD, day_end("hour_end"))
+    )
+    return report_rows(facts, facts.select(PERIOD), time_mean).drop(PERIOD)
 
 
 def report_rows(
@@ -122,13 +147,27 @@ def report_rows(
     There is a row for each period in ``periods`` or with an external cluster. Where nothing
     qualifies, counts are 0 and other figures null.
     """
+    return reports_of_clusters(materialize(summarize_clusters(facts, time_mean)), periods)
+
+
+def summarize_clusters(
+    facts: DataFrame, time_mean: TimeMean = figures.arithmetic_mean
+) -> DataFrame:
+    """The first half of ``report_rows``, in which each cluster's rows depend on it alone."""
     keys = [*CLUSTER_HOUR, PERIOD]
-    external = materialize(external_sightings(facts, keys))
-    versions = figures.cluster_package_versions(installs_of(external), PERIOD)
+    external = with_cohorts(external_sightings(facts, keys), keys)
+    return figures.cluster_summaries(external, PERIOD, time_mean)
+
+
+def reports_of_clusters(summaries: DataFrame, periods: DataFrame | None = None) -> DataFrame:
+    """The second half of ``report_rows``. It reads ``summaries`` several times."""
+    is_package = F.col("package").isNotNull()
+    versions = summaries.filter(is_package).withColumnRenamed("greatest_version", "version")
+    clusters = summaries.filter(~is_package & F.col("email_domain").isNull())
     parts = [
         *([] if periods is None else [periods]),
-        figures.customer_counts(external, PERIOD),
-        figures.cohort_figures(cohort_hours(external, keys), PERIOD, time_mean),
+        figures.customer_counts(summaries, PERIOD),
+        figures.fleet_figures(clusters, PERIOD),
         figures.packages_per_cluster(versions, PERIOD),
         figures.latest_version_share(versions, PERIOD),
     ]

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from fleettally.functions.labels import blank_to_null
 from fleettally.functions.numbers import finite_or_null, parse_decimal, parse_sample_value
 from fleettally.functions.periods import HOUR, shifted
+from fleettally.plans.figures import TimeMean, arithmetic_mean
 from fleettally.plans.presence import CLUSTER_HOUR
 from fleettally.plans.report import PERIOD, report_rows
 from fleettally.telemetry import GAUGES
@@ -27,6 +28,8 @@ SOURCES = ("range", "point")
 # Most hours retire nothing, so for these measures an empty reply is a real answer.
 _MAY_BE_EMPTY = ("server_retired", "retired_operators")
 
+MEASURES = ("email_clusters", "server_operators", "csv_operators", *_MAY_BE_EMPTY, *GAUGES)
+
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # The epoch seconds of the years 1 to 9999.
@@ -36,10 +39,16 @@ _READABLE_SECONDS = (-62_135_596_800, 253_402_300_799)
 def with_elements(responses: DataFrame) -> DataFrame:
     """Add ``elements``, the parsed body; null unless it is one complete JSON array of objects."""
     # Spark's parser ignores text after the first value and reads a lone object as an array. As a
-    # field of an envelope, the body must be an array, and whole for the next field to be reached.
-    envelope = F.concat(F.lit('{"body":'), F.col("body"), F.lit(',"whole":true}'))
-    parsed = F.from_json(envelope, f"body {BODY_SCHEMA}, whole boolean", _STRICT_JSON)
-    well_formed = F.col("parsed.whole") & ~F.exists("parsed.body", lambda item: item.isNull())
+    # field of an envelope, the body must be an array, and whole for the seal to come next. A body
+    # can't forge the seal, which is its own hash, and can't add fields without being counted.
+    seal = F.xxhash64("body")
+    envelope = F.concat(F.lit('{"body":'), F.col("body"), F.lit(',"seal":'), seal, F.lit("}"))
+    parsed = F.from_json(envelope, f"body {BODY_SCHEMA}, seal bigint", _STRICT_JSON)
+    well_formed = (
+        (F.col("parsed.seal") == seal)
+        & (F.size(F.json_object_keys(envelope)) == 2)
+        & ~F.exists("parsed.body", lambda item: item.isNull())
+    )
     return (
         responses.withColumn("parsed", parsed)
         .withColumn("elements", F.when(well_formed, F.col("parsed.body")))
@@ -142,15 +151,17 @@ def picked_measures(responses: DataFrame, slots: DataFrame) -> DataFrame:
     return series.drop("defect", "element_no", "eval_ts")
 
 
-def reports_from_responses(responses: DataFrame, slots: DataFrame) -> DataFrame:
+def reports_from_responses(
+    responses: DataFrame, slots: DataFrame, time_mean: TimeMean = arithmetic_mean
+) -> DataFrame:
     """The report row of every run, from the replies that ``slots`` picked."""
-    runs = slots.select(F.col("report_end").alias(PERIOD)).distinct()
-    reports = report_rows(_hourly_facts(picked_measures(responses, slots)), runs)
+    runs = slots.select(F.col("report_end").alias(PERIOD))
+    reports = report_rows(facts_by_run(picked_measures(responses, slots)), runs, time_mean)
     return reports.withColumnRenamed(PERIOD, "report_end")
 
 
-def _hourly_facts(series: DataFrame) -> DataFrame:
-    """The picked measures in the form of ``hourly_facts``.
+def facts_by_run(series: DataFrame) -> DataFrame:
+    """The ``picked_measures`` in the form of ``hourly_facts``, with their run as the period.
 
     The store has already tested domains and names, so the measure says whether a name is a server,
     and a retirement applies to either kind. A cluster's gauges are summed over its shards.

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from fleettally.functions.periods import day_end, week_end
 from fleettally.operators.readings import SERIES, with_series
 from fleettally.plans.figures import cohort_values
+from fleettally.plans.holdings import cluster_holdings, customer_holdings
+from fleettally.session import materialize
 from fleettally.telemetry import GAUGES
 
 # 2**14 registers give a standard error of 0.8% in at most 16 KB.
@@ -22,9 +24,12 @@ _QUANTILE_ACCURACY = 2_000
 _MISCOUNT = 3.5
 
 
-def daily_reach_sketches(customer_installs: DataFrame) -> DataFrame:
+def daily_reach_sketches(external: DataFrame) -> DataFrame:
     """A sketch of the distinct ``clusters`` and ``customers`` of each package and day."""
-    return customer_installs.groupBy("package", day_end("hour_end").alias("day_end")).agg(
+    by_day = external.withColumn("day_end", day_end("hour_end"))
+    pairs = customer_holdings(materialize(cluster_holdings(by_day, "day_end")), "day_end")
+    installs = pairs.filter(F.col("package").isNotNull())
+    return installs.groupBy("package", "day_end").agg(
         F.hll_sketch_agg("cluster_id", HLL_PRECISION).alias("clusters"),
         F.hll_sketch_agg("email_domain", HLL_PRECISION).alias("customers"),
     )

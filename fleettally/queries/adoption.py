@@ -2,16 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleettally.jobs.extracts import export_dashboard
-from fleettally.plans import adoption, presence, versions
+from fleettally.jobs.extracts import export_dashboard, export_stage_moves
+from fleettally.plans import adoption, presence, stages, versions
 from fleettally.queries.hourly import hourly_cohorts, hourly_customers, hourly_optional_packages
 from fleettally.queries.inputs import load_readings
-from fleettally.session import materialize, work_folder
+from fleettally.session import work_folder
+from fleettally.telemetry import OWN_DOMAINS
 
 
 def top_packages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty most widely adopted optional packages of each week."""
-    return adoption.top_packages(presence.customer_installs(load_readings(spark, data_dir)))
+    return adoption.top_packages(presence.external_packages(load_readings(spark, data_dir)))
 
 
 def adoption_dashboard_extract(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,8 +22,15 @@ def adoption_dashboard_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def package_customer_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers that each package gained, kept and lost from week to week."""
-    external = presence.weekly_external(load_readings(spark, data_dir))
-    return adoption.package_customer_churn(materialize(external))
+    return adoption.package_customer_churn(presence.weekly_external(load_readings(spark, data_dir)))
+
+
+def cluster_adoption_flow(
+    spark: SparkSession, data_dir: str, excluded_domains: str = OWN_DOMAINS
+) -> DataFrame:
+    """How many clusters moved between which stages of adoption in each week."""
+    readings, path = load_readings(spark, data_dir), work_folder(spark, "stages")
+    return stages.stage_flow(export_stage_moves(readings, path, excluded_domains))
 
 
 def cluster_retention(spark: SparkSession, data_dir: str) -> DataFrame:

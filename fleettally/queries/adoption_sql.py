@@ -1,6 +1,6 @@
 """The queries on adoption and versions in DuckDB SQL."""
 
-from fleettally.queries.hourly_sql import DAY_END, WITH_HOURLY
+from fleettally.queries.hourly_sql import DAY_END, WEEK_END, WITH_HOURLY
 from fleettally.queries.series_sql import WITH_POINTS
 from fleettally.queries.weekly_sql import WITH_WEEKLY
 
@@ -161,3 +161,19 @@ SELECT name, count(DISTINCT cluster_id) AS cluster_count,
     faulty_clusters / cluster_count AS failure_rate, top_reason
 FROM named LEFT JOIN top_reasons USING (name) GROUP BY name, top_reason
 """
+
+CLUSTER_ADOPTION_FLOW_SQL = f"""{WITH_HOURLY}, staged AS (
+    SELECT {WEEK_END} AS week_end, cluster_id,
+        CASE WHEN bool_or(in_optional) THEN 'optional' WHEN bool_or(in_server) THEN 'server'
+            WHEN count(in_server) > 0 THEN 'external'
+            WHEN bool_or(metric = 'subscription_labels') THEN 'internal'
+            ELSE 'unsubscribed' END AS stage
+    FROM points LEFT JOIN cohorts USING (hour_end, cluster_id) GROUP BY ALL
+), earlier AS (
+    SELECT week_end + INTERVAL 7 DAY AS week_end, cluster_id, stage FROM staged
+)
+SELECT week_end, coalesce(earlier.stage, 'silent') AS from_stage,
+    coalesce(staged.stage, 'silent') AS to_stage, count(*) AS cluster_count
+FROM staged FULL JOIN earlier USING (week_end, cluster_id)
+WHERE week_end IN (SELECT week_end FROM staged) GROUP BY ALL
+"""

@@ -4,9 +4,12 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleettally.jobs.backfill import requested_periods
 from fleettally.operators.resample import thin_steps
 from fleettally.plans import breakdowns
 from fleettally.queries.inputs import load_readings
+from fleettally.sources.tables import REPORT_REQUESTS
+from fleettally.telemetry import OWN_DOMAINS
 
 COARSE_STEP = timedelta(minutes=30)
 
@@ -64,3 +67,14 @@ def instant_customer_breakdowns(spark: SparkSession, data_dir: str) -> DataFrame
 def instant_fleet_breakdowns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live names, server versions and mean cores at every whole hour."""
     return breakdowns.instant_fleet_breakdowns(load_readings(spark, data_dir))
+
+
+def breakdown_report(
+    spark: SparkSession,
+    data_dir: str,
+    date: str | None = None,
+    excluded_domains: str = OWN_DOMAINS,
+) -> DataFrame:
+    """All twelve breakdowns as ``date`` begins, or as each validly requested date does."""
+    ends = requested_periods(REPORT_REQUESTS.load(spark, data_dir)) if date is None else date
+    return breakdowns.breakdown_report(load_readings(spark, data_dir), ends, excluded_domains)

@@ -1,5 +1,6 @@
 """The step-by-step breakdowns in DuckDB SQL."""
 
+from fleettally.queries.reports_sql import REQUESTED
 from fleettally.queries.series_sql import WITH_POINTS
 
 _WITH_STEPS = f"""{WITH_POINTS}, subscriptions AS (
@@ -110,3 +111,25 @@ INSTANT_FLEET_BREAKDOWNS_SQL = f"""{_WITH_STEPS}, every_step AS (
 )
 FROM every_step WHERE minute(instant_ts) = 0
 """
+
+BREAKDOWN_REPORT_SQL = f"""
+SELECT printf('%d/%d/%04d', month(period), day(period), year(period)) AS report_date,
+    breakdown, email_domain, name, cluster_id, version, value::DOUBLE AS value
+FROM (
+    SELECT range_end AS period, 'subscriptions_by_customer' AS breakdown, email_domain,
+        series_count AS value FROM ({SUBSCRIPTIONS_BY_CUSTOMER_SQL}) WHERE range_hours = 3
+    UNION ALL BY NAME SELECT range_end AS period, 'adopting_by_customer' AS breakdown,
+        email_domain, series_count AS value FROM ({ADOPTING_BY_CUSTOMER_SQL})
+    UNION ALL BY NAME SELECT range_end AS period, 'installs_by_customer' AS breakdown,
+        email_domain, name, cluster_count AS value FROM ({INSTALLS_BY_CUSTOMER_SQL})
+    UNION ALL BY NAME SELECT hour_end AS period, 'clusters_by_server_version' AS breakdown,
+        version, cluster_count AS value FROM ({CLUSTERS_BY_SERVER_VERSION_SQL})
+    UNION ALL BY NAME FROM (
+        SELECT hour_end AS period, unnest(['server_names', 'optional_names']) AS breakdown,
+            cluster_id, unnest([server_names, optional_names]) AS value
+        FROM ({LIVE_NAMES_BY_CLUSTER_SQL})) WHERE value > 0
+    UNION ALL BY NAME SELECT hour_end AS period, value,
+        gauge || if(has_server, '_with_server', '_without_server') AS breakdown
+    FROM ({STEPWISE_FLEET_MEANS_SQL})
+) SEMI JOIN ({REQUESTED}) USING (period)
+"""

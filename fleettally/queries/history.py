@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleettally.jobs.extracts import export_sheets, export_united_history
+from fleettally.jobs.extracts import export_sheets, export_united_history, save_datasource
 from fleettally.plans import history
-from fleettally.session import work_folder
+from fleettally.session import materialize, work_folder
 from fleettally.sources.tables import HISTORY_FILES
 
 
@@ -17,7 +17,7 @@ def history_import(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def history_united(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All histories as one table with their columns united by name, each in date order."""
+    """All histories as one table with their cells by column name, each in date order."""
     united = history.united_history(HISTORY_FILES.load(spark, data_dir))
     return united.sortWithinPartitions("file_id", F.asc_nulls_last("run_date"), "row_no")
 
@@ -37,6 +37,14 @@ def history_weekly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.weekly_growth(HISTORY_FILES.load(spark, data_dir))
 
 
+def all_sites_datasource(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's CSV of all sites' totals, after the newest date has refreshed it."""
+    totals = materialize(history.site_totals(HISTORY_FILES.load(spark, data_dir)))
+    newest, output_dir = totals.agg(F.max("run_date")).scalar(), work_folder(spark, "datasource")
+    save_datasource(totals.filter(F.col("run_date") < newest), output_dir)
+    return save_datasource(totals, output_dir)
+
+
 def adoption_trend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The linear trend of every figure in every history, projected four weeks ahead."""
     return history.trend_forecast(HISTORY_FILES.load(spark, data_dir))

@@ -16,7 +16,8 @@ def figure(cell: str) -> str:
     return f"CASE WHEN {is_decimal} AND isfinite({number}) THEN {number} END"
 
 
-_WITH_CELLS = rf"""
+def _with_cells(is_date_header: str) -> str:
+    return rf"""
 WITH files AS (
     SELECT file_id, list_transform(
         list_filter(regexp_extract_all(csv_text || chr(10), '((?:"[^"]*"|[^"\n])*?)\r?\n', 1),
@@ -39,7 +40,7 @@ WITH files AS (
     FROM cleaned QUALIFY col_no = min(col_no) OVER (PARTITION BY file_id, column_name)
 ), dates AS (
     SELECT file_id, row_no, try_strptime(cell, '%m/%d/%Y')::DATE AS run_date FROM first_cells
-    WHERE column_name = 'report_date' AND year(run_date) >= 1
+    WHERE ({is_date_header}) AND year(run_date) >= 1
         AND regexp_full_match(cell, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}')
 ), cells AS (
     SELECT cleaned.*, {figure("cell")} AS figure, run_date
@@ -51,6 +52,9 @@ WITH files AS (
         PARTITION BY file_id, column_name, run_date ORDER BY row_no DESC, col_no DESC) = 1
 )"""
 
+
+_WITH_CELLS = _with_cells("column_name = 'report_date'")
+
 HISTORY_IMPORT_SQL = f"{_WITH_CELLS} FROM cells"
 
 HISTORY_SHEET_CELLS_SQL = f"""{_WITH_CELLS}, grid AS (
@@ -98,3 +102,16 @@ SELECT * EXCLUDE (slope, ahead), if(abs(slope) < 1e-9, 0, slope) AS weekly_slope
     if(abs(ahead) < 1e-9, 0, ahead) AS forecast
 FROM fitted
 """
+
+_EITHER_DATE_HEADER = """column_name = 'report_date' OR column_name = 'Date'
+    AND file_id NOT IN (SELECT file_id FROM headers WHERE column_name = 'report_date')"""
+
+ALL_SITES_DATASOURCE_SQL = f"""{_with_cells(_EITHER_DATE_HEADER)}
+SELECT f.run_date, f.column_name, count(*) AS site_count, sum(f.figure) AS total,
+    avg(f.figure) AS mean_value, count(earlier.figure) AS matched_sites,
+    sum(f.figure) FILTER (earlier.figure IS NOT NULL) / nullif(sum(earlier.figure), 0)
+        AS growth_ratio
+FROM figures f LEFT JOIN figures earlier ON earlier.file_id = f.file_id
+    AND earlier.column_name = f.column_name AND earlier.run_date = f.run_date - 7
+GROUP BY f.run_date, f.column_name
+"""

@@ -2,14 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleettally.functions.dates import report_end
-from fleettally.jobs.backfill import backfill_reports, rebuild_reports
+from fleettally.jobs.backfill import audit_halving, backfill_reports, rebuild_reports
 from fleettally.jobs.publish import ReportHistory, publish_rows
 from fleettally.plans import report
-from fleettally.plans.snapshots import at_hourly_instants
 from fleettally.queries.inputs import REPORT_DATE, load_readings
 from fleettally.session import materialize, work_folder
-from fleettally.sources.tables import QUERY_RESPONSES, REPORT_REQUESTS, load_report_history
+from fleettally.sources.tables import (
+    METRIC_SAMPLES,
+    QUERY_RESPONSES,
+    REPORT_REQUESTS,
+    load_report_history,
+)
 
 
 def weekly_report(spark: SparkSession, data_dir: str, date: str = REPORT_DATE) -> DataFrame:
@@ -26,8 +29,7 @@ def weekly_report_from_snapshots(
     spark: SparkSession, data_dir: str, date: str = REPORT_DATE
 ) -> DataFrame:
     """The report row as it comes out when every hour falls back to its single instant."""
-    snapshots = at_hourly_instants(load_readings(spark, data_dir), report_end(date))
-    return report.weekly_report(snapshots, date)
+    return report.snapshot_report(load_readings(spark, data_dir), date)
 
 
 def weekly_report_publish(spark: SparkSession, data_dir: str, date: str = REPORT_DATE) -> DataFrame:
@@ -53,4 +55,11 @@ def weekly_report_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def four_hour_halving_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The short report of every day: its last four hours, with the halving mean."""
-    return report.daily_short_reports(load_readings(spark, data_dir))
+    return report.daily_short_reports(METRIC_SAMPLES.load(spark, data_dir))
+
+
+def halving_bias_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the halving mean moves each resource figure of every requested and past run."""
+    requests = REPORT_REQUESTS.load(spark, data_dir)
+    responses = QUERY_RESPONSES.load(spark, data_dir)
+    return audit_halving(load_readings(spark, data_dir), requests, responses)

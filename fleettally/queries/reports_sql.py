@@ -45,13 +45,13 @@ FOUR_HOUR_HALVING_REPORT_SQL = f"""{_over_periods(_EVENINGS, 4)}
 SELECT * EXCLUDE (period) FROM {reports("halving_mean")}
 """
 
-_REQUESTED = """
+REQUESTED = """
     SELECT try_strptime(date_arg, '%m%d%Y') AS period, count(*) AS request_count,
         count(*) FILTER (save_arg IN ('y', 'yes')) > 0 AS saved
     FROM report_requests
     WHERE regexp_full_match(date_arg, '[0-9]{8}') AND year(period) >= 1 GROUP BY ALL"""
 
-WEEKLY_REPORT_BACKFILL_SQL = f"""{_over_periods(_REQUESTED, 168)}
+WEEKLY_REPORT_BACKFILL_SQL = f"""{_over_periods(REQUESTED, 168)}
 SELECT report_date, request_count, saved, r.* EXCLUDE (period, report_date)
 FROM {reports()} r JOIN periods USING (period)
 """
@@ -80,15 +80,34 @@ WITH periods AS (SELECT TIMESTAMP '2024-01-31' AS period), picked AS (
 SELECT * EXCLUDE (period) FROM {reports()}
 """
 
-WEEKLY_REPORT_FROM_RESPONSES_SQL = f"""{WITH_RESPONSES}, periods AS (
+_OVER_RUNS = f"""{WITH_RESPONSES}, periods AS (
     SELECT DISTINCT report_end AS period FROM responses
 ), picked AS (
     SELECT report_end AS period, report_end - to_hours(hour_back) AS hour_end, decoded.*
     FROM picks JOIN decoded USING (response_id) WHERE cluster_id IS NOT NULL
-){_FROM_MEASURES}
+){_FROM_MEASURES}"""
+
+WEEKLY_REPORT_FROM_RESPONSES_SQL = f"""{_OVER_RUNS}
 SELECT period AS report_end, * EXCLUDE (period) FROM {reports()}
 """
 
+_BIAS = """
+SELECT period AS report_end,
+    CASE WHEN measure LIKE 'utilization%' THEN cohort || '_' || measure
+        ELSE replace(rtrim(measure, 's'), 'clusters', 'avg') || '_' || cohort || '_clusters'
+    END AS figure,
+    count(*) AS cluster_count, avg(mean_value) AS arithmetic_value,
+    avg(halving_mean) AS halving_value, avg(gap) AS mean_gap, max(gap) AS max_gap
+FROM (
+    SELECT *, abs(mean_value - halving_mean) AS apart, if(apart < 0.000001, 0, apart) AS gap
+    FROM cluster_means
+) GROUP BY ALL"""
+
+HALVING_BIAS_AUDIT_SQL = f"""
+SELECT 'samples' AS source, * FROM ({_over_periods(REQUESTED, 168)}{_BIAS})
+UNION ALL SELECT 'responses', * FROM ({_OVER_RUNS}{_BIAS})
+"""
+
 WEEKLY_REPORT_PUBLISH_SQL = f"""
 WITH cleaned AS (
     SELECT line_no, {clean_cell("COLUMNS(* EXCLUDE (line_no))")} FROM report_history

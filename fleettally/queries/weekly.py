@@ -12,12 +12,13 @@ from fleettally.session import materialize
 
 def customer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each week's customers, adopting customers and customer-package pairs."""
-    return figures.customer_counts(materialize(weekly_external(load_readings(spark, data_dir))))
+    external = weekly_external(load_readings(spark, data_dir))
+    return figures.customer_counts(materialize(figures.served_holdings(external)))
 
 
 def customer_packages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which customer runs which optional package each week."""
-    return figures.customer_packages(materialize(weekly_external(load_readings(spark, data_dir))))
+    return figures.customer_packages(weekly_external(load_readings(spark, data_dir)))
 
 
 def cohort_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,8 +43,8 @@ def server_version_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def server_version_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The server version counts as one row per week with a column per version."""
-    return figures.server_version_columns(materialize(server_version_counts(spark, data_dir)))
+    """The server version counts as one row per week with a named cell per version."""
+    return figures.server_version_cells(server_version_counts(spark, data_dir))
 
 
 def cluster_package_versions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 Spark's own overwrite deletes the old data before the new data is complete, and its append is
 visible file by file. Jobs here instead write each result to a fresh folder and then publish one
 small numbered JSON file that says which folders are current. A stop at any moment leaves the last
-published state intact, and nothing is ever deleted or changed in place.
+published state intact, and no commit is ever deleted or changed in place.
 """
 
 import json
@@ -18,8 +18,10 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._to_hadoop = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._to_hadoop(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        self._to_hadoop = self._hadoop.Path
+        self._settings = spark._jsc.hadoopConfiguration()
+        self._files = self._to_hadoop(self.path).getFileSystem(self._settings)
 
     def child(self, name: str) -> str:
         """The full path of something inside this folder."""
@@ -56,6 +58,21 @@ class Folder:
         if self.exists(name) or not self._files.rename(draft, self._to_hadoop(self.child(name))):
             raise FileExistsError(f"another writer has created {self.child(name)}")
 
+    def mirror(self, name: str, target: str) -> None:
+        """Make the file ``target`` a copy of a file in this folder, by one rename."""
+        is_local = self._files.getUri().getScheme() == "file"
+        # A local checksum file would have to be renamed in a second step, so none is written.
+        files = self._files.getRawFileSystem() if is_local else self._files
+        source = self._to_hadoop(self.child(name))
+        draft = self._to_hadoop(self.child(f".draft-{uuid.uuid4().hex}"))
+        self._hadoop.FileUtil.copy(files, source, files, draft, False, self._settings)
+        if not is_local:
+            context = self._hadoop.FileContext.getFileContext(files.getUri(), self._settings)
+            overwriting = getattr(self._hadoop, "Options$Rename").values()
+            context.rename(draft, self._to_hadoop(target), overwriting)
+        elif not files.rename(draft, self._to_hadoop(target)):
+            raise OSError(f"{target} can't be replaced")
+
 
 class CommitLog:
     """The numbered states of one stored result. It is meant for one writer at a time."""

@@ -2,17 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fleettally.functions.csv_text import csv_cells, csv_lines
 from fleettally.session import empty_frame
 from fleettally.sources.commits import CommitLog, Folder
 from fleettally.sources.tables import HISTORY_FILES
 
-_WRITE_OPTIONS = {
+_CSV_OPTIONS = {
     "header": True,
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
+    "lineSep": "\n",
     "timeZone": "UTC",
 }
 
@@ -46,14 +48,16 @@ def split_files(files: DataFrame) -> DataFrame:
 
 
 class CsvDocument:
-    """A single headed CSV file with a line per report run, kept in the folder ``path``.
+    """A single headed CSV file, such as a report's history, with its revisions in ``path``.
 
     Each write is a new revision, so a stop during a rewrite leaves the previous one readable.
+    Other tools open ``<path>.csv``, a copy of the current revision that changes in one step.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._log = CommitLog(spark, path)
+        self.public_file = f"{self._log.root.path}.csv"
 
     def current_file(self) -> str | None:
         """The path of the current revision, or ``None`` if there is none yet."""
@@ -70,7 +74,15 @@ class CsvDocument:
     def write(self, rows: DataFrame, position: str) -> None:
         """Write ``rows`` as the next revision, ordered by ``position``, which isn't written."""
         number, folder = self._log.begin()
+        if not number and Folder(self._spark, self.public_file).exists():
+            raise FileExistsError(f"{self.public_file} wasn't written here and won't be replaced")
         ordered = rows.repartition(1).sortWithinPartitions(position).drop(position)
-        ordered.write.options(**_WRITE_OPTIONS).csv(self._log.root.child(folder))
+        ordered.write.options(**_CSV_OPTIONS).csv(self._log.root.child(folder))
         (name,) = self._log.root.names(folder)
         self._log.publish(number, {"file": f"{folder}/{name}"})
+        self._log.root.mirror(f"{folder}/{name}", self.public_file)
+
+    def read_typed(self, schema: StructType) -> DataFrame:
+        """The rows that a plain CSV reader finds in the public file."""
+        options = {**_CSV_OPTIONS, "multiLine": True}
+        return self._spark.read.schema(schema).options(**options).csv(self.public_file)

@@ -32,7 +32,8 @@ class StoredTable:
     """A table at ``path``. ``layout`` names its partition columns and how to derive them.
 
     A partition is named by its relative path, such as ``day=2024-01-31``. A table without a
-    layout has a single partition.
+    layout has a single partition. Files are sorted by ``order``, so that a filter on those columns
+    skips most of their pages.
     """
 
     def __init__(
@@ -41,8 +42,10 @@ class StoredTable:
         path: str,
         schema: str | StructType,
         layout: Mapping[str, Column] | None = None,
+        order: Sequence[str] = (),
     ):
         self.keys: list[str] = []
+        self._order = list(order)
         self._spark = spark
         self._log = CommitLog(spark, path)
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -112,6 +115,8 @@ class StoredTable:
         if self._layout:
             # Rebalancing gathers small partitions into few files and splits large ones.
             laid_out = laid_out.hint("rebalance", *self._layout)
+        if self._order:
+            laid_out = laid_out.sortWithinPartitions(*self._layout, *self._order)
         writer = laid_out.write.option("parquet.block.row.count.limit", _ROW_GROUP_ROWS)
         writer.partitionBy(*self._layout).parquet(self._log.root.child(folder))
 
@@ -168,7 +173,7 @@ class KeyedTable(StoredTable):
         keys: Sequence[str],
         layout: Mapping[str, Column] | None = None,
     ):
-        super().__init__(spark, path, schema, layout)
+        super().__init__(spark, path, schema, layout, order=keys)
         self.keys = list(keys)
         self._changes = StructType(list(self._schema)).add("deleted", "boolean")
 

@@ -14,9 +14,10 @@ from fleettally.operators.readings import SERIES, is_gauge, to_readings
 from fleettally.plans.facts import FACT_KEYS, FACTS_SCHEMA, hourly_facts, is_fact
 from fleettally.plans.gauges import HOURLY_GAUGES_SCHEMA, measured_hours
 from fleettally.plans.presence import CLUSTER_HOUR, hourly_cohorts, hourly_sightings, is_sighting
-from fleettally.plans.report import PERIOD, REPORT_SCHEMA, report_rows
+from fleettally.plans.report import PERIOD, REPORT_SCHEMA, reports_of_clusters, summarize_clusters
+from fleettally.session import empty_frame, materialize
 from fleettally.sources.stored import KeyedTable, StoredTable, by_day
-from fleettally.streaming.job import StreamJob, record_evidence, write_once
+from fleettally.streaming.job import StreamJob, record_evidence, touched_by, write_once
 from fleettally.telemetry import GAUGES
 
 _CLUSTER_HOUR_SCHEMA = "hour_end timestamp, cluster_id string"
@@ -39,7 +40,9 @@ class _ClusterHourJob(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, **options):
         super().__init__(spark, folder, **options)
         schema = ", ".join(f"{name} {kind}" for name, kind in _EVIDENCE.items())
-        self._evidence = StoredTable(spark, f"{self.folder}/readings", schema, by_day("hour_end"))
+        self._evidence = StoredTable(
+            spark, f"{self.folder}/readings", schema, by_day("hour_end"), CLUSTER_HOUR
+        )
 
     @abstractmethod
     def needs(self) -> Column:
@@ -105,14 +108,21 @@ class HourlyCohortsJob(_ClusterHourJob):
 class WeeklyReportJob(_ClusterHourJob):
     """Maintains the report row of every week that has an external cluster.
 
-    A batch updates the hourly rows that it touches, and the weeks that they lie in are then
-    reduced again from hourly rows alone.
+    A batch updates the hourly rows that it touches, and from those the weekly summaries of its
+    own clusters. The weeks' figures then come from a few rows per cluster.
     """
 
     def __init__(self, spark: SparkSession, folder: str, **options):
         super().__init__(spark, folder, **options)
         by_week = by_day(week_end("hour_end"))
         self._facts = KeyedTable(spark, f"{self.folder}/facts", FACTS_SCHEMA, FACT_KEYS, by_week)
+        self._summaries = KeyedTable(
+            spark,
+            f"{self.folder}/summaries",
+            summarize_clusters(_in_weeks(empty_frame(spark, FACTS_SCHEMA))).schema.toNullable(),
+            ["cluster_id", PERIOD, "email_domain", "package"],
+            by_day(PERIOD),
+        )
         self._reports = KeyedTable(spark, f"{self.folder}/reports", REPORT_SCHEMA, ["report_date"])
 
     def needs(self) -> Column:
@@ -121,9 +131,21 @@ class WeeklyReportJob(_ClusterHourJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         readings = self._touched_readings(batch, batch_id)
         write_once(self._facts, hourly_facts(readings, self.excluded_domains), batch_id)
-        _, weeks = self._facts.last_write()
-        facts = self._facts.read(weeks).withColumn(PERIOD, week_end("hour_end"))
-        write_once(self._reports, report_rows(facts), batch_id)
+        changed, weeks = self._facts.last_write()
+        facts, stale = self._facts.read(weeks), self._summaries.read(weeks)
+        # A week that has no summaries yet needs those of all its clusters.
+        if set(weeks) <= set(self._summaries.partitions()):
+            facts, stale = (touched_by(rows, changed, ["cluster_id"]) for rows in (facts, stale))
+        fresh = materialize(summarize_clusters(_in_weeks(facts)))
+        keys = self._summaries.keys
+        gone = stale.select(*keys).subtract(fresh.select(*keys)).withColumn("deleted", F.lit(True))
+        write_once(self._summaries, fresh.unionByName(gone, allowMissingColumns=True), batch_id)
+        summaries = materialize(self._summaries.read(weeks))
+        write_once(self._reports, reports_of_clusters(summaries), batch_id)
 
     def result(self) -> DataFrame:
         return self._reports.read()
+
+
+def _in_weeks(facts: DataFrame) -> DataFrame:
+    return facts.withColumn(PERIOD, week_end("hour_end"))

@@ -2,7 +2,7 @@
 
 Samples arrive up to days late and none may be dropped, so there is no watermark behind which
 Spark could forget state. State that grows with the samples is therefore kept in Parquet tables
-laid out by day, and a batch reads back only the days and keys that it touches.
+laid out by day and sorted, and a batch reads back only the hours and keys that it touches.
 """
 
 from abc import ABC, abstractmethod
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from fleettally.operators.joins import narrow_to
+from fleettally.operators.pushdown import in_hours_of, in_values_of
 from fleettally.sources.stored import StoredTable
 from fleettally.sources.tables import METRIC_SAMPLES
 from fleettally.telemetry import OWN_DOMAINS
@@ -25,7 +26,6 @@ class StreamJob(ABC):
     """
 
     source = METRIC_SAMPLES
-    output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str, excluded_domains: str = OWN_DOMAINS):
         self.spark = spark
@@ -48,8 +48,7 @@ class StreamJob(ABC):
         """Start the job with a trigger such as ``processingTime="10 minutes"``."""
         writer = (
             self.prepare(stream)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
+            .writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
             .foreachBatch(self.apply)
         )
         return (writer.trigger(**trigger) if trigger else writer).start()
@@ -85,4 +84,14 @@ def record_evidence(
     """
     write_once(table, batch, batch_id)
     written, partitions = table.last_write()
-    return narrow_to(table.read(partitions), written, keys)
+    return touched_by(table.read(partitions), written, keys)
+
+
+def touched_by(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``stored`` rows that share ``keys`` with a batch, whose hours and ids reach the scan."""
+    for key in keys:
+        is_time = dict(batch.dtypes)[key] == "timestamp"
+        stored = stored.filter(
+            in_hours_of(key, batch.select(key)) if is_time else in_values_of(key, batch)
+        )
+    return narrow_to(stored, batch, keys)

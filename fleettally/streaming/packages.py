@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from fleettally.functions.numbers import is_above
 from fleettally.functions.packages import is_optional_name
 from fleettally.functions.periods import STEP, period_end, shifted
-from fleettally.operators.joins import narrow_to
 from fleettally.operators.readings import (
     is_external_subscription,
     is_install_report,
@@ -14,8 +13,9 @@ from fleettally.operators.readings import (
     is_retirement,
     to_readings,
 )
+from fleettally.session import materialize
 from fleettally.sources.stored import KeyedTable, StoredTable, by_day
-from fleettally.streaming.job import StreamJob, has_batch, record_evidence, write_once
+from fleettally.streaming.job import StreamJob, record_evidence, touched_by, write_once
 
 # Where samples with the same timestamp disagree, the state later in this list wins.
 STATES = ["inactive", "faulty", "installed", "retired"]
@@ -24,12 +24,10 @@ STATES = ["inactive", "faulty", "installed", "retired"]
 class PackageInventoryJob(StreamJob):
     """Maintains the latest known state of every release on every cluster.
 
-    The state is two numbers per inventory row, so it lives in Spark's state store, and each batch
-    emits only the rows that it touches.
+    The inventory only grows, so it is its own state: a batch merges with the stored rows that it
+    touches, and executors keep nothing between batches.
     """
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, folder: str, **options):
         super().__init__(spark, folder, **options)
         self._inventory = KeyedTable(
@@ -41,29 +39,22 @@ class PackageInventoryJob(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         state = (
-            F.when(is_retirement(), STATES.index("retired"))
-            .when(~is_install_report(), STATES.index("faulty"))
-            .when(is_above(F.col("value")), STATES.index("installed"))
-            .otherwise(STATES.index("inactive"))
+            F.when(is_retirement(), "retired")
+            .when(~is_install_report(), "faulty")
+            .when(is_above(F.col("value")), "installed")
+            .otherwise("inactive")
         )
-        latest = F.max(F.unix_micros("ts") * len(STATES) + state)
         return (
             to_readings(stream)
             .filter(is_package_report() & F.col("name").isNotNull())
-            .groupBy("cluster_id", "name")
-            .agg(
-                F.min("ts").alias("first_ts"),
-                F.max("ts").alias("last_ts"),
-                F.lit(STATES)[F.pmod(latest, F.lit(len(STATES))).cast("int")].alias("state"),
-            )
+            .select("cluster_id", "name", "ts", "ts", state)
+            .toDF("cluster_id", "name", "first_ts", "last_ts", "state")
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if has_batch(self._inventory, batch_id):
-            # The state store saves a batch only once all of its rows have been read.
-            batch.write.format("noop").mode("append").save()
-        else:
-            write_once(self._inventory, batch, batch_id)
+        arrived = materialize(_latest_states(batch))
+        known = touched_by(self._inventory.read(), arrived, self._inventory.keys)
+        write_once(self._inventory, _latest_states(arrived.unionByName(known)), batch_id)
 
     def result(self) -> DataFrame:
         return self._inventory.read()
@@ -84,6 +75,7 @@ class CustomerInstallsJob(StreamJob):
             f"{self.folder}/samples",
             "cluster_id string, step_ts timestamp, name string, email_domain string, ts timestamp",
             by_day("step_ts"),
+            ["step_ts", "cluster_id"],
         )
         self._installs = KeyedTable(
             spark,
@@ -113,7 +105,7 @@ class CustomerInstallsJob(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         touched = record_evidence(self._evidence, batch, batch_id, ["cluster_id", "step_ts"])
         arrived, _ = self._evidence.last_write()
-        known = narrow_to(self._installs.read(), arrived, ["cluster_id"])
+        known = touched_by(self._installs.read(), arrived, ["cluster_id"])
         first, last = F.min(F.least("ts", "first_ts")), F.max(F.greatest("ts", "last_ts"))
         unchanged = first.eqNullSafe(F.min("first_ts")) & last.eqNullSafe(F.max("last_ts"))
         changes = (
@@ -129,6 +121,16 @@ class CustomerInstallsJob(StreamJob):
         return self._installs.read()
 
 
+def _latest_states(rows: DataFrame) -> DataFrame:
+    rank = F.array_position(F.lit(STATES), F.col("state")) - 1
+    latest = F.max(F.unix_micros("last_ts") * len(STATES) + rank)
+    return rows.groupBy("cluster_id", "name").agg(
+        F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"),
+        F.lit(STATES)[F.pmod(latest, F.lit(len(STATES))).cast("int")].alias("state"),
+    )
+
+
 def _matched_installs(evidence: DataFrame) -> DataFrame:
     intervals = (
         evidence.filter(F.col("name").isNull())

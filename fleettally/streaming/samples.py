@@ -16,7 +16,7 @@ from fleettally.operators.readings import (
 )
 from fleettally.session import materialize
 from fleettally.sources.stored import KeyedTable, StoredTable, by_day
-from fleettally.streaming.job import StreamJob, write_once
+from fleettally.streaming.job import StreamJob, touched_by, write_once
 from fleettally.telemetry import CLUSTER_LABEL
 
 SESSION_GAP = timedelta(minutes=15)
@@ -28,14 +28,18 @@ _SAMPLE_SCHEMA = "metric string, label_set string, ts timestamp, value double, c
 class SampleDedupJob(StreamJob):
     """Appends each distinct series, timestamp and value once, however late its copies arrive.
 
-    A batch is compared with the stored days that it touches, of which only four numbers per
+    A batch is compared with the stored hours that it touches, of which only four numbers per
     sample are read.
     """
 
     def __init__(self, spark: SparkSession, folder: str, **options):
         super().__init__(spark, folder, **options)
         self._samples = StoredTable(
-            spark, f"{self.folder}/samples", f"{_SAMPLE_SCHEMA}, {SERIES_SCHEMA}", by_day("ts")
+            spark,
+            f"{self.folder}/samples",
+            f"{_SAMPLE_SCHEMA}, {SERIES_SCHEMA}",
+            by_day("ts"),
+            ["ts"],
         )
         self._quarantine = StoredTable(
             spark,
@@ -53,7 +57,8 @@ class SampleDedupJob(StreamJob):
         try:
             write_once(self._quarantine, batch.filter(F.col("reason").isNotNull()), batch_id)
             usable = batch.filter(F.col("reason").isNull()).withColumns(fingerprint("label_set"))
-            stored = self._samples.read(self._samples.partitions_of(usable))
+            days = self._samples.read(self._samples.partitions_of(usable))
+            stored = touched_by(days, usable, ["ts", SERIES[0]])
             unseen = usable.dropDuplicates(_SAMPLE_KEY).join(stored, _SAMPLE_KEY, "left_anti")
             write_once(self._samples, unseen, batch_id)
         finally:
@@ -111,7 +116,8 @@ class ReportingSessionsJob(StreamJob):
     def _sessions_within_reach(self, pieces: DataFrame) -> DataFrame:
         earliest = pieces.agg(shifted(F.min("session_start"), self._gap, -1).alias("session_end"))
         (first_day,) = self._sessions.partitions_of(earliest)
-        return self._sessions.read([day for day in self._sessions.partitions() if day >= first_day])
+        days = [day for day in self._sessions.partitions() if day >= first_day]
+        return touched_by(self._sessions.read(days), pieces, ["cluster_id"])
 
     def _merge(self, pieces: DataFrame) -> DataFrame:
         """The sessions that gained rows, and a deletion for each stored one that now ends later."""

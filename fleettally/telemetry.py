@@ -12,6 +12,17 @@ NODE_COUNT = "cluster:node_instance_type_count:sum"
 MEMORY_USAGE = "cluster:memory_usage_bytes:sum"
 WORKLOAD_CPU_USAGE = "workload:cpu_usage_cores:sum"
 WORKLOAD_MEMORY_USAGE = "workload:memory_usage_bytes:sum"
+KNOWN_METRICS = (
+    SUBSCRIPTION,
+    INSTALL_SUCCEEDED,
+    INSTALL_ABNORMAL,
+    CPU_USAGE,
+    CPU_CAPACITY,
+    NODE_COUNT,
+    MEMORY_USAGE,
+    WORKLOAD_CPU_USAGE,
+    WORKLOAD_MEMORY_USAGE,
+)
 
 # The label that names the cluster.
 CLUSTER_LABEL = "_id"

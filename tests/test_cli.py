@@ -1,11 +1,13 @@
 """The command line, from raw samples to a saved history."""
 
+import json
+
 import pytest
 
 from fleettally.cli import main
 from fleettally.jobs.publish import ReportHistory
 from fleettally.sources.stored import read_table
-from tests.builders import DATE, END, ago, install, subscription, write_tables
+from tests.builders import DATE, END, ago, cpu, install, response, subscription, write_tables
 from tests.compare import assert_rows
 
 
@@ -49,3 +51,37 @@ def test_stream_a_folder(spark, tmp_path, data):
     run("stream", "inventory", "--source", f"{data}/metric_*", "--output", tmp_path / "job")
     inventory = read_table(spark, tmp_path / "job/inventory")
     assert_rows(inventory, [("a", "x.v1", END, END, "installed")])
+
+
+def test_a_query_takes_a_date_and_excluded_domains(spark, tmp_path, data):
+    options = ["--data", data, "-d", DATE, "--exclude-domains"]
+    for pattern, count in [("b.example", 1), ("a.example", 0)]:
+        run("query", "breakdown_report", *options, pattern, "--output", tmp_path / pattern)
+        assert spark.read.parquet(str(tmp_path / pattern)).count() == count
+    with pytest.raises(SystemExit, match="takes no date"):
+        run("query", "hourly_gauges", *options, "a.example")
+
+
+def test_histories_are_dated_by_the_given_header(spark, tmp_path):
+    (tmp_path / "sites").mkdir()
+    (tmp_path / "sites/east.csv").write_text("Day,clusters\n1/3/2024,2\n1/10/2024,3\n")
+    run("histories", tmp_path / "sites", "--output", tmp_path / "out", "--date-header", "Day")
+    assert_rows(read_table(spark, tmp_path / "out/growth").select("growth"), [(None,), (1.0,)])
+    assert len((tmp_path / "out/datasource.csv").read_text().splitlines()) == 3
+
+
+@pytest.mark.parametrize("command, file", [("backfill", "history.csv"), ("rebuild", "reports.csv")])
+def test_past_reports_can_take_the_halving_mean(spark, tmp_path, command, file):
+    samples, replies = [], []
+    for hour, cores in enumerate([8, 4, 2, 2]):
+        ts, labels = ago(hours=hour), {"_id": "c", "name": "packageserver"}
+        samples += [subscription("c", None, ts), install("c", labels["name"], ts)]
+        samples.append(cpu("c", ts, cores))
+        body = json.dumps([{"metric": labels, "value": [0, str(cores)]}])
+        for measure in ("email_clusters", "server_operators", "clusters_cpu"):
+            replies.append(response(len(replies), measure, body, hour=hour))
+    tables = {"query_responses": replies, "report_requests": [(1, DATE, "y", END)]}
+    data = write_tables(tmp_path / "data", metric_samples=samples, **tables)
+    run(command, "--data", data, "--output", tmp_path, "--time-mean", "halving")
+    saved = spark.read.csv(str(tmp_path / file), header=True)
+    assert_rows(saved.select("avg_cpu_server_clusters"), [("3.0",)])

@@ -3,11 +3,15 @@
 import pytest
 from pyspark.sql import functions as F
 
+from fleettally.models import recommendations
 from fleettally.operators.joins import join_summary
+from fleettally.plans.holdings import cluster_holdings, customer_holdings
+from fleettally.plans.presence import weekly_external
 from fleettally.queries import breakdowns_sql, catalog, series_sql
+from fleettally.session import materialize
 from fleettally.telemetry import NODE_COUNT
-from tests.builders import END, cpu, install, sample, subscription, write_tables
-from tests.compare import assert_matches_sql, plan_of
+from tests.builders import END, ago, cpu, install, readings, sample, subscription, write_tables
+from tests.compare import assert_matches_sql, plan_of, rows
 
 
 @pytest.fixture(scope="module")
@@ -71,3 +75,27 @@ def test_copies_are_merged_before_the_first_shuffle(spark, tmp_path, name):
     before_the_shuffle = plan_of(result).rpartition("Exchange ")[2]
     assert "partial_" in before_the_shuffle
     assert 1 <= result.count() <= 2
+
+
+def test_a_clusters_customers_meet_its_packages_once_and_in_many_tasks(spark):
+    times = [(number, ago(hours=hour)) for number in range(2000) for hour in range(3)]
+    samples = [subscription("cloned", f"{number}.example", ts) for number, ts in times]
+    samples += [install("cloned", f"p{number}.v{ts.hour}", ts) for number, ts in times]
+    holdings = materialize(cluster_holdings(weekly_external(readings(spark, samples)), "week_end"))
+    tasks = customer_holdings(holdings, "week_end").groupBy(F.spark_partition_id()).count()
+    pairs = [count for _, count in rows(tasks)]
+    assert sum(pairs) == 2000 * 2000 and max(pairs) < sum(pairs) / 4
+
+
+def test_recommendation_rules_grow_with_the_known_pairs(spark, monkeypatch):
+    learn, learned = recommendations.landmark_rules, []
+
+    def recording(*tables):
+        learned.append(learn(*tables))
+        return learned[-1]
+
+    monkeypatch.setattr(recommendations, "landmark_rules", recording)
+    pairs = [(cluster, f"p{number}") for cluster in "ab" for number in range(2000)] + [("c", "p0")]
+    offers = recommendations.recommend(spark.createDataFrame(pairs, ["cluster_id", "package"]))
+    assert rows(offers, "cluster_id") == [("c",)] * 5
+    assert learned[0].count() <= recommendations.LANDMARKS * 2000

@@ -1,14 +1,16 @@
 """The shape of the physical plans: what is scanned, how often, and what is pushed down."""
 
 import re
+from datetime import timedelta
 
 import pytest
 
+from fleettally.operators import pushdown
 from fleettally.plans.report import weekly_report
 from fleettally.queries import catalog
 from fleettally.queries.inputs import load_readings
-from tests.builders import DATE
-from tests.compare import plan_of
+from tests.builders import DATE, END, ago, cpu, frame
+from tests.compare import plan_of, rows
 
 # The scans of the samples, and the shuffles, that a query may take.
 BUDGETS = {
@@ -82,6 +84,38 @@ def test_the_report_scans_once_with_its_filters_pushed_down(spark, sample_dir, s
     assert "received_at" not in scan and "sender_id" not in scan
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "weekly_report_from_snapshots",
+        "four_hour_halving_report",
+        "weekly_report_backfill",
+        "sample_as_of",
+        "breakdown_report",
+    ],
+)
+def test_labels_are_scanned_once_within_ranges_of_time(spark, sample_dir, scans_of, name):
+    (scan,) = (scan for scan in scans_of(catalog()[name](spark, sample_dir)) if "labels" in scan)
+    assert "GreaterThan(ts" in scan and "LessThanOrEqual(ts" in scan
+
+
+@pytest.mark.parametrize("spans, days", [(3, [0, 1, 10, 400]), (2, [0, 1, 5, 10, 400])])
+def test_the_time_between_distant_dates_is_skipped(spark, monkeypatch, spans, days):
+    def on_days(*days_ago):
+        return frame(spark, "metric_samples", [cpu("c", ago(days=day), 1) for day in days_ago])
+
+    monkeypatch.setattr(pushdown, "MAX_SPANS", spans)
+    wanted = pushdown.in_hours_of("ts", on_days(0, 10, 400).select("ts"), timedelta(days=1))
+    kept = rows(on_days(-1, 0, 1, 5, 10, 200, 400).filter(wanted), "ts")
+    assert [(END - ts).days for (ts,) in kept] == days
+
+
+def test_the_report_is_finished_from_few_reads_of_its_checkpoint(spark, sample_dir):
+    plan = plan_of(catalog()["weekly_report"](spark, sample_dir))
+    assert plan.count("Scan ExistingRDD") <= 5
+    assert len(re.findall(r"\bExchange ", plan)) <= 13
+
+
 def test_series_are_fingerprinted_in_generated_code(spark, sample_dir):
     result = catalog()["hourly_gauges"](spark, sample_dir)
     result.collect()

@@ -9,13 +9,15 @@ import pytest
 from fleettally.jobs.backfill import backfill_reports, rebuild_reports
 from fleettally.jobs.extracts import (
     export_dashboard,
+    export_datasource,
     export_decoded_responses,
     export_sheets,
     export_united_history,
 )
-from fleettally.jobs.publish import ReportHistory, publish_rows
-from fleettally.plans.history import history_cells
-from fleettally.queries.history import history_united
+from fleettally.jobs.publish import ReportHistory, publish_rows, raw_lines
+from fleettally.plans.history import history_cells, history_columns
+from fleettally.plans.responses import resolve_slots, summarize_tries
+from fleettally.queries.history import history_import, history_united
 from fleettally.sources.csv_files import CsvDocument, read_csv_folder
 from fleettally.sources.stored import read_table
 from tests.builders import (
@@ -32,6 +34,8 @@ from tests.builders import (
 from tests.compare import assert_rows, rows
 from tests.stops import stopped_at_commit
 
+RUN = date(2024, 1, 3)
+
 
 @pytest.fixture
 def new_row(spark):
@@ -145,16 +149,77 @@ def test_decoding_lays_series_out_by_measure_and_quarantines_bad_bodies(spark, t
     assert_rows(quarantine, [(1, "malformed"), (3, "no_body")])
 
 
+def test_text_after_the_array_makes_a_body_malformed(spark, tmp_path):
+    good, measure = '[{"metric":{"_id":"c"},"value":[1,"2"]}]', "long:" * 60
+    # These endings are corrupted on purpose for the test.
+    endings = [',"warnings":["partial"]', ',"x":1', ',"seal":1} <html>', ',"body":[]', " \n"]
+    tries = [response(n, measure, good + ending, attempt=n) for n, ending in enumerate(endings, 1)]
+    replies = frame(spark, "query_responses", tries)
+    series = export_decoded_responses(replies, tmp_path)
+    assert_rows(series.select("response_id", "measure", "value"), [(5, measure, 2.0)])
+    quarantine = read_table(spark, tmp_path / "quarantine").select("response_id", "defect")
+    assert_rows(quarantine, [(n, "malformed") for n in range(1, 5)])
+    assert rows(resolve_slots(summarize_tries(replies)), "source", "response_id") == [("range", 5)]
+
+
 def test_a_folder_of_histories_is_united_by_column_name(spark, tmp_path):
     (tmp_path / "sites/east").mkdir(parents=True)
     (tmp_path / "sites/east/weekly.csv").write_text("report_date,a,0.9 version\n1/3/2024,[1],2\n")
     (tmp_path / "sites/west.csv").write_text("A,a,row_no,a\n3,4,5,6\n")
     (tmp_path / "sites/notes.txt").write_text("not,a\nhistory,file\n")
     united = export_united_history(read_csv_folder(spark, tmp_path / "sites"), tmp_path / "out")
-    assert united.columns[3:] == ["A", "report_date", "a_", "0.9 version", "row_no_"]
-    east = (1, date(2024, 1, 3), None, "1/3/2024", "1", "2", None)
-    west = (1, None, "3", None, "4", None, "5")
-    assert_rows(united.drop("file_id"), [east, west])
+    east = {"report_date": "1/3/2024", "a": "1", "0.9 version": "2"}
+    west = {"A": "3", "a": "4", "row_no": "5", "a#4": "6"}
+    assert {row.run_date: row.cells for row in united.collect()} == {RUN: east, None: west}
+    wide = history_columns(united, ["A", "a", "0.9 version", "row_no"])
+    assert wide.columns[3:] == ["A", "a#2", "0.9 version", "row_no#4"]
+    lines = [(1, RUN, None, "1", "2", None), (1, None, "3", "4", None, "5")]
+    assert_rows(wide.drop("file_id"), lines)
+
+
+def test_histories_may_have_any_number_of_column_names(spark, tmp_path):
+    files = [(n, f"{n}.csv", f"report_date,0.{n}.0 version\n1/3/2024,{n}") for n in range(10_001)]
+    data_dir = write_tables(tmp_path, history_files=files)
+    assert history_import(spark, data_dir).count() == 20_002
+    lines = history_united(spark, data_dir).collect()
+    assert sorted(int(row.cells[f"0.{row.file_id}.0 version"]) for row in lines) == [*range(10_001)]
+
+
+def test_a_repeated_header_survives_a_save(spark, tmp_path, new_row):
+    history = ReportHistory(spark, tmp_path)
+    history.start_from(raw_lines(csv_files(spark, "report_date,note,note\n1/2/2024,x,y")))
+    history.append(new_row.select("report_date"), save=True)
+    assert text_of(history.document) == "report_date,note,note#3\n1/2/2024,x,y\n1/3/2024,,\n"
+
+
+def test_other_tools_find_only_the_current_history_and_sheet(spark, tmp_path, history, new_row):
+    for _ in range(2):
+        history.append(new_row, save=True)
+    with stopped_at_commit():
+        history.append(new_row, save=True)
+    assert (tmp_path / "history.csv").read_text() == text_of(history.document)
+    assert spark.read.csv(str(tmp_path / "history.csv"), header=True).count() == 4
+    assert spark.read.csv(str(tmp_path / "sheet_cells.csv"), header=True).count() == 5 * 4
+
+
+def test_a_file_that_was_there_before_isnt_replaced(tmp_path, new_row):
+    (tmp_path / "history.csv").write_text("mine")
+    with pytest.raises(FileExistsError):
+        publish_rows(new_row, "y", tmp_path)
+    assert (tmp_path / "history.csv").read_text() == "mine"
+
+
+def test_the_datasource_is_replaced_in_full_or_not_at_all(spark, tmp_path):
+    export_datasource(csv_files(spark, "report_date,stale\n1/1/2020,1"), tmp_path)
+    sites = ["Date,n\n1/3/2024,2\n1/10/2024,9\n1/10/2024,3", "Date,report_date,n\nx,1/10/2024,5"]
+    export_datasource(csv_files(spark, *sites), tmp_path)
+    with stopped_at_commit():
+        export_datasource(csv_files(spark), tmp_path)
+    assert (tmp_path / "datasource.csv").read_text().splitlines() == [
+        "run_date,column_name,site_count,total,mean_value,matched_sites,growth_ratio",
+        "2024-01-03,n,1,2.0,2.0,0,",
+        "2024-01-10,n,2,8.0,4.0,1,1.5",
+    ]
 
 
 def test_a_united_history_is_in_date_order_not_text_order(spark, tmp_path):

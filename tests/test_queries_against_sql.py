@@ -10,7 +10,7 @@ from tests.compare import assert_matches_sql, plan_of
 
 QUERIES = catalog()
 
-# Queries without a single right answer, or whose columns depend on the data, have their own tests.
+# Queries without a single right answer, or whose cells are named by the data, have their own tests.
 WITHOUT_SQL = {
     "adoption_propensity",
     "approx_heavy_label_values",
@@ -40,11 +40,14 @@ def sql_of(name):
     return OTHERWISE_NAMED.get(name) or getattr(statements, constant)
 
 
-def check(spark, name, data_dir):
-    result = QUERIES[name](spark, data_dir)
-    plan = plan_of(result)
+def vetted(frame):
+    plan = plan_of(frame)
     assert not [operator for operator in UNWANTED_OPERATORS if operator in plan]
-    assert_matches_sql(result, data_dir, sql_of(name))
+    return frame
+
+
+def check(spark, name, data_dir):
+    assert_matches_sql(vetted(QUERIES[name](spark, data_dir)), data_dir, sql_of(name))
 
 
 @pytest.fixture(scope="module")
@@ -52,7 +55,11 @@ def outcomes(request, spark):
     """The selected cases, run a few at a time, since one small query leaves most cores idle."""
     selected = [item for item in request.session.items if item.module is request.module]
     cases = [(item.callspec.params["name"], item.callspec.params["data"]) for item in selected]
-    with ThreadPoolExecutor(4) as pool:
+    frames = type(spark.range(0))
+    checkpoint, write = frames.checkpoint, frames.write.fget
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
+        patch.setattr(frames, "checkpoint", lambda frame: checkpoint(vetted(frame)))
+        patch.setattr(frames, "write", property(lambda frame: write(vetted(frame))))
         yield {
             (name, data): pool.submit(check, spark, name, request.getfixturevalue(data))
             for name, data in cases

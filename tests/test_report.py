@@ -6,7 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleettally.functions.periods import instant
-from fleettally.plans.figures import halving_mean, server_version_columns, server_version_counts
+from fleettally.plans.figures import (
+    halving_mean,
+    server_version_cells,
+    server_version_columns,
+    server_version_counts,
+)
 from fleettally.plans.gauges import hourly_gauges
 from fleettally.plans.presence import live_servers
 from fleettally.plans.report import COUNT_FIGURES, FIGURES, reports_for_periods, weekly_report
@@ -200,11 +205,18 @@ def test_server_versions_as_columns(spark):
     samples = [subscription(cluster, "a.example", ts) for cluster in "ab" for ts in (END, earlier)]
     samples += [install(cluster, "packageserver", version="0.10.0") for cluster in "ab"]
     samples += [install("a", "packageserver", ts, version="0.9.0") for ts in (END, earlier)]
-    table = server_version_columns(server_version_counts(live_servers(readings(spark, samples))))
+    counts = server_version_counts(live_servers(readings(spark, samples)))
+    table = server_version_columns(counts, ["0.10.0", "0.9.0"])
     assert table.columns == ["week_end", "0.10.0 version", "0.9.0 version"]
     assert_rows(table, [(END, 1, 1), (earlier, 0, 1)])
 
 
+def test_any_number_of_server_versions_fits_one_row(spark):
+    counts = spark.range(10_001).selectExpr("1 week_end", "string(id) version", "id cluster_count")
+    (row,) = server_version_cells(counts).collect()
+    assert row.cells == {f"{number} version": number for number in range(10_001)}
+
+
 @pytest.mark.parametrize("date", ["", None, "1312024", "02302024", " 01312024", "01010000"])
 def test_an_invalid_date_is_rejected(spark, date):
     with pytest.raises(ValueError, match="MMDDYYYY"):

@@ -5,8 +5,10 @@ import math
 import pyarrow.parquet as pq
 import pytest
 
+from fleettally.sources.stored import StoredTable, by_day
 from fleettally.sources.tables import METRIC_SAMPLES
 from fleettally.streaming.hourly import HourlyCohortsJob, HourlyGaugesJob, WeeklyReportJob
+from fleettally.streaming.job import record_evidence, write_once
 from fleettally.streaming.packages import CustomerInstallsJob, PackageInventoryJob
 from fleettally.streaming.responses import ResponseCoverageJob
 from fleettally.streaming.samples import ReportingSessionsJob, SampleDedupJob
@@ -158,3 +160,27 @@ def test_a_stored_table_is_replayed_in_several_batches(spark, tmp_path, odd_dir,
     assert len(sizes) == 3 and sum(sizes) == samples.count()
     read_in_place = path in query.lastProgress["sources"][0]["description"]
     assert read_in_place == (files >= 3)
+
+
+def test_a_small_late_batch_reads_little_of_a_large_store(spark, tmp_path):
+    session, keys = spark.newSession(), ["hour_end", "cluster_id"]
+    # Without adaptive execution, the scan and its counter are leaves of the plan.
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    day = session.range(720_000).selectExpr(
+        "timestamp_seconds(id % 24 * 3600) AS hour_end", "string(id div 24) AS cluster_id"
+    )
+    table = StoredTable(session, tmp_path, day.schema.toNullable(), by_day("hour_end"), keys)
+    write_once(table, day, 0)
+    touched = record_evidence(table, day.limit(1), 1, keys)
+    assert len(touched.collect()) == 2
+    scan = touched._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.nodeName().startswith("Scan parquet")
+    assert scan.metrics().apply("numOutputRows").value() < 720_000 / 10
+
+
+def test_a_late_retirement_takes_a_package_out_of_the_weekly_report(spark, tmp_path):
+    feed = Feed(spark, tmp_path, WeeklyReportJob)
+    names = [install(cluster, name) for cluster in "ab" for name in ("packageserver", "etcd.v1")]
+    feed.deliver(*names, *(subscription(cluster, f"{cluster}.example") for cluster in "ab"))
+    report = feed.deliver(abnormal("a", "etcd.v1"))
+    assert_rows(report["total_customers", "unique_operators", "clusters_one"], [(2, 1, 1)])

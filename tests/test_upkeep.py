@@ -13,8 +13,8 @@ from fleettally.jobs.ledger import Ledger, cut_into_runs
 from fleettally.jobs.owners import OwnerHistory
 from fleettally.sources.tables import SchemaMismatch
 from fleettally.telemetry import CPU_USAGE
-from tests.builders import END, ago, aware, cpu, frame, install, readings, subscription
-from tests.compare import assert_rows
+from tests.builders import END, ago, aware, cpu, frame, install, readings, sample, subscription
+from tests.compare import assert_rows, plan_of
 from tests.stops import stopped_at_commit
 
 
@@ -56,6 +56,28 @@ def test_the_store_merges_loads_and_ignores_a_repeated_one(spark, tmp_path):
     assert all("/metric=" in file and "/sample_date=" in file for file in store.read().inputFiles())
 
 
+def test_the_store_takes_any_metric_name_and_skips_folders_of_known_ones(spark, tmp_path):
+    names = ["m" * 300, "a:" * 70, "", "other", *(f"unknown_{number}" for number in range(3000))]
+    samples = [sample(name, "c") for name in [*names, CPU_USAGE]]
+    store = SampleStore(spark, tmp_path)
+    account = store.load(frame(spark, "metric_samples", samples))
+    assert_rows(account, [(name, END.date(), 1, 0, 0, 0, 1, 1) for name in [*names, CPU_USAGE]])
+    assert len(list(tmp_path.rglob("metric=*"))) == 2
+    plan = plan_of(store.read().filter(f"metric = '{CPU_USAGE}'"))
+    assert all("metric" in text.partition("]")[0] for text in plan.split("PartitionFilters")[1:])
+
+
+def test_a_small_correction_of_a_huge_value_is_applied_once(spark, tmp_path):
+    punctual, late = [cpu("c", ago(minutes=1), 1e13)], [cpu("c", END, 1e13 + 5)]
+    table = GaugeTable(spark, tmp_path)
+    table.build(readings(spark, punctual))
+    for old, action in [(1e13, "updated"), (1e13 + 5, "unchanged")]:
+        before = table.read()
+        table.correct(readings(spark, punctual + late), readings(spark, late))
+        assert compare_gauges(before, table.read()).first()[3:] == (old, 1e13 + 5, action)
+    assert sorted(before.inputFiles()) == sorted(table.read().inputFiles())
+
+
 def test_the_store_refuses_another_schema(spark, tmp_path):
     with pytest.raises(SchemaMismatch):
         SampleStore(spark, tmp_path).load(frame(spark, "metric_samples", []).drop("sender_id"))
