@@ -29,6 +29,7 @@ from fleettally.llm.shingles import CHUNK_BYTES, ordered_sets
 from fleettally.operators.graph import connected_components
 from fleettally.operators.joins import join_summary
 
+_TILE = ("anchor", "shard", "lane")
 _Hits = Iterator[tuple[int, np.ndarray, np.ndarray]]
 _Report = Callable[[PrefixTree, list[OrderedSet], _Hits], Iterator[tuple[int, int, int]]]
 
@@ -162,15 +163,22 @@ def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _join_classes(classes: DataFrame, similarity: Similarity, report: _Report) -> DataFrame:
-    """The rows ``left, right, count`` that ``report`` makes of the links found in each shard."""
+    """The rows ``left, right, count`` that ``report`` makes of the links found in each shard.
+
+    A shard is copied into as many lanes as its group has shards, and each visitor takes one of
+    them. So the work of a task doesn't grow with the size of a group.
+    """
+    every_lane = F.sequence(F.lit(0), F.col("lanes") - 1)
+    one_lane = F.array(F.pmod(F.hash("node"), F.col("lanes")))
     return (
         _visits(classes, similarity.shard_tokens)
         .join(classes.select("node", "size", "copies", "tokens"), "node")
         .withColumn("shard", F.explode(F.sequence(F.lit(0), "last_shard")))
         .withColumn("visiting", ~(F.col("at_home") & (F.col("shard") == F.col("last_shard"))))
-        .select("anchor", "shard", "visiting", "node", "size", "copies", "tokens")
-        .repartition("anchor", "shard")
-        .sortWithinPartitions("anchor", "shard", "visiting", "node")
+        .withColumn("lane", F.explode(F.when(F.col("visiting"), one_lane).otherwise(every_lane)))
+        .select(*_TILE, "visiting", "node", "size", "copies", "tokens")
+        .repartition(*_TILE)
+        .sortWithinPartitions(*_TILE, "visiting", "node")
         .mapInArrow(
             partial(_search_shards, threshold=similarity.ratio, report=report),
             "left bigint, right bigint, count bigint",
@@ -208,7 +216,8 @@ def _visits(classes: DataFrame, shard_tokens: int) -> DataFrame:
     return (
         postings.join(hosts, "token")
         .filter(F.col("home") <= F.col("host"))
-        .select("node", "host.anchor", at_home.alias("at_home"), last_shard.alias("last_shard"))
+        .select("node", "host.anchor", at_home, last_shard, shards)
+        .toDF("node", "anchor", "at_home", "last_shard", "lanes")
         .distinct()
     )
 
@@ -224,7 +233,7 @@ def _search_shards(
 def _searches(
     batches: Iterator[pa.RecordBatch], threshold: Fraction
 ) -> Iterator[tuple[PrefixTree, list[OrderedSet], _Hits]]:
-    """Search each shard's tree for its own sets, and then for its visitors as they stream by."""
+    """Search each shard's tree for its own sets, in one lane, and for each lane's visitors."""
     rows = (
         row
         for batch in batches
@@ -232,11 +241,11 @@ def _searches(
         for row in zip(*batch[part].to_pydict().values())
     )
     tree = planted_in = None
-    for (*shard, visiting), group in groupby(rows, itemgetter(0, 1, 2)):
-        sets = (OrderedSet(*row[3:6], np.frombuffer(row[6], np.int64)) for row in group)
+    for (*shard, lane, visiting), group in groupby(rows, itemgetter(0, 1, 2, 3)):
+        sets = (OrderedSet(*row[4:7], np.frombuffer(row[7], np.int64)) for row in group)
         if not visiting:
             tree, planted_in = PrefixTree(list(sets), threshold), shard
-            for probes in tree.batches(iter(tree.sets[1:])):
+            for probes in tree.batches(iter(tree.sets[1:] if lane == 0 else [])):
                 yield tree, probes, _with_later_probes(tree, probes)
         elif shard == planted_in:
             for probes in tree.batches(sets):
