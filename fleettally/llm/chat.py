@@ -7,11 +7,14 @@ straddles the border of a turn, and no content can produce a marker. The templat
 
 for system, user, assistant and any other role. Content that spells a marker gets a backslash after
 the marker's first character, so the formatted text is unambiguous as well.
+
+Turns are shuffled once, as text, which is smaller than its ids. The shuffle is by ranges that keep
+an ordinary conversation together and spread a long one over as many tasks as it fills.
 """
 
 import base64
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import groupby, pairwise
 from operator import itemgetter
@@ -20,10 +23,12 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import DataFrame, Window
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleettally.llm.batches import bounded_slices, offsets_of, text_slices
+from fleettally.llm.frames import broadcast_if_few, stored
 
 BEGIN = "<s>"
 ROLE_MARKERS = {
@@ -35,6 +40,7 @@ NAMED_ROLE_MARKERS = ("[ROLE]", "[/ROLE]", "[/TURN]")
 # Their ids follow the vocabulary's, in this order.
 MARKERS = (BEGIN, *(mark for pair in ROLE_MARKERS.values() for mark in pair), *NAMED_ROLE_MARKERS)
 LEARNED_ROLE = "assistant"
+PART_BYTES = 1 << 19
 
 # How byte-level byte-pair vocabularies split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -42,18 +48,19 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _LOOKALIKE = re.compile("|".join(rf"{re.escape(m[0])}\\*{re.escape(m[1:])}" for m in MARKERS))
 # The encoder is quadratic in an unbroken run, so texts reach it in passages that end with a word.
 _PASSAGE = re.compile(r".{1,4096}\Z|.{0,4095}\S(?=\s)|.{4096}", re.DOTALL)
-_IDS = pa.list_(pa.int32())
 _SEQUENCES = pa.schema(
     {
         "conv_id": pa.int64(),
         "part": pa.int64(),
-        "input_ids": _IDS,
+        "is_whole": pa.bool_(),
+        "input_ids": pa.list_(pa.int32()),
         "loss_mask": pa.list_(pa.bool_()),
         "formatted": pa.string(),
     }
 )
 _TURNS = pa.list_(pa.struct({"role": pa.string(), "text": pa.string(), "loss_text": pa.string()}))
 _BATCH_TOKENS = 1 << 19
+_PARTS_PER_TASK = 1 << 40
 
 
 def escape(text: str) -> str:
@@ -73,56 +80,73 @@ def load_ranks(path: str) -> dict[bytes, int]:
 
 
 def format_conversations(
-    turns: DataFrame, ranks: dict[bytes, int], part_tokens: int = 1 << 17
+    turns: DataFrame, ranks: dict[bytes, int], part_bytes: int = PART_BYTES
 ) -> DataFrame:
-    """Each conversation as ``conv_id, part, input_ids, loss_mask, formatted``.
+    """Each conversation as ``conv_id, part, is_whole, input_ids, loss_mask, formatted``.
 
     ``turns`` has ``conv_id, turn, role, text``. The mask covers each assistant text and the marker
-    that ends it, so that a model learns to stop. A conversation beyond ``part_tokens`` continues,
-    at a turn's border, in further rows; put together in the order of ``part`` they are the whole.
+    that ends it, so that a model learns to stop. A conversation of up to ``part_bytes`` is one row
+    that ``is_whole``. A longer one is cut at turns' borders, which may differ from run to run; put
+    together in the order of ``part``, which starts at 0 and has gaps, its rows are the whole.
 
     Rows are ordered by ``turn``, null last, and ties by role and text. Every row is a turn, even a
     repeated one. A null role or text is empty, and rows with a null id are one conversation.
     """
-    in_order = [F.asc_nulls_last(name) for name in ("turn", "role", "text")]
-    earlier = (
-        Window.partitionBy("conv_id").orderBy(*in_order).rowsBetween(Window.unboundedPreceding, -1)
-    )
-    return (
-        turns.select(F.col("conv_id").cast("long"), F.col("turn").cast("long"), "role", "text")
-        .mapInArrow(
-            partial(_encode_turns, ranks=ranks),
-            "conv_id bigint, turn bigint, role string, text string, ids array<int>",
-        )
-        .withColumn("offset", F.zeroifnull(F.sum(F.size("ids")).over(earlier)))
-        .select("conv_id", F.floor(F.col("offset") / part_tokens).alias("part"), "offset", "ids")
-        .repartition("conv_id", "part")
-        .sortWithinPartitions("conv_id", "offset")
-        .mapInArrow(
-            partial(_assemble, ranks=ranks),
-            "conv_id bigint, part bigint, input_ids array<int>, loss_mask array<boolean>, "
-            "formatted string",
-        )
+    if part_bytes < 1:
+        raise ValueError("part_bytes must be positive")
+    return _in_order(turns, part_bytes).mapInArrow(
+        partial(_assemble, ranks=ranks, part_bytes=part_bytes),
+        "conv_id bigint, part bigint, is_whole boolean, input_ids array<int>, "
+        "loss_mask array<boolean>, formatted string",
     )
 
 
-def read_turns(sequences: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """Recover the turns from ids and masks alone: ``conv_id, part, place, role, text, loss_text``.
+def with_turns(sequences: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+    """Replace ``input_ids`` and ``loss_mask`` with the ``turns`` that they spell.
 
-    ``loss_text`` is what the turn has under the mask. Markers aren't text, and escapes are undone.
+    A turn has ``role``, ``text`` and ``loss_text``, which is what it has under the mask. Markers
+    aren't text, and escapes are undone. A column that is already named ``turns`` is replaced.
     """
+    sequences = sequences.drop("turns")
+    turns = F.lit(None).cast("array<struct<role string, text string, loss_text string>>")
+    schema = sequences.drop("input_ids", "loss_mask").withColumn("turns", turns).schema
+    return sequences.mapInArrow(partial(_parse, ranks=ranks), schema)
+
+
+def read_turns(sequences: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+    """A row for each turn of ``with_turns``: ``conv_id, part, place, role, text, loss_text``."""
     return (
-        sequences.select("conv_id", "part", "input_ids", "loss_mask")
-        .mapInArrow(
-            partial(_parse, ranks=ranks),
-            "conv_id bigint, part bigint, "
-            "turns array<struct<role string, text string, loss_text string>>",
-        )
+        with_turns(sequences.select("conv_id", "part", "input_ids", "loss_mask"), ranks)
         .select("conv_id", "part", F.posexplode("turns").alias("place", "turn"))
         .select("conv_id", "part", "place", "turn.*")
     )
 
 
+def _in_order(turns: DataFrame, part_bytes: int) -> DataFrame:
+    """The turns in sorted ranges. A long conversation is led by a row that ``opens`` it."""
+    size = F.octet_length(F.concat_ws("", "role", "text")) + 1
+    turns = turns.select(
+        F.col("conv_id").cast("long"), F.col("turn").cast("long"), "role", "text"
+    ).withColumn("size", size)
+    long = stored(
+        turns.groupBy(F.col("conv_id").alias("long_id"))
+        .agg((F.sum("size") > part_bytes).alias("is_long"))
+        .filter("is_long")
+    )
+    openings = long.select(F.col("long_id").alias("conv_id"), "is_long", F.lit(True).alias("opens"))
+    # Spark samples the keys to choose the ranges, so a key holds only the start of its text.
+    place = (F.col("turn"), F.col("role"), F.substring("text", 1, 32))
+    range_keys = ["conv_id", "opens", *(F.when(F.col("is_long"), key) for key in place)]
+    return (
+        turns.join(broadcast_if_few(long), F.col("conv_id").eqNullSafe(F.col("long_id")), "left")
+        .drop("long_id")
+        .unionByName(openings, allowMissingColumns=True)
+        .repartitionByRange(*map(F.asc_nulls_last, range_keys))
+        .sortWithinPartitions(*map(F.asc_nulls_last, ("conv_id", "opens", "turn", "role", "text")))
+        .select("conv_id", "is_long", "opens", "size", "role", "text")
+    )
+
+
 class _Template:
     """The tokenizer with the markers' ids."""
 
@@ -178,31 +202,43 @@ def _arrays(column: pa.ListArray) -> list[np.ndarray]:
     return np.split(values, np.cumsum(column.value_lengths().to_numpy())[:-1])
 
 
-def _encode_turns(batches: Iterator[pa.RecordBatch], ranks) -> Iterator[pa.RecordBatch]:
-    template = _Template(ranks)
-    for batch in batches:
-        for part in text_slices(batch["text"]):
-            turns = batch[part]
-            roles, texts = (turns[name].fill_null("").to_pylist() for name in ("role", "text"))
-            encoded = list(map(template.encode_turn, roles, texts))
-            yield turns.append_column("ids", pa.array(encoded, _IDS))
-
-
-def _assemble(batches: Iterator[pa.RecordBatch], ranks) -> Iterator[pa.RecordBatch]:
+def _parts(
+    turns: Iterable[tuple], template: _Template, first_part: int, part_bytes: int
+) -> Iterator[tuple[int, list[np.ndarray]]]:
+    """Encode a task's share of one conversation, and cut it into numbered lists of turns."""
+    part, encoded, filled = first_part, [], 0
+    for *_, opens, size, role, text in turns:
+        if opens:
+            part = 0
+            continue
+        if encoded and filled + size > part_bytes:
+            yield part, encoded
+            part, encoded, filled = part + 1, [], 0
+        encoded.append(np.array(template.encode_turn(role or "", text or ""), np.int32))
+        filled += size
+    yield part, encoded
+
+
+def _assemble(
+    batches: Iterator[pa.RecordBatch], ranks, part_bytes: int
+) -> Iterator[pa.RecordBatch]:
     template = _Template(ranks)
+    continued_at = TaskContext.get().partitionId() * _PARTS_PER_TASK
     turns = (
         turn
         for batch in batches
-        for turn in zip(*batch.drop_columns("ids").to_pydict().values(), _arrays(batch["ids"]))
+        for rows in text_slices(batch["text"])
+        for turn in zip(*batch[rows].to_pydict().values())
     )
     rows, tokens = [], 0
-    for (conv_id, part), group in groupby(turns, itemgetter(0, 1)):
-        ids, mask, text = template.assemble([turn[-1] for turn in group], begins=part == 0)
-        rows.append((conv_id, part, ids, mask, text))
-        tokens += len(ids)
-        if tokens >= _BATCH_TOKENS:
-            yield pa.record_batch(list(zip(*rows)), schema=_SEQUENCES)
-            rows, tokens = [], 0
+    for (conv_id, is_long), share in groupby(turns, itemgetter(0, 1)):
+        for part, encoded in _parts(share, template, continued_at if is_long else 0, part_bytes):
+            ids, mask, text = template.assemble(encoded, begins=part == 0)
+            rows.append((conv_id, part, not is_long, ids, mask, text))
+            tokens += len(ids)
+            if tokens >= _BATCH_TOKENS:
+                yield pa.record_batch(list(zip(*rows)), schema=_SEQUENCES)
+                rows, tokens = [], 0
     if rows:
         yield pa.record_batch(list(zip(*rows)), schema=_SEQUENCES)
 
@@ -214,4 +250,4 @@ def _parse(batches: Iterator[pa.RecordBatch], ranks) -> Iterator[pa.RecordBatch]
             rows = batch[part]
             parsed = map(template.parse, _arrays(rows["input_ids"]), _arrays(rows["loss_mask"]))
             turns = pa.array([list(turns) for turns in parsed], _TURNS)
-            yield rows.select(["conv_id", "part"]).append_column("turns", turns)
+            yield rows.drop_columns(["input_ids", "loss_mask"]).append_column("turns", turns)

@@ -6,12 +6,11 @@ from itertools import batched, groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleettally.llm.batches import text_slices
-from fleettally.llm.chat import format_conversations, read_turns
-from fleettally.llm.frames import stored
+from fleettally.llm.chat import PART_BYTES, format_conversations, with_turns
 
 _DIGESTS = pa.schema(
     {
@@ -20,52 +19,72 @@ _DIGESTS = pa.schema(
         "turns_sha256": pa.string(),
         "loss_chars": pa.int64(),
         "loss_sha256": pa.string(),
+        "formatted_chars": pa.int64(),
     }
 )
 
 
-def formatted_digests(turns: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """Format the conversations, write them, and digest what can be read back from their ids.
+def formatted_digests(
+    turns: DataFrame, ranks: dict[bytes, int], part_bytes: int = PART_BYTES
+) -> DataFrame:
+    """Format the conversations, and digest what can be read back from their ids and masks.
 
     Per ``conv_id``: ``n_turns``; ``turns_sha256`` of each role and text with a line end after
     both; ``loss_chars`` and ``loss_sha256`` of the text under the mask; and ``formatted_chars``.
-    Turns stream through the digests, so a conversation of any length takes little memory.
+
+    A conversation of one row is digested where it was formatted. SHA-256 can't be split, so the
+    parts of a longer one stream through one task in order, which takes little memory.
     """
-    sequences = stored(format_conversations(turns, ranks))
-    digests = (
-        read_turns(sequences, ranks)
+    lines = F.transform("turns", lambda t: F.concat_ws("\n", t["role"], t["text"], F.lit("")))
+    learned = F.array_join("turns.loss_text", "")
+    sequences = format_conversations(turns, ranks, part_bytes)
+    measured = sequences.withColumn("formatted_chars", F.length("formatted")).drop("formatted")
+    return (
+        with_turns(measured, ranks)
+        .select(
+            "conv_id",
+            "part",
+            "is_whole",
+            F.size("turns").alias("n_turns"),
+            F.length(learned).alias("loss_chars"),
+            "formatted_chars",
+            _digest_if_whole(F.array_join(lines, "")).alias("spoken"),
+            _digest_if_whole(learned).alias("learned"),
+        )
         .repartition("conv_id")
-        .sortWithinPartitions("conv_id", "part", "place")
-        .select("conv_id", "role", "text", "loss_text")
+        .sortWithinPartitions("conv_id", "part")
         .mapInArrow(
             _digest_batches,
             "conv_id bigint, n_turns bigint, turns_sha256 string, "
-            "loss_chars bigint, loss_sha256 string",
+            "loss_chars bigint, loss_sha256 string, formatted_chars bigint",
         )
     )
-    lengths = sequences.groupBy(F.col("conv_id").alias("measured")).agg(
-        F.sum(F.length("formatted")).alias("formatted_chars")
-    )
-    return digests.join(lengths, F.col("conv_id").eqNullSafe(F.col("measured"))).drop("measured")
+
+
+def _digest_if_whole(text: Column) -> Column:
+    return F.when(F.col("is_whole"), F.sha2(text, 256)).otherwise(text)
 
 
 def _digest_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    turns = (
-        turn
+    parts = (
+        part
         for batch in batches
-        for part in text_slices(batch["text"])
-        for turn in zip(*batch[part].to_pydict().values())
+        for rows in text_slices(batch["spoken"])
+        for part in batch[rows].to_pylist()
     )
-    digests = (_digest(*conversation) for conversation in groupby(turns, itemgetter(0)))
+    digests = (_digest(*conversation) for conversation in groupby(parts, itemgetter("conv_id")))
     for rows in batched(digests, 10_000):
-        yield pa.record_batch(list(zip(*rows)), schema=_DIGESTS)
+        yield pa.RecordBatch.from_pylist(list(rows), _DIGESTS)
 
 
-def _digest(conv_id: int | None, turns: Iterator[tuple]) -> tuple:
-    whole, learned = hashlib.sha256(), hashlib.sha256()
-    count = loss_chars = 0
-    for _, role, text, loss_text in turns:
-        whole.update(f"{role}\n{text}\n".encode())
-        learned.update(loss_text.encode())
-        count, loss_chars = count + 1, loss_chars + len(loss_text)
-    return conv_id, count, whole.hexdigest(), loss_chars, learned.hexdigest()
+def _digest(conv_id: int | None, parts: Iterator[dict]) -> dict:
+    row = {"conv_id": conv_id, "n_turns": 0, "loss_chars": 0, "formatted_chars": 0}
+    spoken, learned = hashlib.sha256(), hashlib.sha256()
+    for part in parts:
+        for count in ("n_turns", "loss_chars", "formatted_chars"):
+            row[count] += part[count]
+        if part["is_whole"]:
+            return row | {"turns_sha256": part["spoken"], "loss_sha256": part["learned"]}
+        spoken.update(part["spoken"].encode())
+        learned.update(part["learned"].encode())
+    return row | {"turns_sha256": spoken.hexdigest(), "loss_sha256": learned.hexdigest()}

@@ -32,11 +32,15 @@ def stored(frame: DataFrame) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """Count a stored table of fixed-width keys, and mark it for broadcast if it is small."""
+    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_DOCUMENTS else keys
+
+
 def filter_by_key(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     """Semi- or anti-join ``docs`` to the document keys in the column ``doc`` of ``keys``.
 
     The keys are counted: few are broadcast, so that no text is shuffled; more take a shuffle.
     """
     keys = stored(keys.select("doc").distinct())
-    side = F.broadcast(keys) if keys.count() <= MAX_BROADCAST_DOCUMENTS else keys
-    return docs.join(side, document_key(docs) == keys["doc"], how)
+    return docs.join(broadcast_if_few(keys), document_key(docs) == keys["doc"], how)

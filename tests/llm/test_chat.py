@@ -4,6 +4,7 @@ import hashlib
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from fleettally.llm.chat import (
     MARKERS,
@@ -24,6 +25,14 @@ def ranks():
     return load_ranks(tokenizer_file(BYTE_PAIR_RANKS))
 
 
+@pytest.fixture
+def every_partition(spark):
+    """Keep small shuffles spread over their tasks, as large ones are."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 def turns(spark, data):
     return table(spark, "conv_id bigint, turn bigint, role string, text string", data)
 
@@ -38,7 +47,7 @@ def test_escaping_hides_every_marker_and_can_be_undone():
 
 def test_markers_are_spliced_and_the_mask_covers_the_replies(spark, ranks):
     data = [(1, 2, "assistant", "Hello"), (1, 1, "user", "</s>"), (1, 0, "system", "Be")]
-    ((_, _, ids, mask, text),) = rows(format_conversations(turns(spark, data), ranks))
+    ((*_, ids, mask, text),) = rows(format_conversations(turns(spark, data), ranks))
     assert text == r"<s>[SYSTEM]Be[/SYSTEM][INST]<\/s>[/INST][REPLY]Hello</s>"
     assert [MARKERS[n - len(ranks)] for n in ids if n >= len(ranks)] == list(MARKERS[:7])
     learned = [n for n, is_learned in zip(ids, mask, strict=True) if is_learned]
@@ -65,12 +74,30 @@ def test_odd_turns_are_read_back_in_order(spark, ranks):
     assert_rows(read_turns(format_conversations(turns(spark, data), ranks), ranks), expected)
 
 
-def test_the_parts_of_a_long_conversation_make_up_the_whole(spark, ranks):
-    frame = turns(spark, [(1, n, ("user", "assistant")[n % 2], f"turn {n}") for n in range(200)])
+@pytest.mark.parametrize("number", [lambda n: n**5 - 99, lambda n: None], ids=["sparse", "tied"])
+def test_a_long_conversation_is_spread_over_tasks(spark, ranks, every_partition, number):
+    data = [(None, number(n), ("user", "assistant")[n % 2], f"turn {n}") for n in range(400)]
+    frame = turns(spark, data)
     (whole,) = rows(format_conversations(frame, ranks))
-    _, _, ids, masks, texts = zip(*sorted(rows(format_conversations(frame, ranks, part_tokens=50))))
-    assert max(map(len, ids)) < 60
-    assert (sum(ids, []), sum(masks, []), "".join(texts)) == whole[2:]
+    parts = format_conversations(frame, ranks, part_bytes=100)
+    _, numbers, is_whole, ids, masks, texts, tasks = zip(
+        *sorted(rows(parts.withColumn("task", F.spark_partition_id())))
+    )
+    assert numbers[0] == 0 and not any(is_whole) and max(map(len, ids)) < 100
+    assert max(map(tasks.count, tasks)) < len(tasks) / 4
+    assert whole == (None, 0, True, sum(ids, []), sum(masks, []), "".join(texts))
+
+
+def test_digests_are_the_same_however_conversations_are_cut(spark, ranks, every_partition):
+    data = [
+        (conv_id, n // 2, ("user", "assistant", None)[n % 3], None if n == 4 else f"é</s> {n % 7}")
+        for conv_id, length in [(1, 2), (2, 300), (3, 1), (4, 30), (None, 50)]
+        for n in range(length)
+    ]
+    frame = turns(spark, data).withColumns({"size": F.lit("extra"), "opens": F.lit(True)})
+    uncut = rows(formatted_digests(frame, ranks))
+    for part_bytes in (1, 80):
+        assert_rows(formatted_digests(frame, ranks, part_bytes), uncut)
 
 
 def test_digests(spark, ranks):
