@@ -12,9 +12,12 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleettally.operators.joins import join_summary
+from fleettally.operators.joins import join_summary, spread_by
 from fleettally.session import materialize
 
+# One row is extended by at most this many items, so that many tasks share a long tail.
+_STRIDE = 64
+
 
 def frequent_itemsets(members: DataFrame, min_baskets: int) -> DataFrame:
     """Every sorted array of two or more ``items`` in ``min_baskets`` or more ``baskets``.
@@ -51,12 +54,26 @@ def frequent_itemsets(members: DataFrame, min_baskets: int) -> DataFrame:
     )
 
 
-def _advance(tails: DataFrame) -> DataFrame:
-    """Extend each set by each item of its tail, keeping the items after it as the new tail."""
-    rest = F.slice("tail", F.col("position") + 2, F.size("tail"))
+def extended_sets(tails: DataFrame) -> DataFrame:
+    """Extend ``items`` by each item of its ``tail`` but the last, with the rest as the new tail."""
+    starts = F.sequence(F.lit(1), F.size("tail") - 1, F.lit(_STRIDE))
+    strides = (
+        tails.filter(F.size("tail") > 1)
+        .withColumn("start", F.explode(starts))
+        .select("items", F.slice("tail", "start", F.size("tail")).alias("tail"), "baskets")
+    )
     return (
-        tails.select("*", F.posexplode_outer("tail").alias("position", "item"))
+        spread_by(strides, ["items", "tail"])
+        .select("*", F.posexplode(F.slice("tail", 1, _STRIDE)).alias("position", "item"))
         .filter(F.col("position") + 1 < F.size("tail"))
-        .groupBy(F.array_append("items", F.col("item")).alias("items"), rest.alias("tail"))
-        .agg(F.sum("baskets").alias("baskets"))
+        .select(
+            F.array_append("items", F.col("item")).alias("items"),
+            F.slice("tail", F.col("position") + 2, F.size("tail")).alias("tail"),
+            "baskets",
+        )
     )
+
+
+def _advance(tails: DataFrame) -> DataFrame:
+    """Merge the ``extended_sets`` that have the same tail."""
+    return extended_sets(tails).groupBy("items", "tail").agg(F.sum("baskets").alias("baskets"))

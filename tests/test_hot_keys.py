@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleettally.models import recommendations
+from fleettally.operators.itemsets import extended_sets
 from fleettally.operators.joins import join_summary
 from fleettally.plans.holdings import cluster_holdings, customer_holdings
 from fleettally.plans.presence import weekly_external
@@ -87,6 +88,14 @@ def test_a_clusters_customers_meet_its_packages_once_and_in_many_tasks(spark):
     assert sum(pairs) == 2000 * 2000 and max(pairs) < sum(pairs) / 4
 
 
+def test_the_tails_of_one_huge_basket_are_made_in_many_tasks(spark):
+    schema = "items array<int>, tail array<int>, baskets bigint"
+    extended = extended_sets(spark.createDataFrame([([], list(range(3000)), 1)], schema))
+    tasks = extended.groupBy(F.spark_partition_id()).agg(F.sum(F.size("tail")))
+    elements = [count for _, count in rows(tasks)]
+    assert sum(elements) == 3000 * 2999 // 2 and max(elements) < sum(elements) / 3
+
+
 def test_recommendation_rules_grow_with_the_known_pairs(spark, monkeypatch):
     learn, learned = recommendations.landmark_rules, []
 
