@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleettally.functions.packages import package_version
+from fleettally.operators.tallies import Tally, add_up
 from fleettally.plans.gauges import RESOURCES, utilization, valid_value
 from fleettally.plans.holdings import cluster_holdings, customer_holdings
 from fleettally.plans.presence import CLUSTER_HOUR
@@ -97,16 +98,22 @@ def customer_counts(holdings: DataFrame, period: str = "week_end") -> DataFrame:
     ``holdings`` are materialized ``served_holdings``. An absent domain counts as one customer,
     except in ``server_customers``. That figure also ignores retirement.
     """
+    return add_up(period, customer_tally(holdings, period))
+
+
+def customer_tally(holdings: DataFrame, period: str) -> Tally:
+    """The ``customer_counts``, from one row per customer."""
     domains = (
         customer_holdings(holdings, period, carry=["adopted"])
         .groupBy(period, "email_domain")
         .agg(F.bool_or("adopted").alias("adopted"), F.count_distinct("package").alias("packages"))
     )
-    return domains.groupBy(period).agg(
-        F.count("*").alias("total_customers"),
+    counts = [
+        F.count("packages").alias("total_customers"),
         F.count_if(F.col("adopted") & F.col("email_domain").isNotNull()).alias("server_customers"),
         F.sum("packages").alias("unique_operators"),
-    )
+    ]
+    return Tally(domains, counts)
 
 
 def customer_packages(external: DataFrame, period: str = "week_end") -> DataFrame:
@@ -182,15 +189,14 @@ def cohort_figures(
     unweighted mean over clusters, so a cluster seen once weighs as much as one seen all week.
     """
     clusters = _with_valid_measures(hours).groupBy("cluster_id", period)
-    return fleet_figures(clusters.agg(*_cluster_figures(time_mean)), period)
+    return add_up(period, fleet_tally(clusters.agg(*_cluster_figures(time_mean)), period))
 
 
-def fleet_figures(clusters: DataFrame, period: str) -> DataFrame:
+def fleet_tally(clusters: DataFrame, period: str) -> Tally:
     """The cohort sizes and resource figures, from one row of cohorts and means per cluster."""
-    return clusters.groupBy(period).agg(
-        *[F.count_if(cohort).alias(f"{cohort}_clusters") for cohort in COHORTS],
-        *[F.avg(figure).alias(figure) for figure in RESOURCE_FIGURES],
-    )
+    sizes = [F.count_if(cohort).alias(f"{cohort}_clusters") for cohort in COHORTS]
+    means = [F.avg(figure).alias(figure) for figure in RESOURCE_FIGURES]
+    return Tally(clusters.select(period, *COHORTS, *RESOURCE_FIGURES), [*sizes, *means])
 
 
 def halving_bias(hours: DataFrame, period: str = "week_end") -> DataFrame:
@@ -273,19 +279,24 @@ def version_distribution(versions: DataFrame, period: str = "week_end") -> DataF
 
 def latest_version_share(versions: DataFrame, period: str = "week_end") -> DataFrame:
     """The percentage of installs that are at their package's latest version."""
+    return add_up(period, latest_version_tally(versions, period))
+
+
+def latest_version_tally(versions: DataFrame, period: str) -> Tally:
+    """The ``latest_version_share``, from one row per package."""
     latest = F.sum(F.when(F.col("is_latest"), F.col("cluster_count")).otherwise(0))
-    return (
+    packages = (
         version_distribution(versions, period)
         .groupBy(period, "package")
         .agg(F.sum("cluster_count").alias("installs"), latest.alias("latest"))
-        .groupBy(period)
-        .agg(
-            F.sum("installs").alias("install_count"),
-            F.count("*").alias("package_count"),
-            F.sum("latest").alias("latest_count"),
-            (100 * F.sum("latest") / F.sum("installs")).alias("latest_version"),
-        )
     )
+    totals = [
+        F.sum("installs").alias("install_count"),
+        F.count("installs").alias("package_count"),
+        F.sum("latest").alias("latest_count"),
+        (100 * F.sum("latest") / F.sum("installs")).alias("latest_version"),
+    ]
+    return Tally(packages, totals)
 
 
 def packages_per_cluster(
@@ -294,16 +305,17 @@ def packages_per_cluster(
     buckets: Mapping[str, tuple[float, float]] = SIZE_BUCKETS,
 ) -> DataFrame:
     """The mean number of packages on clusters that have any, and the clusters in each bucket."""
+    return add_up(period, cluster_size_tally(versions, period, buckets))
+
+
+def cluster_size_tally(
+    versions: DataFrame, period: str, buckets: Mapping[str, tuple[float, float]] = SIZE_BUCKETS
+) -> Tally:
+    """The ``packages_per_cluster``, from one row per cluster."""
     packages = F.col("count")
-    return (
-        versions.groupBy("cluster_id", period)
-        .count()
-        .groupBy(period)
-        .agg(
-            F.avg(packages).alias("avg_cluster"),
-            *[F.count_if(packages.between(*ends)).alias(name) for name, ends in buckets.items()],
-        )
-    )
+    sizes = [F.count_if(packages.between(*ends)).alias(name) for name, ends in buckets.items()]
+    clusters = versions.groupBy("cluster_id", period).count()
+    return Tally(clusters, [F.avg(packages).alias("avg_cluster"), *sizes])
 
 
 def _version_header() -> Column:

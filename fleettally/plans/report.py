@@ -1,7 +1,5 @@
 """The adoption report: a date and 25 figures for each reporting period."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +18,7 @@ from fleettally.functions.periods import (
 from fleettally.operators.joins import MAX_BROADCAST_KEYS
 from fleettally.operators.pushdown import in_hours_of
 from fleettally.operators.readings import to_readings
+from fleettally.operators.tallies import Tally, add_up
 from fleettally.plans import figures
 from fleettally.plans.facts import facts_and_activity, hourly_facts
 from fleettally.plans.figures import RESOURCE_FIGURES, SIZE_BUCKETS, TimeMean
@@ -164,20 +163,14 @@ def reports_of_clusters(summaries: DataFrame, periods: DataFrame | None = None)
     is_package = F.col("package").isNotNull()
     versions = summaries.filter(is_package).withColumnRenamed("greatest_version", "version")
     clusters = summaries.filter(~is_package & F.col("email_domain").isNull())
-    parts = [
-        *([] if periods is None else [periods]),
-        figures.customer_counts(summaries, PERIOD),
-        figures.fleet_figures(clusters, PERIOD),
-        figures.packages_per_cluster(versions, PERIOD),
-        figures.latest_version_share(versions, PERIOD),
-    ]
-    # Each figure is set in at most one part, so its maximum is simply its value.
-    merged = (
-        reduce(lambda rows, part: rows.unionByName(part, allowMissingColumns=True), parts)
-        .groupBy(PERIOD)
-        .agg(*[F.max(figure).alias(figure) for figure in FIGURES])
-        .fillna(0, COUNT_FIGURES)
-    )
+    merged = add_up(
+        PERIOD,
+        figures.customer_tally(summaries, PERIOD),
+        figures.fleet_tally(clusters, PERIOD),
+        figures.cluster_size_tally(versions, PERIOD),
+        figures.latest_version_tally(versions, PERIOD),
+        *([] if periods is None else [Tally(periods.select(PERIOD))]),
+    ).fillna(0, COUNT_FIGURES)
     report_date = format_report_date(utc_date(PERIOD))
     return merged.select(PERIOD, report_date.alias("report_date"), *FIGURES)
 

@@ -113,7 +113,7 @@ def test_the_time_between_distant_dates_is_skipped(spark, monkeypatch, spans, da
 def test_the_report_is_finished_from_few_reads_of_its_checkpoint(spark, sample_dir):
     plan = plan_of(catalog()["weekly_report"](spark, sample_dir))
     assert plan.count("Scan ExistingRDD") <= 5
-    assert len(re.findall(r"\bExchange ", plan)) <= 13
+    assert len(re.findall(r"\bExchange ", plan)) <= 8
 
 
 def test_series_are_fingerprinted_in_generated_code(spark, sample_dir):
