@@ -62,25 +62,25 @@ def decode_bodies(responses: DataFrame) -> DataFrame:
     A body without elements keeps one row with a null ``element_no``, in which ``defect`` says
     why, unless it is just an empty array.
     """
+    defect = F.when(F.col("body").isNull(), "no_body").when(F.col("elements").isNull(), "malformed")
+    return _typed_rows(with_elements(responses).withColumn("defect", defect).drop("body"))
+
+
+def _typed_rows(parsed: DataFrame) -> DataFrame:
     seconds = parse_decimal(F.get("element.value", 0))
     millis = F.round(F.when(seconds.between(*_READABLE_SECONDS), seconds) * 1000).cast("long")
-    defect = F.when(F.col("body").isNull(), "no_body").when(F.col("elements").isNull(), "malformed")
-    kept = [*responses.drop("body").columns, "defect"]
-    return (
-        with_elements(responses)
-        .withColumn("defect", defect)
-        .select(*kept, F.posexplode_outer("elements").alias("position", "element"))
-        .select(
-            *kept,
-            (F.col("position") + 1).alias("element_no"),
-            blank_to_null(F.col("element.metric._id")).alias("cluster_id"),
-            *[
-                blank_to_null(F.col(f"element.metric.{key}")).alias(key)
-                for key in ("email_domain", "name", "version")
-            ],
-            F.timestamp_millis(millis).alias("eval_ts"),
-            parse_sample_value(F.get("element.value", 1)).alias("value"),
-        )
+    kept = parsed.drop("elements").columns
+    elements = parsed.select(*kept, F.posexplode_outer("elements").alias("position", "element"))
+    return elements.select(
+        *kept,
+        (F.col("position") + 1).alias("element_no"),
+        blank_to_null(F.col("element.metric._id")).alias("cluster_id"),
+        *[
+            blank_to_null(F.col(f"element.metric.{key}")).alias(key)
+            for key in ("email_domain", "name", "version")
+        ],
+        F.timestamp_millis(millis).alias("eval_ts"),
+        parse_sample_value(F.get("element.value", 1)).alias("value"),
     )
 
 
@@ -134,6 +134,7 @@ def picked_measures(responses: DataFrame, slots: DataFrame) -> DataFrame:
     """The hourly measures of every run: the series of the replies that ``slots`` picked.
 
     Hours without a usable range reply are thus filled from their snapshot, as ``source`` shows.
+    Only well-formed replies are ever picked, so their form isn't checked a second time.
     """
     picked = (
         responses.join(slots.select("response_id").dropna(), "response_id", "left_semi")
@@ -144,11 +145,11 @@ def picked_measures(responses: DataFrame, slots: DataFrame) -> DataFrame:
             "shard_id",
             "measure",
             F.col("query_kind").alias("source"),
-            "body",
+            F.from_json("body", BODY_SCHEMA, _STRICT_JSON).alias("elements"),
         )
     )
-    series = decode_bodies(picked).filter(F.col("cluster_id").isNotNull())
-    return series.drop("defect", "element_no", "eval_ts")
+    series = _typed_rows(picked).filter(F.col("cluster_id").isNotNull())
+    return series.drop("element_no", "eval_ts")
 
 
 def reports_from_responses(

@@ -18,6 +18,8 @@ _SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Samples compress to a few bytes each, so even a small file is worth splitting.
     "spark.sql.files.openCostInBytes": "256k",
+    # The same goes for shuffles: a megabyte of hourly rows is too much work for one task of many.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Beyond this many sketches in one task, Spark falls back to sorting their input.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
     # A report has more stages than the default cache holds, and streams repeat them every batch.
