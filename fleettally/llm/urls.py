@@ -3,6 +3,7 @@
 Everything here runs in the JVM.
 """
 
+import math
 import string
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -70,11 +71,12 @@ def mine_rules(
 
     ``labelled`` has ``url`` and the boolean ``unwanted``; rows with a null in either are ignored.
     A URL counts once, as unwanted if most of its rows say so. A rule needs ``min_urls`` unwanted
-    URLs, and ``min_support`` of all baskets. Without labels there are no rules.
+    URLs, and ``min_support`` of all URLs. Without labels there are no rules.
 
     FP-growth lists every subset of a frequent basket, so a URL with more than ``basket_width``
-    frequent tokens fills several baskets, commonest tokens first. Each token is still counted,
-    and there can't be more than ``2 ** basket_width / min_support`` rules.
+    frequent tokens fills several baskets, commonest tokens first, and proposes no combination
+    across them. What FP-growth proposes is then counted over whole URLs, so the confidence and
+    support of every rule are exact.
     """
     urls = stored(
         labelled.select("url", "unwanted")
@@ -87,33 +89,36 @@ def mine_rules(
             url_tokens(F.col("url")).alias("tokens"),
         )
     )
+    total = urls.count()
+    needed = max(1, min_urls, math.ceil(min_support * total))
     uses = urls.select("url_no", "unwanted", F.explode("tokens").alias("token"))
     frequent = stored(
         uses.groupBy("token")
         .agg(F.count("*").alias("urls"), F.count_if("unwanted").alias("unwanted_urls"))
-        .filter(F.col("unwanted_urls") >= max(min_urls, min_support * urls.count()))
+        .filter(F.col("unwanted_urls") >= needed)
     )
     baskets = stored(_baskets(uses.join(frequent, "token"), basket_width))
     count = baskets.count()
-    if count < max(1, min_urls):
+    if count < needed:
         return empty_frame(labelled.sparkSession, MINED_RULES)
 
-    # URLs without a frequent token fill no basket, but count towards the support.
-    total = max(count, urls.count())
-    needed = max(min_urls - 0.5, min_support * total)
-    miner = FPGrowth(minSupport=min(1.0, needed / count), minConfidence=min_confidence)
+    # FP-growth rounds its share up to a count; half a basket less keeps that from overshooting.
+    miner = FPGrowth(minSupport=(needed - 0.5) / count, minConfidence=min_confidence)
     rules = miner.fit(baskets).associationRules.filter(F.col("consequent")[0] == _UNWANTED)
-    return stored(
-        rules.select(
-            F.sort_array("antecedent").alias("tokens"),
-            "confidence",
-            (F.col("support") * count / total).alias("support"),
-            F.explode("antecedent").alias("token"),
-        )
+    proposed = stored(
+        rules.select(F.sort_array("antecedent").alias("tokens"))
+        .withColumn("token", F.explode("tokens"))
         .join(frequent, "token")
-        .groupBy("tokens", "confidence", "support")
+        .groupBy("tokens")
         .agg(F.min(F.struct("urls", "token"))["token"].alias("rarest"))
-        .select("tokens", "rarest", "confidence", "support")
+    )
+    hits = F.count_if("unwanted")
+    return stored(
+        _satisfied(urls.select("unwanted", F.col("tokens").alias("held")), proposed)
+        .groupBy("tokens", "rarest")
+        .agg(hits.alias("hits"), (hits / F.count("*")).alias("confidence"))
+        .filter((F.col("hits") >= needed) & (F.col("confidence") >= min_confidence))
+        .select("tokens", "rarest", "confidence", (F.col("hits") / total).alias("support"))
     )
 
 
@@ -123,16 +128,10 @@ def match_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     The rules form an inverted index in which each is filed under its rarest token only, so a
     token that half of the web shares brings up few rules.
     """
-    postings = (
-        urls.select("url")
-        .distinct()
-        .withColumn("held", url_tokens(F.col("url")))
-        .withColumn("rarest", F.explode("held"))
-    )
+    tokenized = urls.select("url").distinct().withColumn("held", url_tokens(F.col("url")))
     merit = F.struct((-F.col("confidence")).alias("doubt"), F.size("tokens"), "tokens")
     return (
-        postings.join(rules, "rarest")
-        .filter(F.size(F.array_except("tokens", "held")) == 0)
+        _satisfied(tokenized, rules)
         .groupBy("url")
         .agg(F.min(merit).alias("best"))
         .select("url", "best.tokens", (-F.col("best.doubt")).alias("confidence"))
@@ -168,6 +167,15 @@ def judge_urls(pages: DataFrame, listed: Sequence[ListedRule], mined: DataFrame)
     )
 
 
+def _satisfied(urls: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each row of ``urls`` with each rule whose tokens are all among those ``held``."""
+    return (
+        urls.withColumn("rarest", F.explode("held"))
+        .join(rules, "rarest")
+        .filter(F.size(F.array_except("tokens", "held")) == 0)
+    )
+
+
 def _part(url: Column, pattern: str, group: int) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), pattern, group)
 

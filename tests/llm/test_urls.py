@@ -72,6 +72,17 @@ def test_urls_with_many_frequent_tokens_yield_few_rules(spark):
     assert rules.filter(F.size("tokens") == 1).count() == 66
 
 
+def test_long_urls_count_for_and_against_a_combination(spark):
+    """In the long URLs, the tokens between them put ``win`` and ``prize`` in different baskets."""
+    short = [(f"x://win/prize/{n}", True) for n in range(20)]
+    long = [(f"x://win/a/b/c/prize/{n}", n < 10) for n in range(50)]
+    others = [(f"x://win/a/b/c/{n}", False) for n in range(30)]
+    data, pair = labelled(spark, short + long + others), ["host:win", "path:prize"]
+    assert mine_rules(data, basket_width=2).isEmpty()
+    rules = mine_rules(data, min_confidence=0.4, basket_width=2)
+    assert_rows(rules.filter(F.col("tokens") == F.lit(pair)), [(pair, "path:prize", 30 / 70, 0.3)])
+
+
 def test_the_query_matches_its_sql_and_stays_in_the_jvm(spark, sample_dir):
     judged = url_verdicts(spark, sample_dir)
     assert "Python" not in plan_of(judged)
