@@ -24,6 +24,7 @@ from fleettally.llm.frames import stored
 from fleettally.llm.pieces import Lattice, Vocabulary
 
 _MAX_COMMON_WORD_BYTES = 64
+_BANDS_PER_DOUBLING = 8
 _TEXT_SLICE_BYTES = 4 << 20
 _LATTICE_BYTES = 1 << 18
 # No word is empty, so this can stand for the end of a document among the counts.
@@ -59,12 +60,9 @@ def score_documents(
     marginal = map_texts(
         lambda words: pa.array(word_log_probs(words, vocabulary)), "double", F.col("word")
     )
-    common = stored(
-        counts.filter(F.octet_length("word").between(1, _MAX_COMMON_WORD_BYTES))
-        .orderBy(F.desc("count"), "word")
-        .limit(common_words)
-    )
-    common = common.withColumn("log_prob", marginal).toArrow().combine_chunks()
+    short = counts.filter(F.octet_length("word").between(1, _MAX_COMMON_WORD_BYTES))
+    common = commonest(short, common_words).withColumn("log_prob", marginal)
+    common = common.toArrow().combine_chunks()
 
     scored = stored(
         docs.mapInArrow(
@@ -97,6 +95,20 @@ def score_documents(
     )
 
 
+def commonest(counts: DataFrame, limit: int) -> DataFrame:
+    """At most ``limit`` rows with the greatest positive ``count``, in whole bands of like counts.
+
+    The cut comes from a histogram of at most 505 bands. A sort with a limit would instead bring
+    ``limit`` rows from every partition into one task.
+    """
+    band = F.floor(F.log2("count") * _BANDS_PER_DOUBLING)
+    for level, size in sorted(counts.groupBy(band).agg(F.count("*")).collect(), reverse=True):
+        limit -= size
+        if limit < 0:
+            return counts.filter(band > level)
+    return counts
+
+
 def word_log_probs(words: pa.Array, vocabulary: Vocabulary) -> np.ndarray:
     """The natural log of each word's probability, summed over all its segmentations."""
     totals = np.zeros(len(words))

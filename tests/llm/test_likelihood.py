@@ -8,10 +8,10 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from fleettally.llm.likelihood import score_documents
+from fleettally.llm.likelihood import commonest, score_documents
 from fleettally.llm.pieces import load_vocabulary
 from fleettally.llm.queries import document_likelihoods
-from tests.compare import assert_rows, rows, sql_rows
+from tests.compare import assert_rows, plan_of, rows, sql_rows
 from tests.llm.corpus import TOY_PIECES, documents, segmentations
 
 
@@ -37,6 +37,14 @@ def test_the_score_sums_over_all_segmentations(spark, toy_model, common_words):
         assert score == pytest.approx(math.log10(total * math.exp(-6.1)), abs=1e-5)
 
 
+@pytest.mark.parametrize("limit, kept", [(0, 0), (1, 1), (2, 1), (3, 3), (4, 4), (9, 5)])
+def test_the_commonest_words_are_bounded_and_not_gathered_in_one_task(spark, limit, kept):
+    data = [("a", 2**62), ("b", 7), ("c", 7), ("d", 2), ("e", 1)]
+    found = commonest(spark.createDataFrame(data, "word string, count bigint"), limit)
+    assert_rows(found, data[:kept])
+    assert "TakeOrdered" not in plan_of(found) and "SinglePartition" not in plan_of(found)
+
+
 def test_odd_rows(spark, vocabulary):
     data = [(1, None), (2, "É é 😀"), (2, "É é 😀"), (None, "é")]
     data.append((3, "x" * 3000 + " y" * 600_000))
