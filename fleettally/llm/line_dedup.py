@@ -1,8 +1,10 @@
 """Deleting later copies of repeated runs of lines, found with a suffix array over line ids.
 
-A run of consecutive lines counts if it holds ``min_chars`` characters, its line ends included. So
-a long paragraph counts alone, while a closing brace or a greeting goes only as part of a longer
-repeated block. Lines are compared without the blanks around them. Everything runs in the JVM.
+A run of consecutive lines counts if it holds ``min_chars`` characters, its line ends included.
+Whatever their length, so do a line that ``min_docs`` documents share and a copy of a whole
+document. What stays are short, rare repeats, which may be chance, and layout: a line without a
+letter or digit, like a blank one or a closing brace, doesn't count for being common. Lines are
+compared without the blanks around them. Everything runs in the JVM.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,9 +16,12 @@ from fleettally.operators.joins import join_summary
 from fleettally.session import materialize
 
 MIN_RUN_CHARS = 100
+MIN_SHARING_DOCS = 5
 
 
-def repeated_runs(docs: DataFrame, min_chars: int = MIN_RUN_CHARS) -> DataFrame:
+def repeated_runs(
+    docs: DataFrame, min_chars: int = MIN_RUN_CHARS, min_docs: int = MIN_SHARING_DOCS
+) -> DataFrame:
     """The maximal ranges of lines that are later copies: ``doc`` and its ordered ``runs``.
 
     A line is a later copy if it lies in a run that counts and that also begins earlier, in a
@@ -25,28 +30,18 @@ def repeated_runs(docs: DataFrame, min_chars: int = MIN_RUN_CHARS) -> DataFrame:
     """
     if min_chars < 1:
         raise ValueError("min_chars must be positive")
-    symbols = materialize(_stretches(_repeated_lines(docs), min_chars))
-    deepest = symbols.agg(F.max("longest")).first()[0] or 1
-    suffixes, lcp = suffix_array(symbols, ["doc", "stretch"], deepest)
-
-    place = F.struct("doc", "position")
-    occurrences = suffixes.withColumn("depth", F.explode(F.sequence("shortest", "longest")))
-    by_rank = occurrences.groupBy("depth", "rank").agg(F.min(place).alias("first"))
-    members = materialize(lcp_intervals(by_rank, lcp))
-    originals = members.groupBy("depth", "interval").agg(F.min("first").alias("original"))
-    copies = occurrences.join(
-        join_summary(members, originals, ["depth", "interval"]), ["depth", "rank"]
-    ).filter(place > F.col("original"))
+    lines = stored(_stretches(_repeated_lines(docs), min_chars))
+    is_long = F.col("total") >= min_chars
     return _merged(
-        copies.select(
-            "doc",
-            F.col("position").alias("start"),
-            (F.col("position") + F.col("depth")).alias("end"),
-        )
+        _long_runs(lines.filter(is_long))
+        .union(_common_lines(lines, min_docs))
+        .union(_copied_documents(lines.filter(~is_long)))
     )
 
 
-def dedup_lines(docs: DataFrame, min_chars: int = MIN_RUN_CHARS) -> DataFrame:
+def dedup_lines(
+    docs: DataFrame, min_chars: int = MIN_RUN_CHARS, min_docs: int = MIN_SHARING_DOCS
+) -> DataFrame:
     """Each row's ``doc_id``, ``text`` without later copies, ``removed_lines`` and ``removed_runs``.
 
     Every distinct line survives where it first occurs, and kept lines are unchanged. A null text
@@ -54,28 +49,37 @@ def dedup_lines(docs: DataFrame, min_chars: int = MIN_RUN_CHARS) -> DataFrame:
     and those that share one are ordered by a hash of their text. Repeated rows are one document,
     and each gets its result.
     """
-    edited = _edit(docs.select("doc_id", "text"), min_chars)
+    edited = _edit(docs.select("doc_id", "text"), min_chars, min_docs)
     removed = F.aggregate("runs", F.lit(0), lambda total, run: total + run["end"] - run["start"])
     return edited.select(
         "row.doc_id", "text", removed.alias("removed_lines"), F.col("runs").alias("removed_runs")
     )
 
 
-def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_RUN_CHARS) -> DataFrame:
+def drop_repeated_lines(
+    docs: DataFrame, min_chars: int = MIN_RUN_CHARS, min_docs: int = MIN_SHARING_DOCS
+) -> DataFrame:
     """``docs`` with the texts of ``dedup_lines``, less the rows that it leaves blank."""
-    kept = _edit(docs, min_chars).filter((F.size("runs") == 0) | F.col("text").rlike(r"\S"))
+    edited = _edit(docs, min_chars, min_docs)
+    kept = edited.filter((F.size("runs") == 0) | F.col("text").rlike(r"\S"))
     return kept.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
 def _repeated_lines(docs: DataFrame) -> DataFrame:
-    """Every line that occurs twice or more: ``doc``, ``position``, ``chars`` and id ``symbol``."""
+    """Every line that occurs twice or more: ``doc``, ``position``, ``chars`` and id ``symbol``.
+
+    ``doc_lines`` is the length of its document, and ``has_words`` tells text from layout.
+    """
     line = F.btrim("line", F.lit(" \t\r"))
     lines = stored(
         docs.select(document_key(docs).alias("doc"), F.split("text", "\n").alias("lines"))
-        .select("doc", F.posexplode_outer("lines").alias("position", "line"))
+        .withColumn("doc_lines", F.size("lines"))
+        .select("doc", "doc_lines", F.posexplode_outer("lines").alias("position", "line"))
         .select(
             "doc",
+            "doc_lines",
             "position",
+            F.col("line").rlike(r"[\p{L}\p{N}]").alias("has_words"),
             (F.length(line) + 1).alias("chars"),
             F.unhex(F.md5(line)).alias("digest"),
         )
@@ -107,14 +111,64 @@ def _stretches(lines: DataFrame, min_chars: int) -> DataFrame:
         lines.withColumn("stretch", F.col("position") - number)
         .withColumn("through", F.sum("chars").over(stretch.orderBy("position")))
         .withColumn("total", F.sum("chars").over(stretch))
-        .filter(F.col("total") >= min_chars)
+        .withColumn("is_whole", F.count("*").over(stretch) == F.col("doc_lines"))
         .withColumn("before", F.col("through") - F.col("chars"))
         .withColumn("shortest", F.when(counts, lines_in_reach("before")))
         .withColumn("longest", F.when(counts, F.greatest("shortest", lines_in_reach("through"))))
-        .select("doc", "stretch", "position", "symbol", "shortest", "longest")
+        .drop("chars", "through", "before")
     )
 
 
+def _long_runs(lines: DataFrame) -> DataFrame:
+    """The ranges of the later copies of runs that count by their length."""
+    symbols = lines.select("doc", "stretch", "position", "symbol", "shortest", "longest")
+    deepest = symbols.agg(F.max("longest")).first()[0] or 1
+    suffixes, lcp = suffix_array(symbols, ["doc", "stretch"], deepest)
+
+    place = F.struct("doc", "position")
+    occurrences = suffixes.withColumn("depth", F.explode(F.sequence("shortest", "longest")))
+    by_rank = occurrences.groupBy("depth", "rank").agg(F.min(place).alias("first"))
+    members = materialize(lcp_intervals(by_rank, lcp))
+    originals = members.groupBy("depth", "interval").agg(F.min("first").alias("original"))
+    copies = occurrences.join(
+        join_summary(members, originals, ["depth", "interval"]), ["depth", "rank"]
+    ).filter(place > F.col("original"))
+    return _ranges(copies, F.col("depth"))
+
+
+def _common_lines(lines: DataFrame, min_docs: int) -> DataFrame:
+    """The ranges of the later copies of lines that ``min_docs`` documents share.
+
+    Each line of a common run is at least as common, so longer runs needn't be looked up.
+    """
+    worded, place = lines.filter("has_words"), F.struct("doc", "position")
+    originals = (
+        worded.groupBy("symbol")
+        .agg(F.count_distinct("doc").alias("docs"), F.min(place).alias("original"))
+        .filter(F.col("docs") >= min_docs)
+    )
+    copies = join_summary(worded, originals, ["symbol"]).filter(place > F.col("original"))
+    return _ranges(copies, F.lit(1))
+
+
+def _copied_documents(lines: DataFrame) -> DataFrame:
+    """The ranges of the documents that aren't blank and have just the lines of an earlier one."""
+    in_order = F.sort_array(F.collect_list(F.struct("position", "symbol")))["symbol"]
+    whole = (
+        lines.filter(F.col("is_whole") & (F.col("total") > F.col("doc_lines")))
+        .groupBy("doc")
+        .agg(in_order.alias("symbols"), F.min("position").alias("position"))
+    )
+    originals = whole.groupBy("symbols").agg(F.min("doc").alias("original"))
+    copies = join_summary(whole, originals, ["symbols"]).filter(F.col("doc") > F.col("original"))
+    return _ranges(copies, F.size("symbols"))
+
+
+def _ranges(copies: DataFrame, length: Column) -> DataFrame:
+    start = F.col("position")
+    return copies.select("doc", start.alias("start"), (start + length).alias("end"))
+
+
 def _merged(ranges: DataFrame) -> DataFrame:
     """Unite each document's ranges that overlap or touch."""
     in_order = Window.partitionBy("doc").orderBy("start", "end")
@@ -129,7 +183,7 @@ def _merged(ranges: DataFrame) -> DataFrame:
     )
 
 
-def _edit(docs: DataFrame, min_chars: int) -> DataFrame:
+def _edit(docs: DataFrame, min_chars: int, min_docs: int) -> DataFrame:
     """Each input ``row`` as a struct, with its ``runs`` and the ``text`` that is left."""
     rows = docs.select(document_key(docs).alias("doc"), F.struct("*").alias("row"))
     runs, lines = F.col("runs"), F.col("lines")
@@ -139,9 +193,10 @@ def _edit(docs: DataFrame, min_chars: int) -> DataFrame:
         lambda start, end: F.slice(lines, start + 1, end - start),
     )
     shortened = F.when(runs.isNotNull(), F.array_join(F.flatten(between_runs), "\n"))
+    repeated = stored(repeated_runs(docs, min_chars, min_docs))
     # The runs grow with the corpus, so they aren't broadcast. A hash join spares sorting the texts.
     return (
-        rows.join(stored(repeated_runs(docs, min_chars)).hint("shuffle_hash"), "doc", "left")
+        rows.join(repeated.hint("shuffle_hash"), "doc", "left")
         .withColumn("lines", F.when(runs.isNotNull(), F.split("row.text", "\n")))
         .select(
             "row",

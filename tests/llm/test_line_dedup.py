@@ -2,11 +2,12 @@
 
 import os
 import random
+from collections import Counter
 
 import pytest
 
 from fleettally.llm import suffix_array as module
-from fleettally.llm.line_dedup import dedup_lines, drop_repeated_lines
+from fleettally.llm.line_dedup import MIN_SHARING_DOCS, dedup_lines, drop_repeated_lines
 from fleettally.llm.suffix_array import suffix_array
 from tests.compare import assert_rows, rows
 from tests.llm.corpus import CLASHING, documents
@@ -14,16 +15,27 @@ from tests.llm.corpus import CLASHING, documents
 PASSAGE = "a passage that is long enough to count on its own " * 3
 
 
-def brute_force(data, min_chars):
-    seen = set()
+def runs_of(text):
+    lines = [line.strip(" \t\r") + "\n" for line in text.split("\n")]
+    for start in range(len(lines)):
+        for end in range(start + 1, len(lines) + 1):
+            yield range(start, end), "".join(lines[start:end])
+
+
+def brute_force(data, min_chars, min_docs):
+    sharing = Counter(run for _, text in data for run in {run for _, run in runs_of(text)})
+    seen, seen_whole = set(), set()
     for doc_id, text in sorted(data):
         lines, removed = text.split("\n"), set()
-        for start in range(len(lines)):
-            for end in range(start + 1, len(lines) + 1):
-                run = "".join(line.strip(" \t\r") + "\n" for line in lines[start:end])
-                if run in seen and len(run) >= min_chars:
-                    removed.update(range(start, end))
-                seen.add(run)
+        for span, run in runs_of(text):
+            if run in seen and len(run) >= min_chars:
+                removed.update(span)
+            if run in seen and sharing[run] >= min_docs:
+                removed.update(n for n in span if any(map(str.isalnum, lines[n])))
+            if len(span) == len(lines) and run.strip():
+                removed.update(span if run in seen_whole else ())
+                seen_whole.add(run)
+            seen.add(run)
         kept = [line for n, line in enumerate(lines) if n not in removed]
         yield doc_id, "\n".join(kept), len(removed)
 
@@ -44,8 +56,8 @@ def test_the_suffix_array_orders_all_suffixes_with_their_common_prefixes(spark,
     assert_rows(lcp, zip(ranks, shared))
 
 
-@pytest.mark.parametrize("min_chars", [1, 9])
-def test_later_copies_match_brute_force(spark, monkeypatch, min_chars):
+@pytest.mark.parametrize("min_chars, min_docs", [(1, 1000), (9, 1000), (9, MIN_SHARING_DOCS)])
+def test_later_copies_match_brute_force(spark, monkeypatch, min_chars, min_docs):
     monkeypatch.setattr(module, "_BLOCK_BITS", 2)
     draw, kinds = random.Random(min_chars), ["", "a", " a\r", "bé", "cccc", "a longer line"]
     data = [
@@ -53,8 +65,21 @@ def test_later_copies_match_brute_force(spark, monkeypatch, min_chars):
         for n in range(60)
     ]
     data += [(100 + n, data[7][1]) for n in range(30)] + [(-1, "a\n" * 40)]
-    found = dedup_lines(documents(spark, data), min_chars).drop("removed_runs")
-    assert_rows(found, brute_force(data, min_chars))
+    found = dedup_lines(documents(spark, data), min_chars, min_docs).drop("removed_runs")
+    assert_rows(found, brute_force(data, min_chars, min_docs))
+
+
+def test_short_boilerplate_and_copied_documents_go_while_chance_and_layout_stay(spark):
+    # The footer and the texts are made up for the test.
+    footer = "Subscribe to our newsletter for all of the updates"
+    assert len(footer) == 50
+    shared = [(n, f"top {n}\n{footer}\nbody {n}\n\n}}") for n in range(30)]
+    rare = [(40 + n, f"Thanks\nnote {n}\nThanks") for n in range(MIN_SHARING_DOCS - 1)] * 2
+    clean = [shared[0], *rare, (50, "Hi\nyou"), (51, "you\nHi"), (52, "Hi"), (53, ""), (54, "")]
+    found = dedup_lines(documents(spark, [*clean, *shared[1:], (60, "Hi \nyou")]))
+    expected = [(*row, 0) for row in clean] + [(60, "", 2)]
+    expected += [(n, f"top {n}\nbody {n}\n\n}}", 1) for n in range(1, 30)]
+    assert_rows(found.drop("removed_runs"), expected)
 
 
 def test_odd_rows_keep_their_columns_and_emptied_ones_go(spark):
