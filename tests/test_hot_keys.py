@@ -96,15 +96,17 @@ def test_the_tails_of_one_huge_basket_are_made_in_many_tasks(spark):
     assert sum(elements) == 3000 * 2999 // 2 and max(elements) < sum(elements) / 3
 
 
-def test_recommendation_rules_grow_with_the_known_pairs(spark, monkeypatch):
-    learn, learned = recommendations.landmark_rules, []
+def test_the_recommendation_model_grows_with_the_known_pairs(spark, monkeypatch):
+    learn, learned = recommendations.learn_vectors, []
 
     def recording(*tables):
         learned.append(learn(*tables))
         return learned[-1]
 
-    monkeypatch.setattr(recommendations, "landmark_rules", recording)
+    monkeypatch.setattr(recommendations, "learn_vectors", recording)
     pairs = [(cluster, f"p{number}") for cluster in "ab" for number in range(2000)] + [("c", "p0")]
     offers = recommendations.recommend(spark.createDataFrame(pairs, ["cluster_id", "package"]))
     assert rows(offers, "cluster_id") == [("c",)] * 5
-    assert learned[0].count() <= recommendations.LANDMARKS * 2000
+    clusters, packages = learned[0]
+    vectors = rows(clusters, "taste") + rows(packages, "traits")
+    assert len(vectors) == 3 + 2000 and sum(len(vector) for (vector,) in vectors) <= 16 * 2000

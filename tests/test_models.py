@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fleettally.models.linear import is_held_out
 from fleettally.models.propensity import adoption_propensity
-from fleettally.models.recommendations import cluster_packages, recommend
+from fleettally.models.recommendations import cluster_packages, learn_vectors, recommend
 from fleettally.models.segments import cluster_segments
 from fleettally.models.workload import workload_ram_estimate
 from fleettally.plans.gauges import gauge_columns
@@ -152,6 +152,29 @@ def test_recommendations_find_more_hidden_packages_than_popularity(spark, large_
     assert len(hidden) >= 100 and found >= 1.2 * by_popularity
 
 
+def test_the_rarest_packages_of_a_large_cluster_shape_its_recommendations(spark):
+    common = [f"common{number}" for number in range(20)]
+    baskets = {f"{kind}-new": [*common, f"{kind}1", f"{kind}2"] for kind in "xy"}
+    baskets |= {f"{k}-{n}": [*baskets[f"{k}-new"], f"{k}3"] for k in "xy" for n in range(15)}
+    pairs = [(cluster, package) for cluster, basket in baskets.items() for package in basket]
+    offers = recommend(spark.createDataFrame(pairs, ["cluster_id", "package"]), count=1)
+    best = dict(rows(offers, "cluster_id", "package"))
+    assert (best["x-new"], best["y-new"]) == ("x3", "y3")
+
+
+def test_recommendations_have_the_best_of_all_scores_whatever_the_partitioning(spark):
+    draw = np.random.default_rng(1)
+    pairs = {(f"c{n}", f"p{p % 150}") for n in range(120) for p in draw.zipf(1.3, 1 + n % 40)}
+    known = spark.createDataFrame(sorted(pairs), ["cluster_id", "package"])
+    clusters, packages = learn_vectors(materialize(known.repartition(3)))
+    traits, expected = rows(packages, "package", "traits"), []
+    for cluster, taste in sorted(rows(clusters, "cluster_id", "taste")):
+        scores = [np.dot(taste, vector) for name, vector in traits if (cluster, name) not in pairs]
+        expected += sorted(scores, reverse=True)[:5]
+    found = [score for *_, score in sorted(rows(recommend(known)))]
+    assert found == pytest.approx(expected, abs=1e-5)
+
+
 @pytest.mark.parametrize("data", ["odd_dir", "empty_dir"])
 def test_models_keep_their_laws_on_awkward_tables(spark, request, data):
     data_dir = request.getfixturevalue(data)
