@@ -5,7 +5,8 @@ Everything here runs in the JVM.
 
 import math
 import string
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.ml.fpm import FPGrowth
@@ -13,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleettally.llm.frames import stored
+from fleettally.operators.itemsets import extended_sets
 from fleettally.operators.joins import join_summary
 from fleettally.session import empty_frame
 
@@ -74,9 +76,10 @@ def mine_rules(
     URLs, and ``min_support`` of all URLs. Without labels there are no rules.
 
     FP-growth lists every subset of a frequent basket, so a URL with more than ``basket_width``
-    frequent tokens fills several baskets, commonest tokens first, and proposes no combination
-    across them. What FP-growth proposes is then counted over whole URLs, so the confidence and
-    support of every rule are exact.
+    frequent tokens fills several baskets, and a level-wise search of the whole URLs proposes the
+    combinations across them. All are then counted over whole URLs, so confidence and support are
+    exact. A rule is left out only if a part of it is a rule at least as confident, which
+    ``match_rules`` would prefer anyway. So ``basket_width`` changes the work, but never a match.
     """
     urls = stored(
         labelled.select("url", "unwanted")
@@ -97,7 +100,8 @@ def mine_rules(
         .agg(F.count("*").alias("urls"), F.count_if("unwanted").alias("unwanted_urls"))
         .filter(F.col("unwanted_urls") >= needed)
     )
-    baskets = stored(_baskets(uses.join(frequent, "token"), basket_width))
+    whole = stored(_whole_baskets(uses.join(frequent, "token")))
+    baskets = _sliced(whole, basket_width)
     count = baskets.count()
     if count < needed:
         return empty_frame(labelled.sparkSession, MINED_RULES)
@@ -105,8 +109,10 @@ def mine_rules(
     # FP-growth rounds its share up to a count; half a basket less keeps that from overshooting.
     miner = FPGrowth(minSupport=(needed - 0.5) / count, minConfidence=min_confidence)
     rules = miner.fit(baskets).associationRules.filter(F.col("consequent")[0] == _UNWANTED)
+    within_baskets = rules.select(F.sort_array("antecedent").alias("tokens"))
+    across_baskets = _wide_combinations(whole, basket_width, needed, min_confidence)
     proposed = stored(
-        rules.select(F.sort_array("antecedent").alias("tokens"))
+        reduce(DataFrame.union, across_baskets, within_baskets)
         .withColumn("token", F.explode("tokens"))
         .join(frequent, "token")
         .groupBy("tokens")
@@ -186,12 +192,72 @@ def _if_fitting(rule: ListedRule) -> Column:
     return F.when(on_host & F.col("path").startswith(rule.path), outcome)
 
 
-def _baskets(uses: DataFrame, width: int) -> DataFrame:
+def _whole_baskets(uses: DataFrame) -> DataFrame:
     commonest_first = F.sort_array(F.collect_list(F.struct("urls", "token")), asc=False)["token"]
+    return uses.groupBy("url_no", "unwanted").agg(commonest_first.alias("tokens")).drop("url_no")
+
+
+def _sliced(whole: DataFrame, width: int) -> DataFrame:
     label = F.when(F.col("unwanted"), F.array(F.lit(_UNWANTED))).otherwise(F.array())
+    starts = F.explode(F.sequence(F.lit(1), F.size("tokens"), F.lit(width)))
+    return whole.withColumn("start", starts).select(
+        F.concat(F.slice("tokens", "start", width), label).alias("items")
+    )
+
+
+def _wide_combinations(
+    whole: DataFrame, width: int, needed: int, min_confidence: float
+) -> Iterator[DataFrame]:
+    """By length, the ``tokens`` of the rules that an unwanted URL wider than ``width`` satisfies.
+
+    Only those can lose support by slicing. A combination is followed up while each of its tokens
+    rules out a wanted URL that the others let in. Otherwise it, and every larger one, is at least
+    as confident without that token. So tokens that always occur together are never combined.
+    """
+    is_split = F.col("unwanted") & (F.size("tokens") > width)
+    if whole.filter(is_split).isEmpty():
+        return
+    tallies = {"hits": F.col("unwanted"), "misses": ~F.col("unwanted"), "split": is_split}
+    sums = [F.sum(F.col("baskets")[name]).alias(name) for name in tallies]
+    counts = [F.count_if(holds).alias(name) for name, holds in tallies.items()]
+    tails = whole.groupBy(
+        F.slice("tokens", 1, 0).alias("items"), F.sort_array("tokens").alias("tail")
+    ).agg(F.struct(*counts).alias("baskets"))
+    confidence = F.col("hits") / (F.col("hits") + F.col("misses"))
+    improvable = None
+    while True:
+        tails = stored(tails)
+        counted = (
+            tails.withColumn("item", F.explode("tail"))
+            .groupBy("items", "item")
+            .agg(*sums)
+            .filter((F.col("hits") >= needed) & (F.col("split") > 0))
+            .withColumn("tokens", F.array_append("items", F.col("item")))
+        )
+        level = stored(counted if improvable is None else _narrower(counted, improvable))
+        yield level.filter(confidence >= min_confidence).select("tokens")
+        improvable = level.filter(F.col("misses") > 0)
+        if improvable.isEmpty():
+            return
+        useful = improvable.groupBy("items").agg(F.collect_list("item").alias("useful"))
+        pruned = F.array_intersect("tail", "useful")
+        tails = (
+            extended_sets(join_summary(tails, useful, ["items"]).withColumn("tail", pruned))
+            .groupBy("items", "tail")
+            .agg(F.struct(*sums).alias("baskets"))
+        )
+
+
+def _narrower(combinations: DataFrame, shorter: DataFrame) -> DataFrame:
+    """The ``combinations`` that, less any one token, are among ``shorter`` with more ``misses``."""
+    parts = F.transform("tokens", lambda token: F.array_remove("tokens", token))
+    known = shorter.select(F.col("tokens").alias("part"), F.col("misses").alias("part_misses"))
     return (
-        uses.groupBy("url_no", "unwanted")
-        .agg(commonest_first.alias("tokens"))
-        .withColumn("start", F.explode(F.sequence(F.lit(1), F.size("tokens"), F.lit(width))))
-        .select(F.concat(F.slice("tokens", "start", width), label).alias("items"))
+        combinations.withColumn("part", F.explode(parts))
+        .join(known, "part")
+        .filter(F.col("misses") < F.col("part_misses"))
+        .groupBy(*combinations.columns)
+        .count()
+        .filter(F.col("count") == F.size("tokens"))
+        .drop("count")
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fleettally.llm.queries import LISTED_RULES, url_verdicts
 from fleettally.llm.queries_sql import LISTED_URL_RULES_SQL
-from fleettally.llm.urls import judge_urls, mine_rules, url_tokens
+from fleettally.llm.urls import judge_urls, match_rules, mine_rules, url_tokens
 from tests.compare import assert_matches_sql, assert_rows, plan_of, rows
 from tests.llm.corpus import table
 
@@ -83,6 +83,42 @@ def test_long_urls_count_for_and_against_a_combination(spark):
     assert_rows(rules.filter(F.col("tokens") == F.lit(pair)), [(pair, "path:prize", 30 / 70, 0.3)])
 
 
+def test_a_pair_that_only_long_urls_hold_blocks_its_pages(spark):
+    """The twelve folders are rarer than ``win`` and commoner than ``prize``, so they part them."""
+    deep = "/".join("abcdefghijkl")
+    bad = f"win/{deep}/prize"
+    kinds = {bad: 20, f"win/{deep}": 40, f"news/{deep}/prize": 20, "win": 50}
+    data = [(f"x://{kind}/{n}", kind == bad) for kind, size in kinds.items() for n in range(size)]
+    rules = mine_rules(labelled(spark, data))
+    judged = judge_urls(pages(spark, [f"x://{kind}" for kind in kinds]), [], rules)
+    expected = [(0, "block", ["host:win", "path:prize"])] + [(n, "allow", None) for n in (1, 2, 3)]
+    assert_rows(judged.select("page_id", "verdict", "mined_tokens"), expected)
+
+
+def test_matches_across_baskets_are_those_of_brute_force(spark):
+    draw, data = random.Random(5), []
+    for n in range(300):
+        folders = [folder for folder in "abcdef" if draw.random() < 0.6]
+        unwanted = draw.random() < (0.85 if {"a", "c", "f"} <= set(folders) else 0.4)
+        data.append((folders, n, unwanted))
+    subsets = [c for size in range(1, 7) for c in combinations("abcdef", size)]
+    ranked = []
+    for subset in subsets:
+        labels = [unwanted for folders, _, unwanted in data if set(subset) <= set(folders)]
+        if sum(labels) >= 10 and sum(labels) / len(labels) >= 0.8:
+            ranked.append((-sum(labels) / len(labels), len(subset), subset))
+    urls, expected = ["x:///" + "/".join(subset) for subset in subsets], []
+    for url, subset in zip(urls, subsets):
+        if fitting := [rule for rule in ranked if set(rule[2]) <= set(subset)]:
+            doubt, _, best = min(fitting)
+            expected.append((url, [f"path:{folder}" for folder in best], -doubt))
+
+    data = [(f"x:///{'/'.join(folders)}/{n}", unwanted) for folders, n, unwanted in data]
+    rules = mine_rules(labelled(spark, data), basket_width=2)
+    assert max(len(tokens) for _, tokens, _ in expected) > 3
+    assert_rows(match_rules(pages(spark, urls), rules), expected)
+
+
 def test_the_query_matches_its_sql_and_stays_in_the_jvm(spark, sample_dir):
     judged = url_verdicts(spark, sample_dir)
     assert "Python" not in plan_of(judged)
