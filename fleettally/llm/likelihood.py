@@ -1,16 +1,17 @@
-"""Scoring documents by their probability under a subword vocabulary.
+"""Scoring documents by their probability under a subword model that is learned from the corpus.
 
 A text's probability is the sum over all its segmentations, which the forward recursion gives in
 log space. No piece spans two words, so it is the product of the words' probabilities and that of
-the end mark. Beside it stands a baseline that is counted from the corpus: a word unigram model
-with add-one smoothing.
+the end mark. The pieces' probabilities are fitted to the training words by expectation
+maximization, and a training word may also stand whole, by its count. Beside the score stands a
+baseline: a word unigram model with add-one smoothing.
 
 The commonest words, a bounded number, go to every task with their counts and probabilities. Only
 the other words are looked up by a join, so no frequent word is ever a shuffle key.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -27,6 +28,9 @@ _MAX_COMMON_WORD_BYTES = 64
 _BANDS_PER_DOUBLING = 8
 _TEXT_SLICE_BYTES = 4 << 20
 _LATTICE_BYTES = 1 << 18
+_FITTING_PASSES = 3
+# The vocabulary's own probabilities weigh as much as this many pieces of the training words.
+_PRIOR_PIECES = 100
 # No word is empty, so this can stand for the end of a document among the counts.
 _END = ""
 
@@ -36,10 +40,11 @@ def score_documents(
 ) -> DataFrame:
     """Each row's ``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score``.
 
-    Tokens are the words between ASCII white space, with A-Z lowered, and one end. ``score`` is
-    their log10 marginal probability under the vocabulary. ``base_score`` sums
-    ``log10((c + 1) / (N + V + 1))``, where the rows that aren't ``held_out`` have N tokens, V
-    distinct ones and this one c times; ``n_known`` counts the tokens with c above 0.
+    Tokens are the words between ASCII white space, with A-Z lowered, and one end. The rows that
+    aren't ``held_out`` have N tokens, V distinct ones and a given one c times. ``score`` sums
+    ``log10((c + (V + 1) * p) / (N + V + 1))``, where p is the token's marginal probability under
+    the fitted pieces. ``base_score`` sums ``log10((c + 1) / (N + V + 1))``, and ``n_known`` counts
+    the tokens with c above 0.
 
     A null or empty text is only its end. A row whose ``held_out`` is null is held out. Repeated
     rows are each counted and scored. ``common_words`` doesn't affect the result.
@@ -57,44 +62,75 @@ def score_documents(
     is_end = F.col("word") == _END
     summary = counts.agg(F.sum("count"), F.count("*"), F.sum(F.when(is_end, F.col("count"))))
     total, distinct, ends = (value or 0 for value in summary.first())
-    marginal = map_texts(
-        lambda words: pa.array(word_log_probs(words, vocabulary)), "double", F.col("word")
-    )
+    fitted, log_share = fit_pieces(counts.filter(~is_end), vocabulary), math.log(distinct + 1)
+
+    def log_spelled(words: pa.Array) -> np.ndarray:
+        return word_log_probs(words, fitted) + log_share
+
+    marginal = map_texts(lambda words: pa.array(log_spelled(words)), "double", F.col("word"))
     short = counts.filter(F.octet_length("word").between(1, _MAX_COMMON_WORD_BYTES))
-    common = commonest(short, common_words).withColumn("log_prob", marginal)
+    common = commonest(short, common_words).withColumn("log_spelled", marginal)
     common = common.toArrow().combine_chunks()
 
     scored = stored(
         docs.mapInArrow(
-            partial(_score_words, vocabulary=vocabulary, common=common),
+            partial(_score_words, log_spelled=log_spelled, common=common),
             "doc_id bigint, held_out boolean, words bigint, known bigint, "
-            "log_counts double, log_prob double, rare array<string>",
+            "log_counts double, log_weights double, rare array<string>, log_spelled array<double>",
         ).withColumn("row", F.monotonically_increasing_id())
     )
+    # What a count adds to the log of a word's weight, in a form that can't overflow.
+    excess = F.log("count") - F.col("log_spelled")
+    gain = F.greatest(excess, F.lit(0.0)) + F.log1p(F.exp(-F.abs(excess)))
     rare = (
-        scored.select("row", F.explode("rare").alias("word"))
+        scored.select("row", F.inline(F.arrays_zip("rare", "log_spelled")))
+        .withColumnRenamed("rare", "word")
         .join(counts, "word")
         .groupBy("row")
         .agg(
             F.count("*").alias("rare_known"),
             F.sum(F.log10(F.col("count") + 1)).alias("rare_log_counts"),
+            F.sum(gain).alias("rare_gains"),
         )
     )
     tokens = F.col("words") + 1
     known = F.col("known") + F.zeroifnull("rare_known") + int(ends > 0)
     log_counts = F.col("log_counts") + F.zeroifnull("rare_log_counts") + math.log10(ends + 1)
-    log_prob = F.col("log_prob") + float(vocabulary.log_probs[vocabulary.end_id])
+    end_weight = ends + math.exp(fitted.log_probs[fitted.end_id] + log_share)
+    log_weights = F.col("log_weights") + F.zeroifnull("rare_gains") + math.log(end_weight)
+    log_totals = tokens * math.log10(total + distinct + 1)
     return scored.join(rare, "row", "left").select(
         "doc_id",
         "held_out",
         tokens.alias("n_tokens"),
         known.alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
-        (log_counts - tokens * math.log10(total + distinct + 1)).alias("base_score"),
-        (log_prob / math.log(10)).alias("score"),
+        (log_counts - log_totals).alias("base_score"),
+        (log_weights / math.log(10) - log_totals).alias("score"),
     )
 
 
+def fit_pieces(words: DataFrame, vocabulary: Vocabulary) -> Vocabulary:
+    """The vocabulary with its probabilities fitted to the distinct, non-empty ``word`` values.
+
+    Each word counts once, since the pieces are to spell new words, which resemble the rare ones.
+    """
+    fitted = vocabulary
+    for _ in range(_FITTING_PASSES):
+        used = (
+            words.select("word")
+            .mapInArrow(partial(_count_pieces, vocabulary=fitted), "piece bigint, uses double")
+            .groupBy("piece")
+            .agg(F.sum("uses").alias("uses"))
+            .toArrow()
+        )
+        pieces, uses = used["piece"].to_numpy(), used["uses"].to_numpy()
+        log_uses = vocabulary.log_probs + math.log(_PRIOR_PIECES)
+        log_uses[pieces] = np.logaddexp(log_uses[pieces], np.log(uses))
+        fitted = vocabulary._replace(log_probs=log_uses - math.log(uses.sum() + _PRIOR_PIECES))
+    return fitted
+
+
 def commonest(counts: DataFrame, limit: int) -> DataFrame:
     """At most ``limit`` rows with the greatest positive ``count``, in whole bands of like counts.
 
@@ -113,8 +149,7 @@ def word_log_probs(words: pa.Array, vocabulary: Vocabulary) -> np.ndarray:
     """The natural log of each word's probability, summed over all its segmentations."""
     totals = np.zeros(len(words))
     for part in text_slices(words, _LATTICE_BYTES):
-        spaced = pc.binary_join_element_wise("", words[part].cast(pa.string()), " ")
-        lattice = Lattice(spaced, vocabulary)
+        lattice = _word_lattice(words[part], vocabulary)
         forward = np.zeros(lattice.edges.shape[1])
         for positions, arrivals in lattice.sweep(vocabulary.log_probs, forward):
             forward[positions] = np.logaddexp.reduce(arrivals, axis=0)
@@ -123,6 +158,39 @@ def word_log_probs(words: pa.Array, vocabulary: Vocabulary) -> np.ndarray:
     return totals
 
 
+def _word_lattice(words: pa.Array, vocabulary: Vocabulary) -> Lattice:
+    return Lattice(pc.binary_join_element_wise("", words.cast(pa.string()), " "), vocabulary)
+
+
+def _expected_uses(lattice: Lattice, log_probs: np.ndarray) -> np.ndarray:
+    """How often each piece occurs in the segmentations, weighted by their share of their word."""
+    forward, steps = np.zeros(lattice.edges.shape[1]), []
+    for positions, arrivals in lattice.sweep(log_probs, forward):
+        forward[positions] = np.logaddexp.reduce(arrivals, axis=0)
+        steps.append((positions, np.exp(arrivals - np.nan_to_num(forward[positions], neginf=0))))
+    uses, passing = np.zeros(len(log_probs) + 1), np.zeros(len(forward))
+    passing[lattice.cuts] = 1
+    while steps:
+        positions, shares = steps.pop()
+        shares *= passing[positions]
+        np.add.at(uses, lattice.edges[: len(shares), positions].ravel(), shares.ravel())
+        for length, share in enumerate(shares[: len(steps)], 1):
+            passing[positions - length] += share
+    return uses[:-1]
+
+
+def _count_pieces(
+    batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary
+) -> Iterator[pa.RecordBatch]:
+    uses = np.zeros(len(vocabulary.log_probs))
+    for batch in batches:
+        words = batch["word"]
+        for part in text_slices(words, _LATTICE_BYTES):
+            uses += _expected_uses(_word_lattice(words[part], vocabulary), vocabulary.log_probs)
+    pieces = np.flatnonzero(uses)
+    yield pa.record_batch({"piece": pieces, "uses": uses[pieces]})
+
+
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = batch["text"]
@@ -134,19 +202,25 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _score_words(
-    batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, common: pa.Table
+    batches: Iterator[pa.RecordBatch],
+    log_spelled: Callable[[pa.Array], np.ndarray],
+    common: pa.Table,
 ) -> Iterator[pa.RecordBatch]:
-    """Each text's sums over its words. The counts of its ``rare`` words are still to be added."""
+    """Each text's sums over its words. The counts of its ``rare`` words are still to be added.
+
+    A word's weight is its count plus the weight of its spellings, whose log ``log_spelled`` gives.
+    """
     common_counts = np.append(common["count"].to_numpy(), 0)
-    common_log_probs = np.append(common["log_prob"].to_numpy(), 0)
+    common_weights = np.logaddexp(np.log(common_counts[:-1]), common["log_spelled"].to_numpy())
+    common_weights = np.append(common_weights, 0)
     for batch in batches:
         for part in text_slices(batch["text"], _TEXT_SLICE_BYTES):
             docs = batch[part]
             offsets, codes, words = split_words(docs["text"])
             places = pc.index_in(words, common["word"]).fill_null(-1).to_numpy()
-            counts, log_probs, is_rare = common_counts[places], common_log_probs[places], places < 0
-            log_probs[is_rare] = word_log_probs(words.filter(is_rare), vocabulary)
-            rare_offsets = offsets_of(is_rare[codes])[offsets]
+            counts, log_weights, is_rare = common_counts[places], common_weights[places], places < 0
+            log_weights[is_rare] = log_spelled(words.filter(is_rare))
+            rare_codes, rare_offsets = codes[is_rare[codes]], offsets_of(is_rare[codes])[offsets]
             yield pa.record_batch(
                 {
                     "doc_id": docs["doc_id"],
@@ -154,8 +228,9 @@ def _score_words(
                     "words": np.diff(offsets),
                     "known": np.diff(offsets - rare_offsets),
                     "log_counts": _sums(np.log10(counts + 1)[codes], offsets),
-                    "log_prob": _sums(log_probs[codes], offsets),
-                    "rare": lists(words.take(codes[is_rare[codes]]), rare_offsets),
+                    "log_weights": _sums(log_weights[codes], offsets),
+                    "rare": lists(words.take(rare_codes), rare_offsets),
+                    "log_spelled": lists(log_weights[rare_codes], rare_offsets),
                 }
             )
 

@@ -104,7 +104,7 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_likelihoods(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """Each document's subword likelihood, beside a word model that holds out a seventh of them."""
+    """Each document's subword and word likelihoods. A seventh of them is held out of both fits."""
     vocabulary = load_vocabulary(tokenizer_file(PIECE_MODEL, tokenizer_dir))
     return score_documents(DOCUMENTS.load(spark, data_dir), vocabulary, _held_out(folds=7))
 

@@ -24,6 +24,34 @@ def word_model(data, is_held_out):
         yield n, is_held_out(n), len(row), sum(token in counts for token in row), total, score
 
 
+def subword_model(training):
+    """A function that gives a text's log10 probability, learned by listing all segmentations."""
+
+    def tokens(text):
+        return [*text.lower().split(), None]
+
+    def paths(word):
+        found = segmentations(f"▁{word}") if word else [[None]]
+        return [(path, math.prod(map(probs.get, path))) for path in found]
+
+    def spelled(word):
+        return sum(prob for _, prob in paths(word))
+
+    counts = Counter(token for text in training for token in tokens(text))
+    probs = prior = {piece: math.exp(log) for piece, log in (TOY_PIECES | {None: -6.1}).items()}
+    for _ in range(3):
+        uses = Counter()
+        for word in filter(None, counts):
+            for path, prob in paths(word):
+                uses.update({piece: path.count(piece) * prob / spelled(word) for piece in path})
+        probs = {key: (uses[key] + 100 * prior[key]) / (uses.total() + 100) for key in prior}
+    share = len(counts) + 1
+    return lambda text: sum(
+        math.log10((counts[token] + share * spelled(token)) / (counts.total() + share))
+        for token in tokens(text)
+    )
+
+
 @pytest.mark.parametrize("common_words", [0, 5, 1000])
 def test_the_score_sums_over_all_segmentations(spark, toy_model, common_words):
     draw = random.Random(4)
@@ -31,10 +59,19 @@ def test_the_score_sums_over_all_segmentations(spark, toy_model, common_words):
     held_out, vocabulary = F.col("doc_id") % 3 == 0, load_vocabulary(toy_model)
     found = rows(score_documents(documents(spark, data), vocabulary, held_out, common_words))
     assert_rows([row[:-1] for row in found], word_model(data, lambda n: n % 3 == 0))
+    model = subword_model([text for n, text in data if n % 3])
     for n, *_, score in found:
-        spelled = "".join(f"▁{word}" for word in data[n][1].lower().split())
-        total = sum(math.exp(sum(map(TOY_PIECES.get, path))) for path in segmentations(spelled))
-        assert score == pytest.approx(math.log10(total * math.exp(-6.1)), abs=1e-5)
+        assert score == pytest.approx(model(data[n][1]), abs=1e-5)
+
+
+def test_held_out_texts_score_close_to_the_word_model(spark, vocabulary):
+    # The words are made up for the test, so that the vocabulary alone spells them badly.
+    draw = random.Random(5)
+    words = ["".join(draw.choices(["zu", "qo", "xi", "vä", "kh"], k=4)) for _ in range(300)]
+    data = [(n, " ".join(draw.choices(words, k=40))) for n in range(70)]
+    scored = score_documents(documents(spark, data), vocabulary, F.col("doc_id") % 7 == 2)
+    found = rows(scored.filter("held_out"), "base_score", "score")
+    assert len(found) == 10 and all(1.2 * base < score < 0 for base, score in found)
 
 
 @pytest.mark.parametrize("limit, kept", [(0, 0), (1, 1), (2, 1), (3, 3), (4, 4), (9, 5)])
