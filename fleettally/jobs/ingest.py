@@ -2,20 +2,26 @@
 
 Analyses that read this store instead of the raw table skip the folders of the known metrics that
 they don't use. All unknown metrics share one folder a day, whatever their names and number.
+
+Labels are most of a sample's size. Samples therefore travel in *packs*, a row for each series and
+date that holds the labels once, and are unfolded only in the task that writes them.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleettally.functions.periods import Span, instant, utc_date, within
 from fleettally.operators.readings import SERIES, SERIES_SCHEMA, rejection_reason, with_series
 from fleettally.session import materialize
-from fleettally.sources.layouts import file_by_name, restore_names
+from fleettally.sources.layouts import arrange, file_by_name, restore_names
 from fleettally.sources.stored import StoredTable
 from fleettally.sources.tables import METRIC_SAMPLES
 from fleettally.telemetry import KNOWN_METRICS
 
 _PARTITION = ["metric", "sample_date"]
+_PACK = [*SERIES, *_PARTITION]
 _DATED_SCHEMA = f"{METRIC_SAMPLES.schema}, sample_date date"
 
 
@@ -54,23 +60,24 @@ class SampleStore:
         Only the dates that the load touches are read and rewritten. Of rows that share a series
         and timestamp the one with the greatest value is kept, so loading rows again changes
         nothing. ``rows_repeated`` counts the load's valid rows that repeat another of its rows;
-        ``rows_stored`` and ``series_stored`` describe the partition afterwards.
+        ``rows_stored`` and ``series_stored`` describe the partition afterwards. A series' rows of
+        one date are stored with the same order of labels and the same blank ones.
         """
         rows = METRIC_SAMPLES.check(samples).select(*METRIC_SAMPLES.columns)
         rows = rows.withColumn("sample_date", utc_date("ts"))
         read = materialize(rows.groupBy(*_PARTITION).agg(F.count("*").alias("rows_read")))
-        dates = [row[0] for row in read.select("sample_date").distinct().collect()]
-        touched = F.col("sample_date").isin(dates)
+        dates = dict(read.groupBy("sample_date").agg(F.sum("rows_read")).collect())
+        touched = F.col("sample_date").isin(list(dates))
 
         valid = with_series(rows.filter(rejection_reason().isNull()))
+        stored = self._stored().filter(touched).withColumn("last_load_copies", F.lit(0))
+        both = valid.withColumn("last_load_copies", F.lit(1)).unionByName(stored)
         merged = _best_copies(
-            valid.withColumn("last_load_copies", F.lit(1)).unionByName(
-                self._stored().filter(touched).withColumn("last_load_copies", F.lit(0))
-            )
+            file_by_name(both, "metric", KNOWN_METRICS), sum(dates.values()) + stored.count()
         )
         folders = tuple(f"sample_date={date}" for date in dates)
         rewritten = [name for name in self._samples.partitions() if name.endswith(folders)]
-        self._samples.replace(file_by_name(merged, "metric", KNOWN_METRICS), rewritten)
+        self._samples.replace(merged, rewritten, arranged=True)
         rejects = rows.withColumn("reason", rejection_reason()).dropna(subset=["reason"])
         rejects = materialize(_merge_equal_rows(rejects, F.count("*")))
         self._quarantine.replace(
@@ -82,24 +89,51 @@ class SampleStore:
         return restore_names(self._samples.read(), "metric")
 
 
-def _best_copies(rows: DataFrame) -> DataFrame:
-    """Per series and timestamp, the row with the greatest value; of those, the first to arrive."""
-    preference = F.struct("value", (-F.unix_micros("received_at")).alias("earliness"), "sender_id")
+def _best_copies(rows: DataFrame, count: int) -> DataFrame:
+    """Per series and timestamp, the row with the greatest value; of those, the first to arrive.
+
+    The copies within each input task are merged first, so no pack grows with their number.
+    """
+    sample = F.struct(
+        "ts",
+        "value",
+        (-F.unix_micros("received_at")).alias("earliness"),
+        "sender_id",
+        F.col("last_load_copies").cast("long").alias("last_load_copies"),
+    )
+    by_task = rows.withColumn("task", F.spark_partition_id())
+    packs = _pack(by_task, [*_PACK, "task"], F.collect_list(sample))
+    arranged = arrange(packs, [*_PARTITION, *SERIES], count)
+    return (
+        _pack(arranged, _PACK, F.flatten(F.collect_list("samples")))
+        .select(*_PACK, "other_metric", "labels", F.inline_outer("samples"))
+        .withColumn("received_at", F.timestamp_micros(-F.col("earliness")))
+    )
+
+
+def _pack(rows: DataFrame, keys: Sequence[str], collected: Column) -> DataFrame:
+    """Per ``keys``, the greatest ``collected`` sample of each timestamp, with all its copies."""
+    samples, ends = F.col("samples"), F.col("ends")
+
+    def ends_a_timestamp(end: Column) -> Column:
+        return (end == F.size(samples)) | (F.get(samples, end)["ts"] != samples[end - 1]["ts"])
+
+    def best(end: Column, number: Column) -> Column:
+        start = F.zeroifnull(F.get(ends, number - 1))
+        copies = F.slice(samples, start + 1, end - start)["last_load_copies"]
+        total = F.aggregate(copies, F.lit(0).cast("long"), lambda so_far, more: so_far + more)
+        return samples[end - 1].withField("last_load_copies", total)
+
+    merged = F.when(F.size(ends) < F.size(samples), F.transform(ends, best)).otherwise(samples)
     return (
-        rows.groupBy(*SERIES, "ts")
+        rows.groupBy(*keys)
         .agg(
-            F.first("metric").alias("metric"),
+            F.first("other_metric").alias("other_metric"),
             F.first("labels").alias("labels"),
-            F.max(preference).alias("best"),
-            F.sum("last_load_copies").alias("last_load_copies"),
-        )
-        .select(
-            "*",
-            "best.value",
-            "best.sender_id",
-            F.timestamp_micros(-F.col("best.earliness")).alias("received_at"),
-            utc_date("ts").alias("sample_date"),
+            F.sort_array(collected).alias("samples"),
         )
+        .withColumn("ends", F.filter(F.sequence(F.lit(1), F.size(samples)), ends_a_timestamp))
+        .select(*_PACK, "other_metric", "labels", merged.alias("samples"))
     )
 
 

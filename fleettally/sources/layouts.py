@@ -1,12 +1,27 @@
-"""Laying a table out by a name that senders choose, without letting them choose folder names."""
+"""Laying a table out: in tasks of a bounded size, and in folders that senders can't name."""
 
-from collections.abc import Collection
+import math
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 OTHER = "other"
 
+# A writing task sorts its rows. The larger number fits its memory; the smaller is worth a file.
+_MAX_ROWS_PER_TASK = 500_000
+_MIN_ROWS_PER_TASK = 50_000
+
+
+def arrange(packs: DataFrame, keys: Sequence[str], rows: int) -> DataFrame:
+    """Deal ``packs``, which unfold to ``rows`` rows, to their writing tasks in ranges of ``keys``.
+
+    Left to itself, Spark would size the tasks by the packs and not by what they unfold to.
+    """
+    cores = packs.sparkSession.sparkContext.defaultParallelism
+    tasks = max(math.ceil(rows / _MAX_ROWS_PER_TASK), min(cores, rows // _MIN_ROWS_PER_TASK), 1)
+    return packs.repartitionByRange(tasks, *keys)
+
 
 def file_by_name(rows: DataFrame, column: str, known: Collection[str]) -> DataFrame:
     """Make ``column`` fit for a layout: an unknown name moves to the column ``other_<column>``."""

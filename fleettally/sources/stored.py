@@ -33,7 +33,8 @@ class StoredTable:
 
     A partition is named by its relative path, such as ``day=2024-01-31``. A table without a
     layout has a single partition. Files are sorted by ``order``, so that a filter on those columns
-    skips most of their pages.
+    skips most of their pages. Rows are shuffled into the layout, unless a write says that they are
+    already ``arranged``.
     """
 
     def __init__(
@@ -42,7 +43,7 @@ class StoredTable:
         path: str,
         schema: str | StructType,
         layout: Mapping[str, Column] | None = None,
-        order: Sequence[str] = (),
+        order: Sequence[Column | str] = (),
     ):
         self.keys: list[str] = []
         self._order = list(order)
@@ -76,22 +77,25 @@ class StoredTable:
         written = self._log.state().get("written", {})
         return self._current_rows(written), list(written)
 
-    def append(self, rows: DataFrame, progress: Mapping[str, Any] | None = None) -> None:
+    def append(
+        self, rows: DataFrame, progress: Mapping[str, Any] | None = None, arranged: bool = False
+    ) -> None:
         """Add ``rows``."""
         folders = self._log.state().get("folders", {})
         scattered = [name for name, parts in folders.items() if len(parts) >= COMPACT_AFTER]
         if scattered:
             self.replace(self.read(scattered), scattered)
-        self._commit(rows, progress, replaced=None)
+        self._commit(rows, progress, replaced=None, arranged=arranged)
 
     def replace(
         self,
         rows: DataFrame,
         partitions: Collection[str] = (),
         progress: Mapping[str, Any] | None = None,
+        arranged: bool = False,
     ) -> None:
         """Replace the partitions that ``rows`` fall in, and empty the rest of ``partitions``."""
-        self._commit(rows, progress, replaced=partitions)
+        self._commit(rows, progress, replaced=partitions, arranged=arranged)
 
     def obsolete_folders(self) -> list[str]:
         """The commit folders that no longer hold current rows and may be removed."""
@@ -105,6 +109,7 @@ class StoredTable:
         rows: DataFrame,
         progress: Mapping[str, Any] | None,
         replaced: Collection[str] | None,
+        arranged: bool,
     ) -> None:
         missing = [name for name in self._schema.names if name not in rows.columns]
         if missing:
@@ -112,13 +117,13 @@ class StoredTable:
         number, folder = self._log.begin()
         state = self._log.state()
         laid_out = self._stored_rows(rows).withColumns(self._layout)
-        if self._layout:
+        if self._layout and not arranged:
             # Rebalancing gathers small partitions into few files and splits large ones.
             laid_out = laid_out.hint("rebalance", *self._layout)
         if self._order:
             laid_out = laid_out.sortWithinPartitions(*self._layout, *self._order)
         writer = laid_out.write.option("parquet.block.row.count.limit", _ROW_GROUP_ROWS)
-        writer.partitionBy(*self._layout).parquet(self._log.root.child(folder))
+        writer.partitionBy(*self._layout).parquet(self._log.root.child(folder), compression="zstd")
 
         written = {name: [folder] for name in self._partitions_in(folder)}
         dropped = set() if replaced is None else {*replaced, *written}
