@@ -69,10 +69,10 @@ def has_batch(table: StoredTable, batch_id: int) -> bool:
     return batch_id == last
 
 
-def write_once(table: StoredTable, rows: DataFrame, batch_id: int) -> None:
+def write_once(table: StoredTable, rows: DataFrame, batch_id: int, arranged: bool = False) -> None:
     """Append or upsert a batch's rows, unless ``table`` already holds that batch."""
     if not has_batch(table, batch_id):
-        table.append(rows, {"batch_id": batch_id})
+        table.append(rows, {"batch_id": batch_id}, arranged)
 
 
 def record_evidence(

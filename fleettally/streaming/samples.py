@@ -2,11 +2,12 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleettally.functions.labels import label
-from fleettally.functions.periods import period_end, shifted
+from fleettally.functions.periods import hour_end, period_end, shifted, utc_date
+from fleettally.operators.pushdown import in_hours_of
 from fleettally.operators.readings import (
     SERIES,
     SERIES_SCHEMA,
@@ -15,21 +16,22 @@ from fleettally.operators.readings import (
     with_label_set,
 )
 from fleettally.session import materialize
+from fleettally.sources.layouts import arrange
 from fleettally.sources.stored import KeyedTable, StoredTable, by_day
 from fleettally.streaming.job import StreamJob, touched_by, write_once
 from fleettally.telemetry import CLUSTER_LABEL
 
 SESSION_GAP = timedelta(minutes=15)
 
-_SAMPLE_KEY = [*SERIES, "ts", "value"]
+_PACK = ["label_set", "metric", "day"]
 _SAMPLE_SCHEMA = "metric string, label_set string, ts timestamp, value double, cluster_id string"
 
 
 class SampleDedupJob(StreamJob):
     """Appends each distinct series, timestamp and value once, however late its copies arrive.
 
-    A batch is compared with the stored hours that it touches, of which only four numbers per
-    sample are read.
+    A batch is compared with the stored hours that it touches. Samples travel in *packs*, a row for
+    each series and day that holds the labels once, and are unfolded only where they are written.
     """
 
     def __init__(self, spark: SparkSession, folder: str, **options):
@@ -39,7 +41,7 @@ class SampleDedupJob(StreamJob):
             f"{self.folder}/samples",
             f"{_SAMPLE_SCHEMA}, {SERIES_SCHEMA}",
             by_day("ts"),
-            ["ts"],
+            [hour_end("ts"), "cluster_id", SERIES[0], "ts"],
         )
         self._quarantine = StoredTable(
             spark,
@@ -50,19 +52,19 @@ class SampleDedupJob(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         judged = {"cluster_id": label(CLUSTER_LABEL), "reason": rejection_reason()}
-        return with_label_set(stream.withColumns(judged)).drop("labels")
+        return stream.withColumns(judged)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        batch = with_label_set(batch)
+        write_once(self._quarantine, batch.filter(F.col("reason").isNotNull()), batch_id)
+        arrived = _packs(batch.filter(F.col("reason").isNull()), is_new=True).persist()
         try:
-            write_once(self._quarantine, batch.filter(F.col("reason").isNotNull()), batch_id)
-            usable = batch.filter(F.col("reason").isNull()).withColumns(fingerprint("label_set"))
-            days = self._samples.read(self._samples.partitions_of(usable))
-            stored = touched_by(days, usable, ["ts", SERIES[0]])
-            unseen = usable.dropDuplicates(_SAMPLE_KEY).join(stored, _SAMPLE_KEY, "left_anti")
-            write_once(self._samples, unseen, batch_id)
+            count = arrived.agg(F.sum(F.size("samples"))).first()[0] or 0
+            packs = arrived.unionByName(_packs(self._stored_near(arrived), is_new=False))
+            unseen = _unseen_samples(arrange(packs, ["day", "label_set", "metric"], count))
+            write_once(self._samples, unseen, batch_id, arranged=True)
         finally:
-            batch.unpersist()
+            arrived.unpersist()
 
     def result(self) -> DataFrame:
         return self._samples.read().drop(*SERIES)
@@ -71,6 +73,13 @@ class SampleDedupJob(StreamJob):
         """The rows without a cluster or a value, each with its ``reason``."""
         return self._quarantine.read()
 
+    def _stored_near(self, packs: DataFrame) -> DataFrame:
+        """The stored samples that those in ``packs`` may be copies of."""
+        days = self._samples.partitions_of(packs.select(F.col("samples")[0]["ts"].alias("ts")))
+        in_time = in_hours_of("ts", packs.select(F.explode("samples.ts")))
+        stored = self._samples.read(days).filter(in_time).withColumn("day", utc_date("ts"))
+        return touched_by(stored, packs.withColumns(fingerprint("label_set")), ["day", SERIES[0]])
+
 
 class ReportingSessionsJob(StreamJob):
     """Maintains each cluster's sessions: runs of samples at most ``gap`` apart.
@@ -140,3 +149,32 @@ class ReportingSessionsJob(StreamJob):
             )
             .filter(F.col("changed") & (F.col("is_last") | (F.col("deleted") & ~F.col("is_new"))))
         )
+
+
+def _packs(samples: DataFrame, is_new: bool) -> DataFrame:
+    # Adding zero turns -0.0 into 0.0.
+    sample = F.struct("ts", (F.col("value") + 0.0).alias("value"), F.lit(is_new).alias("is_new"))
+    return (
+        samples.withColumn("day", utc_date("ts"))
+        .groupBy(*_PACK)
+        .agg(F.first("cluster_id").alias("cluster_id"), F.collect_set(sample).alias("samples"))
+    )
+
+
+def _unseen_samples(packs: DataFrame) -> DataFrame:
+    """One row for each new sample without a stored copy, which would sort just before it."""
+
+    def is_unseen(sample: Column, position: Column) -> Column:
+        before = F.get("samples", position - 1)
+        same_time = before["ts"].eqNullSafe(sample["ts"])
+        return sample["is_new"] & ~(same_time & before["value"].eqNullSafe(sample["value"]))
+
+    return (
+        packs.groupBy(*_PACK)
+        .agg(
+            F.first("cluster_id").alias("cluster_id"),
+            F.sort_array(F.flatten(F.collect_list("samples"))).alias("samples"),
+        )
+        .withColumns(fingerprint("label_set"))
+        .select(*_PACK, *SERIES, "cluster_id", F.inline(F.filter("samples", is_unseen)))
+    )

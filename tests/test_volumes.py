@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from fleettally.jobs.ingest import SampleStore
+from fleettally.streaming.samples import SampleDedupJob
 from tests.compare import assert_rows
 from tests.volumes import CLUSTERS, SAMPLES, fleet, shuffled_bytes
 
@@ -15,3 +16,11 @@ def test_a_load_shuffles_labels_once_for_a_series_and_day(spark, tmp_path):
     account = store.load(copies.union(copies.withColumn("value", F.lit(3.0))))
     assert_rows(account.agg(F.sum("rows_repeated")), [(SAMPLES // CLUSTERS,)])
     assert store.read().filter("value = 3").count() == SAMPLES // CLUSTERS
+
+
+def test_the_dedup_stream_shuffles_labels_once_for_a_series_and_day(spark, tmp_path):
+    job = SampleDedupJob(spark, tmp_path)
+    batch = job.prepare(fleet(spark))
+    assert shuffled_bytes(spark, lambda: job.apply(batch, 0)) / SAMPLES < 50
+    job.apply(batch, 1)
+    assert job.result().count() == SAMPLES
