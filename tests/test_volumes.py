@@ -1,8 +1,12 @@
 """What is shuffled, stored or held by one task stays small beside the number of samples."""
 
+import random
+
 from pyspark.sql import functions as F
 
 from fleettally.jobs.ingest import SampleStore
+from fleettally.models import recommendations
+from fleettally.session import materialize
 from fleettally.streaming.samples import SampleDedupJob
 from tests.compare import assert_rows
 from tests.volumes import CLUSTERS, SAMPLES, fleet, shuffled_bytes
@@ -24,3 +28,16 @@ def test_the_dedup_stream_shuffles_labels_once_for_a_series_and_day(spark, tmp_p
     assert shuffled_bytes(spark, lambda: job.apply(batch, 0)) / SAMPLES < 50
     job.apply(batch, 1)
     assert job.result().count() == SAMPLES
+
+
+def test_scores_of_clusters_and_packages_are_not_shuffled(spark, monkeypatch):
+    session, draw, count = spark.newSession(), random.Random(2), 600
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    axes = range(recommendations.FACTORS + 1)
+    vectors = [(f"n{n}", 1, [draw.gauss(0, 1) for _ in axes]) for n in range(count)]
+    clusters = materialize(session.createDataFrame(vectors, ["cluster_id", "size", "taste"]))
+    packages = materialize(clusters.selectExpr("cluster_id AS package", "taste AS traits"))
+    monkeypatch.setattr(recommendations, "learn_vectors", lambda _: (clusters, packages))
+    known = clusters.selectExpr("cluster_id", "cluster_id AS package")
+    size = shuffled_bytes(spark, lambda: recommendations.recommend(known).collect())
+    assert size / count < 3000
