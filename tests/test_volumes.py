@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 
 from fleettally.jobs.ingest import SampleStore
 from fleettally.models import recommendations
+from fleettally.operators import joins
+from fleettally.operators.as_of import sample_as_of
+from fleettally.operators.readings import to_readings
 from fleettally.session import materialize
 from fleettally.streaming.samples import SampleDedupJob
 from tests.compare import assert_rows
@@ -41,3 +44,13 @@ def test_scores_of_clusters_and_packages_are_not_shuffled(spark, monkeypatch):
     known = clusters.selectExpr("cluster_id", "cluster_id AS package")
     size = shuffled_bytes(spark, lambda: recommendations.recommend(known).collect())
     assert size / count < 3000
+
+
+def test_many_lookups_dont_shuffle_the_samples_that_none_asks_for(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 40)
+    readings = to_readings(fleet(spark))
+    asked = readings.filter("sender_id = 0 AND metric = 'subscription_labels'")
+    lookups = materialize(asked.selectExpr("cluster_id", "metric", "ts AS eval_ts"))
+    expected = lookups.selectExpr("*", "1L", "2D", "eval_ts AS newest_ts")
+    size = shuffled_bytes(spark, lambda: assert_rows(sample_as_of(readings, lookups), expected))
+    assert size / SAMPLES < 2.5
