@@ -4,7 +4,7 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleettally.session import work_folder
+from fleettally.session import limit_splits, work_folder
 from fleettally.sources.tables import Table
 
 # Files of this size give a batch enough of them to be read in parallel.
@@ -15,6 +15,8 @@ def watch(
     spark: SparkSession, table: Table, path: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Stream the files that arrive in the folder ``path``, with the table's declared schema."""
+    if table.split_bytes:
+        limit_splits(spark, table.split_bytes)
     reader = spark.readStream.schema(table.schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

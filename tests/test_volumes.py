@@ -2,6 +2,7 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from fleettally.jobs.ingest import SampleStore
@@ -9,6 +10,7 @@ from fleettally.models import recommendations
 from fleettally.operators import joins
 from fleettally.operators.as_of import sample_as_of
 from fleettally.operators.readings import to_readings
+from fleettally.queries import catalog
 from fleettally.session import materialize
 from fleettally.streaming.samples import SampleDedupJob
 from tests.compare import assert_rows
@@ -54,3 +56,27 @@ def test_many_lookups_dont_shuffle_the_samples_that_none_asks_for(spark, monkeyp
     expected = lookups.selectExpr("*", "1L", "2D", "eval_ts AS newest_ts")
     size = shuffled_bytes(spark, lambda: assert_rows(sample_as_of(readings, lookups), expected))
     assert size / SAMPLES < 2.5
+
+
+@pytest.fixture(scope="module")
+def bulky_dir(spark, tmp_path_factory):
+    """A data folder with some 12 MB of samples in twelve files."""
+    folder = tmp_path_factory.mktemp("bulky")
+    noise = F.concat(*[F.sha2(F.rand(seed).cast("string"), 512) for seed in range(2)])
+    labels = F.map_concat("labels", F.create_map(F.lit("message"), noise))
+    samples = fleet(spark).withColumn("labels", labels)
+    samples.repartition(12).write.parquet(str(folder / "metric_samples.parquet"))
+    return str(folder)
+
+
+def scan_tasks(spark, name, data_dir):
+    """The tasks in which a query reads its samples when it has a single core."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.minPartitionNum", "1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    plan = catalog()[name](session, data_dir)._jdf.queryExecution().executedPlan()
+    return plan.collectLeaves().head().inputRDD().getNumPartitions()
+
+
+def test_resampling_sorts_a_few_megabytes_of_files_per_task(spark, bulky_dir):
+    assert scan_tasks(spark, "resample_steps", bulky_dir) >= 3
