@@ -80,3 +80,7 @@ def scan_tasks(spark, name, data_dir):
 
 def test_resampling_sorts_a_few_megabytes_of_files_per_task(spark, bulky_dir):
     assert scan_tasks(spark, "resample_steps", bulky_dir) >= 3
+
+
+def test_top_series_sort_a_few_megabytes_of_files_per_task(spark, bulky_dir):
+    assert scan_tasks(spark, "topk_series", bulky_dir) >= 3
