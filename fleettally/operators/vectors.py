@@ -62,10 +62,14 @@ def aggregate_steps(readings: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def range_stats(readings: DataFrame, range_hours: int) -> DataFrame:
-    """Each series' number of points and their mean, over a range that slides by the hour."""
+    """Each series' number of points and their mean, over a range that slides by the hour.
+
+    A series' hours meet before they are repeated for each range, so no repeat is shuffled.
+    """
     return (
         with_label_set(series_hours(readings, ["metric", "labels"]))
         .withColumn("steps", F.bit_count("seen"))
+        .repartition("metric", "label_set")
         .withColumn("range_end", F.explode(range_ends("hour_end", range_hours)))
         .groupBy("metric", "label_set", "range_end")
         .agg(

@@ -10,6 +10,7 @@ from fleettally.models import recommendations
 from fleettally.operators import joins
 from fleettally.operators.as_of import sample_as_of
 from fleettally.operators.readings import to_readings
+from fleettally.operators.vectors import range_stats
 from fleettally.queries import catalog
 from fleettally.session import materialize
 from fleettally.streaming.samples import SampleDedupJob
@@ -84,3 +85,9 @@ def test_resampling_sorts_a_few_megabytes_of_files_per_task(spark, bulky_dir):
 
 def test_top_series_sort_a_few_megabytes_of_files_per_task(spark, bulky_dir):
     assert scan_tasks(spark, "topk_series", bulky_dir) >= 3
+
+
+def test_a_longer_range_shuffles_no_more(spark):
+    readings = to_readings(fleet(spark))
+    short, long = (shuffled_bytes(spark, range_stats(readings, n).toArrow) for n in (1, 24))
+    assert long / short < 1.1
