@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from fleettally.operators.joins import narrow_to
+from fleettally.operators.joins import sift
 from fleettally.operators.pushdown import in_hours_of, in_values_of
 from fleettally.sources.stored import StoredTable
 from fleettally.sources.tables import METRIC_SAMPLES
@@ -88,10 +88,13 @@ def record_evidence(
 
 
 def touched_by(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ``stored`` rows that share ``keys`` with a batch, whose hours and ids reach the scan."""
+    """The ``stored`` rows that share ``keys`` with a batch, whose hours and ids reach the scan.
+
+    Some other keys may come along, each with all its rows.
+    """
     for key in keys:
         is_time = dict(batch.dtypes)[key] == "timestamp"
         stored = stored.filter(
             in_hours_of(key, batch.select(key)) if is_time else in_values_of(key, batch)
         )
-    return narrow_to(stored, batch, keys)
+    return sift(stored, batch, keys)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fleettally.functions.numbers import is_above
 from fleettally.functions.packages import is_optional_name
-from fleettally.functions.periods import STEP, period_end, shifted
+from fleettally.functions.periods import STEP, hour_end, period_end, shifted
 from fleettally.operators.readings import (
     is_external_subscription,
     is_install_report,
@@ -65,7 +65,8 @@ class CustomerInstallsJob(StreamJob):
 
     An install matches the subscriptions of its cluster in the five minutes up to it, whichever
     arrives first. Subscription samples within one step cover a single unbroken interval, so
-    installs meet one interval per step and domain instead of every machine's samples.
+    installs meet one interval per step and domain instead of every machine's samples. They meet
+    by cluster and hour, so that an hour's matches shrink to one row before they are shuffled again.
     """
 
     def __init__(self, spark: SparkSession, folder: str, **options):
@@ -104,13 +105,16 @@ class CustomerInstallsJob(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         touched = record_evidence(self._evidence, batch, batch_id, ["cluster_id", "step_ts"])
-        arrived, _ = self._evidence.last_write()
-        known = touched_by(self._installs.read(), arrived, ["cluster_id"])
-        first, last = F.min(F.least("ts", "first_ts")), F.max(F.greatest("ts", "last_ts"))
+        matched = materialize(
+            _matched_installs(touched)
+            .groupBy(*self._installs.keys)
+            .agg(F.min("ts").alias("earliest"), F.max("ts").alias("latest"))
+        )
+        known = touched_by(self._installs.read(), matched, ["cluster_id"])
+        first, last = F.min(F.least("earliest", "first_ts")), F.max(F.greatest("latest", "last_ts"))
         unchanged = first.eqNullSafe(F.min("first_ts")) & last.eqNullSafe(F.max("last_ts"))
         changes = (
-            _matched_installs(touched)
-            .unionByName(known, allowMissingColumns=True)
+            matched.unionByName(known, allowMissingColumns=True)
             .groupBy(*self._installs.keys)
             .agg(first.alias("first_ts"), last.alias("last_ts"), unchanged.alias("unchanged"))
             .filter(~F.col("unchanged"))
@@ -132,15 +136,19 @@ def _latest_states(rows: DataFrame) -> DataFrame:
 
 
 def _matched_installs(evidence: DataFrame) -> DataFrame:
-    intervals = (
-        evidence.filter(F.col("name").isNull())
-        .groupBy("cluster_id", "step_ts", "email_domain", period_end("ts", STEP))
+    keys, ts = ["cluster_id", "hour_end"], F.col("ts")
+    hourly = evidence.withColumn("hour_end", hour_end("step_ts")).repartition(*keys)
+    covered = (
+        hourly.filter(F.col("name").isNull())
+        .groupBy(*keys, "email_domain", period_end("ts", STEP))
         .agg(F.min("ts").alias("since"), shifted(F.max("ts"), STEP).alias("until"))
+        .groupBy(*keys, "email_domain")
+        .agg(F.collect_list(F.struct("since", "until")).alias("intervals"))
     )
     return (
-        evidence.filter(F.col("name").isNotNull())
+        hourly.filter(F.col("name").isNotNull())
         .drop("email_domain")
-        .join(intervals, ["cluster_id", "step_ts"])
-        .filter((F.col("ts") >= F.col("since")) & (F.col("ts") < F.col("until")))
+        .join(covered, keys)
+        .filter(F.exists("intervals", lambda span: (ts >= span["since"]) & (ts < span["until"])))
         .select("cluster_id", "name", "email_domain", "ts")
     )

@@ -13,8 +13,10 @@ from fleettally.operators.readings import to_readings
 from fleettally.operators.vectors import range_stats
 from fleettally.queries import catalog
 from fleettally.session import materialize
+from fleettally.streaming.job import touched_by
+from fleettally.streaming.packages import CustomerInstallsJob
 from fleettally.streaming.samples import SampleDedupJob
-from tests.compare import assert_rows
+from tests.compare import assert_rows, plan_of
 from tests.volumes import CLUSTERS, SAMPLES, fleet, shuffled_bytes
 
 
@@ -91,3 +93,16 @@ def test_a_longer_range_shuffles_no_more(spark):
     readings = to_readings(fleet(spark))
     short, long = (shuffled_bytes(spark, range_stats(readings, n).toArrow) for n in (1, 24))
     assert long / short < 1.1
+
+
+def test_large_batches_of_installs_are_narrowed_without_a_shuffle(spark, tmp_path, monkeypatch):
+    # So small a sieve lets every stored key through.
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 1)
+    job, samples = CustomerInstallsJob(spark, tmp_path), fleet(spark)
+    batch = job.prepare(samples)
+    assert "SortMergeJoin" not in plan_of(touched_by(batch, batch, ["cluster_id", "step_ts"]))
+    job.apply(batch, 0)
+    job.apply(job.prepare(samples.filter("sender_id < 9 AND unix_seconds(ts) < 1706576400")), 1)
+    installs = to_readings(samples).filter("name LIKE '%.v%'")
+    spans = installs.groupBy("cluster_id", "name", "email_domain").agg(F.min("ts"), F.max("ts"))
+    assert_rows(job.result(), spans)
