@@ -22,8 +22,9 @@ def is_late(allowed: timedelta = ON_TIME) -> Column:
 def telemetry_quality_audit(samples: DataFrame) -> DataFrame:
     """Count each sender's defective, late, repeated and conflicting samples per UTC date.
 
-    Copies of a series and timestamp are merged first. That spreads even the busiest sender over
-    all tasks, and the least and greatest value of a group tell whether its copies disagree.
+    Each series' day is first reduced to its counts and its distinct times and values. That spreads
+    even the busiest sender over all tasks, and little more than a time and a value is shuffled for
+    each distinct sample.
     """
     value = F.col("value")
     defects = {
@@ -33,19 +34,28 @@ def telemetry_quality_audit(samples: DataFrame) -> DataFrame:
         "negative_values": is_finite(value) & (value < 0),
         "late_rows": is_late(),
     }
-    copies = (
+    days = (
         with_series(samples)
-        .groupBy(*SERIES, "ts", "sender_id")
+        .groupBy(*SERIES, "sender_id", utc_date("ts").alias("sample_date"))
         .agg(
             F.count("*").alias("row_count"),
             *[F.count_if(test).alias(defect) for defect, test in defects.items()],
             F.max(F.unix_micros("received_at") - F.unix_micros("ts")).alias("delay"),
-            (F.min(value) != F.max(value)).alias("conflict"),
+            F.sort_array(F.collect_set(F.struct("ts", "value"))).alias("sent"),
         )
     )
-    return copies.groupBy("sender_id", utc_date("ts").alias("sample_date")).agg(
+
+    def contradicts(sample: Column, position: Column) -> Column:
+        before = F.get("sent", position - 1)
+        return before["ts"].eqNullSafe(sample["ts"]) & (before["value"] != sample["value"])
+
+    return days.groupBy("sender_id", "sample_date").agg(
         *[F.sum(count).alias(count) for count in ("row_count", *defects)],
         (F.max("delay") / 1_000_000).alias("max_delay_seconds"),
-        (F.sum("row_count") - F.count("*")).alias("repeated_rows"),
-        F.count_if("conflict").alias("conflicts"),
+        (F.sum("row_count") - F.sum(_distinct_times(F.col("sent")))).alias("repeated_rows"),
+        F.sum(_distinct_times(F.filter("sent", contradicts))).alias("conflicts"),
     )
+
+
+def _distinct_times(samples: Column) -> Column:
+    return F.size(F.array_distinct(samples["ts"]))

@@ -11,6 +11,7 @@ from fleettally.operators import joins
 from fleettally.operators.as_of import sample_as_of
 from fleettally.operators.readings import to_readings
 from fleettally.operators.vectors import range_stats
+from fleettally.plans.quality import telemetry_quality_audit
 from fleettally.queries import catalog
 from fleettally.session import materialize
 from fleettally.streaming.job import touched_by
@@ -106,3 +107,7 @@ def test_large_batches_of_installs_are_narrowed_without_a_shuffle(spark, tmp_pat
     installs = to_readings(samples).filter("name LIKE '%.v%'")
     spans = installs.groupBy("cluster_id", "name", "email_domain").agg(F.min("ts"), F.max("ts"))
     assert_rows(job.result(), spans)
+
+
+def test_the_audit_shuffles_its_counts_once_for_a_series_and_day(spark):
+    assert shuffled_bytes(spark, telemetry_quality_audit(fleet(spark)).collect) / SAMPLES < 20
