@@ -168,15 +168,31 @@ def cohort_values(hours: DataFrame, keys: Sequence[str], measures: Sequence[str]
 
 
 def cluster_resource_means(hours: DataFrame, period: str = "week_end") -> DataFrame:
-    """Both kinds of mean of each measure over the hours that a cluster spent in each cohort."""
-    return (
-        cohort_values(hours, [period, *CLUSTER_HOUR], [*GAUGES, *_SHARES])
-        .groupBy(period, "cohort", "cluster_id", "measure")
-        .agg(
-            F.count("*").alias("hour_count"),
-            arithmetic_mean(F.col("value")).alias("mean_value"),
-            halving_mean(F.col("value")).alias("halving_mean"),
+    """Both kinds of mean of each measure over the hours that a cluster spent in each cohort.
+
+    Each hour is shuffled once, and only the finished means are unfolded by cohort and measure.
+    """
+
+    def means(cohort: str, measure: str) -> Column:
+        value = F.when(F.col(f"in_{cohort}"), F.col(measure))
+        return F.struct(
+            F.lit(cohort).alias("cohort"),
+            F.lit(measure).alias("measure"),
+            F.count(value).alias("hour_count"),
+            arithmetic_mean(value).alias("mean_value"),
+            halving_mean(value).alias("halving_mean"),
         )
+
+    keys = ["cluster_id", period]
+    every = [means(cohort, measure) for cohort in COHORTS for measure in (*GAUGES, *_SHARES)]
+    figures = ["hour_count", "mean_value", "halving_mean"]
+    return (
+        _with_valid_measures(hours.repartition(*keys))
+        .groupBy(*keys)
+        .agg(F.array(*every).alias("means"))
+        .select(*keys, F.inline_outer("means"))
+        .filter(F.col("hour_count") > 0)
+        .select(period, "cohort", "cluster_id", "measure", *figures)
     )
 
 

@@ -11,6 +11,8 @@ from fleettally.operators import joins
 from fleettally.operators.as_of import sample_as_of
 from fleettally.operators.readings import to_readings
 from fleettally.operators.vectors import range_stats
+from fleettally.plans.facts import weekly_cohort_hours
+from fleettally.plans.figures import halving_bias
 from fleettally.plans.quality import telemetry_quality_audit
 from fleettally.queries import catalog
 from fleettally.session import materialize
@@ -111,3 +113,9 @@ def test_large_batches_of_installs_are_narrowed_without_a_shuffle(spark, tmp_pat
 
 def test_the_audit_shuffles_its_counts_once_for_a_series_and_day(spark):
     assert shuffled_bytes(spark, telemetry_quality_audit(fleet(spark)).collect) / SAMPLES < 20
+
+
+def test_hours_are_shuffled_once_for_all_figures_of_the_halving_audit(spark):
+    hours = weekly_cohort_hours(to_readings(fleet(spark)))
+    hours = materialize(hours.repartition(8, "hour_end"))
+    assert shuffled_bytes(spark, halving_bias(hours).collect) / hours.count() < 150
