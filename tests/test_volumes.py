@@ -10,16 +10,17 @@ from fleettally.models import recommendations
 from fleettally.operators import joins
 from fleettally.operators.as_of import sample_as_of
 from fleettally.operators.readings import to_readings
-from fleettally.operators.vectors import range_stats
+from fleettally.operators.vectors import range_stats, top_k
 from fleettally.plans.facts import weekly_cohort_hours
 from fleettally.plans.figures import halving_bias
 from fleettally.plans.quality import telemetry_quality_audit
 from fleettally.queries import catalog
 from fleettally.session import materialize
+from fleettally.sources.tables import METRIC_SAMPLES
 from fleettally.streaming.job import touched_by
 from fleettally.streaming.packages import CustomerInstallsJob
 from fleettally.streaming.samples import SampleDedupJob
-from tests.compare import assert_rows, plan_of
+from tests.compare import assert_rows, plan_of, rows
 from tests.volumes import CLUSTERS, SAMPLES, fleet, shuffled_bytes
 
 
@@ -92,6 +93,22 @@ def test_top_series_sort_a_few_megabytes_of_files_per_task(spark, bulky_dir):
     assert scan_tasks(spark, "topk_series", bulky_dir) >= 3
 
 
+def test_top_series_are_ranked_in_more_tasks_as_the_samples_grow(spark, bulky_dir):
+    table = METRIC_SAMPLES._replace(split_bytes=256 << 10)
+
+    def largest_task(files):
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", "1")
+        session.conf.set("spark.sql.adaptive.coalescePartitions.parallelismFirst", "false")
+        samples = table.read(session, f"{table.path(bulky_dir)}/{files}")
+        winners = top_k(to_readings(samples), ["message"])
+        tasks = [count for _, count in rows(winners.groupBy(F.spark_partition_id()).count())]
+        assert sum(tasks) == samples.count()
+        return max(tasks)
+
+    assert largest_task("part-*") < 1.5 * largest_task("part-0000[0-3]-*")
+
+
 def test_a_longer_range_shuffles_no_more(spark):
     readings = to_readings(fleet(spark))
     short, long = (shuffled_bytes(spark, range_stats(readings, n).toArrow) for n in (1, 24))
