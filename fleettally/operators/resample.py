@@ -30,6 +30,28 @@ from fleettally.telemetry import CLUSTER_LABEL
 _NOT_POSITIVE, _POSITIVE, _NAN = range(3)
 _SIGN_RANKS = 3
 
+_PACK = "hour_samples"
+PACK_SCHEMA = f"hour_end timestamp, {_PACK} array<struct<micros: bigint, value: double>>"
+
+
+def pack_hours(samples: DataFrame, keys: Sequence[Column | str], *aggregates: Column) -> DataFrame:
+    """One row per ``keys`` and hour, with the distinct times and values of its samples.
+
+    The ``keys`` must tell series apart, but a series may have several packs for an hour.
+    """
+    sample = F.struct(F.unix_micros("ts").alias("micros"), "value")
+    return (
+        samples.filter(F.col("value").isNotNull())
+        .groupBy(*keys, hour_end("ts").alias("hour_end"))
+        .agg(F.collect_set(sample).alias(_PACK), *aggregates)
+    )
+
+
+def unpack_hours(packs: DataFrame) -> DataFrame:
+    """One row for each sample of ``pack_hours``, with its ``ts`` and ``value``."""
+    samples = packs.drop("value").select("*", F.inline(_PACK))
+    return samples.withColumn("ts", F.timestamp_micros("micros")).drop(_PACK, "micros")
+
 
 def series_blocks(
     readings: DataFrame,
@@ -41,7 +63,12 @@ def series_blocks(
 
     A point is a ``(ts, value)`` struct, or null at a step without a sample. The ``carry`` columns
     must be constant within a series, as the metric and anything made from labels are.
+    ``readings`` may have been made from ``pack_hours``.
     """
+    if _PACK in readings.columns:
+        if step == lookback == STEP:
+            return _blocks_of_packs(readings, carry)
+        readings = unpack_hours(readings)
     slotted = _at_visible_steps(readings, step, lookback).withColumns(
         {"block_end": period_end("seen_at", step * SLOTS), "slot": step_slot("seen_at", step)}
     )
@@ -136,6 +163,21 @@ def thin_steps(readings: DataFrame, every: timedelta) -> DataFrame:
     return readings if every == STEP else readings.filter(in_period_tail("ts", every, STEP))
 
 
+def _blocks_of_packs(packs: DataFrame, carry: Sequence[str]) -> DataFrame:
+    """Unite the packs of each series and hour. Sorted downwards, a step's first sample wins."""
+    samples = F.transform(
+        F.sort_array(F.flatten(F.collect_list(_PACK)), asc=False),
+        lambda it: F.struct(F.timestamp_micros(it.micros).alias("ts"), it.value.alias("value")),
+    )
+    latest = [f"get({_PACK}, int(array_position(slots, {slot})) - 1)" for slot in range(SLOTS)]
+    return (
+        packs.groupBy(*SERIES, F.col("hour_end").alias("block_end"))
+        .agg(samples.alias(_PACK), F.first(F.struct(*carry)).alias("carried"))
+        .withColumn("slots", F.transform(_PACK, lambda sample: step_slot(sample.ts)))
+        .select("block_end", F.expr(f"array({', '.join(latest)})").alias("points"), "carried.*")
+    )
+
+
 def _at_visible_steps(readings: DataFrame, step: timedelta, lookback: timedelta) -> DataFrame:
     """One row per reading and step whose lookback holds it; ``seen_at`` lies in that step."""
     if min(step, lookback) <= timedelta(0):

@@ -2,6 +2,9 @@
 
 Each job stores the readings it needs in a narrow form and reruns the batch plan on the
 cluster-hours that a batch touches. Batch and stream results therefore can't drift apart.
+
+A batch is first packed by series and hour. Labels are then read, and rows are shuffled, sorted
+and stored, once for a pack instead of once for each sample.
 """
 
 from abc import abstractmethod
@@ -10,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleettally.functions.periods import hour_end, week_end
-from fleettally.operators.readings import SERIES, is_gauge, to_readings
+from fleettally.operators.readings import SERIES, SERIES_SCHEMA, is_gauge, to_readings
+from fleettally.operators.resample import PACK_SCHEMA, pack_hours, unpack_hours
 from fleettally.plans.facts import FACT_KEYS, FACTS_SCHEMA, hourly_facts, is_fact
 from fleettally.plans.gauges import HOURLY_GAUGES_SCHEMA, measured_hours
 from fleettally.plans.presence import CLUSTER_HOUR, hourly_cohorts, hourly_sightings, is_sighting
@@ -21,17 +25,11 @@ from fleettally.streaming.job import StreamJob, record_evidence, touched_by, wri
 from fleettally.telemetry import GAUGES
 
 _CLUSTER_HOUR_SCHEMA = "hour_end timestamp, cluster_id string"
-_EVIDENCE = {
-    "hour_end": "timestamp",
-    "cluster_id": "string",
-    "metric": "string",
-    **dict.fromkeys(SERIES, "bigint"),
-    "name": "string",
-    "reason": "string",
-    "email_domain": "string",
-    "ts": "timestamp",
-    "value": "double",
-}
+_NAMES = ("cluster_id", "metric", "name", "reason", "email_domain")
+_NAMED_SERIES_SCHEMA = ", ".join([SERIES_SCHEMA, *[f"{name} string" for name in _NAMES]])
+
+# A task keeps this many packs in memory, at a kilobyte or two each, and sorts any further samples.
+_PACKS_IN_MEMORY = 100_000
 
 
 class _ClusterHourJob(StreamJob):
@@ -39,21 +37,30 @@ class _ClusterHourJob(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, **options):
         super().__init__(spark, folder, **options)
-        schema = ", ".join(f"{name} {kind}" for name, kind in _EVIDENCE.items())
+        schema = f"{_NAMED_SERIES_SCHEMA}, {PACK_SCHEMA}"
         self._evidence = StoredTable(
-            spark, f"{self.folder}/readings", schema, by_day("hour_end"), CLUSTER_HOUR
+            spark, f"{self.folder}/packs", schema, by_day("hour_end"), CLUSTER_HOUR
         )
 
     @abstractmethod
     def needs(self) -> Column:
-        """Whether the job needs a reading."""
+        """Whether the job needs a reading, judged by its metric and labels."""
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        readings = to_readings(stream).filter(self.needs())
-        return readings.withColumn("hour_end", hour_end("ts")).select(*_EVIDENCE)
+        return stream.select("metric", "labels", "ts", "value")
 
     def _touched_readings(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        return record_evidence(self._evidence, batch, batch_id, CLUSTER_HOUR)
+        """Store a batch, and return the packed readings so far of its cluster-hours."""
+        readings = to_readings(_packed(batch)).filter(self.needs())
+        if batch_id and not self._evidence.progress():
+            readings = readings.unionByName(self._inherited(), allowMissingColumns=True)
+        return record_evidence(self._evidence, readings, batch_id, CLUSTER_HOUR)
+
+    def _inherited(self) -> DataFrame:
+        """The evidence, packed, that a version with a row for each reading left in the folder."""
+        schema = f"{_NAMED_SERIES_SCHEMA}, ts timestamp, value double"
+        stored = StoredTable(self.spark, f"{self.folder}/readings", schema)
+        return pack_hours(stored.read(), [*SERIES, *_NAMES])
 
 
 class HourlyGaugesJob(_ClusterHourJob):
@@ -97,7 +104,7 @@ class HourlyCohortsJob(_ClusterHourJob):
         return is_sighting(self.excluded_domains)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        readings = self._touched_readings(batch, batch_id)
+        readings = unpack_hours(self._touched_readings(batch, batch_id))
         cohorts = hourly_cohorts(hourly_sightings(readings, self.excluded_domains))
         write_once(self._cohorts, cohorts, batch_id)
 
@@ -147,5 +154,17 @@ class WeeklyReportJob(_ClusterHourJob):
         return self._reports.read()
 
 
+def _packed(batch: DataFrame) -> DataFrame:
+    """Pack samples by their labels as they were sent, which are compared without being read."""
+    # A stream has a session of its own, so this setting doesn't reach other work.
+    threshold = "spark.sql.objectHashAggregate.sortBased.fallbackThreshold"
+    batch.sparkSession.conf.set(threshold, _PACKS_IN_MEMORY)
+    keys, values = F.map_keys("labels"), F.map_values("labels")
+    # Where packs have to be sorted, this first key spares comparing their labels.
+    rough = F.hash("metric", values, hour_end("ts"))
+    kept = [F.first(name).alias(name) for name in ("labels", "value")]
+    return pack_hours(batch, [rough, "metric", keys, values], *kept)
+
+
 def _in_weeks(facts: DataFrame) -> DataFrame:
     return facts.withColumn(PERIOD, week_end("hour_end"))

@@ -5,6 +5,7 @@ import math
 import pyarrow.parquet as pq
 import pytest
 
+from fleettally.operators.readings import to_readings
 from fleettally.sources.stored import StoredTable, by_day
 from fleettally.sources.tables import METRIC_SAMPLES
 from fleettally.streaming.hourly import HourlyCohortsJob, HourlyGaugesJob, WeeklyReportJob
@@ -19,6 +20,7 @@ from tests.builders import (
     ago,
     arrow_table,
     cpu,
+    frame,
     install,
     response,
     sample,
@@ -76,6 +78,25 @@ def test_late_samples_replace_points_and_spoil_hours(spark, tmp_path, published)
     assert_rows(gauges.select("cluster_id", "value", "step_count"), expected)
 
 
+def test_a_series_is_one_however_its_labels_are_sent(spark, tmp_path):
+    feed, earlier = Feed(spark, tmp_path, HourlyGaugesJob), ago(minutes=1)
+    feed.deliver(cpu("a", END, 2), cpu("a", END, 5, zone=""), cpu("b", END, 1), cpu("c", END, 1))
+    late = [cpu("a", END, 3, zone=None), cpu("a", earlier, 9), cpu("c", END, math.nan, zone="")]
+    gauges = feed.deliver(*late, cpu("b", END, None, zone="z"), cpu("b", earlier, 2, zone="z"))
+    assert_rows(gauges.select("cluster_id", "value", "step_count"), [("a", 5.0, 1), ("b", 3.0, 1)])
+
+
+def test_evidence_stored_as_single_readings_still_counts(spark, tmp_path):
+    session = spark.newSession()
+    earlier = to_readings(frame(session, "metric_samples", [cpu("c", ago(minutes=9), 4)]))
+    stored = StoredTable(session, tmp_path / "readings", earlier.schema.toNullable(), by_day("ts"))
+    write_once(stored, earlier, 0)
+    job = HourlyGaugesJob(session, tmp_path)
+    for batch_id, value in ((1, 2), (2, 6)):
+        job.apply(job.prepare(frame(session, "metric_samples", [cpu("c", END, value)])), batch_id)
+        assert_rows(job.result().select("value", "step_count"), [((4 + value) / 2, 2)])
+
+
 def test_late_evidence_turns_cohort_flags_on_and_off(spark, tmp_path):
     feed = Feed(spark, tmp_path, HourlyCohortsJob)
     names = server, optional = "packageserver", "x.v1"

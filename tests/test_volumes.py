@@ -2,6 +2,7 @@
 
 import random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,9 +15,11 @@ from fleettally.operators.vectors import range_stats, top_k
 from fleettally.plans.facts import weekly_cohort_hours
 from fleettally.plans.figures import halving_bias
 from fleettally.plans.quality import telemetry_quality_audit
+from fleettally.plans.report import every_weekly_report
 from fleettally.queries import catalog
 from fleettally.session import materialize
 from fleettally.sources.tables import METRIC_SAMPLES
+from fleettally.streaming.hourly import WeeklyReportJob
 from fleettally.streaming.job import touched_by
 from fleettally.streaming.packages import CustomerInstallsJob
 from fleettally.streaming.samples import SampleDedupJob
@@ -42,6 +45,15 @@ def test_the_dedup_stream_shuffles_labels_once_for_a_series_and_day(spark, tmp_p
     assert job.result().count() == SAMPLES
 
 
+def test_the_report_stream_stores_a_row_for_a_series_and_hour(spark, tmp_path):
+    session = spark.newSession()
+    job, samples = WeeklyReportJob(session, tmp_path), fleet(session)
+    job.apply(job.prepare(samples), 0)
+    stored = sum(pq.read_metadata(path).num_rows for path in tmp_path.rglob("*.parquet"))
+    assert stored < SAMPLES / 4
+    assert_rows(job.result(), every_weekly_report(to_readings(samples)))
+
+
 def test_scores_of_clusters_and_packages_are_not_shuffled(spark, monkeypatch):
     session, draw, count = spark.newSession(), random.Random(2), 600
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
